@@ -1,121 +1,33 @@
-"""Writing records to an outside destination that sometimes fails.
-
-Trouble that passes, such as a timeout or a rate limit, is retried after a growing pause. A record that the
-destination refuses is not tried again. Either way a record that cannot be delivered becomes a dead letter and
-holds up no other. Only a destination that stays unreachable, or an unforeseen error, stops the job.
-"""
+"""Delivering records to an outside destination, with a stored account of what became of each."""
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import Any, NamedTuple
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from logloom.operators.retries import RESULT_SCHEMA, Destination, RetryPolicy, send
 from logloom.sources.dead_letters import DeadLetters
 from logloom.sources.stored import BatchId, StoredTable
 
-DELIVERED = "delivered"
-REJECTED = "rejected"
-GAVE_UP = "gave up"
-
-RECEIPT_SCHEMA = """
-    topic string, partition_no int, record_offset bigint, record_key string, record_value string,
-    attempts int, backoff_ms bigint, outcome string, error string
+RECEIPT_SCHEMA = f"""
+    topic string, partition_no int, record_offset bigint, record_key string, record_value string, {RESULT_SCHEMA}
 """
 
-_RESULT_SCHEMA = "attempts int, backoff_ms bigint, outcome string, error string"
-_RESULT_TYPES = {"attempts": pa.int32(), "backoff_ms": pa.int64(), "outcome": pa.string(), "error": pa.string()}
-
-
-class Failure(NamedTuple):
-    """Why a destination did not take a record, and whether trying again may help."""
-
-    message: str
-    passing: bool
-
-
-class Unreachable(Exception):
-    """Raised by a destination when a whole request fails in a way that may pass."""
-
-
-# Takes the rows of one request and answers for each of them, with None for success. It runs on the executors.
-# A lost task sends its rows again, so writing a row twice must do no harm.
-Destination = Callable[[list[dict[str, Any]]], Sequence[Failure | None]]
-
-
-@dataclass(frozen=True)
-class RetryPolicy:
-    """How many rows go into a request, and how often and how patiently they are tried."""
-
-    max_attempts: int = 5
-    first_backoff_ms: int = 300
-    max_backoff_ms: int = 30_000
-    request_size: int = 500
-
-    def backoff_ms(self, failed_attempts: int) -> int:
-        """The pause after that many failures; it doubles each time."""
-        return min(self.first_backoff_ms << (failed_attempts - 1), self.max_backoff_ms)
-
 
 class Delivery:
-    """Sends records to a destination and keeps a receipt for each, and a dead letter for each failure."""
+    """Sends records with retries. Each gets a receipt, and one that could not be delivered a dead letter too."""
 
     def __init__(
         self, spark: SparkSession, folder: str, name: str, destination: Destination, policy: RetryPolicy = RetryPolicy()
     ) -> None:
+        self.destination = destination
+        self.policy = policy
         self.receipts = StoredTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
         self.dead_letters = DeadLetters(spark, f"{folder}/dead_letters", name)
-        self._send = partial(_send_batches, destination, policy)
 
     def send(self, records: DataFrame, batch: BatchId | None = None) -> None:
-        """Deliver ``records``, in no particular order. Receipts repeat the value only where delivery failed."""
-        schema = StructType([*records.schema, *StructType.fromDDL(_RESULT_SCHEMA)])
-        results = records.mapInArrow(self._send, schema)
+        """Deliver ``records``. A receipt repeats the record's value only if the delivery failed."""
+        results = send(records, self.destination, self.policy)
         failed_value = F.when(F.col("error").isNotNull(), F.col("record_value"))
         self.receipts.append(results.withColumn("record_value", failed_value), batch)
         self.dead_letters.add(self.receipts.read_last(), batch)
-
-
-def _send_batches(
-    destination: Destination, policy: RetryPolicy, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, policy.request_size):
-            request = batch.slice(start, policy.request_size)
-            results = _send_request(destination, policy, request.to_pylist())
-            for (name, data_type), values in zip(_RESULT_TYPES.items(), zip(*results)):
-                request = request.append_column(name, pa.array(values, data_type))
-            yield request
-
-
-def _send_request(destination: Destination, policy: RetryPolicy, rows: list[dict[str, Any]]) -> list[tuple]:
-    """Each row's (attempts, backoff_ms, outcome, error). A retry sends only the rows that are still failing."""
-    results: dict[int, tuple] = {}
-    pending = list(range(len(rows)))
-    waited_ms = 0
-    for attempt in range(1, policy.max_attempts + 1):
-        is_last = attempt == policy.max_attempts
-        try:
-            answers = destination([rows[index] for index in pending])
-        except Unreachable as error:
-            if is_last:
-                raise
-            answers = [Failure(str(error), passing=True)] * len(pending)
-        for index, failure in zip(pending, answers, strict=True):
-            if failure is None:
-                results[index] = (attempt, waited_ms, DELIVERED, None)
-            elif is_last or not failure.passing:
-                results[index] = (attempt, waited_ms, GAVE_UP if failure.passing else REJECTED, failure.message)
-        pending = [index for index in pending if index not in results]
-        if not pending:
-            break
-        time.sleep(policy.backoff_ms(attempt) / 1000)
-        waited_ms += policy.backoff_ms(attempt)
-    return [results[index] for index in range(len(rows))]

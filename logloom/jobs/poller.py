@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -43,10 +43,11 @@ class TablePoller:
         """Continue the work of a poller whose marks are lost, judging by the ``records`` that it published."""
         self.log.continue_after(records)
         rows = published_rows(records).withColumnRenamed("row_id", "id")
-        self.log.set_marks(self._advanced_marks(rows, ["id", "updated_at"]))
+        _, marks = self._progress(rows, ["id", "updated_at"])
+        self.log.set_marks(marks)
 
-    def poll_new_rows(self, tables: Mapping[str, DataFrame]) -> bool:
-        """Publish the rows above each table's id mark, and say whether there were any. Updates go unnoticed."""
+    def poll_new_rows(self, tables: Mapping[str, DataFrame]) -> int:
+        """Publish the rows above each table's id mark, and return how many. Updates go unnoticed."""
         marks = self.id_marks()
         fresh = (
             _envelopes(topic, rows.where(F.col("id") > marks.get(topic, 0)), rows, SNAPSHOT)
@@ -54,8 +55,8 @@ class TablePoller:
         )
         return self._publish(union_all(fresh), ["id"])
 
-    def poll_changed_rows(self, tables: Mapping[str, DataFrame], history: DataFrame | None = None) -> bool:
-        """Publish the rows updated at or after each table's time mark, and say whether there were any.
+    def poll_changed_rows(self, tables: Mapping[str, DataFrame], history: DataFrame | None = None) -> int:
+        """Publish the rows updated at or after each table's time mark, and return how many.
 
         The mark's own instant is included, since more rows may have changed in it; keyed sinks absorb the
         repeats. A row is an 'update' if it occurs in this log or in the older records ``history``.
@@ -71,22 +72,24 @@ class TablePoller:
 
         return self._publish(union_all(changes(topic, rows) for topic, rows in tables.items()), ["updated_at", "id"])
 
-    def _publish(self, envelopes: DataFrame, order: list[str]) -> bool:
+    def _publish(self, envelopes: DataFrame, order: list[str]) -> int:
         # A live table keeps changing, so it is read once; marks and offsets both come from that one reading.
         polled = envelopes.checkpoint()
-        if polled.isEmpty():
-            return False
-        self.log.publish(route_by_key(polled, self.partition_count), order, marks=self._advanced_marks(polled, order[:1]))
-        return True
+        count, marks = self._progress(polled, order[:1])
+        if count:
+            self.log.publish(route_by_key(polled, self.partition_count), order, marks=marks)
+        return count
 
-    def _advanced_marks(self, rows: DataFrame, columns: Iterable[str]) -> dict[str, dict[str, Any]]:
-        """The stored marks, moved to the highest value of each of ``columns`` per topic."""
+    def _progress(self, rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, dict[str, Any]]]:
+        """The number of ``rows``, and the stored marks moved to the highest of each of ``columns`` per topic."""
         marks = {column: self.log.marks().get(column, {}) for column in columns}
-        for row in rows.groupBy("topic").agg(*(F.max(column).alias(column) for column in marks)).collect():
+        highest = [F.max(column).alias(column) for column in columns]
+        topics = rows.groupBy("topic").agg(F.count("*").alias("rows"), *highest).collect()
+        for row in topics:
             for column, by_topic in marks.items():
                 if row[column] is not None:
                     by_topic[row.topic] = row[column] if column == "id" else row[column].isoformat()
-        return marks
+        return sum(row.rows for row in topics), marks
 
 
 def _envelopes(topic: str, chosen: DataFrame, table: DataFrame, operation: Column | str) -> DataFrame:

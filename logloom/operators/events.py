@@ -64,7 +64,7 @@ def sensor_load(spark: SparkSession, count: int) -> DataFrame:
     sequence = F.col("sequence")
     sensor = F.get(F.lit(SENSORS), (sequence % len(SENSORS)).cast("int"))
     reading = encode(
-        sensor.alias("sensor_id"), ((200 + sequence) / 10).alias("reading"), F.lit("celsius").alias("unit"), sequence
+        sensor.alias("sensor_id"), (20 + sequence / 10).alias("reading"), F.lit("celsius").alias("unit"), sequence
     )
     return spark.range(count).toDF("sequence").withColumns({"record_key": sensor, "record_value": reading})
 

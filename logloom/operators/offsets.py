@@ -83,6 +83,17 @@ def current_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*GROUP_PARTITION).agg(F.max_by("committed_offset", "commit_id").alias("committed_offset"))
 
 
+def narrowed_positions(positions: DataFrame, group_id: str | None, topic: str | None) -> DataFrame:
+    """The positions of one group, one topic or both. A group and topic named together count even without a commit."""
+    wanted = {name: value for name, value in zip(GROUP_TOPIC, (group_id, topic)) if value is not None}
+    for name, value in wanted.items():
+        positions = positions.where(F.col(name) == value)
+    if len(wanted) < len(GROUP_TOPIC):
+        return positions
+    named = positions.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in wanted.items()))
+    return union_all([positions, named])
+
+
 def real_position() -> Column:
     """The committed offset, or null where a negative one stands for "none"."""
     return F.when(F.col("committed_offset") >= 0, F.col("committed_offset"))
