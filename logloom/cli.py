@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import argparse
 import os
-import time
 from collections.abc import Callable, Iterator, Sequence
+from time import sleep
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +84,7 @@ def _passes(args: Arguments) -> Iterator[None]:
     """Yield once, or for good with a pause in between."""
     yield
     while not args.once:
-        time.sleep(args.interval)
+        sleep(args.interval)
         yield
 
 

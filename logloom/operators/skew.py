@@ -33,7 +33,7 @@ def slice_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Colu
     places = rows.select(*place)
     ranked = F.sort_array(F.collect_list(F.struct(*places.columns)))
     evenly = F.filter(ranked, lambda _, rank: rank % _SAMPLES_PER_SLICE == _SAMPLES_PER_SLICE - 1)
-    sample = _sample(places, places.columns, slices * _SAMPLES_PER_SLICE)
+    sample = _sample(places, slices * _SAMPLES_PER_SLICE)
     found = sample.agg(F.to_json(evenly, _EXACT_TIMES)).first()[0]
     cuts = F.sort_array(F.from_json(F.lit(found), ArrayType(places.schema), _EXACT_TIMES))
 
@@ -52,18 +52,24 @@ def salted_join(
 ) -> DataFrame:
     """Inner- or left-join ``facts`` to ``lookup``, spreading each frequent key of ``facts`` over many tasks.
 
-    ``identity`` names columns that tell the facts of one key apart. Only the lookup rows of frequent keys are
-    replicated, at most `MAX_SLICES` times in all, which also bounds the broadcast list of these keys.
+    The columns ``on`` must have the same types on both sides, and ``identity`` must tell the facts of one key
+    apart. A frequent key, null included, is split as many ways as it has rows in a sample of bounded size, which
+    bounds both the list of such keys and the extra lookup rows.
     """
-    on = list(on)
-    columns = list(dict.fromkeys([*on, *identity]))
-    sample = _sample(facts.select(*columns), columns, _slice_count(facts) * _SAMPLES_PER_SLICE)
-    shares = sample.groupBy(*on).agg(F.floor(F.count("*") / _SAMPLES_PER_SLICE).alias("_salts"))
-    frequent = F.broadcast(shares.where(F.col("_salts") > 1).checkpoint())
+    key, row = F.xxhash64(*on), F.xxhash64(*identity)
+    sample = _sample(facts.select(key.alias("_key"), row.alias("_row")), _slice_count(facts) * _SAMPLES_PER_SLICE)
+    counts = sample.groupBy("_key").agg(F.count("*").alias("_salts"))
+    found = counts.where(F.col("_salts") > _SAMPLES_PER_SLICE).toArrow()
+    if not found.num_rows:
+        return facts.join(lookup, list(on), how)
+    frequent = F.broadcast(facts.sparkSession.createDataFrame(found))
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(frequent, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*identity), salts))
-    replicated = lookup.join(frequent, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(replicated.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(frequent, key == F.col("_key"), "left").select(*rows.columns, salt.alias("_salt"))
+
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(facts, F.pmod(row, salts)).join(salted(lookup, every_salt), [*on, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -81,8 +87,8 @@ def _slice_count(rows: DataFrame) -> int:
     return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
 
 
-def _sample(rows: DataFrame, columns: Sequence[str], size: int) -> DataFrame:
+def _sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` different rows, drawn by hash in one pass and so independent of the data's layout."""
-    draw = F.xxhash64(*columns)
-    winners = [F.min_by(column, draw).alias(column) for column in columns]
+    draw = F.xxhash64(*rows.columns)
+    winners = [F.min_by(column, draw).alias(column) for column in rows.columns]
     return rows.groupBy(F.pmod(draw, size).alias("_slot")).agg(*winners).drop("_slot")

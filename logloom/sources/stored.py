@@ -106,7 +106,7 @@ class StoredTable:
         reader = self.spark.readStream.schema(self._layout())
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.path).select(*self.schema.names)
+        return self._with_empty_names(reader.parquet(self.path)).select(*self.schema.names)
 
     def _commit(self, staged: str, marks: Mapping[str, Any]) -> None:
         self._folder.write_text(f"{staged}/{_MARKS_FILE}", json.dumps({**self.marks(), **marks}))
@@ -118,7 +118,12 @@ class StoredTable:
         return StructType([*in_files, StructField(COMMIT, LongType()), *(self.schema[n] for n in self._partition_by)])
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._layout()).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(self._layout()).option("basePath", self.path)
+        return self._with_empty_names(reader.parquet(*paths))
+
+    def _with_empty_names(self, rows: DataFrame) -> DataFrame:
+        """Spark reads the folder for an empty text back as null, which a folder column here never is."""
+        return rows.fillna("", self._partition_by) if self._partition_by else rows
 
 
 def _commit_folder(commit: int) -> str:

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from logloom.session import configure
+from logloom.sources.tables import SCHEMAS
+from tests.awkward_tables import write_awkward_tables
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +32,30 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the generated tables at their several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Path:
+    """A folder of small tables full of nulls, copies, ties and broken values."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Path:
+    """A folder in which every table exists and has no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        add_file(folder, name, [])
+    return folder
+
+
+@pytest.fixture(scope="session")
+def generated(data_root) -> Path:
+    """A folder of realistic tables with some thousand rows."""
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(scope="session", params=["generated", "awkward", "empty"])
+def folder(request) -> Path:
+    """Each folder of input tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -5,10 +5,7 @@ import pytest
 from logloom.plans.catalog import QUERIES
 from tests.support import assert_matches_sql, sql_of
 
-STATED = [name for name in QUERIES if sql_of(name)]
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, data_root, name):
-    folder = data_root / "sf0.01"
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_result_equals_sql(spark, folder, name):
     assert_matches_sql(QUERIES[name](spark, str(folder)), folder, sql_of(name))
