@@ -29,6 +29,7 @@ from logloom.sources.stored import StoredTable
 from logloom.sources.tables import DEFAULT_FILES_PER_BATCH, SOURCE_TABLES, Tables
 from logloom.streaming import consumers
 from logloom.streaming.flows import IndexFlow, SentenceFlow
+from logloom.streaming.limits import Limits
 from logloom.streaming.live import LiveIndexer, publish_database
 from logloom.streaming.runner import RunOptions
 from logloom.streaming.sinks import IndexSink, OrderStateSink
@@ -117,7 +118,7 @@ def explore(spark: SparkSession, args: Arguments) -> None:
     """List the source tables with their schemas, column profiles and five sample rows."""
     tables = Tables(spark, args.data)
     for name in SOURCE_TABLES.values():
-        rows = tables.read(name)
+        rows = tables.read_as_stored(name)
         print(name)
         rows.printSchema()
         _show(source_rows.profile(name, rows).orderBy("column_position"), args)
@@ -167,9 +168,8 @@ def probe(spark: SparkSession, args: Arguments) -> int:
 )
 def read(spark: SparkSession, args: Arguments) -> None:
     """Read partitions of a topic without any consumer group."""
-    records = reading.read_partitions(Tables(spark, args.data).records(), args.topic, args.partitions, args.start)
-    if args.max_records is not None:
-        records = reading.first_records(records, args.max_records)
+    log = Tables(spark, args.data).records()
+    records = reading.read_partitions(log, args.topic, args.partitions, args.start, args.max_records)
     _show(records.select(*LOG_ORDER, *CONTENT).orderBy(*LOG_ORDER), args)
 
 
@@ -197,7 +197,7 @@ def index(spark: SparkSession, args: Arguments) -> None:
     sink = IndexSink(spark, f"{args.store}/index-sink")
     sink.start_from(tables.read("index_documents"))
     records = tables.record_stream(*SOURCE_TABLES, max_files_per_batch=args.files_per_batch)
-    print(f"consumed {sink.run(records, RunOptions(args.follow, stop_after=args.max_records))} records")
+    print(f"consumed {sink.run(records, RunOptions(args.follow), Limits(args.max_records))} records")
 
 
 @_command(
@@ -214,8 +214,7 @@ def store_orders(spark: SparkSession, args: Arguments) -> None:
     """Stream order events into a group's keyed store, committing only after each write."""
     records = Tables(spark, args.data).record_stream(args.topic, max_files_per_batch=args.files_per_batch)
     sink = OrderStateSink(spark, f"{args.store}/order-state/{args.topic}", args.group)
-    options = RunOptions(args.follow, stop_after=args.max_records, fail_after=args.fail_after)
-    print(f"consumed {sink.run(records, options)} records")
+    print(f"consumed {sink.run(records, RunOptions(args.follow), Limits(args.max_records, args.fail_after))} records")
 
 
 @_command(_DATA, _STORE)
@@ -233,6 +232,13 @@ def sentence_flow(spark: SparkSession, args: Arguments) -> None:
     _show(flow.counter.last_snapshot(), args)
 
 
+@_command(_DATA, _STORE, _FOLLOW)
+def monitor(spark: SparkSession, args: Arguments) -> None:
+    """Show the text workers' output records that have not been shown before."""
+    records = Tables(spark, args.data).record_stream()
+    consumers.monitor_outputs(records, f"{args.store}/monitor", RunOptions(args.follow), lambda new: _show(new, args))
+
+
 @_command(_DATA, _WATCH, _interval(3))
 def dashboard(spark: SparkSession, args: Arguments) -> None:
     """Show the rows, log records and documents of each source table."""
@@ -276,7 +282,12 @@ def producer_runs(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command(
-    _STORE, _BROKERS, _option("--jdbc-url", required=True), _option("--tables", nargs="+", required=True), _ONCE, _interval(5)
+    _STORE,
+    _BROKERS,
+    _option("--jdbc-url", required=True),
+    _option("--tables", nargs="+", required=True),
+    _ONCE,
+    _interval(5),
 )
 def live_publish(spark: SparkSession, args: Arguments) -> None:
     """Poll a live database into a live broker. It logs in with LOGLOOM_DB_USER and LOGLOOM_DB_PASSWORD."""
@@ -298,4 +309,4 @@ def live_index(spark: SparkSession, args: Arguments) -> None:
     """Stream row topics from a live broker into a live search service."""
     records = Broker(args.brokers).read_stream(spark, args.topics, max_records_per_batch=args.max_records)
     indexer = LiveIndexer(spark, f"{args.store}/live-index", SearchService(args.search_url))
-    print(f"consumed {indexer.run(records, RunOptions(args.follow, stop_after=args.max_records))} records")
+    print(f"consumed {indexer.run(records, RunOptions(args.follow), Limits(args.max_records))} records")

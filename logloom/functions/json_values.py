@@ -7,11 +7,14 @@ field is null if the value is not exactly one JSON object, or if the field is ab
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.functions.numbers import finite_or_null
+from logloom.functions.planning import computed_once
 from logloom.functions.times import iso_text, parse_iso_time
 
 PARSED = "_parsed"
@@ -30,7 +33,7 @@ _JSON_TYPES = {
 
 
 def parse(rows: DataFrame, column: str = "record_value") -> DataFrame:
-    """Parse ``column`` once, for use by `readable`, `field`, `field_type` and `members`."""
+    """Parse ``column`` once, for use by `readable`, `field`, `absent` and `members`."""
     text = F.col(column)
     # The parser ignores whatever follows the first value. So the text is put in an array, followed by its own
     # hash: the hash arrives as the second element only if the text was one value and nothing more.
@@ -38,14 +41,12 @@ def parse(rows: DataFrame, column: str = "record_value") -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     candidate = F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), sealed)
     intact = F.try_variant_get(PARSED, "$[1]", "bigint") == seal
-    # A generator keeps the optimizer from copying the parse into every filter that reads a field.
-    return rows.withColumn(PARSED, F.explode(F.array(candidate))).withColumn(PARSED, F.when(intact, F.col(PARSED)))
+    return computed_once(rows.withColumn(PARSED, candidate), PARSED).withColumn(PARSED, F.when(intact, F.col(PARSED)))
 
 
 def decode(rows: DataFrame, schema: str, column: str = "record_value") -> DataFrame:
     """Add the flag ``readable`` and the struct ``value``, typed by the DDL ``schema``. Unused fields cost nothing."""
-    decoded = {"readable": readable(), "value": _typed(F.col(PARSED), _path(""), T.DataType.fromDDL(schema))}
-    return parse(rows, column).withColumns(decoded).drop(PARSED)
+    return parse(rows, column).withColumns({"readable": readable(), "value": field("", schema)}).drop(PARSED)
 
 
 def readable() -> Column:
@@ -53,14 +54,15 @@ def readable() -> Column:
     return F.col(PARSED).isNotNull()
 
 
+@cache
 def field(name: str, data_type: str = "string") -> Column:
     """A field such as ``data.id``. ``bigint`` takes JSON integers only, ``double`` any JSON number."""
     return _typed(F.col(PARSED), _path(name), T.DataType.fromDDL(data_type))
 
 
-def field_type(name: str) -> Column:
-    """The `json_type` of a field; SQL null if it is absent."""
-    return json_type(F.try_variant_get(PARSED, _path(name), "variant"))
+def absent(name: str) -> Column:
+    """Whether a field is missing or JSON null, as opposed to holding a value of any type."""
+    return F.try_variant_get(PARSED, _path(name), "string").isNull()
 
 
 def members(name: str = "") -> Column:
@@ -87,6 +89,20 @@ def json_ready_columns(schema: T.StructType) -> list[Column]:
     return [_json_ready(F.col(column.name), column.dataType).alias(column.name) for column in schema]
 
 
+def reading_type(data_type: T.DataType) -> str:
+    """The type as which `field` reads back a scalar column that was written by `json_ready_columns`."""
+    match data_type:
+        case T.IntegralType():
+            return "bigint"
+        case T.FractionalType():
+            return "double"
+        case T.TimestampType():
+            return "timestamp_ntz"
+        case T.DateType():
+            return "string"
+    return data_type.simpleString()
+
+
 def _json_ready(column: Column, data_type: T.DataType) -> Column:
     match data_type:
         case T.StringType() | T.BooleanType() | T.IntegralType() | T.DateType():

@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+_UTC = "+00:00"
 _ISO_TIME = (
     r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(?:\.\d{1,6})?)"
-    r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+    r"(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?\z"
 )
 
 
@@ -62,18 +64,16 @@ def ceil_time(time: Column | str, seconds: int) -> Column:
 
 def iso_text(time: Column | str) -> Column:
     """ISO-8601 text without a zone; the six fraction digits are left out when all are zero."""
-    return F.replace(F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
+    return F.replace(F.date_format(time, MICROSECOND_FORMAT), F.lit(".000000"))
 
 
 def iso_utc_text(time: Column | str) -> Column:
     """`iso_text` followed by ``+00:00``."""
-    return F.concat(iso_text(time), F.lit("+00:00"))
+    return F.concat(iso_text(time), F.lit(_UTC))
 
 
 def parse_iso_time(text: Column) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ss[.ffffff][Z|±HH:MM]`` as UTC. Other text and impossible dates give null."""
     local = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
-    sign = F.substring(text, -6, 1)
-    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
-    minutes_ahead = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
-    return from_micros(to_micros(local) - minutes_ahead * (60 * MICROS_PER_SECOND))
+    zone = F.rpad(F.regexp_extract(text, _ISO_TIME, 2), len(_UTC), _UTC)
+    return local - zone.cast("interval hour to minute")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.model import POSITION
 from logloom.operators.keyed import distinct_records
 from logloom.operators.routing import SOURCE_COLUMNS, SOURCE_ORDER, derived_from, route
 from logloom.sources.dead_letters import DeadLetters
@@ -50,13 +53,20 @@ def repartition(records: DataFrame, path: str, partition_count: int) -> StoredLo
 
 
 class Sorter:
-    """Parts checked records into an accepted log and dead letters, so that no bad record stops the others."""
+    """Parts records into an accepted log and dead letters, so that no bad record stops the others."""
 
     def __init__(self, spark: SparkSession, folder: str, consumer_name: str) -> None:
         self.accepted = StoredLog(spark, f"{folder}/accepted")
         self.dead_letters = DeadLetters(spark, f"{folder}/dead_letters", consumer_name)
-
-    def sort(self, checked: DataFrame) -> None:
-        """Store each record once: as a dead letter if it has an ``error``, else as accepted."""
-        self.dead_letters.add(checked)
-        self.accepted.store(self.accepted.missing(checked.where(F.col("error").isNull())))
+        self.recovered = StoredLog(spark, f"{folder}/recovered")
+
+    def sort(self, records: DataFrame, check: Callable[[DataFrame], DataFrame]) -> None:
+        """Store each record once: as a dead letter if ``check`` gives it an ``error``, else as accepted."""
+        self.dead_letters.add(check(records))
+        # Taking all but the dead letters spares running the check a second time.
+        self.accepted.store(self.accepted.missing(records).join(self.dead_letters.read(), POSITION, "left_anti"))
+
+    def redrive(self, check: Callable[[DataFrame], DataFrame]) -> None:
+        """Try the open dead letters again with a mended ``check``, and store those that pass as `recovered`."""
+        retried = check(self.recovered.missing(self.dead_letters.read().drop("error")))
+        self.recovered.store(retried.where(F.col("error").isNull()))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.model import RECORD_SCHEMA
 from logloom.operators.retries import RESULT_SCHEMA, Destination, RetryPolicy, send
 from logloom.sources.dead_letters import DeadLetters
-from logloom.sources.stored import BatchId, StoredTable
+from logloom.sources.stored import StoredTable
 
-RECEIPT_SCHEMA = f"""
-    topic string, partition_no int, record_offset bigint, record_key string, record_value string, {RESULT_SCHEMA}
-"""
+RECEIPT_SCHEMA = f"{RECORD_SCHEMA}, {RESULT_SCHEMA}"
 
 
 class Delivery:
@@ -25,9 +24,9 @@ class Delivery:
         self.receipts = StoredTable(spark, f"{folder}/receipts", RECEIPT_SCHEMA)
         self.dead_letters = DeadLetters(spark, f"{folder}/dead_letters", name)
 
-    def send(self, records: DataFrame, batch: BatchId | None = None) -> None:
+    def send(self, records: DataFrame) -> None:
         """Deliver ``records``. A receipt repeats the record's value only if the delivery failed."""
         results = send(records, self.destination, self.policy)
         failed_value = F.when(F.col("error").isNotNull(), F.col("record_value"))
-        self.receipts.append(results.withColumn("record_value", failed_value), batch)
-        self.dead_letters.add(self.receipts.read_last(), batch)
+        self.receipts.append(results.withColumn("record_value", failed_value))
+        self.dead_letters.add(self.receipts.read_last())

@@ -15,6 +15,9 @@ from logloom.operators.keyed import union_all
 from logloom.operators.routing import route_by_key
 from logloom.sources.log import StoredLog
 
+# The columns by which tables can be polled.
+_MARK_TYPES = {"id": "bigint", "updated_at": "timestamp_ntz"}
+
 
 class TablePoller:
     """Publishes each table to the topic of its name, one envelope per row, keyed by the row's id.
@@ -93,7 +96,7 @@ class TablePoller:
 
 
 def _envelopes(topic: str, chosen: DataFrame, table: DataFrame, operation: Column | str) -> DataFrame:
-    sort_columns = [name for name in ("id", "updated_at") if name in table.columns]
+    sort_columns = [F.col(name).cast(data_type) for name, data_type in _MARK_TYPES.items() if name in table.columns]
     return chosen.select(
         F.lit(topic).alias("topic"),
         F.col("id").cast("string").alias("record_key"),

@@ -52,9 +52,8 @@ class GroupPositions(KeyedTable):
         targets = reset_positions(records, configs, resets).checkpoint()
         if execute:
             self.upsert(targets)
-        return before.join(targets, GROUP_PARTITION, "full").select(
-            *GROUP_PARTITION,
-            F.coalesce("committed_offset", "previous_offset").alias("committed_offset"),
-            "previous_offset",
-            F.col("committed_offset").isNotNull().alias("was_reset"),
-        )
+            after = self.read()
+        else:
+            after = self.read().join(targets, GROUP_PARTITION, "left_anti").unionByName(targets)
+        moved = targets.select(*GROUP_PARTITION, F.lit(True).alias("was_reset"))
+        return after.join(before, GROUP_PARTITION, "left").join(moved, GROUP_PARTITION, "left").fillna(False)

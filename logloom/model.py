@@ -40,6 +40,8 @@ BUSINESS_EVENT = """
     data struct<order_id: string, customer_id: string, status: string, amount: double, currency: string>
 """
 
+ORDER_EVENT_TYPE = "OrderStatusChanged"
+
 SENSOR_READING = "sensor_id string, reading double, unit string, sequence bigint"
 
 ENRICHED_SENTENCE = "original string, upper string, word_count bigint, char_count bigint, processed_at string"

@@ -9,8 +9,8 @@ from logloom.functions.records import header_text
 from logloom.functions.times import plus_seconds, seconds_between
 from logloom.model import GROUP_PARTITION, GROUP_POSITION, GROUP_TOPIC, PARTITION, POSITION
 from logloom.operators.keyed import distinct_attempts, distinct_records, union_all
-from logloom.operators.offsets import subscriptions
-from logloom.operators.running import row_number, running_min, running_sum, with_running
+from logloom.operators.offsets import offset_ranges, subscriptions
+from logloom.operators.running import previous, row_number, running_min, running_sum, with_running
 from logloom.operators.skew import broadcast_if_small, salted_join
 from logloom.operators.validation import with_event_id
 
@@ -83,6 +83,32 @@ def reconcile_events(sends: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def acknowledged_losses(sends: DataFrame, records: DataFrame) -> DataFrame:
+    """Per topic and producer profile, what lies at the positions that its sends were acknowledged with.
+
+    A send is 'intact' if the record there has its event id, 'damaged' if not, and 'lost' if there is no record,
+    unless the position lies before the partition's beginning and may have 'expired'. Profiles that wait for fewer
+    acknowledgements are faster; this shows what they pay for it.
+    """
+    acknowledged = sends.where(is_delivered()).dropna(subset=POSITION)
+    written = records.join(broadcast_if_small(sends.select("topic").distinct()), "topic", "left_semi")
+    stored = with_event_id(written).select(*POSITION, F.struct("event_id").alias("stored")).distinct()
+    beginnings = broadcast_if_small(offset_ranges(written))
+    same_event = F.col("event_id").isNull() | F.col("event_id").eqNullSafe(F.col("stored.event_id"))
+    fate = (
+        F.when(F.col("stored").isNotNull(), F.when(same_event, "intact").otherwise("damaged"))
+        .when(F.col("record_offset") < F.col("earliest_offset"), "expired")
+        .otherwise("lost")
+    )
+    fates = [F.count_if(fate == name).alias(name) for name in ("intact", "damaged", "expired", "lost")]
+    return (
+        salted_join(acknowledged.join(beginnings, PARTITION, "left"), stored, POSITION, ["send_id"], "left")
+        .groupBy("topic", "profile")
+        .agg(F.count("*").alias("acknowledged"), *fates)
+        .withColumn("loss_share", F.col("lost") / F.col("acknowledged"))
+    )
+
+
 def probe_results(
     sends: DataFrame, records: DataFrame, attempts: DataFrame, timeout_s: int = PROBE_TIMEOUT_S
 ) -> DataFrame:
@@ -123,7 +149,9 @@ def consumption_summary(attempts: DataFrame) -> DataFrame:
     """Attempts, successes and different records per partition of a consumer, per consumer and per group."""
     consumer = ["group_id", "consumer_name"]
     level = (
-        F.when(F.grouping("consumer_name") == 1, "group").when(F.grouping("topic") == 1, "consumer").otherwise("partition")
+        F.when(F.grouping("consumer_name") == 1, "group")
+        .when(F.grouping("topic") == 1, "consumer")
+        .otherwise("partition")
     )
     counts = (
         distinct_attempts(attempts)
@@ -139,10 +167,35 @@ def consumption_summary(attempts: DataFrame) -> DataFrame:
     return counts.select("summary_level", *consumer, *PARTITION, "received", "succeeded", "distinct_records")
 
 
+def ownership_turns(attempts: DataFrame) -> DataFrame:
+    """The stretches for which one consumer of a group worked on a partition, numbered from 1 as ``turn_no``.
+
+    Many short turns mean that the group keeps rebalancing. ``pause_s`` is how long the partition lay idle at the
+    handover. Attempts that name no consumer are left out.
+    """
+    in_time = ["processed_at", "attempt_id"]
+    named = distinct_attempts(attempts.dropna(subset=["consumer_name"]).drop("error_message")).checkpoint()
+    linked = with_running(named, GROUP_PARTITION, in_time, before=previous("consumer_name", "processed_at"))
+    takes_over = ~F.col("consumer_name").eqNullSafe(F.col("before.consumer_name"))
+    return (
+        with_running(linked.checkpoint(), GROUP_PARTITION, in_time, turn_no=running_sum(takes_over.cast("int")))
+        .groupBy(*GROUP_PARTITION, "turn_no", "consumer_name")
+        .agg(
+            F.min("processed_at").alias("first_at"),
+            F.max("processed_at").alias("last_at"),
+            F.count("*").alias("attempts"),
+            F.max(F.when(takes_over, seconds_between("before.processed_at", "processed_at"))).alias("pause_s"),
+        )
+    )
+
+
 def poisoned(attempts: DataFrame, records: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
     """The records on which a group failed ``max_failures`` times before any success, as of that last failure."""
+    # Few records fail that often even with copies counted, and only their attempts need to be put in order.
+    failed = attempts.where(~succeeded()).groupBy(*GROUP_POSITION).count()
+    suspects = failed.where(F.col("count") >= max_failures).drop("count")
     tries = with_running(
-        distinct_attempts(attempts),
+        distinct_attempts(salted_join(attempts, suspects, GROUP_POSITION, identity=["attempt_id"])).checkpoint(),
         GROUP_POSITION,
         ["processed_at", "attempt_id"],
         try_no=row_number(),
@@ -209,7 +262,10 @@ def delivery_guarantees(records: DataFrame, attempts: DataFrame, positions: Data
     lost = F.col("only_failed") + F.col("never_attempted") > 0
     repeated = F.col("processed_repeatedly") > 0
     guarantee = (
-        F.when(lost & repeated, "none").when(lost, "at most once").when(repeated, "at least once").otherwise("exactly once")
+        F.when(lost & repeated, "none")
+        .when(lost, "at most once")
+        .when(repeated, "at least once")
+        .otherwise("exactly once")
     )
     return subscriptions(attempts).join(counts, GROUP_TOPIC, "left").fillna(0).withColumn("guarantee", guarantee)
 

@@ -9,6 +9,7 @@ from logloom.functions.emails import email_token, masked_email
 from logloom.functions.json_values import encode
 from logloom.functions.numbers import finite_or_null, round_to_cents
 from logloom.functions.times import iso_text, iso_utc_text, now
+from logloom.model import ORDER_EVENT_TYPE
 
 SENSORS = ["sensor-A", "sensor-B", "sensor-C"]
 
@@ -25,7 +26,7 @@ def order_events(updates: DataFrame) -> DataFrame:
     data = F.struct("order_id", "customer_id", "status", round_to_cents(F.col("amount")).alias("amount"))
     event = encode(
         F.concat(F.lit("evt-"), "update_id").alias("event_id"),
-        F.lit("OrderStatusChanged").alias("event_type"),
+        F.lit(ORDER_EVENT_TYPE).alias("event_type"),
         F.lit(1).alias("event_version"),
         iso_utc_text("occurred_at").alias("occurred_at"),
         data.alias("data"),
@@ -73,6 +74,14 @@ def probes(spark: SparkSession, run_id: str, count: int, key_count: int = 3) ->
     """``count`` health-check events whose ids belong to this run alone."""
     sequence = F.col("sequence")
     event_id = F.concat(F.lit(f"{run_id}-"), sequence).alias("event_id")
-    probe = encode(event_id, F.lit("MonitoringProbe").alias("event_type"), iso_utc_text(now()).alias("emitted_at"), sequence)
-    key = F.concat(F.lit("probe-"), sequence % key_count)
-    return spark.range(count).toDF("sequence").select(sequence, event_id, key.alias("record_key"), probe.alias("record_value"))
+    event_type = F.lit("MonitoringProbe").alias("event_type")
+    return (
+        spark.range(count)
+        .toDF("sequence")
+        .select(
+            sequence,
+            event_id,
+            F.concat(F.lit("probe-"), sequence % key_count).alias("record_key"),
+            encode(event_id, event_type, iso_utc_text(now()).alias("emitted_at"), sequence).alias("record_value"),
+        )
+    )

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
 
 from logloom.functions import json_values
 from logloom.functions.records import usable_key
@@ -81,13 +80,14 @@ def index_drift(tables: Mapping[str, DataFrame], documents: DataFrame) -> DataFr
 
 
 def _table_drift(index: Column, rows: DataFrame, documents: DataFrame) -> DataFrame:
-    fields = [field for field in rows.schema if field.name != "id"]
-    as_in_json = [F.col(f.name).cast("double" if isinstance(f.dataType, FractionalType) else f.dataType) for f in fields]
-    source = rows.select(F.col("id").cast("string").alias("doc_id"), *as_in_json)
-    source = source.select("doc_id", F.struct(*(field.name for field in fields)).alias("row"))
-    indexed = json_values.decode(documents.where(F.col("index_name") == index), ROW_ENVELOPE, "doc_body")
-    pairs = source.join(indexed.select("doc_id", F.col("value.data").alias("doc")), "doc_id", "full")
-    unequal = [F.when(~F.col("row")[f.name].eqNullSafe(F.col("doc")[f.name]), f.name) for f in fields]
+    types = {field.name: json_values.reading_type(field.dataType) for field in rows.drop("id").schema}
+    row = F.struct(*(F.col(name).cast(data_type).alias(name) for name, data_type in types.items()))
+    doc = F.struct(*(json_values.field(f"data.{name}", data_type).alias(name) for name, data_type in types.items()))
+    source = rows.select(F.col("id").cast("string").alias("doc_id"), row.alias("row"))
+    indexed = json_values.parse(documents.where(F.col("index_name") == index), "doc_body")
+    pairs = source.join(indexed.select("doc_id", doc.alias("doc")), "doc_id", "full")
+
+    unequal = [F.when(~F.col("row")[name].eqNullSafe(F.col("doc")[name]), name) for name in types]
     differing = F.when(F.col("row").isNotNull() & F.col("doc").isNotNull(), F.concat_ws(",", *unequal))
     verdict = (
         F.when(F.col("doc").isNull(), "missing")
@@ -95,4 +95,4 @@ def _table_drift(index: Column, rows: DataFrame, documents: DataFrame) -> DataFr
         .when(differing == "", "current")
         .otherwise("stale")
     )
-    return pairs.select(index.alias("index_name"), "doc_id", verdict.alias("verdict"), differing.alias("differing_fields"))
+    return pairs.select(index, "doc_id", verdict, differing).toDF(*DOCUMENT, "verdict", "differing_fields")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.skew import slice_of
+from logloom.operators.skew import SLICE, Slices
 
 Board = list[dict[str, Any]]
 
@@ -32,22 +32,22 @@ def running_leaders(steps: DataFrame, occurrences: DataFrame, order: Sequence[st
     it adds, and ``first_seen``, an array of integers by which ties are broken.
     """
     order = list(order)
-    slice_no = F.coalesce(slice_of(steps, [], order), F.lit(0))
-    occurrences = occurrences.withColumn("slice", slice_no)
+    slices = Slices(steps, [], order)
+    occurrences = slices.assign(occurrences)
     totals = _totals_per_slice(occurrences)
     openings = _opening_boards(totals, size)
 
     contenders = totals.where(F.col("word_count") >= _entry_count(openings, size))
-    own_steps = Window.partitionBy("word", "slice").orderBy(*order)
+    own_steps = Window.partitionBy("word", SLICE).orderBy(*order)
     rising = (
         occurrences.drop("first_seen")
-        .join(contenders.drop("word_count"), ["word", "slice"])
-        .groupBy("word", "slice", "first_seen", "count_before", *order)
+        .join(contenders.drop("word_count"), ["word", SLICE])
+        .groupBy("word", SLICE, "first_seen", "count_before", *order)
         .agg(F.sum("word_count").alias("added"))
         .withColumn("word_count", F.col("count_before") + F.sum("added").over(own_steps))
     )
-    changes = steps.join(_leaders_per(rising, order, size), order, "left").withColumn("slice", slice_no)
-    in_order = changes.repartition("slice").sortWithinPartitions("slice", *order)
+    changes = slices.assign(steps.join(_leaders_per(rising, order, size), order, "left"))
+    in_order = changes.repartition(SLICE).sortWithinPartitions(SLICE, *order)
     boards = in_order.mapInArrow(partial(_follow_boards, openings, size), in_order.schema)
     entries = F.transform("leaders", lambda entry: F.struct(entry["word"], entry["word_count"].alias("count")))
     return boards.select(*steps.columns, entries.alias("leaders"))
@@ -55,12 +55,12 @@ def running_leaders(steps: DataFrame, occurrences: DataFrame, order: Sequence[st
 
 def _totals_per_slice(occurrences: DataFrame) -> DataFrame:
     """Each word's count before and after every slice in which it occurs. A word has at most one row per slice."""
-    so_far = Window.partitionBy("word").orderBy("slice")
+    so_far = Window.partitionBy("word").orderBy(SLICE)
     return (
-        occurrences.groupBy("word", "slice")
+        occurrences.groupBy("word", SLICE)
         .agg(F.sum("word_count").alias("added"), F.min("first_seen").alias("first_seen"))
         .withColumns({"word_count": F.sum("added").over(so_far), "first_seen": F.min("first_seen").over(so_far)})
-        .select("word", "slice", "first_seen", "word_count", (F.col("word_count") - F.col("added")).alias("count_before"))
+        .select("word", SLICE, "first_seen", "word_count", (F.col("word_count") - F.col("added")).alias("count_before"))
         .checkpoint()
     )
 
@@ -73,8 +73,8 @@ def _leaders_per(totals: DataFrame, keys: Sequence[str], size: int) -> DataFrame
 
 def _opening_boards(totals: DataFrame, size: int) -> list[Board]:
     """The board before each slice and after the last: ``size`` words for each of a bounded number of slices."""
-    rows = _leaders_per(totals, ["slice"], size).collect()
-    own_leaders = {row.slice: [entry.asDict() for entry in row.leaders] for row in rows}
+    rows = _leaders_per(totals, [SLICE], size).collect()
+    own_leaders = {row[SLICE]: [entry.asDict() for entry in row.leaders] for row in rows}
     boards: list[Board] = [[]]
     for slice_no in range(max(own_leaders, default=0) + 1):
         boards.append(_merge(boards[-1], own_leaders.get(slice_no), size))
@@ -84,7 +84,7 @@ def _opening_boards(totals: DataFrame, size: int) -> list[Board]:
 def _entry_count(openings: list[Board], size: int) -> Column:
     """The count that a word needs by the end of a slice to have been on the board during it."""
     counts = ",".join(str(board[-1]["word_count"] if len(board) == size else 0) for board in openings)
-    return F.get(F.split(F.lit(counts), ",").cast("array<bigint>"), "slice")
+    return F.get(F.split(F.lit(counts), ",").cast("array<bigint>"), SLICE)
 
 
 def _follow_boards(openings: list[Board], size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def _follow_boards(openings: list[Board], size: int, batches: Iterator[pa.Record
     current_slice, board = None, []
     for batch in batches:
         boards = []
-        for slice_no, risers in zip(batch["slice"].to_pylist(), batch["leaders"].to_pylist()):
+        for slice_no, risers in zip(batch[SLICE].to_pylist(), batch["leaders"].to_pylist()):
             if slice_no != current_slice:
                 current_slice, board = slice_no, openings[min(slice_no, len(openings) - 1)]
             board = _merge(board, risers, size)

@@ -16,6 +16,7 @@ from logloom.functions.records import usable_key
 from logloom.functions.times import seconds_between
 from logloom.model import BUSINESS_EVENT, GROUP_PARTITION, LOG_ORDER, PARTITION, POSITION
 from logloom.operators.keyed import distinct_records, first_per_key, last_per_key, union_all
+from logloom.operators.offsets import real_position
 from logloom.operators.reading import of_topics
 from logloom.operators.running import max_before, with_running
 from logloom.operators.skew import broadcast_if_small
@@ -35,9 +36,9 @@ def mirrored_name(cluster: Column | str) -> Column:
     return F.concat(F.lit(cluster), F.lit("."), "topic")
 
 
-def original_name(cluster: str) -> Column:
+def original_name(cluster: str, column: str = "topic") -> Column:
     """The inverse of `mirrored_name`."""
-    return F.substr("topic", F.lit(len(cluster) + 2))
+    return F.substr(column, F.lit(len(cluster) + 2))
 
 
 def all_clusters(local: DataFrame, remote: DataFrame, local_name: str = PRIMARY) -> DataFrame:
@@ -71,7 +72,8 @@ def forwarding_decisions(
     is_hop = F.transform(parts, lambda part, place: F.array_contains("aliases", part) & (place < F.size(parts) - 1))
     hops = F.col("hops")
     route = F.concat(F.array("cluster_name"), F.slice(parts, 1, hops))
-    decision = F.when(hops > 0, "already mirrored").when(F.col("topic").isin(*topics), "forward").otherwise("not allowed")
+    allowed = F.col("topic").isin(*topics)
+    decision = F.when(hops > 0, "already mirrored").when(allowed, "forward").otherwise("not allowed")
     return (
         counts.withColumn("aliases", aliases)
         .withColumn("hops", (F.array_position(is_hop, False) - 1).cast("int"))
@@ -158,6 +160,29 @@ def failover_positions(translated: DataFrame) -> DataFrame:
     )
 
 
+def failover_repeats(translated: DataFrame, source: DataFrame, origin: str = PRIMARY) -> DataFrame:
+    """From `translate_commits`, how many ``source`` records each group would process again after a failover.
+
+    These are the records from the noted offset up to its position; without a noted offset it starts over.
+    """
+    topic = original_name(origin, "target_topic")
+    current = broadcast_if_small(translated.where("is_current").withColumn("topic", topic))
+    offset = F.col("record_offset")
+    again = (offset >= F.coalesce("synced_source_offset", offset)) & (offset < real_position())
+    repeats = (
+        source.join(current, PARTITION)
+        .where(again)
+        .groupBy(*GROUP_PARTITION)
+        .agg(F.count_distinct(offset).alias("records_repeated"))
+    )
+    return current.join(repeats, GROUP_PARTITION, "left").select(
+        *GROUP_PARTITION,
+        "committed_offset",
+        F.col("target_offset").alias("resume_offset"),
+        F.zeroifnull("records_repeated").alias("records_repeated"),
+    )
+
+
 def mirror_completeness(
     source: DataFrame, target: DataFrame, topics: Sequence[str] = MIRRORED_TOPICS, origin: str = PRIMARY
 ) -> DataFrame:
@@ -202,6 +227,7 @@ def heartbeat_status(clusters: DataFrame, now: Column, stale_after_s: int = STAL
             F.max(seconds_between("before", "record_ts")).alias("longest_gap_s"),
         )
     )
-    status = F.when(F.col("age_s").isNull(), "missing").when(F.col("age_s") <= stale_after_s, "alive").otherwise("stale")
+    age = F.col("age_s")
+    status = F.when(age.isNull(), "missing").when(age <= stale_after_s, "alive").otherwise("stale")
     known = clusters.select("cluster_name").distinct()
     return known.join(pulse, "cluster_name", "left").fillna(0, ["heartbeat_count"]).withColumn("status", status)

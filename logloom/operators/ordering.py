@@ -11,7 +11,7 @@ from logloom.functions.times import seconds_between
 from logloom.model import BUSINESS_EVENT, LOG_ORDER, SENSOR_READING
 from logloom.operators.keyed import first_per_key
 from logloom.operators.running import previous, row_number, with_running
-from logloom.operators.skew import slice_of
+from logloom.operators.skew import SLICE, Slices
 
 
 def status_histories(records: DataFrame) -> DataFrame:
@@ -25,21 +25,23 @@ def status_histories(records: DataFrame) -> DataFrame:
     )
     events = events.where(F.col("status").isNotNull())
     kept = first_per_key(events, ["order_key", "event_id", "alone"], LOG_ORDER).drop("event_id", "alone").checkpoint()
-    steps = kept.select(
+    sliced = Slices(kept, ["order_key"], LOG_ORDER).assign(kept)
+    steps = sliced.select(
         "order_key",
-        slice_of(kept, ["order_key"], LOG_ORDER).alias("slice"),
+        SLICE,
         F.struct(*LOG_ORDER).alias("start"),
         F.lit(1).alias("event_count"),
         *(F.col("status").alias(name) for name in ("history", "first_status", "latest_status")),
     )
     # A busy key's events are sorted and joined slice by slice, so the last step only joins a few finished pieces.
-    return _join_histories(_join_histories(steps, "order_key", "slice"), "order_key").drop("start")
+    return _join_histories(_join_histories(steps, "order_key", SLICE), "order_key").drop("start")
 
 
 def status_transitions(updates: DataFrame) -> DataFrame:
     """Give each order update its place in the customer's history, and the status that the order had before."""
-    complete = updates.dropna(subset=["customer_id", "order_id", "status"]).dropDuplicates(["update_id"])
-    linked = with_running(complete, ["customer_id", "order_id"], ["update_id"], before=previous("status", "occurred_at"))
+    complete = updates.dropna(subset=["customer_id", "order_id", "status"]).dropDuplicates(["update_id"]).checkpoint()
+    of_order = ["customer_id", "order_id"]
+    linked = with_running(complete, of_order, ["update_id"], before=previous("status", "occurred_at"))
     return with_running(linked, ["customer_id"], ["update_id"], history_no=row_number()).select(
         "update_id",
         "customer_id",

@@ -29,12 +29,17 @@ def matching_topics(records: DataFrame, pattern: str) -> DataFrame:
 
 
 def read_partitions(
-    records: DataFrame, topic: str, partitions: Sequence[int] | None = None, start: LogEdge | int = EARLIEST
+    records: DataFrame,
+    topic: str,
+    partitions: Sequence[int] | None = None,
+    start: LogEdge | int = EARLIEST,
+    limit: int | None = None,
 ) -> DataFrame:
     """Read partitions (all by default) from an edge or an offset, regardless of any group.
 
     An offset before a partition's beginning is moved up to it. Each record comes once, with its partition's
     ``start_offset`` and with ``available``, the number of offsets between start and end in all these partitions.
+    With a ``limit``, only that many records come, the first in log order, numbered from 1 as ``read_no``.
     """
     chosen = of_topics(records, topic)
     if partitions is not None:
@@ -49,15 +54,11 @@ def read_partitions(
     available = F.sum(remaining).over(Window.partitionBy("topic"))
     bounds = starts.select(*PARTITION, "start_offset", available.alias("available"))
     reached = chosen.join(broadcast_if_small(bounds), PARTITION).where(F.col("record_offset") >= F.col("start_offset"))
+    if limit is not None:
+        reached = reached.join(broadcast_if_small(_first_positions(reached, limit)), POSITION)
     return distinct_records(reached).withColumn("record_key", usable_key())
 
 
-def first_records(records: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` of one topic's distinct records in log order, numbered from 1 as ``read_no``."""
-    read_no = F.row_number().over(Window.partitionBy("topic").orderBy(*LOG_ORDER))
-    return records.orderBy(*LOG_ORDER).limit(limit).withColumn("read_no", read_no.cast("bigint"))
-
-
 def start_offsets(records: DataFrame, positions: DataFrame, uncommitted: LogEdge = EARLIEST) -> DataFrame:
     """Per group and partition with records: the ``start_offset`` at which it resumes, and the ``next_offset``."""
     assigned = group_partitions(positions, offset_ranges(records))
@@ -90,3 +91,9 @@ def sensor_readings(records: DataFrame) -> DataFrame:
         "value.unit",
         F.col("value.sequence").alias("sequence_no"),
     )
+
+
+def _first_positions(records: DataFrame, limit: int) -> DataFrame:
+    """Choosing among bare positions spares moving the values of all the records that are not read."""
+    read_no = F.row_number().over(Window.partitionBy("topic").orderBy(*LOG_ORDER)).cast("bigint")
+    return records.select(*POSITION).distinct().orderBy(*LOG_ORDER).limit(limit).withColumn("read_no", read_no)

@@ -56,9 +56,9 @@ def fan_out(records: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 def assign_offsets(records: DataFrame, order: Sequence[str], ends: DataFrame | None = None) -> DataFrame:
     """Number each partition's records in ``order`` without gaps, from its ``next_offset`` in ``ends`` or from 0."""
-    numbered = with_running(records, PARTITION, order, _place=row_number())
+    numbered = with_running(records, PARTITION, order, _number=row_number())
     start = F.lit(0)
     if ends is not None:
         numbered = numbered.join(ends, PARTITION, "left")
         start = F.coalesce("next_offset", start)
-    return numbered.withColumn("record_offset", start + F.col("_place") - 1).drop("_place", "next_offset")
+    return numbered.withColumn("record_offset", start + F.col("_number") - 1).drop("_number", "next_offset")

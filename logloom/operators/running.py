@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logloom.operators.skew import slice_of
+from logloom.operators.skew import SLICE, Slices
 
 
 @dataclass(frozen=True)
@@ -58,27 +58,27 @@ def previous(*columns: str) -> Running:
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running ``columns`` per group of ``keys``. ``order`` must tell the rows of a group apart.
+    """Add running ``columns`` per group of ``keys``. Rows that tie in ``order`` come in any order.
 
     The full rows are shuffled once. Two more passes read only the columns named here, so checkpoint ``rows``
     first if those are expensive to compute.
     """
-    sliced = rows.withColumn("_slice", slice_of(rows, keys, order))
+    sliced = Slices(rows, keys, order).assign(rows)
     summaries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(*keys, "_slice")
+        sliced.where(F.col(SLICE) > 0)
+        .groupBy(*keys, SLICE)
         .agg(*(column.summary(order).alias(name) for name, column in columns.items()))
     )
-    earlier_slices = _up_to(Window.partitionBy(*keys).orderBy("_slice"), -1)
+    earlier_slices = _up_to(Window.partitionBy(*keys).orderBy(SLICE), -1)
     carried = summaries.select(
-        F.struct(*keys, "_slice").alias("_into"),
+        F.struct(*keys, SLICE).alias("_into"),
         *(column.carry(name).over(earlier_slices).alias(f"_carried_{name}") for name, column in columns.items()),
     )
-    own_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    own_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
     partial = sliced.withColumns({name: column.within(own_slice) for name, column in columns.items()})
     merged = [column.merge(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, column in columns.items()]
     # Only groups that a cut runs through have summaries: at most two rows for each of the MAX_SLICES cuts.
-    joined = partial.join(F.broadcast(carried), F.struct(*keys, "_slice") == F.col("_into"), "left")
+    joined = partial.join(F.broadcast(carried), F.struct(*keys, SLICE) == F.col("_into"), "left")
     return joined.select(*rows.columns, *merged)
 
 

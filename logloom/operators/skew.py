@@ -6,45 +6,56 @@ cope through their map-side combine. Windows and joins do not, and are built on
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from logloom.functions.planning import computed_once
+from logloom.functions.times import MICROSECOND_FORMAT
+
+SLICE = "_slice"
+
 MAX_SLICES = 16_384
 MAX_BROADCAST_ROWS = 500_000
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 8
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_EXACT_TIMES = {"timestampNTZFormat": MICROSECOND_FORMAT}
 
 
-def slice_of(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """An expression that cuts the large groups of ``rows`` into consecutive slices of about equal size.
+class Slices:
+    """Cuts the large groups of ``rows`` into consecutive slices of about equal size.
 
-    It rises with ``order`` inside a group, and is null for groups small enough to stay whole. The cuts are
-    sampled from the data, so gaps in the order do not matter, and there are at most `MAX_SLICES` of them. They
-    become literals of the expression, so a task that is run again slices its rows the same way.
+    The cuts are sampled from the data, so neither gaps nor ties in the leading ``order`` columns matter, and there
+    are at most `MAX_SLICES` of them. They enter the plan as literals, so a task that is run again after the loss
+    of an executor slices its rows the same way.
     """
-    slices = _slice_count(rows)
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    place = [group.alias("_group"), *order]
-    places = rows.select(*place)
-    ranked = F.sort_array(F.collect_list(F.struct(*places.columns)))
-    evenly = F.filter(ranked, lambda _, rank: rank % _SAMPLES_PER_SLICE == _SAMPLES_PER_SLICE - 1)
-    sample = _sample(places, slices * _SAMPLES_PER_SLICE)
-    found = sample.agg(F.to_json(evenly, _EXACT_TIMES)).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(found), ArrayType(places.schema), _EXACT_TIMES))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= F.struct(*place), passed + step).otherwise(passed)
-
-    def unless_whole(passed: Column) -> Column:
-        return F.when(group.isin(F.get(cuts, passed - 1)["_group"], F.get(cuts, passed)["_group"]), passed)
 
-    binary_search_steps = F.lit([2**power for power in reversed(range(slices.bit_length()))])
-    return F.aggregate(binary_search_steps, F.lit(0), advance, unless_whole)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        group = F.xxhash64(*keys) if keys else F.lit(0)
+        self._place = F.struct(group.alias("_group"), *order)
+        places = rows.select(group.alias("_group"), *order)
+        self._cut_type = ArrayType(places.schema)
+        ranked = F.sort_array(F.collect_list(F.struct(*places.columns)))
+        evenly = F.filter(ranked, lambda _, rank: rank % _SAMPLES_PER_SLICE == _SAMPLES_PER_SLICE // 2)
+        sample = _sample(places, (_slice_count(rows) - 1) * _SAMPLES_PER_SLICE)
+        self._cuts = json.loads(sample.agg(F.to_json(evenly, _EXACT_TIMES)).first()[0])
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column `SLICE`. It rises from 1 or more with the order, and is 0 in groups that stay whole."""
+        place, passed = F.col("_place"), F.col(SLICE)
+        searched = rows.withColumns({"_place": self._place, SLICE: F.lit(0)})
+        # A binary search, with one projection for each halving so that it stays in generated code.
+        for level in reversed(range(len(self._cuts).bit_length())):
+            middles = _literal(self._cuts[2**level - 1 :: 2 ** (level + 1)], self._cut_type)
+            searched = searched.withColumn(SLICE, passed * 2 + F.when(F.get(middles, passed) <= place, 1).otherwise(0))
+        cut_groups = _literal([cut["_group"] for cut in self._cuts], "array<bigint>")
+        is_cut = place["_group"].isin(F.get(cut_groups, passed - 1), F.get(cut_groups, passed))
+        sliced = searched.select(*rows.columns, F.when(is_cut, passed + 1).otherwise(0).alias(SLICE))
+        return computed_once(sliced, SLICE)
 
 
 def salted_join(
@@ -82,9 +93,17 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
 
 
+def task_count(rows: DataFrame) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _literal(values: list, data_type: ArrayType | str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), data_type, _EXACT_TIMES)
+
+
 def _slice_count(rows: DataFrame) -> int:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
+    return min(task_count(rows) * _SLICES_PER_TASK, MAX_SLICES)
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:

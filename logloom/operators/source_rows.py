@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, TimestampNTZType, TimestampType
 
 from logloom.functions.emails import default_email
 from logloom.functions.records import key_partition
-from logloom.functions.times import ceil_time
+from logloom.functions.times import MICROSECOND_FORMAT, ceil_time
 from logloom.model import DEFAULT_PARTITION_COUNT
 from logloom.operators.keyed import union_all
 from logloom.operators.running import max_before, with_running
@@ -76,10 +76,8 @@ def derived_emails(customers: DataFrame) -> DataFrame:
 
 def inserted_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per source row: its ``source_table``, ``row_id`` and ``created_at``."""
-    return union_all(
-        rows.select(F.lit(name).alias("source_table"), F.col("id").alias("row_id"), "created_at")
-        for name, rows in tables.items()
-    )
+    columns = [F.col("id").cast("bigint").alias("row_id"), F.col("created_at").cast("timestamp_ntz")]
+    return union_all(rows.select(F.lit(name).alias("source_table"), *columns) for name, rows in tables.items())
 
 
 def skipped_by_polling(inserts: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
@@ -131,5 +129,5 @@ def key_choices(orders: DataFrame, customers: DataFrame, partition_count: int =
 
 def _as_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (TimestampType, TimestampNTZType)):
-        return F.date_format(value, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        return F.date_format(value, MICROSECOND_FORMAT)
     return value.cast("string")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.json_values import decode, field, field_type, parse, readable
+from logloom.functions.json_values import absent, decode, encode, field, parse, readable
+from logloom.functions.planning import computed_once
 from logloom.functions.records import usable_key
-from logloom.model import BUSINESS_EVENT, LOG_ORDER, POSITION
+from logloom.functions.times import iso_utc_text
+from logloom.model import BUSINESS_EVENT, LOG_ORDER, ORDER_EVENT_TYPE, POSITION
 from logloom.operators.keyed import distinct_records, first_per_key
 
 UNDECODABLE = "undecodable"
@@ -29,7 +30,6 @@ KNOWN_VERSIONS = [1, 2, 3]
 
 def check_order_events(records: DataFrame) -> DataFrame:
     """Add each record's ``event_id`` and ``error``: the first rule that it breaks, or null. Works on streams too."""
-    absent = _any(F.coalesce(field_type(name), F.lit("null")) == "null" for name in REQUIRED_FIELDS)
     well_formed = (
         field("event_id").isNotNull()
         & field("data.order_id").isNotNull()
@@ -38,11 +38,12 @@ def check_order_events(records: DataFrame) -> DataFrame:
     )
     error = (
         F.when(~readable(), UNDECODABLE)
-        .when(absent, MISSING_FIELD)
+        .when(reduce(operator.or_, map(absent, REQUIRED_FIELDS)), MISSING_FIELD)
         .when(_fails(field("data.status").isin(ORDER_STATUSES)), INVALID_ENUM)
         .when(_fails(well_formed), INVALID_VALUE)
     )
-    return parse(records).select(*records.columns, field("event_id").alias("event_id"), error.alias("error"))
+    checked = parse(records).select(*records.columns, field("event_id").alias("event_id"), error.alias("error"))
+    return computed_once(checked, "error")
 
 
 def upcast_order_events(records: DataFrame) -> DataFrame:
@@ -69,6 +70,22 @@ def upcast_order_events(records: DataFrame) -> DataFrame:
     return parse(records).select(*records.columns, event.alias("event"), error.alias("error"))
 
 
+def check_after_upcasting(records: DataFrame) -> DataFrame:
+    """`check_order_events` for a consumer that knows all versions; values come back rewritten as version 2."""
+    data = F.struct(*(f"event.{name}" for name in ("order_id", "customer_id", "status", "amount", "currency")))
+    rewritten = encode(
+        "event.event_id",
+        F.lit(ORDER_EVENT_TYPE).alias("event_type"),
+        F.lit(2).alias("event_version"),
+        "event.source",
+        *(iso_utc_text(f"event.{name}").alias(name) for name in ("occurred_at", "emitted_at")),
+        data.alias("data"),
+    )
+    upcast = upcast_order_events(records).withColumnRenamed("error", "upcast_error")
+    checked = check_order_events(computed_once(upcast.withColumn("record_value", rewritten), "record_value"))
+    return checked.select(*records.columns, F.coalesce("upcast_error", "error").alias("error"))
+
+
 def order_states(records: DataFrame) -> DataFrame:
     """Add the ``sink_key`` and the fields that each order event stores, or an ``error``. Works on streams too.
 
@@ -101,10 +118,6 @@ def first_events(records: DataFrame) -> DataFrame:
     ).drop("_alone")
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def _fails(rule: Column) -> Column:
     """A rule that cannot be decided, because a field is null, counts as broken."""
     return ~rule.eqNullSafe(True)

@@ -24,6 +24,12 @@ def reconcile_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_events(tables.read("producer_sends"), tables.records())
 
 
+def acknowledged_loss_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer profile, how many acknowledged sends are intact, damaged, expired or lost in the log."""
+    tables = Tables(spark, data_dir)
+    return audits.acknowledged_losses(tables.read("producer_sends"), tables.records())
+
+
 def probe_round_trip(spark: SparkSession, data_dir: str, topic: str = "probes") -> DataFrame:
     """For each run of health probes, whether every acknowledged probe was read back within ten seconds."""
     tables = Tables(spark, data_dir)
@@ -36,6 +42,11 @@ def group_consumption_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.consumption_summary(Tables(spark, data_dir).read("consumer_attempts"))
 
 
+def partition_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which consumer of a group worked on each partition from when to when, and how long each handover took."""
+    return audits.ownership_turns(Tables(spark, data_dir).read("consumer_attempts"))
+
+
 def poison_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store as dead letters the records on which a group failed three times, and return that audit trail."""
     tables = Tables(spark, data_dir)

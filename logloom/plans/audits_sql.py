@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries that check producers and consumers."""
 
-from logloom.plans.sql_parts import ATTEMPTS, POSITIONS, RECORDS, integer, parsed, seconds, string
+from logloom.plans.sql_parts import ATTEMPTS, POSITIONS, RANGES, RECORDS, integer, parsed, seconds, string
 
 _DELIVERED = "error_name IS NULL AND finished_at IS NOT NULL"
 
@@ -28,11 +28,22 @@ kept AS (
 )
 SELECT topic, event_id, coalesce(delivered, 0) AS delivered_sends, coalesce(sends - delivered, 0) AS other_sends,
        coalesce(records, 0) AS stored_records,
-       CASE WHEN delivered > 0 THEN CASE WHEN records > 1 THEN 'duplicated' WHEN records = 1 THEN 'matched' ELSE 'missing' END
+       CASE WHEN delivered > 0
+            THEN CASE WHEN records > 1 THEN 'duplicated' WHEN records = 1 THEN 'matched' ELSE 'missing' END
             WHEN records > 0 THEN 'unexpected' ELSE 'not written' END AS verdict
 FROM sent FULL JOIN kept USING (topic, event_id)
 """
 
+ACKNOWLEDGED_LOSS_BY_PROFILE = f"""
+SELECT topic, profile, count(*) AS acknowledged,
+       count(record_ts) FILTER (event_id IS NULL OR event_id = {string("event_id")}) AS intact,
+       count(record_ts) - intact AS damaged, count(*) FILTER (record_offset < first_offset) AS expired,
+       acknowledged - intact - damaged - expired AS lost, lost / acknowledged AS loss_share
+FROM producer_sends LEFT JOIN {parsed()} USING (topic, partition_no, record_offset)
+LEFT JOIN {RANGES} USING (topic, partition_no)
+WHERE {_DELIVERED} AND partition_no IS NOT NULL AND record_offset IS NOT NULL GROUP BY topic, profile
+"""
+
 PROBE_ROUND_TRIP = f"""
 WITH probes AS (
     FROM producer_sends WHERE topic = 'probes' AND {_DELIVERED}
@@ -65,6 +76,24 @@ FROM {ATTEMPTS}
 GROUP BY GROUPING SETS ((group_id, consumer_name, topic, partition_no), (group_id, consumer_name), (group_id))
 """
 
+PARTITION_OWNERSHIP = f"""
+WITH turns AS (
+    SELECT group_id, topic, partition_no, consumer_name, min(place) AS place,
+           min(processed_at) AS first_at, max(processed_at) AS last_at, count(*) AS attempts
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition_no, consumer_name ORDER BY place) AS own
+        FROM (
+            SELECT *, row_number() OVER in_time AS place FROM {ATTEMPTS} WHERE consumer_name IS NOT NULL
+            WINDOW in_time AS (PARTITION BY group_id, topic, partition_no ORDER BY processed_at, attempt_id)
+        )
+    ) numbered
+    GROUP BY group_id, topic, partition_no, consumer_name, numbered.place - own
+)
+SELECT group_id, topic, partition_no, row_number() OVER in_time AS turn_no, consumer_name, first_at, last_at, attempts,
+       {seconds("lag(last_at) OVER in_time", "first_at")} AS pause_s
+FROM turns WINDOW in_time AS (PARTITION BY group_id, topic, partition_no ORDER BY place)
+"""
+
 POISON_RECORDS = f"""
 WITH histories AS (
     SELECT group_id, topic, partition_no, record_offset, list(a ORDER BY processed_at, attempt_id) AS tries,
@@ -122,14 +151,16 @@ ORDER_STATUS_TRANSITIONS = f"""
 SELECT update_id, customer_id, order_id, row_number() OVER (PARTITION BY customer_id ORDER BY update_id) AS history_no,
        lag(status) OVER of_order AS previous_status, status,
        {seconds("lag(occurred_at) OVER of_order", "occurred_at")} AS seconds_since_previous
-FROM (SELECT DISTINCT * FROM order_updates) WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND status IS NOT NULL
+FROM (SELECT DISTINCT * FROM order_updates)
+WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND status IS NOT NULL
 WINDOW of_order AS (PARTITION BY customer_id, order_id ORDER BY update_id)
 """
 
 SEQUENCE_ORDER_CHECK = f"""
 WITH compared AS (
     SELECT *, lag(n) OVER (PARTITION BY partition_no, record_key ORDER BY record_offset) AS earlier
-    FROM (SELECT *, {integer("sequence")} AS n FROM {parsed("sensor-readings")}) WHERE record_key <> '' AND n IS NOT NULL
+    FROM (SELECT *, {integer("sequence")} AS n FROM {parsed("sensor-readings")})
+    WHERE record_key <> '' AND n IS NOT NULL
 )
 SELECT partition_no, record_key, count(*) AS record_count, count(*) FILTER (n < earlier) AS inversions,
        count(*) FILTER (n = earlier) AS repeats, min(n) AS min_sequence, max(n) AS max_sequence,

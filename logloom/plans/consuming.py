@@ -42,7 +42,7 @@ def read_assigned_partitions(
 
 def bounded_read(spark: SparkSession, data_dir: str, topic: str = "order-events", limit: int = 1000) -> DataFrame:
     """Read at most ``limit`` records from the beginning of a topic, and say how many offsets it spans in all."""
-    records = reading.first_records(reading.read_partitions(Tables(spark, data_dir).records(), topic), limit)
+    records = reading.read_partitions(Tables(spark, data_dir).records(), topic, limit=limit)
     return records.select("read_no", *LOG_ORDER, "record_key", "record_value", "available")
 
 

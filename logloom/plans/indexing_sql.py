@@ -14,7 +14,8 @@ from logloom.plans.sql_parts import (
 )
 
 _WRITES = f"""(
-    SELECT *, topic || '-index' AS index_name, coalesce(nullif(record_key, ''), ({integer("data.id")})::VARCHAR) AS doc_id
+    SELECT *, topic || '-index' AS index_name,
+           coalesce(nullif(record_key, ''), ({integer("data.id")})::VARCHAR) AS doc_id
     FROM {parsed("customers", "orders")}
 )"""
 
@@ -74,7 +75,8 @@ WINDOW so_far AS (PARTITION BY index_name, doc_id ORDER BY partition_no, record_
 
 def _drift(table: str, index: str, readers: dict) -> str:
     unequal = ", ".join(
-        f"CASE WHEN s.{name} IS DISTINCT FROM {read(f'data.{name}')} THEN '{name}' END" for name, read in readers.items()
+        f"CASE WHEN s.{name} IS DISTINCT FROM {read(f'data.{name}')} THEN '{name}' END"
+        for name, read in readers.items()
     )
     return f"""
     SELECT '{index}' AS index_name, coalesce(doc_id, id::VARCHAR) AS doc_id,

@@ -63,13 +63,17 @@ def active_active_key_conflicts(spark: SparkSession, data_dir: str, topic: str =
 
 def translate_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate every commit on a mirrored topic to the standby, and store the current ones as positions there."""
-    tables = Tables(spark, data_dir)
-    commits = of_topics(tables.read("offset_commits"), *mirroring.MIRRORED_TOPICS)
-    translated = mirroring.translate_commits(commits, tables.read("offset_syncs")).checkpoint()
+    translated = _translated_commits(Tables(spark, data_dir)).checkpoint()
     GroupPositions(spark, work_folder(spark, "standby-positions")).upsert(mirroring.failover_positions(translated))
     return translated
 
 
+def failover_repeated_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each group would resume on the standby if it failed over now, and how many records it would repeat."""
+    tables = Tables(spark, data_dir)
+    return mirroring.failover_repeats(_translated_commits(tables), tables.records(*mirroring.MIRRORED_TOPICS))
+
+
 def mirror_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mirrored partition, the records that the standby has, lacks, repeats or should not have."""
     tables = Tables(spark, data_dir)
@@ -85,5 +89,10 @@ def _all_clusters(tables: Tables) -> DataFrame:
     return mirroring.all_clusters(tables.records(), tables.read("remote_records"))
 
 
+def _translated_commits(tables: Tables) -> DataFrame:
+    commits = of_topics(tables.read("offset_commits"), *mirroring.MIRRORED_TOPICS)
+    return mirroring.translate_commits(commits, tables.read("offset_syncs"))
+
+
 def _backup(tables: Tables) -> DataFrame:
     return tables.read("remote_records").where(F.col("cluster_name") == mirroring.BACKUP)

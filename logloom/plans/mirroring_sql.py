@@ -73,9 +73,21 @@ ASOF LEFT JOIN noted n ON c.topic = n.topic AND c.partition_no = n.partition_no
 WHERE c.topic IN {_BUSINESS_TOPICS}
 """
 
+FAILOVER_REPEATED_WORK = f"""
+SELECT group_id, substr(target_topic, 9) AS topic, t.partition_no, committed_offset, target_offset AS resume_offset,
+       count(*) FILTER (
+           committed_offset >= 0 AND record_offset < committed_offset
+           AND (synced_source_offset IS NULL OR record_offset >= synced_source_offset)
+       ) AS records_repeated
+FROM ({TRANSLATE_OFFSETS}) t
+LEFT JOIN {RECORDS} r ON target_topic = 'primary.' || r.topic AND t.partition_no = r.partition_no
+WHERE is_current GROUP BY ALL
+"""
+
 MIRROR_COMPLETENESS_AUDIT = f"""
 WITH contents AS (
-    SELECT if(cluster_name = 'backup', substr(topic, 9), topic) AS topic, partition_no, record_key, record_value, record_ts,
+    SELECT if(cluster_name = 'backup', substr(topic, 9), topic) AS topic,
+           partition_no, record_key, record_value, record_ts,
            count(*) FILTER (cluster_name = 'primary') AS s, count(*) FILTER (cluster_name = 'backup') AS t
     FROM {_CLUSTERS} WHERE cluster_name = 'primary' OR (cluster_name = 'backup' AND starts_with(topic, 'primary.'))
     GROUP BY ALL

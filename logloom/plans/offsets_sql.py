@@ -11,7 +11,8 @@ FROM topic_records FULL JOIN {DECLARED_PARTITIONS} USING (topic, partition_no) G
 
 TOPIC_END_OFFSETS = f"""
 SELECT topic, starts_with(topic, '_') AS is_system, partition_count,
-       if(partition_count > 0, string_agg(coalesce(end_offset, 0)::VARCHAR, ',' ORDER BY partition_no), '') AS end_offsets,
+       if(partition_count > 0, string_agg(coalesce(end_offset, 0)::VARCHAR, ',' ORDER BY partition_no), '')
+           AS end_offsets,
        coalesce(sum(end_offset), 0)::BIGINT AS total_end_offsets,
        count(partition_no) - count(end_offset) AS empty_partitions
 FROM topic_configs LEFT JOIN {DECLARED_PARTITIONS} USING (topic) LEFT JOIN {RANGES} USING (topic, partition_no)
@@ -92,7 +93,8 @@ WITH planned AS (
            coalesce(committed_offset, log_start) AS standing_at
     FROM {_ASSIGNED}
 )
-SELECT group_id, topic, partition_no, reset_to, committed_offset AS current_offset, log_end AS log_end_offset, new_offset,
+SELECT group_id, topic, partition_no, reset_to, committed_offset AS current_offset,
+       log_end AS log_end_offset, new_offset,
        count(*) FILTER (record_offset >= new_offset AND record_offset < standing_at) AS records_replayed,
        count(*) FILTER (record_offset >= standing_at AND record_offset < new_offset) AS records_skipped
 FROM planned LEFT JOIN {RECORDS} USING (topic, partition_no) GROUP BY ALL

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.functions.json_values import decode
 from logloom.jobs.copies import Sorter
-from logloom.model import CONTENT, LOG_ORDER, POSITION
+from logloom.model import BUSINESS_EVENT, CONTENT, LOG_ORDER, POSITION
 from logloom.operators import evolution, validation
 from logloom.operators.keyed import distinct_records, union_all
 from logloom.session import work_folder
@@ -25,12 +26,23 @@ def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid order events as accepted and the others as dead letters, and return both."""
     events = Tables(spark, data_dir).records(ORDER_EVENTS)
     sorter = Sorter(spark, work_folder(spark, "validation"), "order-validator")
-    sorter.sort(validation.check_order_events(events))
+    sorter.sort(events, validation.check_order_events)
     accepted = sorter.accepted.read().withColumn("destination", F.lit("accepted"))
     refused = sorter.dead_letters.read().withColumn("destination", F.lit("dead_letter"))
     return union_all([accepted, refused]).select(*POSITION, "record_key", "record_value", "destination", "error")
 
 
+def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay dead-lettered order events through a check that knows newer versions, and say which are recovered."""
+    events = Tables(spark, data_dir).records(ORDER_EVENTS)
+    sorter = Sorter(spark, work_folder(spark, "redrive"), "order-validator")
+    sorter.dead_letters.add(validation.check_order_events(events))
+    sorter.redrive(validation.check_after_upcasting)
+    recovered = decode(sorter.recovered.read(), BUSINESS_EVENT).select(*POSITION, "value.event_id", "value.data.amount")
+    letters = sorter.dead_letters.read().select(*POSITION, "error")
+    return letters.join(recovered, POSITION, "left").withColumn("recovered", F.col("event_id").isNotNull())
+
+
 def curate_order_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream order events into a curated topic that holds each valid event once, and list it with the dead letters."""
     events = Tables(spark, data_dir).record_stream(ORDER_EVENTS)

@@ -2,6 +2,8 @@
 
 from logloom.plans.sql_parts import integer, number, parsed, string, time
 
+_STATUSES = "('created', 'placed', 'paid', 'packed', 'shipped', 'delivered', 'cancelled')"
+
 _ABSENT = " OR ".join(
     f"coalesce(json_type(doc, '$.{path}'), 'NULL') = 'NULL'"
     for path in ("event_id", "occurred_at", "data.order_id", "data.status", "data.amount")
@@ -11,8 +13,7 @@ _CHECKED = f"""(
     SELECT *, CASE
         WHEN doc IS NULL THEN 'undecodable'
         WHEN {_ABSENT} THEN 'missing_field'
-        WHEN coalesce({string("data.status")}, '')
-             NOT IN ('created', 'placed', 'paid', 'packed', 'shipped', 'delivered', 'cancelled') THEN 'invalid_enum'
+        WHEN coalesce({string("data.status")}, '') NOT IN {_STATUSES} THEN 'invalid_enum'
         WHEN {string("event_id")} IS NULL OR {string("data.order_id")} IS NULL OR {time("occurred_at")} IS NULL
              OR coalesce({number("data.amount")}, -1) < 0 THEN 'invalid_value'
     END AS error
@@ -68,10 +69,21 @@ FROM (
 WHERE from_version IN (1, 2, 3)
 """
 
+REDRIVE_DEAD_LETTERS = f"""
+WITH sound AS (
+    FROM ({UPCAST_ORDER_EVENTS})
+    WHERE event_id IS NOT NULL AND occurred_at IS NOT NULL AND order_id IS NOT NULL AND amount >= 0 AND isfinite(amount)
+      AND status IN {_STATUSES}
+)
+SELECT topic, partition_no, record_offset, error, event_id, amount, event_id IS NOT NULL AS recovered
+FROM {_CHECKED} LEFT JOIN sound USING (partition_no, record_offset) WHERE error IS NOT NULL
+"""
+
 _FIELDS = f"""
 objects AS (SELECT topic, {integer("event_version")} AS event_version, doc FROM {parsed()} WHERE doc IS NOT NULL),
 levels AS (
-    SELECT topic, event_version, unnest(['top', 'data']) AS field_level, unnest([doc, json_extract(doc, '$.data')]) AS part
+    SELECT topic, event_version, unnest(['top', 'data']) AS field_level,
+           unnest([doc, json_extract(doc, '$.data')]) AS part
     FROM objects
 ),
 members AS (
@@ -108,7 +120,8 @@ pairs AS (
     FROM (SELECT DISTINCT topic, event_version FROM objects WHERE event_version IS NOT NULL)
     QUALIFY old_version IS NOT NULL
 )
-SELECT *, CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END AS change_kind,
+SELECT *,
+       CASE WHEN old_type IS NULL THEN 'added' WHEN new_type IS NULL THEN 'removed' ELSE 'retyped' END AS change_kind,
        old_type IS NOT NULL AS breaking
 FROM (
     SELECT topic, new_version, field_level, field_name, old_version,

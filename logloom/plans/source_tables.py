@@ -12,7 +12,7 @@ from logloom.sources.tables import SOURCE_TABLES, Tables
 def profile_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of each source table: type, rows, nulls, different values and range."""
     tables = Tables(spark, data_dir)
-    return union_all(source_rows.profile(name, tables.read(name)) for name in SOURCE_TABLES.values())
+    return union_all(source_rows.profile(name, tables.read_as_stored(name)) for name in SOURCE_TABLES.values())
 
 
 def orders_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ FROM {_TIMED_EVENTS} WHERE occurred_at IS NOT NULL
 DROP_LATE_EVENTS_STREAM = f"""
 WITH judged AS (
     SELECT topic, partition_no, time_bucket(INTERVAL 10 MINUTE, occurred_at) AS window_start,
-           window_start + INTERVAL 20 MINUTE AS closes_at, TRY_CAST(({number("data.amount")})::VARCHAR AS DECIMAL(18, 2)) AS paid,
+           window_start + INTERVAL 20 MINUTE AS closes_at,
+           TRY_CAST(({number("data.amount")})::VARCHAR AS DECIMAL(18, 2)) AS paid,
            coalesce(closes_at <= max(least(occurred_at, record_ts)) OVER {_EARLIER}, false) AS late,
            closes_at <= max(least(occurred_at, record_ts)) OVER (PARTITION BY partition_no) AS closed
     FROM {_TIMED_EVENTS} WHERE occurred_at IS NOT NULL

@@ -3,7 +3,8 @@
 from logloom.plans.sql_parts import ATTEMPTS, RECORDS, murmur2, seconds
 
 _SIZED = f"""(
-    SELECT *, coalesce(strlen(record_key), 0) AS key_size, coalesce(strlen(record_value), 0) AS value_size FROM {RECORDS}
+    SELECT *, coalesce(strlen(record_key), 0) AS key_size, coalesce(strlen(record_value), 0) AS value_size
+    FROM {RECORDS}
 )"""
 
 _HASHED = f"(SELECT *, {murmur2('record_key')} AS hashed FROM {RECORDS} WHERE record_key IS NOT NULL)"
@@ -29,7 +30,8 @@ FROM crowded GROUP BY topic
 
 WINDOWED_THROUGHPUT_STREAM = f"""
 SELECT topic, date_trunc('minute', record_ts) AS window_start, count(*) AS record_count,
-       sum(value_size)::BIGINT AS value_bytes, record_count / 60 AS records_per_s, value_bytes / 1048576 / 60 AS mb_per_s
+       sum(value_size)::BIGINT AS value_bytes, record_count / 60 AS records_per_s,
+       value_bytes / 1048576 / 60 AS mb_per_s
 FROM {_SIZED} GROUP BY topic, window_start
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +65,10 @@ def retention_loss_risk(spark: SparkSession, data_dir: str, now: str = REPORT_TI
 def enforce_size_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records within their topic's size limit, dead-letter the others, and list those."""
     tables = Tables(spark, data_dir)
-    configs = tables.read("topic_configs")
+    check = partial(retention.check_sizes, configs=tables.read("topic_configs"))
     sorter = Sorter(spark, work_folder(spark, "size-limit"), "size-limiter")
-    sorter.sort(retention.check_sizes(tables.records(), configs))
-    oversized = retention.check_sizes(sorter.dead_letters.read(), configs)
-    return oversized.select(*POSITION, "record_key", "value_bytes", "max_message_bytes")
+    sorter.sort(tables.records(), check)
+    return check(sorter.dead_letters.read()).select(*POSITION, "record_key", "value_bytes", "max_message_bytes")
 
 
 def repartition_topic(
@@ -76,6 +77,5 @@ def repartition_topic(
     """Copy a topic onto a new number of partitions, and return each record's old and new position."""
     records = Tables(spark, data_dir).records(topic)
     target = repartition(records, work_folder(spark, "repartitioned"), partition_count)
-    return target.read().select(
-        *SOURCE_ORDER, F.col("partition_no").alias("new_partition"), F.col("record_offset").alias("new_offset"), *CONTENT
-    )
+    moved = target.read().select(*SOURCE_ORDER, *LOG_ORDER, *CONTENT)
+    return moved.withColumnsRenamed({"partition_no": "new_partition", "record_offset": "new_offset"})

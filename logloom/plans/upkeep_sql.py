@@ -17,7 +17,8 @@ FROM {RECORDS} r LEFT JOIN topic_configs USING (topic)
 """
 
 COMPACT_TOPICS = f"""
-SELECT r.* EXCLUDE (headers), if(record_key IS NULL, 0, count(*) OVER (PARTITION BY topic, record_key) - 1) AS superseded
+SELECT r.* EXCLUDE (headers),
+       if(record_key IS NULL, 0, count(*) OVER (PARTITION BY topic, record_key) - 1) AS superseded
 FROM {RECORDS} r JOIN topic_configs USING (topic) WHERE cleanup_policy = 'compact'
 QUALIFY record_key IS NULL OR {_LAST_OF_KEY}
 """
@@ -50,7 +51,8 @@ FROM {SUBSCRIPTIONS} JOIN topic_configs USING (topic) LEFT JOIN unread USING (gr
 """
 
 ENFORCE_SIZE_LIMIT = f"""
-SELECT topic, partition_no, record_offset, record_key, coalesce(strlen(record_value), 0) AS value_bytes, max_message_bytes
+SELECT topic, partition_no, record_offset, record_key,
+       coalesce(strlen(record_value), 0) AS value_bytes, max_message_bytes
 FROM {RECORDS} JOIN topic_configs USING (topic) WHERE value_bytes > max_message_bytes
 """
 

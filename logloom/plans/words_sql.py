@@ -39,7 +39,8 @@ FROM {_OCCURRENCES} GROUP BY word QUALIFY word_rank <= 10
 """
 
 RUNNING_WORD_COUNTS = f"""
-SELECT partition_no, record_offset, word_position, word, count(*) OVER (PARTITION BY word ORDER BY seen) AS running_count
+SELECT partition_no, record_offset, word_position, word,
+       count(*) OVER (PARTITION BY word ORDER BY seen) AS running_count
 FROM {_OCCURRENCES}
 """
 
@@ -55,7 +56,8 @@ outgrown AS (SELECT n - 1 AS n, min(since, 10)[10] AS too_low_from FROM counts G
 boards AS (
     SELECT sentence_no, word, n, row_number() OVER (PARTITION BY sentence_no ORDER BY n DESC, first_seen) AS place
     FROM (
-        SELECT *, unnest(range(since, least(until, too_low_from))) AS sentence_no FROM counts LEFT JOIN outgrown USING (n)
+        SELECT *, unnest(range(since, least(until, too_low_from))) AS sentence_no
+        FROM counts LEFT JOIN outgrown USING (n)
     )
     QUALIFY place <= 10
 )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -16,30 +18,23 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Applied only where the session has no value of its own. Streaming state goes to disk rather than the heap.
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+# These can only be chosen when a session starts. Spark removes the checkpoints that no DataFrame uses any more,
+# which matters to jobs that run for days, and does not record the Python call site of every column expression.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "logloom") -> SparkSession:
     """Start a configured session. The master and the resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    return configure(builder.getOrCreate())
+    return configure(SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library. Calling it again changes nothing."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(_shared_folder(spark))
     # The few Python functions that run in tasks travel with them, so executors need no copy of the package.
@@ -47,6 +42,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """Name a new folder that every executor can reach."""
     return f"{_shared_folder(spark).rstrip('/')}/logloom/{name}-{uuid.uuid4().hex}"

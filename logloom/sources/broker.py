@@ -38,11 +38,13 @@ class Broker:
         return from_wire(spark.readStream.load(format="kafka", includeHeaders=True, **options))
 
     def write(self, records: DataFrame) -> None:
-        """Send records to their partitions in offset order, at least once. The broker gives them its own offsets.
+        """Send records to their partitions, at least once. The broker gives them offsets of its own.
 
-        A broker keeps order only per connection, so each partition is written by one task.
+        A broker keeps order only per sender, so one task sends all of a key's records in a batch, in offset order.
+        Keyless records have no order to keep and are spread freely.
         """
-        in_order = records.repartition(*PARTITION).sortWithinPartitions(*POSITION)
+        sender = F.coalesce("record_key", F.col("record_offset").cast("string"))
+        in_order = records.repartition(*PARTITION, sender).sortWithinPartitions(*POSITION)
         to_wire(in_order).write.save(format="kafka", mode="append", **self.client_options(RELIABLE_PRODUCER))
 
     def client_options(self, defaults: Mapping[str, str] | None = None) -> dict[str, str]:

@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import now
-from logloom.model import POSITION
+from logloom.model import POSITION, RECORD_SCHEMA
 from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.stored import BatchId
 
-DEAD_LETTER_SCHEMA = """
-    topic string, partition_no int, record_offset bigint, record_key string, record_value string,
-    error string, error_at timestamp_ntz, consumer_name string
-"""
+DEAD_LETTER_SCHEMA = f"{RECORD_SCHEMA}, error string, error_at timestamp_ntz, consumer_name string"
 
 
 class DeadLetters(KeyedTable):
-    """One row per consumer and failed record, however often the record is delivered."""
+    """Each failed record whole, once per consumer however often it is delivered, with what went wrong and when."""
 
     def __init__(self, spark: SparkSession, path: str, consumer_name: str) -> None:
         super().__init__(spark, path, DEAD_LETTER_SCHEMA, keys=[*POSITION, "consumer_name"])

@@ -18,6 +18,10 @@ class Folder:
         if not self._files.exists(self._root):
             self._files.mkdirs(self._root)
 
+    def holds_file(self, name: str) -> bool:
+        """Whether ``name``, which must exist, is a file rather than a folder."""
+        return self._files.getFileStatus(self._child(name)).isFile()
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among those matching a glob ``pattern``."""
         matches = self._files.globStatus(self._child(pattern))

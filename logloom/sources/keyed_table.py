@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from logloom.operators.keyed import last_per_key
 from logloom.sources.stored import COMMIT, BatchId, StoredTable
 
+# Part of the stored layout: a table must be read with the value that it was written with.
 LAYERS_PER_MERGE = 8
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logloom.model import RECORD_SCHEMA
 from logloom.operators.reading import of_topics
 from logloom.session import configure
+from logloom.sources.folders import Folder
 
 SCHEMAS = {
     "src_customers": """
@@ -63,15 +64,20 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """A table with whichever columns its files have, so that none is overlooked when its owner adds one."""
+        return self.spark.read.parquet(self._path(name))
 
     def stream(self, name: str, max_files_per_batch: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
         """A table's present and future files, oldest first. Without a limit a batch takes all that are there."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        # A plain path has to be a folder, whereas a pattern may match a single file as well.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        # Spark streams a single file only if it is named by a pattern.
+        is_file = Folder(self.spark, self.folder).holds_file(f"{name}.parquet")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}" if is_file else self._path(name))
 
     def records(self, *topics: str) -> DataFrame:
         """The log, or just the named topics of it."""
@@ -87,7 +93,10 @@ class Tables:
 
     def source_tables(self) -> dict[str, DataFrame]:
         """The shop's tables by topic."""
-        return {topic: self.read(name) for topic, name in SOURCE_TABLES.items()}
+        return {topic: self.read_as_stored(name) for topic, name in SOURCE_TABLES.items()}
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
 
 
 def _narrowed(records: DataFrame, topics: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,8 @@ from logloom.model import CONTENT, LOG_ORDER, POSITION
 from logloom.operators.reading import matching_topics, of_topics, sensor_readings
 from logloom.operators.validation import with_event_id
 from logloom.operators.words import monitor_lines
-from logloom.streaming.runner import RunOptions, drop_copies, run_to_table
+from logloom.sources.stored import BatchId, StoredTable
+from logloom.streaming.runner import RunOptions, drop_copies, run_batches, run_to_table
 
 
 def subscribe(
@@ -38,6 +39,20 @@ def audit_events(records: DataFrame, folder: str, options: RunOptions = RunOptio
     return run_to_table(drop_copies(events, options, ["topic", "event_id"]), folder, options)
 
 
-def monitor_outputs(records: DataFrame, folder: str, options: RunOptions = RunOptions()) -> DataFrame:
-    """Collect a one-line summary of each record that the text workers write."""
-    return run_to_table(drop_copies(monitor_lines(records), options), folder, options)
+def monitor_outputs(
+    records: DataFrame,
+    folder: str,
+    options: RunOptions = RunOptions(),
+    show: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Collect a one-line summary of each record that the text workers write; ``show`` gets only the new ones."""
+    lines = drop_copies(monitor_lines(records), options)
+    shown = StoredTable(records.sparkSession, f"{folder}/shown", lines.schema)
+
+    def display(new_lines: DataFrame, batch: BatchId) -> None:
+        if show and not shown.holds(batch):
+            show(new_lines)
+        shown.append(new_lines, batch)
+
+    run_batches(lines, display, folder, options)
+    return shown.read()

@@ -30,18 +30,16 @@ class OrderEventCurator:
         self.curated = StoredLog(spark, f"{folder}/log", f"{SOURCE_COLUMNS}, event_id string")
         self.dead_letters = DeadLetters(spark, f"{folder}/dead_letters", "order-curator")
 
-    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> int:
-        """Consume a stream of one topic's order events; returns the number of events and dead letters written."""
+    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
+        """Consume a stream of one topic's order events."""
         # One state serves both outputs: a valid record is known by its event id, a bad one by its position.
         valid = F.col("error").isNull()
         identity = {"event_id": F.when(valid, F.col("event_id")), "bad_position": F.when(~valid, F.struct(*LOG_ORDER))}
         checked = check_order_events(records).withColumns(identity)
-        return run_batches(drop_copies(checked, options, list(identity)), self._write, self.folder, options)
+        run_batches(drop_copies(checked, options, list(identity)), self._write, self.folder, options)
 
     def _write(self, checked: DataFrame, batch: BatchId) -> None:
-        # Which record stands for an event is decided as they arrive. Fixing the choice keeps the offsets
-        # gapless even if a lost part of the batch is computed again and chooses differently.
-        events = checked.where(F.col("error").isNull()).checkpoint()
+        events = checked.where(F.col("error").isNull())
         self.curated.publish(derived_from(events).withColumn("topic", F.lit(self.topic)), ["source_offset"], batch)
         self.dead_letters.add(checked, batch)
 
@@ -55,9 +53,9 @@ class OrderEnricher:
         self.output = StoredLog(spark, f"{folder}/log", SOURCE_COLUMNS)
         self._customers = customers
 
-    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> int:
-        """Consume a stream of the orders topic; returns the number of orders published."""
-        return run_batches(drop_copies(order_rows(records), options, LOG_ORDER), self._write, self.folder, options)
+    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
+        """Consume a stream of the orders topic."""
+        run_batches(drop_copies(order_rows(records), options, LOG_ORDER), self._write, self.folder, options)
 
     def read(self) -> DataFrame:
         """The published orders, decoded and identified by the position of their envelope."""

@@ -51,8 +51,8 @@ class EventWindows:
         self.diverted = StoredTable(spark, f"{folder}/diverted", DIVERTED_SCHEMA)
         self._state = StoredTable(spark, f"{folder}/open", _STATE_SCHEMA)
 
-    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> int:
-        """Consume a stream of events; returns the number of records read."""
+    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
+        """Consume a stream of events."""
         occurred_at = F.col("value.occurred_at")
         events = json_values.decode(records, BUSINESS_EVENT).select(
             *POSITION,
@@ -62,7 +62,7 @@ class EventWindows:
             # Nothing happens after it is written, so one event dated in the future cannot close every window.
             F.when(occurred_at.isNotNull(), F.least(occurred_at, "record_ts")).alias("tick"),
         )
-        return run_batches(events, self._advance, self.folder, options)
+        run_batches(events, self._advance, self.folder, options)
 
     def open_windows(self) -> DataFrame:
         """The windows that still take events."""

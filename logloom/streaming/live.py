@@ -20,16 +20,18 @@ from logloom.sources.broker import Broker
 from logloom.sources.database import Database
 from logloom.sources.dead_letters import DeadLetters
 from logloom.sources.log import StoredLog
-from logloom.sources.stored import BatchId
-from logloom.streaming.runner import RunOptions, run_batches
+from logloom.streaming.limits import Limits, consume
+from logloom.streaming.runner import RunOptions
 
 
 def relay(log: StoredLog, broker: Broker, folder: str, options: RunOptions = RunOptions()) -> int:
     """Forward a stored log's new records to a broker, at least once; returns how many."""
-    return run_batches(log.read_stream(), lambda records, _: broker.write(records), folder, options)
+    return consume(log.read_stream(), broker.write, folder, options)
 
 
-def publish_database(spark: SparkSession, database: Database, tables: Sequence[str], broker: Broker, folder: str) -> int:
+def publish_database(
+    spark: SparkSession, database: Database, tables: Sequence[str], broker: Broker, folder: str
+) -> int:
     """Poll live tables once and send their new rows to the topics of the same names; returns how many.
 
     The rows pass through a stored log, so that none is lost while the broker is away.
@@ -50,12 +52,12 @@ class LiveIndexer:
         self.delivery = Delivery(spark, folder, "live-indexer", service, policy)
         self.unusable = DeadLetters(spark, f"{folder}/unusable", "live-indexer")
 
-    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> int:
+    def run(self, records: DataFrame, options: RunOptions = RunOptions(), limits: Limits = Limits()) -> int:
         """Consume a stream of row topics in which each partition arrives in order; returns the records read."""
-        return run_batches(index_writes(records.drop("headers")), self._write, self.folder, options)
+        return consume(index_writes(records), self._write, self.folder, options, limits)
 
-    def _write(self, writes: DataFrame, batch: BatchId) -> None:
+    def _write(self, writes: DataFrame) -> None:
         # With one write per document and batch, retries cannot put a document's versions out of order.
         latest = last_per_key(writes.where(F.col("error").isNull()).drop("error"), DOCUMENT, LOG_ORDER)
-        self.delivery.send(latest.withColumn("doc_body", F.col("record_value")), batch)
-        self.unusable.add(writes, batch)
+        self.delivery.send(latest.withColumn("doc_body", F.col("record_value")))
+        self.unusable.add(writes)

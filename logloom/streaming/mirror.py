@@ -38,10 +38,10 @@ class TopicMirror:
         self.heartbeats = StoredLog(spark, f"{folder}/heartbeats")
         self._last_beat = -math.inf
 
-    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> int:
-        """Consume a stream of the origin's log; returns the number of records read from the allowed topics."""
+    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
+        """Consume a stream of the origin's log."""
         allowed = matching_topics(records, self.pattern).withColumn("topic", mirrored_name(self.origin))
-        return run_batches(allowed, self._copy, self.folder, options, while_running=self._beat)
+        run_batches(allowed, self._copy, self.folder, options, while_running=self._beat)
 
     def _copy(self, records: DataFrame, batch: BatchId) -> None:
         if not self.target.holds(batch):

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logloom.model import POSITION
+from logloom.session import settings
 from logloom.sources.stored import BatchId
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
+# Unless the session says otherwise, a stream keeps its state on disk, where it can outgrow the executors' memory.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _WATCH_INTERVAL_S = 1
 
 
@@ -25,18 +33,10 @@ class RunOptions:
 
     interval_s: float | None = None
     """Look for new input this often and never end. By default the job handles what is there and returns."""
-    stop_after: int | None = None
-    """Stop once the batch that holds this many-th row is written and committed."""
-    fail_after: int | None = None
-    """A drill: crash after writing the batch that holds this many-th row, before committing it."""
     copy_horizon_s: int | None = None
     """Promise that copies arrive within this time of one another, so that older positions can be forgotten."""
 
 
-class InjectedFailure(RuntimeError):
-    """The crash that `RunOptions.fail_after` asks for."""
-
-
 def drop_copies(stream: DataFrame, options: RunOptions, identity: Sequence[str] = tuple(POSITION)) -> DataFrame:
     """Let each ``identity`` through once, in whatever order its copies arrive.
 
@@ -52,10 +52,9 @@ def drop_copies(stream: DataFrame, options: RunOptions, identity: Sequence[str]
 
 def run_to_table(stream: DataFrame, folder: str, options: RunOptions = RunOptions()) -> DataFrame:
     """Append a stream exactly once to a Parquet table in ``folder``, and return everything that it holds."""
-    if options.stop_after is not None or options.fail_after is not None:
-        raise ValueError("this job writes and commits in one step, and cannot be stopped by a row count")
     rows = f"{folder}/rows"
-    _start(stream.writeStream.format("parquet").option("path", rows), folder, options).awaitTermination()
+    writer = stream.writeStream.format("parquet").option("path", rows)
+    _run(stream.sparkSession, writer, folder, options)
     return stream.sparkSession.read.schema(stream.schema).parquet(rows)
 
 
@@ -65,87 +64,52 @@ def run_batches(
     folder: str,
     options: RunOptions = RunOptions(),
     output_mode: str = "append",
-    while_running: Callable[[], None] = lambda: None,
-) -> int:
-    """Call ``handle`` with each non-empty micro-batch, and return the number of rows handled.
+    while_running: Callable[[], None] | None = None,
+) -> None:
+    """Call ``handle`` with each micro-batch that has rows.
 
     After a crash the last batch is handed over again under the same id, which stored tables use to skip it.
     ``while_running`` is called about once a second, also while no input arrives.
     """
-    counter = _CountingHandler(handle, options)
-    query = _start(stream.writeStream.outputMode(output_mode).foreachBatch(counter), folder, options)
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        # However often the handler reads the rows, and whichever executor is lost meanwhile, the stream's state
+        # advances once and the rows stay the same.
+        pinned = rows.checkpoint()
+        if pinned.isEmpty():
+            return
+        spark = rows.sparkSession
+        # A stateful stream has adaptive execution turned off, but a handler's queries are plain batch ones.
+        with settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+            handle(pinned, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+    _run(stream.sparkSession, writer, folder, options, while_running)
+
+
+def _run(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    options: RunOptions,
+    while_running: Callable[[], None] | None = None,
+) -> None:
+    query = _start(spark, writer.option("checkpointLocation", f"{folder}/progress"), options)
     try:
-        while_running()
-        while not query.awaitTermination(_WATCH_INTERVAL_S) and not counter.is_done(query):
-            while_running()
-    except StreamingQueryException:
-        if not counter.refused_a_batch:
-            raise
+        finished = False
+        while not finished:
+            if while_running:
+                while_running()
+            finished = query.awaitTermination(_WATCH_INTERVAL_S)
     finally:
         query.stop()
-    return counter.rows_handled
-
 
-class _CountingHandler:
-    """Wraps a handler with the row limits of `RunOptions`."""
 
-    def __init__(self, handle: BatchHandler, options: RunOptions) -> None:
-        self._handle = handle
-        self._options = options
-        self._final_batch: int | None = None
-        self.rows_handled = 0
-        self.refused_a_batch = False
-
-    def __call__(self, rows: DataFrame, number: int) -> None:
-        if self._final_batch is not None:
-            # Returning would commit this batch unread.
-            self.refused_a_batch = True
-            raise InterruptedError("the row limit is reached")
-        spark = rows.sparkSession
-        # Counting runs the whole batch, as Spark's state needs even if the handler has nothing left to write.
-        with _cached(rows), _adaptive_execution(spark):
-            count = rows.count()
-            if count:
-                self._handle(rows, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
-        self.rows_handled += count
-        if self._reached(self._options.fail_after):
-            raise InjectedFailure(f"crash drill after {self.rows_handled} rows, before the commit")
-        if self._reached(self._options.stop_after):
-            self._final_batch = number
-
-    def is_done(self, query: StreamingQuery) -> bool:
-        """Whether the row limit is reached and its batch committed."""
-        progress = query.lastProgress if self._final_batch is not None else None
-        return progress is not None and progress.batchId >= self._final_batch and "addBatch" in progress.durationMs
-
-    def _reached(self, limit: int | None) -> bool:
-        return limit is not None and self.rows_handled >= limit
-
-
-def _start(writer: DataStreamWriter, folder: str, options: RunOptions) -> StreamingQuery:
+def _start(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) -> StreamingQuery:
     if options.interval_s is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(options.interval_s * 1000)} milliseconds")
-    return writer.option("checkpointLocation", f"{folder}/progress").start()
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[None]:
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
-
-
-@contextmanager
-def _adaptive_execution(spark: SparkSession) -> Iterator[None]:
-    """Spark turns adaptive execution off in a stateful stream's session, but a handler's queries are plain batch."""
-    setting = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with settings(spark, unset):
+        return writer.start()

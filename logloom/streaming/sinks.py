@@ -15,7 +15,7 @@ from logloom.operators.indexing import DOCUMENT, accepted_documents, index_write
 from logloom.operators.validation import order_states
 from logloom.sources.dead_letters import DeadLetters
 from logloom.sources.keyed_table import KeyedTable
-from logloom.sources.stored import BatchId
+from logloom.streaming.limits import Limits, consume
 from logloom.streaming.runner import RunOptions, run_batches
 
 INDEX_SCHEMA = "index_name string, doc_id string, doc_body string, partition_no int, record_offset bigint"
@@ -44,13 +44,13 @@ class IndexSink:
         if not self.indexes.exists():
             self.indexes.upsert(documents.withColumns(dict.fromkeys(LOG_ORDER, F.lit(None).cast("int"))))
 
-    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> int:
+    def run(self, records: DataFrame, options: RunOptions = RunOptions(), limits: Limits = Limits()) -> int:
         """Consume a stream of row topics; returns the number of records read."""
-        return run_batches(index_writes(records.drop("headers")), self._write, self.folder, options)
+        return consume(index_writes(records), self._write, self.folder, options, limits)
 
-    def _write(self, writes: DataFrame, batch: BatchId) -> None:
-        self.indexes.upsert(accepted_documents(writes), batch)
-        self.dead_letters.add(writes, batch)
+    def _write(self, writes: DataFrame) -> None:
+        self.indexes.upsert(accepted_documents(writes))
+        self.dead_letters.add(writes)
 
 
 class OrderStateSink:
@@ -61,13 +61,13 @@ class OrderStateSink:
         self.orders = KeyedTable(spark, f"{self.folder}/orders", ORDER_STATE_SCHEMA, ["sink_key"], LOG_ORDER)
         self.dead_letters = DeadLetters(spark, f"{self.folder}/dead_letters", group_id)
 
-    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> int:
+    def run(self, records: DataFrame, options: RunOptions = RunOptions(), limits: Limits = Limits()) -> int:
         """Consume a stream of one topic's order events; returns the number of records read."""
-        return run_batches(order_states(records.drop("headers")), self._write, self.folder, options)
+        return consume(order_states(records), self._write, self.folder, options, limits)
 
-    def _write(self, states: DataFrame, batch: BatchId) -> None:
-        self.orders.upsert(states.where(F.col("error").isNull()), batch)
-        self.dead_letters.add(states, batch)
+    def _write(self, states: DataFrame) -> None:
+        self.orders.upsert(states.where(F.col("error").isNull()))
+        self.dead_letters.add(states)
 
 
 class OrdersReplica:
@@ -78,9 +78,9 @@ class OrdersReplica:
         # A deleted row stays as a marker, so that an older change arriving late cannot bring it back.
         self._changes = KeyedTable(spark, f"{folder}/replica", REPLICA_SCHEMA, ["id"], LOG_ORDER)
 
-    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> int:
-        """Consume a stream of the orders topic; returns the number of changes applied."""
-        return run_batches(row_changes(records), self._changes.upsert, self.folder, options)
+    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
+        """Consume a stream of the orders topic."""
+        run_batches(row_changes(records), self._changes.upsert, self.folder, options)
 
     def read(self) -> DataFrame:
         """The rows that exist now."""

@@ -29,12 +29,12 @@ class SentenceEnricher:
         self.folder = folder
         self.output = StoredLog(spark, f"{folder}/log", SOURCE_COLUMNS)
 
-    def run(self, sentences: DataFrame, options: RunOptions = RunOptions()) -> int:
-        """Consume a stream of one topic's sentences; returns how many were published."""
+    def run(self, sentences: DataFrame, options: RunOptions = RunOptions()) -> None:
+        """Consume a stream of one topic's sentences."""
         enriched = drop_copies(sentences, options, LOG_ORDER).select(
             F.lit(words.ENRICHED_TOPIC).alias("topic"), *LOG_ORDER, words.enriched_json().alias("record_value")
         )
-        return run_batches(derived_from(enriched), self._write, self.folder, options)
+        run_batches(derived_from(enriched), self._write, self.folder, options)
 
     def read(self) -> DataFrame:
         """The published sentences, decoded and identified by their input position."""
@@ -57,13 +57,13 @@ class WordCounter:
 
     def run(
         self, sentences: DataFrame, options: RunOptions = RunOptions(), order: Sequence[Column] | None = None
-    ) -> int:
-        """Consume a stream of one topic's sentences; returns the number of count changes.
+    ) -> None:
+        """Consume a stream of one topic's sentences.
 
         ``order`` says which word was seen first when counts tie; see `words.occurrences`.
         """
         counts = words.word_counts(words.occurrences(drop_copies(sentences, options, LOG_ORDER), order))
-        return run_batches(counts, self._write, self.folder, options, output_mode="update")
+        run_batches(counts, self._write, self.folder, options, output_mode="update")
 
     def counts(self) -> DataFrame:
         """Every word's count, restored from the changelog."""
@@ -80,8 +80,9 @@ class WordCounter:
             F.lit(CHANGELOG_TOPIC).alias("topic"),
             F.col("word").alias("record_key"),
             F.col("word_count").alias("record_value"),
+            F.xxhash64("word").alias("any_order"),
         )
-        self.changelog.publish(route_by_key(changes), ["record_key"], batch)
+        self.changelog.publish(route_by_key(changes), ["any_order"], batch)
         # Counts only grow, so the new leaders are among the old ones and the best of the words that changed.
         contenders = words.leaders(changed).unionByName(self._leaders.read_last())
         self._leaders.append(words.leaders(last_per_key(contenders, ["word"], ["word_count"])), batch)

@@ -20,8 +20,10 @@ _SECONDS = [-3 * _DAY, -0.000001, 0, 0, 0, 4.999999, 5, 9.5, 15, 60, 60.000001,
 _SECONDS += [hour * 3600 for hour in range(1, 9)]
 
 _IDS = [-4, 0, 1, 2, 3, 5, 7, 8, 13, 21, 34, 2**32 + 1, 2**53 + 1]
-_TEXTS = ["", " ", "Ada", "ada", " Ada  B ", "Zoë O'Neil-Roy", 'say "hi" \\ bye', "tab\tline\nbreak", "日本語", "😀", "a@b@c"]
-_WORDS = ["log", "Log,", "LOG!", "the", "stream", "re-play", "straße", "λόγο", "😀", "a=b", "--", "x y", "p　q"]
+_TEXTS = ["", " ", "Ada", "ada", " Ada  B ", "Zoë O'Neil-Roy"]
+_TEXTS += ['say "hi" \\ bye', "tab\tline\nbreak", "日本語", "😀", "a@b@c"]
+_WORDS = ["log", "Log,", "LOG!", "the", "stream", "re-play", "straße"]
+_WORDS += ["λόγο", "😀", "a=b", "--", "x\u00a0y", "p\u3000q"]
 _STATUSES = ["placed", "paid", "shipped", "Paid", "", None, 7]
 _AMOUNTS = [0, 12, 12.5, -1, 1e21, "12.50", "-3", "1e3", True, None]
 _EVENT_IDS = [f"e{number}" for number in range(12)] + ["", None, 5]
@@ -115,11 +117,12 @@ class _Builder:
         return rows
 
     def remote(self, log: list[dict]) -> list[dict]:
-        names = ["payments", "customers", "heartbeats", "east.payments", "east.backup.east.payments", "app.logs", "east"]
+        names = ["payments", "customers", "heartbeats", "east.payments", "east.backup.east.payments"]
+        names += ["app.logs", "east", "backup.", "primary.a.b"]
         own = [
             {**row, "cluster_name": cluster}
             for cluster in ("backup", "east", "primary")
-            for row in self.log(dict.fromkeys([*names, "backup.", "primary.a.b"], self.event), 8)
+            for row in self.log(dict.fromkeys(names, self.event), 8)
         ]
         originals = [row for row in log if row["topic"] in ("orders", "payments")]
         mirrored = [
@@ -219,7 +222,7 @@ class _Builder:
         return {name: value for name, value in fields.items() if self.random.random() < 0.95}
 
     def key(self) -> str | None:
-        return self.pick(["hot", "hot", "hot", "Hot", "k1", "ké", "😀", "￿", "", None])
+        return self.pick(["hot", "hot", "hot", "Hot", "k1", "ké", "😀", "\uffff", "", None])
 
     def time(self) -> datetime | None:
         return self.pick([at(self.pick(_SECONDS))] * 6 + [None])

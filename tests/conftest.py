@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from logloom.session import configure
+from logloom.session import STARTUP_SETTINGS, configure
 from logloom.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
 from tests.support import add_file
@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

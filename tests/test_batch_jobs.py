@@ -149,7 +149,7 @@ def test_sorting_the_same_records_again_adds_nothing(spark, awkward, tmp_path):
     events = Tables(spark, str(awkward)).records("order-events")
     sorter = Sorter(spark, str(tmp_path), "checker")
     for _ in range(2):
-        sorter.sort(check_order_events(events))
+        sorter.sort(events, check_order_events)
         assert sorter.accepted.read().count() + sorter.dead_letters.read().count() == events.distinct().count()
 
 

@@ -61,10 +61,15 @@ def test_crash_drill_is_followed_by_a_redelivery(run):
     assert run("store-orders DATA STORE --group drill") == "consumed0records\n"
 
 
+def test_monitor_shows_each_record_once(run):
+    assert "|transform|" in run("monitor DATA STORE")
+    assert run("monitor DATA STORE") == ""
+
+
 @pytest.mark.parametrize(
     ("line", "expected"),
     [
-        ("index DATA STORE", "consumed"),
+        ("index DATA STORE --max-records 7", "consumed7records"),
         ("index-flow DATA STORE", "|orders-index|147|"),
         ("sentence-flow DATA STORE", "|transform|"),
         ("subscribe DATA STORE --pattern pay.*", "|payments|"),
@@ -95,7 +100,9 @@ def test_lag_report(run, small):
     assert "topic'typo'" in run("lag DATA --group g --topic typo", data=small)
 
 
-@pytest.mark.parametrize(("start", "rows"), [("earliest", 11), ("0", 11), ("9", 2), ("latest", 0), ("3 --max-records 4", 4)])
+@pytest.mark.parametrize(
+    ("start", "rows"), [("earliest", 11), ("0", 11), ("9", 2), ("latest", 0), ("3 --max-records 4", 4)]
+)
 def test_read_from_a_start(run, small, start, rows):
     assert run(f"read DATA --topic t --partitions 1 2 --start {start}", data=small).count("2025-03-10") == rows
 

@@ -48,7 +48,8 @@ def test_only_a_single_whole_object_is_readable(spark):
     readable = ["{}", ' \t\r\n{"a": 1}\n', '{"a": 1, "a": 2}', '{"a": "]"}', '{"a": [{"b": {}}]}']
     # These values are broken on purpose.
     unreadable = [None, "", "null", "[{}]", "3", '"{}"', "{'a': 1}", '{"a": 1', '{"a": [1', '{"a": 1,}', "{a: 1}"]
-    unreadable += ["{} x", "{}{}", "{},{}", "{}]", "{},0]", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "﻿{}", "{}//"]
+    unreadable += ["{} x", "{}{}", "{},{}", "{}]", "{},0]", "{}//"]
+    unreadable += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "\ufeff{}"]
     rows = decode_all(spark, readable + unreadable, "a bigint")
     assert [row.readable for row in rows] == [True] * len(readable) + [False] * len(unreadable)
     assert all(row.value.a is None for row in rows if not row.readable)
@@ -129,7 +130,7 @@ TEXTS = [
     "",
     "  The quick-brown fox, (and) it's FOX!  ",
     "İstanbul ΟΔΟΣ ΣΑΣ-Α Straße ﬁn TITLE title ǅ",
-    "no​split﻿here᠎either 😀 [kept] a/b",
+    "no\u200bsplit\ufeffhere\u180eeither 😀 [kept] a/b",
     "x".join(character for character in map(chr, range(0x3001)) if character.isspace()),
 ]
 
@@ -156,7 +157,8 @@ def test_text_functions_equal_pythons_in_any_locale(spark, jvm_locale):
 def test_emails(spark):
     # These names, addresses and the secret are made up.
     assert apply(spark, "string", ["Mira  El-Tan"], emails.default_email) == ["mira..el-tan@example.com"]
-    assert apply(spark, "string", ["a@b@C.example", "none", "end@"], emails.masked_email) == ["***@C.example", "***", "***@"]
+    masked = apply(spark, "string", ["a@b@C.example", "none", "end@"], emails.masked_email)
+    assert masked == ["***@C.example", "***", "***@"]
     plain = apply(spark, "string", ["a@b.example"], emails.email_token)
     assert plain != apply(spark, "string", ["a@b.example"], lambda email: emails.email_token(email, "secret"))
 

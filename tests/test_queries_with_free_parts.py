@@ -108,7 +108,8 @@ def test_each_audited_event_is_one_of_its_records(spark, folder):
 
 
 def test_estimated_latencies_lie_within_a_thousandth_of_their_rank(spark, folder):
-    exact = {(group, topic): ms for group, topic, ms in run_sql(folder, timing_sql.SORTED_END_TO_END_LATENCIES).fetchall()}
+    measured = run_sql(folder, timing_sql.SORTED_END_TO_END_LATENCIES).fetchall()
+    exact = {(group, topic): latencies for group, topic, latencies in measured}
     rows = timing.end_to_end_latency_approx(spark, str(folder)).collect()
     assert sorted((row.group_id, row.topic) for row in rows) == sorted(exact)
     for row in rows:

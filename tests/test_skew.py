@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from logloom.operators import running, words
 from logloom.operators.percentiles import distribution
-from logloom.operators.skew import broadcast_if_small, salted_join, slice_of
+from logloom.operators.skew import SLICE, Slices, broadcast_if_small, salted_join
+from logloom.session import settings
 from tests.support import at, frame, record, tuples
 
 ROWS = 6000
@@ -59,24 +60,20 @@ def test_running_columns_equal_plain_windows(lopsided, keys):
 
 
 def test_no_slice_holds_much_of_a_hot_key_or_of_a_tied_time(lopsided):
-    sizes = lopsided.groupBy("key", slice_of(lopsided, ["key"], ["time", "offset"])).count()
+    sizes = Slices(lopsided, ["key"], ["time", "offset"]).assign(lopsided).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < ROWS / 12
 
 
 def test_slices_do_not_depend_on_how_the_rows_are_laid_out(lopsided):
     shuffled = lopsided.repartition(5)
-    sliced = [rows.select("offset", slice_of(rows, ["key"], ["offset"])) for rows in (lopsided, shuffled)]
+    sliced = [Slices(rows, ["key"], ["offset"]).assign(rows) for rows in (lopsided, shuffled)]
     assert tuples(sliced[0]) == tuples(sliced[1])
 
 
 @pytest.fixture
 def shuffle_joins_only(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -115,7 +112,8 @@ def test_leaders_after_each_sentence_equal_a_recount(spark, size):
     draw = random.Random(2)
     # The favourite words drift, so that the board keeps changing and has ties throughout.
     sentences = [[f"w{int(draw.gauss(n / 25, 6))}".replace("-", "m") for _ in range(n % 7)] for n in range(900)]
-    rows = frame(spark, "topic_records", [record("t", 0, n, None, " ".join(s), n // 100) for n, s in enumerate(sentences)])
+    records = [record("t", 0, n, None, " ".join(sentence), n // 100) for n, sentence in enumerate(sentences)]
+    rows = frame(spark, "topic_records", records)
     counts, expected = Counter(), []
     for sentence in sentences:
         counts.update(sentence)

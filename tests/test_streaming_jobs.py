@@ -12,6 +12,7 @@ from logloom.operators.source_rows import inserted_rows
 from logloom.sources.tables import Tables
 from logloom.streaming import consumers, event_windows
 from logloom.streaming.flows import SentenceFlow
+from logloom.streaming.limits import Limits
 from logloom.streaming.mirror import TopicMirror
 from logloom.streaming.runner import RunOptions
 from logloom.streaming.sinks import IndexSink, OrderStateSink
@@ -53,13 +54,13 @@ FINAL_ORDERS = [("o1", "paid"), ("o2", "placed"), ("order-events-0-4", "placed")
 def test_a_crash_before_the_commit_redelivers_just_that_batch(spark, job, arrive):
     stream = arrive(*ORDER_BATCHES)
     with pytest.raises(StreamingQueryException, match="crash drill"):
-        OrderStateSink(spark, job).run(stream, RunOptions(fail_after=3))
+        OrderStateSink(spark, job).run(stream, limits=Limits(fail_after=3))
     sink = OrderStateSink(spark, job)
     assert tuples(sink.orders.read(), "sink_key", "status") == FINAL_ORDERS[:2]
     assert (sink.run(stream), sink.run(stream)) == (3, 0)
     assert tuples(sink.orders.read(), "sink_key", "status") == FINAL_ORDERS
     (letter,) = sink.dead_letters.read().collect()
-    assert letter[:6] == ("order-events", 0, 3, "o2", "not json", "undecodable")
+    assert letter[:8] == ("order-events", 0, 3, "o2", "not json", at(0), [], "undecodable")
     assert letter.consumer_name == "order-sink" and letter.error_at is not None
 
 
@@ -72,7 +73,10 @@ def test_each_group_has_its_own_progress(spark, job, arrive):
 def test_a_run_that_stops_early_is_continued_by_the_next(spark, job, arrive, interval_s):
     stream = arrive(*ORDER_BATCHES)
     sink = OrderStateSink(spark, job)
-    assert [sink.run(stream, RunOptions(interval_s, stop_after=limit)) for limit in (2, 3)] == [2, 3]
+    assert sink.run(stream, RunOptions(interval_s), Limits(max_records=1)) == 1
+    assert tuples(sink.orders.read(), "sink_key", "status") == [("o1", "placed")]
+    assert [sink.run(stream, RunOptions(interval_s), Limits(limit)) for limit in (1, 0, 1)] == [1, 0, 1]
+    assert (sink.dead_letters.read().count(), sink.run(stream)) == (0, 2)
     assert tuples(sink.orders.read(), "sink_key", "status") == FINAL_ORDERS
 
 

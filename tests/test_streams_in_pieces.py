@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,7 +42,7 @@ def pieces_of(table, in_offset_order):
     else:
         draw.shuffle(places)
     cuts = [len(places) * piece // PIECES for piece in range(PIECES + 1)]
-    return [table.take(places[start:end] + draw.sample(places[:start], start // 4)) for start, end in zip(cuts, cuts[1:])]
+    return [table.take(places[start:end] + draw.sample(places[:start], start // 4)) for start, end in pairwise(cuts)]
 
 
 def crash_after_one_write(monkeypatch):
