@@ -191,11 +191,12 @@ def ownership_turns(attempts: DataFrame) -> DataFrame:
 
 def poisoned(attempts: DataFrame, records: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
     """The records on which a group failed ``max_failures`` times before any success, as of that last failure."""
-    # Few records fail that often even with copies counted, and only their attempts need to be put in order.
-    failed = attempts.where(~succeeded()).groupBy(*GROUP_POSITION).count()
+    once = distinct_attempts(attempts).checkpoint()
+    # Few records fail that often, and only their attempts need to be put in order.
+    failed = once.where(~succeeded()).groupBy(*GROUP_POSITION).count()
     suspects = failed.where(F.col("count") >= max_failures).drop("count")
     tries = with_running(
-        distinct_attempts(salted_join(attempts, suspects, GROUP_POSITION, identity=["attempt_id"])).checkpoint(),
+        salted_join(once, suspects, GROUP_POSITION, identity=["attempt_id"]).checkpoint(),
         GROUP_POSITION,
         ["processed_at", "attempt_id"],
         try_no=row_number(),

@@ -60,7 +60,7 @@ def sightings(records: DataFrame, documents: DataFrame, *topics: str) -> DataFra
 def arrivals(inserts: DataFrame, seen: DataFrame, deadline_s: int = DEADLINE_S) -> DataFrame:
     """Add to each inserted row its first `sightings` within the deadline, ``logged_at`` and ``indexed_at``."""
     in_time = F.col("seen_at").between(F.col("created_at"), plus_seconds("created_at", deadline_s))
-    timely = salted_join(seen, inserts, ROW, identity=["seen_at"]).where(in_time)
+    timely = salted_join(seen.distinct().checkpoint(), inserts, ROW, identity=["seen_at"]).where(in_time)
 
     def first_in(stage: str) -> Column:
         return F.min(F.when(F.col("stage") == stage, F.col("seen_at")))

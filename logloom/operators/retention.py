@@ -11,6 +11,7 @@ from logloom.model import GROUP_TOPIC, LOG_ORDER, PARTITION
 from logloom.operators.keyed import distinct_records, last_per_key
 from logloom.operators.offsets import offset_ranges, subscriptions
 from logloom.operators.reading import backlog, start_offsets
+from logloom.operators.skew import broadcast_if_small
 
 DEFAULT_RETENTION_MS = 168 * 3_600_000
 
@@ -31,7 +32,7 @@ def compact(records: DataFrame) -> DataFrame:
 
 def of_compacted_topics(records: DataFrame, configs: DataFrame) -> DataFrame:
     """The records of the topics that are configured for compaction."""
-    return records.join(configs.where(_is_compacted()), "topic", "left_semi")
+    return records.join(broadcast_if_small(configs.where(_is_compacted())), "topic", "left_semi")
 
 
 def replay_changelog(changelog: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def with_expiry(records: DataFrame, configs: DataFrame, now: Column) -> DataFram
     retention_ms = F.coalesce("retention_ms", F.lit(DEFAULT_RETENTION_MS))
     too_old = micros_between("record_ts", now) > F.try_multiply(retention_ms, F.lit(1000))
     expired = F.coalesce(too_old & (retention_ms >= 0) & ~_is_compacted(), F.lit(False))
-    return records.join(configs, "topic", "left").select(*records.columns, expired.alias("expired"))
+    return records.join(broadcast_if_small(configs), "topic", "left").select(*records.columns, expired.alias("expired"))
 
 
 def retention_report(records: DataFrame, configs: DataFrame, now: Column) -> DataFrame:
@@ -88,7 +89,7 @@ def loss_risk(records: DataFrame, positions: DataFrame, configs: DataFrame, now:
 
 def check_sizes(records: DataFrame, configs: DataFrame) -> DataFrame:
     """Add ``value_bytes``, the topic's ``max_message_bytes``, and an ``error`` where the former is greater."""
-    limited = records.join(configs.select("topic", "max_message_bytes"), "topic", "left")
+    limited = records.join(broadcast_if_small(configs.select("topic", "max_message_bytes")), "topic", "left")
     size = byte_size("record_value")
     return limited.withColumns({"value_bytes": size, "error": F.when(size > F.col("max_message_bytes"), TOO_LARGE)})
 

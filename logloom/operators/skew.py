@@ -7,8 +7,11 @@ cope through their map-side combine. Windows and joins do not, and are built on
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -93,11 +96,26 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(pinned) if pinned.count() <= max_rows else pinned
 
 
+def drop_nearby_repeats(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Keep one row per ``identity`` out of every few thousand consecutive rows, without a shuffle or any state.
+
+    A stream's ``dropDuplicates`` has no map-side step, and would send every repeat of a hot identity to one task.
+    """
+    return rows.mapInArrow(partial(_first_of_each, list(identity)), rows.schema)
+
+
 def task_count(rows: DataFrame) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _first_of_each(identity: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbered = pa.table(batch.select(identity)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+        firsts = numbered.group_by(identity, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+        yield batch if len(firsts) == batch.num_rows else batch.take(firsts.combine_chunks())
+
+
 def _literal(values: list, data_type: ArrayType | str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), data_type, _EXACT_TIMES)
 

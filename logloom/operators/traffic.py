@@ -12,6 +12,7 @@ from logloom.functions.times import floor_time, seconds_between, to_micros
 from logloom.model import PARTITION, POSITION
 from logloom.operators.audits import succeeded
 from logloom.operators.keyed import distinct_records
+from logloom.operators.skew import broadcast_if_small
 
 BYTES_PER_MB = 1 << 20
 
@@ -150,7 +151,7 @@ def routing_audit(records: DataFrame, configs: DataFrame) -> DataFrame:
     misrouted = F.col("partition_no") != F.col("home")
     return (
         _key_counts(records.dropna(subset=["record_key"]))
-        .join(topics, "topic")
+        .join(broadcast_if_small(topics), "topic")
         .withColumn("partitions_of_key", F.count("*").over(Window.partitionBy("record_key", "topic")))
         .withColumn("home", key_partition("record_key", F.col("partition_count")))
         .groupBy(*PARTITION)

@@ -14,6 +14,7 @@ from logloom.model import PARTITION, POSITION, RECORD_SCHEMA
 from logloom.operators.keyed import distinct_records
 from logloom.operators.offsets import offset_ranges
 from logloom.operators.routing import assign_offsets
+from logloom.operators.skew import MAX_BROADCAST_ROWS
 from logloom.sources.stored import BatchId, StoredTable
 
 EndOffsets = dict[tuple[str, int], int]
@@ -71,7 +72,8 @@ class StoredLog(StoredTable):
     def _as_rows(self, ends: EndOffsets) -> DataFrame:
         topics, partitions = zip(*ends)
         columns = [pa.array(topics), pa.array(partitions, pa.int32()), pa.array(ends.values(), pa.int64())]
-        return self.spark.createDataFrame(pa.table(columns, names=[*PARTITION, "next_offset"]))
+        rows = self.spark.createDataFrame(pa.table(columns, names=[*PARTITION, "next_offset"]))
+        return F.broadcast(rows) if len(ends) <= MAX_BROADCAST_ROWS else rows
 
 
 def _extended(ends: EndOffsets, records: DataFrame) -> EndOffsets:

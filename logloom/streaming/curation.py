@@ -34,7 +34,8 @@ class OrderEventCurator:
         """Consume a stream of one topic's order events."""
         # One state serves both outputs: a valid record is known by its event id, a bad one by its position.
         valid = F.col("error").isNull()
-        identity = {"event_id": F.when(valid, F.col("event_id")), "bad_position": F.when(~valid, F.struct(*LOG_ORDER))}
+        position = F.concat_ws("-", *LOG_ORDER)
+        identity = {"event_id": F.when(valid, F.col("event_id")), "bad_position": F.when(~valid, position)}
         checked = check_order_events(records).withColumns(identity)
         run_batches(drop_copies(checked, options, list(identity)), self._write, self.folder, options)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logloom.model import POSITION
+from logloom.operators.skew import drop_nearby_repeats
 from logloom.session import settings
 from logloom.sources.stored import BatchId
 
@@ -43,9 +44,10 @@ def drop_copies(stream: DataFrame, options: RunOptions, identity: Sequence[str]
     Without a horizon that takes one small entry in the state store per identity. A horizon is measured by
     arrival, not by any time in the data, so that no late record is ever dropped.
     """
+    thinned = drop_nearby_repeats(stream, identity)
     if options.copy_horizon_s is None:
-        return stream.dropDuplicates(list(identity))
-    stamped = stream.withColumn("_arrived_at", F.current_timestamp())
+        return thinned.dropDuplicates(list(identity))
+    stamped = thinned.withColumn("_arrived_at", F.current_timestamp())
     bounded = stamped.withWatermark("_arrived_at", f"{options.copy_horizon_s} seconds")
     return bounded.dropDuplicatesWithinWatermark(list(identity)).drop("_arrived_at")
 

@@ -85,7 +85,7 @@ class PropagationWatch:
         return self.outcomes.read().where(past_deadline & (F.col("outcome") != COMPLETE))
 
     def _judge(self, news: DataFrame, batch: BatchId) -> None:
-        self._sightings.append(news.withColumn("seen_on", F.to_date("seen_at")).hint("rebalance", "seen_on"), batch)
+        self._sightings.append(news.distinct().withColumn("seen_on", F.to_date("seen_at")), batch)
         first, last = news.agg(F.min("seen_at").cast("string"), F.max("seen_at").cast("string")).first()
         start, end = plus_seconds(instant(first), -self.deadline_s), plus_seconds(instant(last), self.deadline_s)
         nearby = self._sightings.read().where(

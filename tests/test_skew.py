@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import running, words
 from logloom.operators.percentiles import distribution
-from logloom.operators.skew import SLICE, Slices, broadcast_if_small, salted_join
+from logloom.operators.skew import SLICE, Slices, broadcast_if_small, drop_nearby_repeats, salted_join
 from logloom.session import settings
 from tests.support import at, frame, record, tuples
 
@@ -94,6 +94,13 @@ def test_only_few_rows_are_broadcast(lopsided, shuffle_joins_only):
     assert "Broadcast" not in plan(100)
 
 
+def test_repeats_are_thinned_before_any_shuffle_and_no_key_is_lost(lopsided):
+    thinned = drop_nearby_repeats(lopsided.repartition(4), ["key"])
+    assert thinned.exceptAll(lopsided).isEmpty()
+    kept = Counter(tuples(thinned, "key"))
+    assert kept.keys() == set(tuples(lopsided, "key")) and max(kept.values()) == 4
+
+
 @pytest.mark.parametrize("column", ["value", "weight"])
 def test_percentiles_equal_numpys(lopsided, column):
     fractions = {"least": 0.0, "median": 0.5, "p99": 0.99, "greatest": 1.0}
