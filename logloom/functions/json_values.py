@@ -39,7 +39,7 @@ def parse(rows: DataFrame, column: str = "record_value") -> DataFrame:
     # hash: the hash arrives as the second element only if the text was one value and nothing more.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    candidate = F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), sealed)
+    candidate = F.when(text.rlike(r"\A\s*\{"), sealed)
     intact = F.try_variant_get(PARSED, "$[1]", "bigint") == seal
     return computed_once(rows.withColumn(PARSED, candidate), PARSED).withColumn(PARSED, F.when(intact, F.col(PARSED)))
 

@@ -19,7 +19,7 @@ from logloom.operators.offsets import (
     real_position,
     subscriptions,
 )
-from logloom.operators.skew import task_count
+from logloom.session import task_count
 
 BEHIND = "behind"
 CAUGHT_UP = "caught up"
@@ -118,7 +118,7 @@ def _states_at_checks(ends: DataFrame, commits: DataFrame, partitions: DataFrame
     watched = subscriptions(commits).join(partitions, "topic")
     # The calendar has one entry per period, about 9,000 for a year of hours, however busy the log is.
     calendar = ends.agg(F.collect_set("as_of")).scalar()
-    spread = watched.repartition(task_count(watched), *GROUP_PARTITION)
+    spread = watched.repartition(task_count(watched.sparkSession), *GROUP_PARTITION)
     checks = spread.withColumns({"as_of": F.explode(calendar), "is_check": F.lit(True)})
     so_far = Window.partitionBy(*GROUP_PARTITION).orderBy("as_of")
     return (

@@ -22,7 +22,7 @@ Board = list[dict[str, Any]]
 
 def ranking() -> list[Column]:
     """Higher counts first; a tie goes to the word that was seen first."""
-    return [F.desc("word_count"), F.col("first_seen")]
+    return [-F.col("word_count"), F.col("first_seen")]
 
 
 def running_leaders(steps: DataFrame, occurrences: DataFrame, order: Sequence[str], size: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from logloom.functions.planning import computed_once
 from logloom.functions.times import MICROSECOND_FORMAT
+from logloom.session import task_count
 
 SLICE = "_slice"
 
@@ -104,11 +105,6 @@ def drop_nearby_repeats(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return rows.mapInArrow(partial(_first_of_each, list(identity)), rows.schema)
 
 
-def task_count(rows: DataFrame) -> int:
-    """Over how many tasks the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _first_of_each(identity: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         numbered = pa.table(batch.select(identity)).append_column("_row", pa.array(np.arange(batch.num_rows)))
@@ -121,7 +117,7 @@ def _literal(values: list, data_type: ArrayType | str) -> Column:
 
 
 def _slice_count(rows: DataFrame) -> int:
-    return min(task_count(rows) * _SLICES_PER_TASK, MAX_SLICES)
+    return min(task_count(rows.sparkSession) * _SLICES_PER_TASK, MAX_SLICES)
 
 
 def _sample(rows: DataFrame, size: int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import json_values, text
@@ -68,8 +68,9 @@ def word_counts(seen: DataFrame, *scope: Column | str) -> DataFrame:
 
 def leaders(counts: DataFrame, size: int = TOP_SIZE) -> DataFrame:
     """The ``size`` highest `word_counts` with their ``word_rank``."""
-    best = counts.orderBy(*ranking()).limit(size)
-    return best.withColumn("word_rank", F.row_number().over(Window.orderBy(*ranking())))
+    board = F.sort_array(F.collect_list(F.struct(*ranking(), "word", "word_count")))
+    entries = counts.orderBy(*ranking()).limit(size).agg(board.alias("board")).select(F.posexplode("board"))
+    return entries.select((F.col("pos") + 1).alias("word_rank"), "col.word", "col.word_count", "col.first_seen")
 
 
 def running_counts(sentences: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 import logloom
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results depend on these: stored times mean UTC, and of repeated JSON member names the last one counts.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +60,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread work: the session's shuffle partitions if it has chosen them, else its cores."""
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    if chosen is not None:
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so there Spark's default is the least.
+    return cores if _is_one_machine(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """Name a new folder that every executor can reach."""
     return f"{_shared_folder(spark).rstrip('/')}/logloom/{name}-{uuid.uuid4().hex}"
@@ -67,6 +79,10 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.mkdtemp(prefix="logloom-")
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

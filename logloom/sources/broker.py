@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logloom.model import PARTITION, POSITION
 from logloom.operators.offsets import EARLIEST, LogEdge
+from logloom.session import task_count
 
 # Producer settings under which an acknowledged record is neither lost nor reordered by the client's own retries.
 RELIABLE_PRODUCER = {"acks": "all", "enable.idempotence": "true", "retry.backoff.ms": "300"}
@@ -34,7 +35,7 @@ class Broker:
         if max_records_per_batch:
             options["maxOffsetsPerTrigger"] = str(max_records_per_batch)
         # Offset ranges are split over as many tasks as a shuffle has, however few partitions the topics have.
-        options["minPartitions"] = spark.conf.get("spark.sql.shuffle.partitions")
+        options["minPartitions"] = str(task_count(spark))
         return from_wire(spark.readStream.load(format="kafka", includeHeaders=True, **options))
 
     def write(self, records: DataFrame) -> None:

@@ -30,7 +30,7 @@ class InjectedFailure(RuntimeError):
 
 
 class _LimitReached(Exception):
-    """Ends the stream without committing a batch of which some records may be left."""
+    """Ends the stream without committing a batch that may have records left. Spark logs it as an error."""
 
 
 def consume(

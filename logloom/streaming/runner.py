@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logloom.model import POSITION
 from logloom.operators.skew import drop_nearby_repeats
-from logloom.session import settings
+from logloom.session import SHUFFLE_PARTITIONS, settings, task_count
 from logloom.sources.stored import BatchId
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
@@ -113,5 +113,5 @@ def _start(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) -
     else:
         writer = writer.trigger(processingTime=f"{round(options.interval_s * 1000)} milliseconds")
     unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    with settings(spark, unset):
+    with settings(spark, {**unset, SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return writer.start()
