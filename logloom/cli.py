@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import os
 from collections.abc import Callable, Iterator, Sequence
 from time import sleep
@@ -15,7 +16,7 @@ from logloom.jobs.poller import TablePoller
 from logloom.jobs.positions import DELIVERY_SCHEMA, GroupPositions
 from logloom.jobs.producer import Producer
 from logloom.model import CONTENT, GROUP_PARTITION, LOG_ORDER
-from logloom.operators import audits, reading, source_rows
+from logloom.operators import audits, events, reading, source_rows
 from logloom.operators.lag import partition_lag, unknown_topics
 from logloom.operators.offsets import EARLIEST, LATEST, Reset, current_positions, narrowed_positions
 from logloom.plans.catalog import QUERIES
@@ -103,10 +104,24 @@ def _stored_positions(tables: Tables, args: Arguments) -> GroupPositions:
     return positions
 
 
-@_command(_option("name", choices=sorted(QUERIES), metavar="NAME"), _DATA, _option("--output", help="a new folder"))
+@_command(
+    _option("name", choices=sorted(QUERIES), metavar="NAME"),
+    _DATA,
+    _option("--output", help="a new folder for the result"),
+    _option("--store", help="for queries that store something: keep it here, and continue from it next time"),
+    _FOLLOW,
+)
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and print its result or write it as Parquet."""
-    result = QUERIES[args.name](spark, args.data)
+    run = QUERIES[args.name]
+    chosen = {}
+    if args.store:
+        chosen["folder"] = f"{args.store}/{args.name}"
+    if args.follow is not None:
+        chosen["options"] = RunOptions(args.follow)
+    if not chosen.keys() <= inspect.signature(run).parameters.keys():
+        raise SystemExit("--store needs a query that stores something, and --follow one that streams")
+    result = run(spark, args.data, **chosen)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -144,11 +159,19 @@ def publish_orders(spark: SparkSession, args: Arguments) -> int:
     return 1 if report.failed else 0
 
 
-@_command(_STORE, _option("--count", type=int, required=True), _option("--compression", default="gzip"))
+@_command(
+    _STORE,
+    _option("--count", type=int, required=True),
+    _option("--kind", choices=["sensor", "order"], default="sensor"),
+    _option("--compression", default="gzip"),
+)
 def load_test(spark: SparkSession, args: Arguments) -> None:
-    """Fill a topic with generated sensor readings, and report the rate."""
-    producer = Producer(StoredLog(spark, f"{args.store}/log"), "sensor-load", compression=args.compression)
-    print(producer.send_sensor_load(args.count))
+    """Fill a topic with generated sensor readings or order events, and report the rate."""
+    producer = Producer(StoredLog(spark, f"{args.store}/log"), f"{args.kind}-load", compression=args.compression)
+    if args.kind == "sensor":
+        print(producer.send_sensor_load(args.count))
+    else:
+        print(producer.send_order_events(events.order_load(spark, args.count)))
 
 
 @_command(_STORE, _option("--topic", default="probes"), _option("--count", type=int, default=3))

@@ -65,7 +65,9 @@ class TablePoller:
         repeats. A row is an 'update' if it occurs in this log or in the older records ``history``.
         """
         marks = self.time_marks()
-        known = published_rows(self.log.read() if history is None else union_all([history, self.log.read()]))
+        known = self.log.read().select("topic", F.col("record_key").try_cast("bigint").alias("row_id"))
+        if history is not None:
+            known = known.unionByName(published_rows(history).select("topic", "row_id"))
 
         def changes(topic: str, rows: DataFrame) -> DataFrame:
             recent = rows.where(F.col("updated_at") >= F.coalesce(instant(marks.get(topic)), "updated_at"))
@@ -84,14 +86,15 @@ class TablePoller:
         return count
 
     def _progress(self, rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, dict[str, Any]]]:
-        """The number of ``rows``, and the stored marks moved to the highest of each of ``columns`` per topic."""
+        """The number of ``rows``, and the stored marks raised to the highest of each of ``columns`` per topic."""
         marks = {column: self.log.marks().get(column, {}) for column in columns}
         highest = [F.max(column).alias(column) for column in columns]
         topics = rows.groupBy("topic").agg(F.count("*").alias("rows"), *highest).collect()
         for row in topics:
             for column, by_topic in marks.items():
                 if row[column] is not None:
-                    by_topic[row.topic] = row[column] if column == "id" else row[column].isoformat()
+                    reached = row[column] if column == "id" else row[column].isoformat()
+                    by_topic[row.topic] = max(reached, by_topic.get(row.topic, reached))
         return sum(row.rows for row in topics), marks
 
 

@@ -48,7 +48,8 @@ class Producer:
     """Publishes to one or more topics of a stored log; with several, each topic gets every record.
 
     Input rows carry a rising id. The highest id is stored together with the records, and later runs take only
-    rows above it, so a retried run appends nothing twice. Rows that cannot become a record go to `rejected`.
+    rows above it, so a retried run appends nothing twice. Rows that cannot become a record go to the table
+    `rejected`, which lies beside the log.
     """
 
     def __init__(

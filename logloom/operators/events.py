@@ -12,6 +12,7 @@ from logloom.functions.times import iso_text, iso_utc_text, now
 from logloom.model import ORDER_EVENT_TYPE
 
 SENSORS = ["sensor-A", "sensor-B", "sensor-C"]
+ORDER_LIFE = ["created", "paid", "packed", "shipped"]
 
 PUBLIC_CUSTOMER = """
     event_type string,
@@ -70,6 +71,20 @@ def sensor_load(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(count).toDF("sequence").withColumns({"record_key": sensor, "record_value": reading})
 
 
+def order_load(spark: SparkSession, count: int, customers: int = 1000) -> DataFrame:
+    """``count`` order updates, in which one order after another goes through the `ORDER_LIFE`."""
+    update_id = F.col("id")
+    order_no = F.floor(update_id / len(ORDER_LIFE))
+    return spark.range(count).select(
+        update_id.alias("update_id"),
+        F.concat(F.lit("ORD-"), order_no).alias("order_id"),
+        F.concat(F.lit("C"), order_no % customers).alias("customer_id"),
+        F.get(F.lit(ORDER_LIFE), (update_id % len(ORDER_LIFE)).cast("int")).alias("status"),
+        (F.pmod(F.xxhash64(order_no), 50_000) / 100).alias("amount"),
+        now().alias("occurred_at"),
+    )
+
+
 def probes(spark: SparkSession, run_id: str, count: int, key_count: int = 3) -> DataFrame:
     """``count`` health-check events whose ids belong to this run alone."""
     sequence = F.col("sequence")

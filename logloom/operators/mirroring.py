@@ -50,8 +50,7 @@ def all_clusters(local: DataFrame, remote: DataFrame, local_name: str = PRIMARY)
 
 def hub_records(clusters: DataFrame, topics: Sequence[str] = MIRRORED_TOPICS) -> DataFrame:
     """Every cluster's own business topics under their mirrored names, with their positions unchanged."""
-    own = distinct_records(of_topics(clusters, *topics), "cluster_name")
-    return own.withColumn("topic", mirrored_name(F.col("cluster_name")))
+    return of_topics(clusters, *topics).withColumn("topic", mirrored_name(F.col("cluster_name")))
 
 
 def forwarding_decisions(

@@ -46,7 +46,8 @@ def route(records: DataFrame, order: Sequence[str], partition_count: int = DEFAU
     """Route records by key where they have one, the empty key included, and in turn where they have none."""
     keyless = F.col("record_key").isNull()
     by_key = route_by_key(records.where(~keyless), partition_count)
-    return by_key.unionByName(route_in_turn(records.where(keyless), order, partition_count))
+    # Without the checkpoint, each pass that assigns the offsets would deal the keyless records out anew.
+    return by_key.unionByName(route_in_turn(records.where(keyless), order, partition_count).checkpoint())
 
 
 def fan_out(records: DataFrame, topics: Sequence[str]) -> DataFrame:

@@ -47,11 +47,11 @@ def partition_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ownership_turns(Tables(spark, data_dir).read("consumer_attempts"))
 
 
-def poison_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def poison_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store as dead letters the records on which a group failed three times, and return that audit trail."""
     tables = Tables(spark, data_dir)
     poisoned = audits.poisoned(tables.read("consumer_attempts"), tables.records())
-    trail = KeyedTable(spark, work_folder(spark, "poison-dead-letters"), poisoned.schema, GROUP_POSITION)
+    trail = KeyedTable(spark, folder or work_folder(spark, "poison-dead-letters"), poisoned.schema, GROUP_POSITION)
     trail.upsert(poisoned)
     return trail.read()
 

@@ -14,18 +14,27 @@ from logloom.session import work_folder
 from logloom.sources.stored import StoredTable
 from logloom.sources.tables import Tables
 from logloom.streaming import consumers
+from logloom.streaming.runner import RunOptions
 
 
-def consume_sensor_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_sensor_readings_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream the sensor topic from its beginning into a table of typed readings."""
     readings = Tables(spark, data_dir).record_stream("sensor-readings")
-    return consumers.consume_sensor_readings(readings, work_folder(spark, "sensor-readings"))
+    return consumers.consume_sensor_readings(readings, folder or work_folder(spark, "sensor-readings"), options)
 
 
-def subscribe_by_pattern_stream(spark: SparkSession, data_dir: str, pattern: str = "^order.*") -> DataFrame:
+def subscribe_by_pattern_stream(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = "^order.*",
+    folder: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
     """Stream every topic whose name matches a pattern, without knowing the topics beforehand."""
     records = Tables(spark, data_dir).record_stream()
-    return consumers.subscribe(records, work_folder(spark, "subscription"), pattern=pattern)
+    return consumers.subscribe(records, folder or work_folder(spark, "subscription"), pattern=pattern, options=options)
 
 
 def read_assigned_partitions(
@@ -46,10 +55,12 @@ def bounded_read(spark: SparkSession, data_dir: str, topic: str = "order-events"
     return records.select("read_no", *LOG_ORDER, "record_key", "record_value", "available")
 
 
-def resume_from_commits(spark: SparkSession, data_dir: str, uncommitted: LogEdge = EARLIEST) -> DataFrame:
+def resume_from_commits(
+    spark: SparkSession, data_dir: str, uncommitted: LogEdge = EARLIEST, folder: str | None = None
+) -> DataFrame:
     """Restart every group from its commits, deliver its backlog in polls of 500, and store its new positions."""
     tables = Tables(spark, data_dir)
-    folder = work_folder(spark, "resume")
+    folder = folder or work_folder(spark, "resume")
     delivered = StoredTable(spark, f"{folder}/delivered", DELIVERY_SCHEMA)
     positions = GroupPositions(spark, f"{folder}/positions")
     positions.start_from(tables.read("offset_commits"))

@@ -11,30 +11,33 @@ from logloom.session import work_folder
 from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.tables import SOURCE_TABLES, Tables
 from logloom.streaming.flows import IndexFlow
+from logloom.streaming.runner import RunOptions
 from logloom.streaming.sinks import INDEX_SCHEMA, IndexSink, OrdersReplica, OrderStateSink
 from logloom.streaming.watches import PropagationWatch
 
 
-def index_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_sink_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream the row topics into the existing search indexes, and return the indexes afterwards."""
     tables = Tables(spark, data_dir)
-    sink = IndexSink(spark, work_folder(spark, "index-sink"))
+    sink = IndexSink(spark, folder or work_folder(spark, "index-sink"))
     sink.start_from(tables.read("index_documents"))
-    sink.run(tables.record_stream(*SOURCE_TABLES))
+    sink.run(tables.record_stream(*SOURCE_TABLES), options)
     return sink.indexes.read()
 
 
-def tables_to_index_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def tables_to_index_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run tables → log → indexes, lose the marks and run it again: each row still has exactly one document."""
     sources = Tables(spark, data_dir).source_tables()
-    flow = IndexFlow(spark, work_folder(spark, "index-flow"))
+    flow = IndexFlow(spark, folder or work_folder(spark, "index-flow"))
     flow.run(sources)
     flow.poller.forget_marks()
     return indexing.decoded_documents(flow.run(sources))
 
 
 def replay_rebuild_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Rebuild the indexes in ``folder`` from all retained records, without reading or moving any group's position."""
+    """Rebuild the indexes from all retained records, without reading or moving any group's position."""
     records = Tables(spark, data_dir).records(*SOURCE_TABLES)
     path = folder or work_folder(spark, "rebuilt-indexes")
     indexes = KeyedTable(spark, path, f"{INDEX_SCHEMA}, writes bigint", indexing.DOCUMENT, LOG_ORDER, ["index_name"])
@@ -42,19 +45,23 @@ def replay_rebuild_index(spark: SparkSession, data_dir: str, folder: str | None
     return indexes.read().drop(*LOG_ORDER)
 
 
-def order_state_sink_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_state_sink_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream order events into a keyed store that holds each order's latest event."""
     events = Tables(spark, data_dir).record_stream("order-events")
-    sink = OrderStateSink(spark, work_folder(spark, "order-state"))
-    sink.run(events)
+    sink = OrderStateSink(spark, folder or work_folder(spark, "order-state"))
+    sink.run(events, options)
     return sink.orders.read()
 
 
-def apply_row_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_row_changes_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream inserts, updates and deletes into a typed replica of the orders table."""
     changes = Tables(spark, data_dir).record_stream("orders")
-    replica = OrdersReplica(spark, work_folder(spark, "orders-replica"))
-    replica.run(changes)
+    replica = OrdersReplica(spark, folder or work_folder(spark, "orders-replica"))
+    replica.run(changes, options)
     return replica.read()
 
 
@@ -83,12 +90,15 @@ def track_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return propagation.arrival_lags(propagation.arrivals(inserted_rows(tables.source_tables()), seen))
 
 
-def track_propagation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_propagation_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Follow new orders, log and index as streams, and say for each order where it showed up within a minute."""
     tables = Tables(spark, data_dir)
-    watch = PropagationWatch(spark, work_folder(spark, "propagation"))
+    watch = PropagationWatch(spark, folder or work_folder(spark, "propagation"))
     watch.run(
         inserted_rows({"orders": tables.stream("src_orders")}),
         propagation.sightings(tables.record_stream(), tables.stream("index_documents"), "orders"),
+        options,
     )
     return watch.outcomes.read().drop("source_table").withColumnRenamed("row_id", "order_id")

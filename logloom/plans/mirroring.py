@@ -15,13 +15,16 @@ from logloom.session import work_folder
 from logloom.sources.log import StoredLog
 from logloom.sources.tables import Tables
 from logloom.streaming.mirror import TopicMirror
+from logloom.streaming.runner import RunOptions
 
 
-def mirror_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_topics_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream the business topics to an empty standby, and return its records with their old and new offsets."""
     records = Tables(spark, data_dir).record_stream(max_files_per_batch=None)
-    mirror = TopicMirror(spark, work_folder(spark, "mirror"))
-    mirror.run(records)
+    mirror = TopicMirror(spark, folder or work_folder(spark, "mirror"))
+    mirror.run(records, options)
     return mirror.target.read().select(
         F.col("topic").alias("target_topic"),
         "partition_no",
@@ -36,11 +39,11 @@ def mirror_loop_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirroring.forwarding_decisions(_all_clusters(Tables(spark, data_dir)))
 
 
-def hub_union(spark: SparkSession, data_dir: str) -> DataFrame:
+def hub_union(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store all clusters' own business topics in one central log, each under its cluster's prefix."""
     records = mirroring.hub_records(_all_clusters(Tables(spark, data_dir)))
-    hub = StoredLog(spark, work_folder(spark, "hub"), "cluster_name string")
-    hub.store(records)
+    hub = StoredLog(spark, folder or work_folder(spark, "hub"), "cluster_name string")
+    hub.store(hub.missing(records))
     return hub.read().select(
         F.col("topic").alias("hub_topic"),
         "partition_no",
@@ -61,10 +64,11 @@ def active_active_key_conflicts(spark: SparkSession, data_dir: str, topic: str =
     return mirroring.key_conflicts(tables.records(topic), of_topics(_backup(tables), topic))
 
 
-def translate_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def translate_offsets(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Translate every commit on a mirrored topic to the standby, and store the current ones as positions there."""
     translated = _translated_commits(Tables(spark, data_dir)).checkpoint()
-    GroupPositions(spark, work_folder(spark, "standby-positions")).upsert(mirroring.failover_positions(translated))
+    standby = GroupPositions(spark, folder or work_folder(spark, "standby-positions"))
+    standby.upsert(mirroring.failover_positions(translated))
     return translated
 
 

@@ -11,6 +11,7 @@ from logloom.operators import lag, offsets
 from logloom.operators.offsets import EARLIEST, LATEST, Reset, current_positions
 from logloom.session import work_folder
 from logloom.sources.tables import Tables
+from logloom.streaming.runner import RunOptions
 from logloom.streaming.watches import LagWatch
 
 # Scan all order events for fraud again, and let the sensor archive skip its backlog.
@@ -36,11 +37,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.partition_lag(tables.records(), positions, tables.read("topic_configs"))
 
 
-def consumer_lag_watch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag_watch_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Follow records and commits as streams, and return each group's total lag per topic at the end."""
     tables = Tables(spark, data_dir)
-    watch = LagWatch(spark, work_folder(spark, "lag-watch"), tables.read("topic_configs"))
-    watch.run(tables.record_stream(), tables.stream("offset_commits"))
+    watch = LagWatch(spark, folder or work_folder(spark, "lag-watch"), tables.read("topic_configs"))
+    watch.run(tables.record_stream(), tables.stream("offset_commits"), options)
     return watch.read()
 
 
@@ -63,9 +66,11 @@ def plan_offset_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.reset_plan(tables.records(), positions, tables.read("topic_configs"))
 
 
-def execute_offset_reset(spark: SparkSession, data_dir: str, resets: Sequence[Reset] = PLANNED_RESETS) -> DataFrame:
+def execute_offset_reset(
+    spark: SparkSession, data_dir: str, resets: Sequence[Reset] = PLANNED_RESETS, folder: str | None = None
+) -> DataFrame:
     """Apply resets to a stored table of positions, and return all positions before and after."""
     tables = Tables(spark, data_dir)
-    positions = GroupPositions(spark, work_folder(spark, "positions"))
+    positions = GroupPositions(spark, folder or work_folder(spark, "positions"))
     positions.start_from(tables.read("offset_commits"))
     return positions.reset(tables.records(), tables.read("topic_configs"), resets, execute=True)

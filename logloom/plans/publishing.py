@@ -22,22 +22,22 @@ from logloom.sources.tables import SOURCE_TABLES, Tables
 from logloom.streaming.flows import COUNTER_INPUT, ENRICHER_INPUT
 
 
-def publish_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_source_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Poll both source tables once into an empty log: one keyed JSON envelope per row."""
     tables = Tables(spark, data_dir)
-    poller = TablePoller(_new_log(spark))
+    poller = TablePoller(_log_in(spark, folder))
     poller.poll_new_rows(tables.source_tables())
     return poller.log.read().select("topic", "record_key", *LOG_ORDER, "record_value")
 
 
-def poll_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_new_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Recover the id marks from the existing log, and append only the source rows above them."""
     tables = Tables(spark, data_dir)
-    poller = TablePoller(_new_log(spark))
+    poller = TablePoller(_log_in(spark, folder))
     poller.take_over(tables.records(*SOURCE_TABLES))
-    old_marks = poller.id_marks()
+    old_marks, before = poller.id_marks(), poller.log.last_commit()
     poller.poll_new_rows(tables.source_tables())
-    return poller.log.read().select(
+    return poller.log.read_after(before).select(
         "topic",
         F.col("record_key").cast("bigint").alias("row_id"),
         F.zeroifnull(_mark_of_topic(old_marks, "bigint")).alias("old_mark"),
@@ -46,16 +46,17 @@ def poll_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def poll_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_changed_rows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Recover the time marks from the existing log, and publish the source rows that changed since."""
     tables = Tables(spark, data_dir)
     history = tables.records(*SOURCE_TABLES)
-    poller = TablePoller(_new_log(spark))
+    poller = TablePoller(_log_in(spark, folder))
     poller.take_over(history)
-    old_marks = poller.time_marks()
+    old_marks, before = poller.time_marks(), poller.log.last_commit()
     poller.poll_changed_rows(tables.source_tables(), history)
-    published = published_rows(poller.log.read()).select("topic", "row_id", "updated_at", "operation").checkpoint()
-    return with_running(published, ["topic"], ["updated_at", "row_id"], publish_no=row_number()).withColumns(
+    published = published_rows(poller.log.read_after(before)).select("topic", "row_id", "updated_at", "operation")
+    numbered = with_running(published.checkpoint(), ["topic"], ["updated_at", "row_id"], publish_no=row_number())
+    return numbered.withColumns(
         {
             "old_mark": _mark_of_topic(old_marks, "timestamp_ntz"),
             "new_mark": _mark_of_topic(poller.time_marks(), "timestamp_ntz"),
@@ -63,10 +64,10 @@ def poll_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_order_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish each order update once as a versioned event keyed by order, and decode the stored events."""
     updates = Tables(spark, data_dir).read("order_updates")
-    producer = Producer(_new_log(spark), "order-events")
+    producer = Producer(_log_in(spark, folder), "order-events")
     producer.send_order_events(updates)
     return json_values.parse(producer.log.read()).select(
         json_values.field("event_id").alias("event_id"),
@@ -81,54 +82,57 @@ def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def publish_keyed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_keyed_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish order updates keyed by customer, and return the position that each was given."""
     updates = Tables(spark, data_dir).read("order_updates")
-    producer = Producer(_new_log(spark), "customer-orders")
+    producer = Producer(_log_in(spark, folder), "customer-orders")
     producer.send_customer_orders(updates)
     return producer.log.read().select(_row_id("update_id"), "record_key", *LOG_ORDER, "record_value")
 
 
-def publish_unkeyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_unkeyed_lines(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish the console's lines without keys, dealt out evenly over the partitions."""
     lines = Tables(spark, data_dir).lines("console")
-    producer = Producer(_new_log(spark), "plain-lines")
+    producer = Producer(_log_in(spark, folder), "plain-lines")
     producer.send_plain_lines(lines)
     return producer.log.read().select(_row_id("line_id"), *LOG_ORDER, *CONTENT)
 
 
-def publish_console_lines(spark: SparkSession, data_dir: str, topic: str = "console-input") -> DataFrame:
+def publish_console_lines(
+    spark: SparkSession, data_dir: str, topic: str = "console-input", folder: str | None = None
+) -> DataFrame:
     """Append the console's ``key:value`` lines to a stored copy of an existing topic, after its end offsets."""
     tables = Tables(spark, data_dir)
-    log = _new_log(spark)
-    log.store(distinct_records(tables.records(topic)))
+    log = _log_in(spark, folder)
+    if not log.last_commit():
+        log.store(distinct_records(tables.records(topic)))
     copied = log.last_commit()
     Producer(log, topic).send_keyed_lines(tables.lines("console"))
     return log.read_after(copied).select(_row_id("line_id"), "record_key", "record_value", *LOG_ORDER)
 
 
-def publish_sensor_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_sensor_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Fill a gzip-compressed topic with as many generated sensor readings as the existing log has rows."""
     count = Tables(spark, data_dir).records().count()
-    producer = Producer(_new_log(spark), "sensor-load", compression="gzip")
+    producer = Producer(_log_in(spark, folder), "sensor-load", compression="gzip")
     producer.send_sensor_load(count)
     return json_values.decode(producer.log.read(), SENSOR_READING).select(
         F.col("value.sequence").alias("sequence_no"), "value.sensor_id", "value.reading", "value.unit", *LOG_ORDER
     )
 
 
-def fan_out_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_out_sentences(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Number the incoming sentences and publish each to the input topics of both text workers."""
     lines = Tables(spark, data_dir).lines("sentences")
-    producer = Producer(_new_log(spark), ENRICHER_INPUT, COUNTER_INPUT)
+    producer = Producer(_log_in(spark, folder), ENRICHER_INPUT, COUNTER_INPUT)
     producer.send_sentences(lines)
     return producer.log.read().select("topic", "record_key", *LOG_ORDER, "record_value")
 
 
-def publish_masked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_masked_customers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish customers as public events without name or email. ``spark.logloom.token.secret`` keys the tokens."""
     customers = Tables(spark, data_dir).read("src_customers")
-    producer = Producer(_new_log(spark), "public-customers")
+    producer = Producer(_log_in(spark, folder), "public-customers")
     producer.send_public_customers(customers, spark.conf.get("spark.logloom.token.secret", ""))
     return json_values.decode(producer.log.read(), PUBLIC_CUSTOMER).select(
         "value.data.customer_id",
@@ -137,8 +141,8 @@ def publish_masked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _new_log(spark: SparkSession) -> StoredLog:
-    return StoredLog(spark, f"{work_folder(spark, 'publish')}/log")
+def _log_in(spark: SparkSession, folder: str | None) -> StoredLog:
+    return StoredLog(spark, f"{folder or work_folder(spark, 'publish')}/log")
 
 
 def _row_id(name: str) -> Column:

@@ -15,6 +15,7 @@ from logloom.sources.dead_letters import DeadLetters
 from logloom.sources.tables import Tables
 from logloom.streaming.consumers import audit_events
 from logloom.streaming.curation import OrderEnricher, OrderEventCurator
+from logloom.streaming.runner import RunOptions
 
 ORDER_EVENTS = "order-events"
 
@@ -22,20 +23,20 @@ ORDER_EVENTS = "order-events"
 EVENT_TOPICS = (ORDER_EVENTS, "payments", "probes")
 
 
-def dead_letter_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_letter_split(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store valid order events as accepted and the others as dead letters, and return both."""
     events = Tables(spark, data_dir).records(ORDER_EVENTS)
-    sorter = Sorter(spark, work_folder(spark, "validation"), "order-validator")
+    sorter = Sorter(spark, folder or work_folder(spark, "validation"), "order-validator")
     sorter.sort(events, validation.check_order_events)
     accepted = sorter.accepted.read().withColumn("destination", F.lit("accepted"))
     refused = sorter.dead_letters.read().withColumn("destination", F.lit("dead_letter"))
     return union_all([accepted, refused]).select(*POSITION, "record_key", "record_value", "destination", "error")
 
 
-def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def redrive_dead_letters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Replay dead-lettered order events through a check that knows newer versions, and say which are recovered."""
     events = Tables(spark, data_dir).records(ORDER_EVENTS)
-    sorter = Sorter(spark, work_folder(spark, "redrive"), "order-validator")
+    sorter = Sorter(spark, folder or work_folder(spark, "redrive"), "order-validator")
     sorter.dead_letters.add(validation.check_order_events(events))
     sorter.redrive(validation.check_after_upcasting)
     recovered = decode(sorter.recovered.read(), BUSINESS_EVENT).select(*POSITION, "value.event_id", "value.data.amount")
@@ -43,11 +44,13 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return letters.join(recovered, POSITION, "left").withColumn("recovered", F.col("event_id").isNotNull())
 
 
-def curate_order_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def curate_order_events_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream order events into a curated topic that holds each valid event once, and list it with the dead letters."""
     events = Tables(spark, data_dir).record_stream(ORDER_EVENTS)
-    curator = OrderEventCurator(spark, work_folder(spark, "curator"))
-    curator.run(events)
+    curator = OrderEventCurator(spark, folder or work_folder(spark, "curator"))
+    curator.run(events, options)
     curated = curator.curated.read().withColumns({"destination": F.lit("curated"), "entry_key": F.col("event_id")})
     refused = curator.dead_letters.read().withColumns(
         {"destination": F.lit("dead_letter"), "entry_key": F.concat_ws("-", *LOG_ORDER)}
@@ -55,11 +58,13 @@ def curate_order_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([curated, refused]).select("destination", "entry_key", "error", "record_value")
 
 
-def enrich_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_orders_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream order envelopes into a topic in which each carries its customer's name and country."""
     tables = Tables(spark, data_dir)
-    enricher = OrderEnricher(spark, work_folder(spark, "order-enricher"), tables.read("src_customers"))
-    enricher.run(tables.record_stream("orders"))
+    enricher = OrderEnricher(spark, folder or work_folder(spark, "order-enricher"), tables.read("src_customers"))
+    enricher.run(tables.record_stream("orders"), options)
     return enricher.read()
 
 
@@ -69,16 +74,19 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(*POSITION, "event_id", *CONTENT, "duplicates_dropped")
 
 
-def dedupe_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_events_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream events into an audit table that holds each exactly once."""
-    return audit_events(Tables(spark, data_dir).record_stream(*EVENT_TOPICS), work_folder(spark, "event-audit"))
+    events = Tables(spark, data_dir).record_stream(*EVENT_TOPICS)
+    return audit_events(events, folder or work_folder(spark, "event-audit"), options)
 
 
-def upcast_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcast_order_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Order events of all known versions in the current shape; the others are set aside as dead letters."""
     events = Tables(spark, data_dir).records(ORDER_EVENTS)
     upcast = validation.upcast_order_events(events)
-    DeadLetters(spark, work_folder(spark, "upcast-dead-letters"), "order-upcaster").add(upcast)
+    DeadLetters(spark, folder or work_folder(spark, "upcast-dead-letters"), "order-upcaster").add(upcast)
     return distinct_records(upcast.where(F.col("error").isNull())).select(*LOG_ORDER, "event.*")
 
 

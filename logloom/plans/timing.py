@@ -8,6 +8,7 @@ from logloom.operators import latency
 from logloom.session import work_folder
 from logloom.sources.tables import Tables
 from logloom.streaming.event_windows import EventWindows
+from logloom.streaming.runner import RunOptions
 
 
 def produce_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +33,11 @@ def flag_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.late_events(Tables(spark, data_dir).records("order-events")).drop("topic")
 
 
-def drop_late_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_late_events_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream order events into ten-minute windows of event time, diverting those whose window has closed."""
     events = Tables(spark, data_dir).record_stream("order-events", max_files_per_batch=None)
-    windows = EventWindows(spark, work_folder(spark, "event-windows"))
-    windows.run(events)
+    windows = EventWindows(spark, folder or work_folder(spark, "event-windows"))
+    windows.run(events, options)
     return windows.read()

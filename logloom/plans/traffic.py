@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logloom.operators import traffic
 from logloom.session import work_folder
 from logloom.sources.tables import Tables
+from logloom.streaming.runner import RunOptions
 from logloom.streaming.watches import watch_processing_rates, watch_topic_throughput
 
 
@@ -20,15 +21,20 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.topic_rates(Tables(spark, data_dir).records())
 
 
-def windowed_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_throughput_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream the log into a table of records and bytes per topic and minute."""
-    return watch_topic_throughput(Tables(spark, data_dir).record_stream(), work_folder(spark, "topic-throughput"))
+    records = Tables(spark, data_dir).record_stream()
+    return watch_topic_throughput(records, folder or work_folder(spark, "topic-throughput"), options)
 
 
-def sliding_throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_throughput_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream the consumers' attempts into a table of rates and failure shares over sliding five-minute windows."""
     attempts = Tables(spark, data_dir).stream("consumer_attempts")
-    return watch_processing_rates(attempts, work_folder(spark, "processing-rates"))
+    return watch_processing_rates(attempts, folder or work_folder(spark, "processing-rates"), options)
 
 
 def key_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,37 +21,39 @@ from logloom.sources.log import StoredLog
 from logloom.sources.tables import Tables
 
 
-def archive_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Archive the whole log, each topic compressed as configured, and read the archive back."""
     tables = Tables(spark, data_dir)
-    archive = Archive(spark, work_folder(spark, "archive"))
+    archive = Archive(spark, folder or work_folder(spark, "archive"))
     archive.add(tables.records(), tables.read("topic_configs"))
     header_count = F.array_size("headers").alias("header_count")
     return archive.read_with_codec().select(*POSITION, *CONTENT, header_count, "compression_type")
 
 
-def compact_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the topics that are configured for compaction with only the latest record of each key."""
     tables = Tables(spark, data_dir)
-    compacted = StoredLog(spark, work_folder(spark, "compacted"), "superseded bigint")
+    compacted = StoredLog(spark, folder or work_folder(spark, "compacted"), "superseded bigint")
     compacted.store(retention.compact(retention.of_compacted_topics(tables.records(), tables.read("topic_configs"))))
-    return compacted.read().drop("headers")
+    return compacted.read_last().drop("headers")
 
 
-def rebuild_state_from_changelog(spark: SparkSession, data_dir: str, topic: str = "tally-changelog") -> DataFrame:
+def rebuild_state_from_changelog(
+    spark: SparkSession, data_dir: str, topic: str = "tally-changelog", folder: str | None = None
+) -> DataFrame:
     """Restore a worker's table of totals from its changelog topic into a stored keyed table."""
     totals = retention.replay_changelog(Tables(spark, data_dir).records(topic))
-    state = KeyedTable(spark, work_folder(spark, "restored-state"), totals.schema, ["state_key"], LOG_ORDER)
+    state = KeyedTable(spark, folder or work_folder(spark, "restored-state"), totals.schema, ["state_key"], LOG_ORDER)
     state.upsert(totals)
     return state.read()
 
 
-def apply_retention(spark: SparkSession, data_dir: str, now: str = REPORT_TIME) -> DataFrame:
+def apply_retention(spark: SparkSession, data_dir: str, now: str = REPORT_TIME, folder: str | None = None) -> DataFrame:
     """Store the log without the records that have expired at ``now``, and report each partition's new beginning."""
     tables = Tables(spark, data_dir)
     records, configs = tables.records(), tables.read("topic_configs")
     kept = retention.with_expiry(records, configs, instant(now)).where(~F.col("expired"))
-    StoredLog(spark, work_folder(spark, "retained")).store(distinct_records(kept))
+    StoredLog(spark, folder or work_folder(spark, "retained")).store(distinct_records(kept))
     return retention.retention_report(records, configs, instant(now))
 
 
@@ -62,20 +64,24 @@ def retention_loss_risk(spark: SparkSession, data_dir: str, now: str = REPORT_TI
     return retention.loss_risk(tables.records(), positions, tables.read("topic_configs"), instant(now))
 
 
-def enforce_size_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+def enforce_size_limit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the records within their topic's size limit, dead-letter the others, and list those."""
     tables = Tables(spark, data_dir)
     check = partial(retention.check_sizes, configs=tables.read("topic_configs"))
-    sorter = Sorter(spark, work_folder(spark, "size-limit"), "size-limiter")
+    sorter = Sorter(spark, folder or work_folder(spark, "size-limit"), "size-limiter")
     sorter.sort(tables.records(), check)
     return check(sorter.dead_letters.read()).select(*POSITION, "record_key", "value_bytes", "max_message_bytes")
 
 
 def repartition_topic(
-    spark: SparkSession, data_dir: str, topic: str = "sensor-readings", partition_count: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = "sensor-readings",
+    partition_count: int = 6,
+    folder: str | None = None,
 ) -> DataFrame:
     """Copy a topic onto a new number of partitions, and return each record's old and new position."""
     records = Tables(spark, data_dir).records(topic)
-    target = repartition(records, work_folder(spark, "repartitioned"), partition_count)
+    target = repartition(records, folder or work_folder(spark, "repartitioned"), partition_count)
     moved = target.read().select(*SOURCE_ORDER, *LOG_ORDER, *CONTENT)
     return moved.withColumnsRenamed({"partition_no": "new_partition", "record_offset": "new_offset"})

@@ -15,6 +15,7 @@ from logloom.sources.log import StoredLog
 from logloom.sources.tables import Tables
 from logloom.streaming.consumers import monitor_outputs
 from logloom.streaming.flows import SentenceFlow
+from logloom.streaming.runner import RunOptions
 from logloom.streaming.text_workers import SentenceEnricher, WordCounter
 
 SENTENCES = "sentences"
@@ -36,13 +37,14 @@ def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.running_counts(_sentences(spark, data_dir))
 
 
-def top_words_after_each_sentence(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_words_after_each_sentence(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the top ten after every sentence to a snapshot topic, at that sentence's own position, and list them."""
     boards = words.leaders_per_sentence(_sentences(spark, data_dir))
     snapshot = words.snapshot_json(F.col("leaders"), F.col("record_value"))
-    output = StoredLog(spark, work_folder(spark, "snapshots"))
+    output = StoredLog(spark, folder or work_folder(spark, "snapshots"))
     output.store(boards.select(F.lit(words.SNAPSHOT_TOPIC).alias("topic"), *LOG_ORDER, snapshot.alias("record_value")))
-    return decode(output.read(), WORD_SNAPSHOT).select(*LOG_ORDER, word_list("value.top_words").alias("top_words"))
+    snapshots = decode(output.read_last(), WORD_SNAPSHOT)
+    return snapshots.select(*LOG_ORDER, word_list("value.top_words").alias("top_words"))
 
 
 def hourly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,31 +52,37 @@ def hourly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.leaders_per_period(_sentences(spark, data_dir)).withColumnRenamed("period_start", "hour_start")
 
 
-def enrich_sentences_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_sentences_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream the sentences through the enricher, and decode its output topic."""
     sentences = words.sentences_of(Tables(spark, data_dir).record_stream(), SENTENCES)
-    enricher = SentenceEnricher(spark, work_folder(spark, "enricher"))
-    enricher.run(sentences)
+    enricher = SentenceEnricher(spark, folder or work_folder(spark, "enricher"))
+    enricher.run(sentences, options)
     return enricher.read()
 
 
-def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Stream the sentences through the word counter, and restore the counts from its changelog."""
     sentences = words.sentences_of(Tables(spark, data_dir).record_stream(), SENTENCES)
-    counter = WordCounter(spark, work_folder(spark, "word-counter"))
-    counter.run(sentences)
+    counter = WordCounter(spark, folder or work_folder(spark, "word-counter"))
+    counter.run(sentences, options)
     return counter.counts()
 
 
-def monitor_output_topics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_output_topics_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
     """Follow both text workers' output topics in one stream, with a summary of each record."""
-    return monitor_outputs(Tables(spark, data_dir).record_stream(), work_folder(spark, "monitor"))
+    return monitor_outputs(Tables(spark, data_dir).record_stream(), folder or work_folder(spark, "monitor"), options)
 
 
-def sentences_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentences_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run producer, both workers and monitor: a line per enriched sentence, and the final five commonest words."""
     lines = Tables(spark, data_dir).lines(SENTENCES)
-    flow = SentenceFlow(spark, work_folder(spark, "sentence-flow"))
+    flow = SentenceFlow(spark, folder or work_folder(spark, "sentence-flow"))
     enriched = flow.run(lines).where(F.col("topic") == words.ENRICHED_TOPIC)
     top_five = flow.counter.last_snapshot().where(F.col("word_rank") <= 5)
     counted = top_five.select(F.lit("word-count").alias("kind"), F.col("word").alias("preview"), "word_count")

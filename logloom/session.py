@@ -6,6 +6,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -20,11 +22,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# These can only be chosen when a session starts. Spark removes the checkpoints that no DataFrame uses any more,
-# which matters to jobs that run for days, and does not record the Python call site of every column expression.
+# These can only be chosen when a session starts, and matter most to jobs that run for days. Spark then removes
+# checkpoints that are out of use, skips noting the call site of each expression, and keeps its generated code.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -37,8 +40,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library. Calling it again changes nothing."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+    shared = _shared_folder(spark)
+    if not _path_of(spark.sparkContext.getCheckpointDir() or "").is_relative_to(_path_of(shared)):
+        spark.sparkContext.setCheckpointDir(shared)
     # The few Python functions that run in tasks travel with them, so executors need no copy of the package.
     cloudpickle.register_pickle_by_value(logloom)
     return spark
@@ -84,5 +88,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="logloom-")
 
 
+def _path_of(folder: str) -> PurePosixPath:
+    return PurePosixPath(urlparse(folder).path)
+
+
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

@@ -18,6 +18,10 @@ class Folder:
         if not self._files.exists(self._root):
             self._files.mkdirs(self._root)
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
+        return self._files.exists(self._child(name))
+
     def holds_file(self, name: str) -> bool:
         """Whether ``name``, which must exist, is a file rather than a folder."""
         return self._files.getFileStatus(self._child(name)).isFile()

@@ -39,8 +39,9 @@ class StoredLog(StoredTable):
         if self.holds(batch):
             return
         ends = self.end_offsets()
-        placed = assign_offsets(records, order, self._as_rows(ends) if ends else None)
-        self.append(_with_defaults(placed), batch, {**(marks or {}), **self._as_marks(ends)}, compression)
+        with self._next_commit(batch, {**(marks or {}), **self._as_marks(ends)}) as path:
+            placed = assign_offsets(records, order, self._as_rows(ends) if ends else None)
+            self._write(_with_defaults(placed), path, compression)
 
     def store(self, records: DataFrame, batch: BatchId | None = None, compression: str | None = None) -> None:
         """Append records that have their positions already."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,14 @@ class StoredTable:
         self._partition_by = list(partition_by)
         self._folder = Folder(spark, path)
         self._folder.create()
+        newest = self._folder.last_name(f"{COMMIT}=*")
+        self._known_commit = int(newest.partition("=")[2]) if newest else 0
 
     def last_commit(self) -> int:
         """The number of writes so far."""
-        name = self._folder.last_name(f"{COMMIT}=*")
-        return int(name.partition("=")[2]) if name else 0
+        while self._folder.holds(_commit_folder(self._known_commit + 1)):
+            self._known_commit += 1
+        return self._known_commit
 
     def marks(self) -> dict[str, Any]:
         """The latest value of every mark that was stored with a write."""
@@ -67,17 +71,14 @@ class StoredTable:
         compression: str | None = None,
     ) -> None:
         """Store ``rows`` and ``marks`` in one step. A ``batch`` that the table holds already is skipped."""
-        if self.holds(batch):
-            return
-        staged = _staging_folder()
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.parquet(f"{self.path}/{staged}", partitionBy=self._partition_by, compression=compression)
-        progress = {batch.stream: batch.number} if batch else {}
-        self._commit(staged, {**(marks or {}), **progress})
+        if not self.holds(batch):
+            with self._next_commit(batch, marks) as path:
+                self._write(rows, path, compression)
 
     def set_marks(self, marks: Mapping[str, Any]) -> None:
         """Change marks without adding rows."""
-        self._commit(_staging_folder(), marks)
+        with self._next_commit(None, marks):
+            pass
 
     def read(self) -> DataFrame:
         """All rows written so far."""
@@ -108,9 +109,19 @@ class StoredTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return self._with_empty_names(reader.parquet(self.path)).select(*self.schema.names)
 
-    def _commit(self, staged: str, marks: Mapping[str, Any]) -> None:
-        self._folder.write_text(f"{staged}/{_MARKS_FILE}", json.dumps({**self.marks(), **marks}))
-        self._folder.rename(staged, _commit_folder(self.last_commit() + 1))
+    @contextmanager
+    def _next_commit(self, batch: BatchId | None, marks: Mapping[str, Any] | None) -> Iterator[str]:
+        """Yield a path to write to, and then commit it. That fails if another writer has committed meanwhile."""
+        commit = self.last_commit() + 1
+        progress = {batch.stream: batch.number} if batch else {}
+        staged = f"_staging/{uuid.uuid4().hex}"
+        yield f"{self.path}/{staged}"
+        self._folder.write_text(f"{staged}/{_MARKS_FILE}", json.dumps({**self.marks(), **(marks or {}), **progress}))
+        self._folder.rename(staged, _commit_folder(commit))
+
+    def _write(self, rows: DataFrame, path: str, compression: str | None) -> None:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        typed.write.parquet(path, partitionBy=self._partition_by, compression=compression)
 
     def _layout(self) -> StructType:
         """The schema in the order in which Spark finds it: the files' columns, then the folders'."""
@@ -128,7 +139,3 @@ class StoredTable:
 
 def _commit_folder(commit: int) -> str:
     return f"{COMMIT}={commit:010d}"
-
-
-def _staging_folder() -> str:
-    return f"_staging/{uuid.uuid4().hex}"

@@ -38,6 +38,14 @@ def test_poller_resumes_from_its_stored_marks(spark, log):
     assert TablePoller(log).id_marks() == {"items": 9}
 
 
+def test_taking_over_again_does_not_move_the_marks_back(spark, log):
+    poller = TablePoller(log, partition_count=1)
+    for _ in range(2):
+        poller.take_over(frame(spark, "topic_records", [record("items", 0, 40, None, {"data": {"id": 2}})]))
+        poller.poll_new_rows(items(spark, (1,), (2,), (3,)))
+    assert tuples(log.read(), "record_offset", "record_key") == [(41, "3")]
+
+
 def test_polling_by_time_publishes_updates_and_repeats_only_the_marks_instant(spark, log):
     poller = TablePoller(log, partition_count=1)
     poller.poll_changed_rows(items(spark, (1, at(0)), (2, at(1)), (3, None), (4, at(0))))

@@ -25,6 +25,13 @@ def test_query_prints_or_writes_its_result(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 10
 
 
+def test_query_takes_a_store_only_if_it_stores_something(run, tmp_path):
+    run("query hub_union DATA STORE")
+    assert list((tmp_path / "store" / "hub_union").rglob("topic=east.payments"))
+    with pytest.raises(SystemExit, match="--store needs"):
+        run("query top_words DATA STORE")
+
+
 def test_explore_lists_schemas_profiles_and_samples(run):
     output = run("explore DATA")
     assert "amount:decimal(10,2)" in output and "|distinct_count|" in output and "|id|name|email|" in output
@@ -51,6 +58,7 @@ def test_failed_order_updates_set_the_exit_status(run, awkward):
 
 def test_load_test_and_probe(run):
     assert run("load-test STORE --count 30").startswith("delivered30,failed0")
+    assert run("load-test STORE --count 9 --kind order").startswith("delivered9,failed0")
     assert run("probe STORE").startswith("found3of3")
 
 

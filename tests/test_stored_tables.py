@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from logloom.operators.routing import assign_offsets
 from logloom.sources import keyed_table
 from logloom.sources.folders import Folder
 from logloom.sources.keyed_table import KeyedTable
@@ -43,6 +44,20 @@ def test_a_name_that_is_taken_is_never_replaced(spark, tmp_path):
     assert folder.read_text("a/note") == "first"
 
 
+def test_a_writer_that_was_overtaken_fails_rather_than_reusing_offsets(spark, tmp_path, monkeypatch):
+    rows = frame(spark, "topic string, partition_no int, n int, record_value string", [("t", 0, 1, "slow")])
+
+    def overtaken(*args):
+        StoredLog(spark, str(tmp_path)).store(frame(spark, "topic_records", [record("t", 0, 0, None, "quick")]))
+        return assign_offsets(*args)
+
+    monkeypatch.setattr("logloom.sources.log.assign_offsets", overtaken)
+    log = StoredLog(spark, str(tmp_path))
+    with pytest.raises(FileExistsError, match="second writer"):
+        log.publish(rows, ["n"])
+    assert tuples(log.read(), "record_offset", "record_value") == [(0, "quick")]
+
+
 def test_keyed_table_equals_a_dictionary_through_all_merges(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "LAYERS_PER_MERGE", 3)
     schema = "key int, version int, write int"

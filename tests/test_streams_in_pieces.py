@@ -64,8 +64,7 @@ def test_pieces_restarts_and_a_crash_change_nothing(spark, awkward, tmp_path, mo
     for table in tables.keys() - set(streamed):
         add_file(data, table, tables[table])
     pieces = {table: pieces_of(tables[table], name in IN_OFFSET_ORDER) for table in streamed}
-    monkeypatch.setattr(f"{QUERIES[name].__module__}.work_folder", lambda *_: str(tmp_path / "job"))
-    run = partial(QUERIES[name], spark, str(data))
+    run = partial(QUERIES[name], spark, str(data), folder=str(tmp_path / "job"))
 
     for piece in range(PIECES):
         for table in streamed:
