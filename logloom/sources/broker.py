@@ -36,7 +36,7 @@ class Broker:
             options["maxOffsetsPerTrigger"] = str(max_records_per_batch)
         # Offset ranges are split over as many tasks as a shuffle has, however few partitions the topics have.
         options["minPartitions"] = str(task_count(spark))
-        return from_wire(spark.readStream.load(format="kafka", includeHeaders=True, **options))
+        return from_wire(self.load(spark, options))
 
     def write(self, records: DataFrame) -> None:
         """Send records to their partitions, at least once. The broker gives them offsets of its own.
@@ -46,7 +46,15 @@ class Broker:
         """
         sender = F.coalesce("record_key", F.col("record_offset").cast("string"))
         in_order = records.repartition(*PARTITION, sender).sortWithinPartitions(*POSITION)
-        to_wire(in_order).write.save(format="kafka", mode="append", **self.client_options(RELIABLE_PRODUCER))
+        self.save(to_wire(in_order), self.client_options(RELIABLE_PRODUCER))
+
+    def load(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        """A stream of the connector's own rows."""
+        return spark.readStream.load(format="kafka", includeHeaders=True, **options)
+
+    def save(self, rows: DataFrame, options: Mapping[str, str]) -> None:
+        """Hand rows to the connector."""
+        rows.write.save(format="kafka", mode="append", **options)
 
     def client_options(self, defaults: Mapping[str, str] | None = None) -> dict[str, str]:
         """The client's settings under the names by which the connector passes them on."""
