@@ -33,7 +33,7 @@ _JSON_TYPES = {
 
 
 def parse(rows: DataFrame, column: str = "record_value") -> DataFrame:
-    """Parse ``column`` once, for use by `readable`, `field`, `absent` and `members`."""
+    """Parse ``column`` once, for use by `readable`, `field`, `absent`, `members` and `shape`."""
     text = F.col(column)
     # The parser ignores whatever follows the first value. So the text is put in an array, followed by its own
     # hash: the hash arrives as the second element only if the text was one value and nothing more.
@@ -70,6 +70,11 @@ def members(name: str = "") -> Column:
     return F.try_variant_get(PARSED, _path(name), "map<string, variant>")
 
 
+def shape() -> Column:
+    """A text that two parsed objects share only if their members have the same names and types."""
+    return F.schema_of_variant(F.try_variant_get(PARSED, _path(""), "variant"))
+
+
 def json_type(variant: Column) -> Column:
     """One of array, boolean, null, number, object and string."""
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))

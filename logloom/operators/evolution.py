@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.json_values import field, json_type, members, parse, readable
+from logloom.functions.json_values import field, json_type, members, parse, readable, shape
 from logloom.operators.keyed import distinct_records
 
 VERSION = ["topic", "event_version"]
@@ -55,23 +55,18 @@ def version_changes(records: DataFrame) -> DataFrame:
 
 
 def _field_counts(records: DataFrame) -> DataFrame:
-    """Counts per field and type. One more entry per record counts the records themselves in the same pass."""
-
-    def entry(level: str, name: Column, kind: Column) -> Column:
-        return F.struct(F.lit(level).alias("field_level"), name.alias("field_name"), kind.alias("json_type"))
-
-    def entries(level: str, found: Column) -> Column:
-        described = F.transform(F.map_entries(found), lambda item: entry(level, item["key"], json_type(item["value"])))
-        return F.coalesce(described, F.array())
-
-    nothing = F.lit(None).cast("string")
-    fields = F.concat(
-        F.array(entry(_WHOLE_RECORD, nothing, nothing)), entries("top", members()), entries("data", members("data"))
-    )
+    """Counts per field and type, and under the level `_WHOLE_RECORD` the count of the records themselves."""
     objects = parse(distinct_records(records.where(F.col("record_value").contains("{")))).where(readable())
+    # Records come in few shapes, so one example of each is taken apart for all that are like it.
+    examples = objects.groupBy("topic", field("event_version", "bigint").alias("event_version"), shape()).agg(
+        F.count("*").alias("alike"), F.first("record_value").alias("record_value")
+    )
+    levels = F.map_from_arrays(F.lit([_WHOLE_RECORD, "top", "data"]), F.array(F.lit(None), members(), members("data")))
     return (
-        objects.select("topic", field("event_version", "bigint").alias("event_version"), fields.alias("fields"))
-        .select(*VERSION, F.inline("fields"))
-        .groupBy(*VERSION, *FIELD, "json_type")
-        .agg(F.count("*").alias("record_count"))
+        parse(examples)
+        .select(*VERSION, "alike", F.explode(levels).alias("field_level", "members"))
+        .select(*VERSION, "alike", "field_level", F.explode_outer("members").alias("field_name", "content"))
+        .groupBy(*VERSION, *FIELD, json_type(F.col("content")).alias("json_type"))
+        .agg(F.sum("alike").alias("record_count"))
+        .where(F.col("field_name").isNotNull() | (F.col("field_level") == _WHOLE_RECORD))
     )

@@ -1,8 +1,20 @@
-"""The few file operations that stored tables need, on whichever file system Spark is configured for."""
+"""The few file operations that tables need, on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType | str, max_files_per_batch: int | None
+) -> DataFrame:
+    """The Parquet files at ``path``, present and future, oldest first. Without a limit a batch takes all there are."""
+    # By default Spark would silently skip a file that is moved in with a time more than a week in the past.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(path)
 
 
 class Folder:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from logloom.sources.folders import Folder
+from logloom.sources.folders import Folder, stream_files
 
 COMMIT = "commit_no"
 
@@ -104,10 +104,8 @@ class StoredTable:
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """All rows written so far and from now on."""
-        reader = self.spark.readStream.schema(self._layout())
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._with_empty_names(reader.parquet(self.path)).select(*self.schema.names)
+        rows = stream_files(self.spark, self.path, self._layout(), max_files_per_batch)
+        return self._with_empty_names(rows).select(*self.schema.names)
 
     @contextmanager
     def _next_commit(self, batch: BatchId | None, marks: Mapping[str, Any] | None) -> Iterator[str]:

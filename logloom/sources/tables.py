@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logloom.model import RECORD_SCHEMA
 from logloom.operators.reading import of_topics
 from logloom.session import configure
-from logloom.sources.folders import Folder
+from logloom.sources.folders import Folder, stream_files
 
 SCHEMAS = {
     "src_customers": """
@@ -71,13 +71,11 @@ class Tables:
         return self.spark.read.parquet(self._path(name))
 
     def stream(self, name: str, max_files_per_batch: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-        """A table's present and future files, oldest first. Without a limit a batch takes all that are there."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        """A table's present rows, and those of the files that are added to it."""
         # Spark streams a single file only if it is named by a pattern.
         is_file = Folder(self.spark, self.folder).holds_file(f"{name}.parquet")
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}" if is_file else self._path(name))
+        path = f"{self.folder}/{{{name}.parquet}}" if is_file else self._path(name)
+        return stream_files(self.spark, path, SCHEMAS[name], max_files_per_batch)
 
     def records(self, *topics: str) -> DataFrame:
         """The log, or just the named topics of it."""

@@ -1,6 +1,7 @@
 """What streaming jobs do beyond their final result: stopping, crash drills, side outputs and bounded state."""
 
 import json
+import os
 import time
 
 import pytest
@@ -100,6 +101,13 @@ def test_subscribing_takes_a_list_or_a_pattern(job, arrive):
         consumers.subscribe(stream, job, ["orders"], "order.*")
 
 
+def test_a_file_that_arrives_with_an_old_time_is_still_read(tmp_path, job, arrive):
+    consumers.subscribe(arrive([record("t", 0, 1)]), job, ["t"])
+    stream = arrive([record("t", 0, 0)])
+    os.utime(max((tmp_path / "topic_records.parquet").iterdir()), (1, 1))
+    assert tuples(consumers.subscribe(stream, job, ["t"]), "record_offset") == [(0,), (1,)]
+
+
 @pytest.mark.parametrize(("horizon_s", "times_stored"), [(3600, 1), (1, 2)])
 def test_positions_are_remembered_for_the_copy_horizon_only(job, arrive, horizon_s, times_stored):
     options = RunOptions(copy_horizon_s=horizon_s)
