@@ -7,6 +7,7 @@ field is null if the value is not exactly one JSON object, or if the field is ab
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -41,12 +42,20 @@ def parse(rows: DataFrame, column: str = "record_value") -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     candidate = F.when(text.rlike(r"\A\s*\{"), sealed)
     intact = F.try_variant_get(PARSED, "$[1]", "bigint") == seal
-    return computed_once(rows.withColumn(PARSED, candidate), PARSED).withColumn(PARSED, F.when(intact, F.col(PARSED)))
+    return computed_once(rows.withColumn(PARSED, candidate).withColumn(PARSED, F.when(intact, F.col(PARSED))), PARSED)
 
 
 def decode(rows: DataFrame, schema: str, column: str = "record_value") -> DataFrame:
-    """Add the flag ``readable`` and the struct ``value``, typed by the DDL ``schema``. Unused fields cost nothing."""
-    return parse(rows, column).withColumns({"readable": readable(), "value": field("", schema)}).drop(PARSED)
+    """Add the flag ``readable`` and a column for each field of the DDL ``schema``; ``data.id`` becomes ``id``.
+
+    As columns of their own, the fields that a query does not use are never extracted.
+    """
+    return parse(rows, column).withColumns({"readable": readable(), **_columns_of(schema)}).drop(PARSED)
+
+
+def field_names(schema: str) -> list[str]:
+    """The columns that `decode` adds for the fields of a schema."""
+    return list(_columns_of(schema))
 
 
 def readable() -> Column:
@@ -54,7 +63,6 @@ def readable() -> Column:
     return F.col(PARSED).isNotNull()
 
 
-@cache
 def field(name: str, data_type: str = "string") -> Column:
     """A field such as ``data.id``. ``bigint`` takes JSON integers only, ``double`` any JSON number."""
     return _typed(F.col(PARSED), _path(name), T.DataType.fromDDL(data_type))
@@ -130,6 +138,21 @@ def _path(name: str) -> str:
     return f"$[0].{name}" if name else "$[0]"
 
 
+@cache
+def _columns_of(schema: str) -> dict[str, Column]:
+    def leaves(path: str, struct: T.StructType) -> Iterator[tuple[str, Column]]:
+        for part in struct:
+            if isinstance(part.dataType, T.StructType):
+                yield from leaves(f"{path}.{part.name}", part.dataType)
+            else:
+                yield part.name, _typed(F.col(PARSED), f"{path}.{part.name}", part.dataType)
+
+    found = list(leaves(_path(""), T.StructType.fromDDL(schema)))
+    if len(dict(found)) < len(found):
+        raise ValueError(f"two fields would become columns of the same name: {schema}")
+    return dict(found)
+
+
 def _typed(variant: Column, path: str, data_type: T.DataType) -> Column:
     match data_type:
         case T.StructType():

@@ -33,6 +33,10 @@ ROW_ENVELOPE = """
     >
 """
 
+CUSTOMER_FIELDS = ["name", "email", "country"]
+ORDER_FIELDS = ["customer_id", "product", "amount", "status"]
+ROW_TIMES = ["created_at", "updated_at"]
+
 # Order events and payments.
 BUSINESS_EVENT = """
     event_id string, event_type string, event_version bigint, source string,

@@ -1,4 +1,4 @@
-"""What producers and consumers really achieved, judged from their notes and from the log."""
+"""What producers and consumers really achieved, going by their notes and by the log."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from logloom.functions import json_values
 from logloom.functions.times import iso_utc_text, now
-from logloom.model import LOG_ORDER, ROW_ENVELOPE
+from logloom.model import LOG_ORDER, ORDER_FIELDS, ROW_ENVELOPE, ROW_TIMES
 from logloom.operators.skew import salted_join
 
 SNAPSHOT = "snapshot_or_insert"
@@ -34,25 +34,22 @@ def envelope(table: str, schema: StructType, operation: Column | str = SNAPSHOT,
 def published_rows(records: DataFrame) -> DataFrame:
     """Per envelope: its position and operation, and the ``row_id`` and ``updated_at`` of the row inside."""
     return json_values.decode(records, ROW_ENVELOPE).select(
-        "topic", *LOG_ORDER, "value.operation", F.col("value.data.id").alias("row_id"), "value.data.updated_at"
+        "topic", *LOG_ORDER, "operation", F.col("id").alias("row_id"), "updated_at"
     )
 
 
 def row_changes(records: DataFrame) -> DataFrame:
-    """The envelopes that name a row and a known operation: the row's fields, and whether it was ``deleted``."""
+    """The envelopes that name an order and a known operation: its fields, and whether it was ``deleted``."""
     decoded = json_values.decode(records, ROW_ENVELOPE)
-    operation = F.col("value.operation")
-    changes = decoded.where(F.col("value.data.id").isNotNull() & operation.isin(SNAPSHOT, INSERT, UPDATE, DELETE))
-    return changes.select(*LOG_ORDER, "value.data.*", (operation == DELETE).alias("deleted"))
+    operation = F.col("operation")
+    changes = decoded.where(F.col("id").isNotNull() & operation.isin(SNAPSHOT, INSERT, UPDATE, DELETE))
+    return changes.select(*LOG_ORDER, "id", *ORDER_FIELDS, *ROW_TIMES, (operation == DELETE).alias("deleted"))
 
 
 def order_rows(records: DataFrame) -> DataFrame:
     """The order inside each envelope that names one, with the record's position."""
     orders = json_values.decode(records, ROW_ENVELOPE).select(
-        *LOG_ORDER,
-        F.col("value.data.id").alias("order_id"),
-        "value.operation",
-        *(f"value.data.{name}" for name in ("customer_id", "product", "amount", "status")),
+        *LOG_ORDER, F.col("id").alias("order_id"), "operation", *ORDER_FIELDS
     )
     return orders.where(F.col("order_id").isNotNull())
 

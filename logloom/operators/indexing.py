@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import json_values
 from logloom.functions.records import usable_key
-from logloom.model import LOG_ORDER, POSITION, ROW_ENVELOPE
+from logloom.model import CUSTOMER_FIELDS, LOG_ORDER, ORDER_FIELDS, POSITION, ROW_ENVELOPE, ROW_TIMES
 from logloom.operators.keyed import distinct_records, last_per_key, union_all
 from logloom.operators.running import row_number, with_running
 from logloom.operators.validation import UNDECODABLE
@@ -67,8 +67,8 @@ def write_outcomes(records: DataFrame, documents: DataFrame) -> DataFrame:
 def decoded_documents(documents: DataFrame) -> DataFrame:
     """Unwrap each document's envelope into the columns of the source tables."""
     decoded = json_values.decode(documents, ROW_ENVELOPE, "doc_body")
-    source_table = F.col("value.table").alias("source_table")
-    return decoded.select(*DOCUMENT, source_table, "value.operation", "value.data.*").drop("id")
+    source_table = F.col("table").alias("source_table")
+    return decoded.select(*DOCUMENT, source_table, "operation", *CUSTOMER_FIELDS, *ORDER_FIELDS, *ROW_TIMES)
 
 
 def index_drift(tables: Mapping[str, DataFrame], documents: DataFrame) -> DataFrame:

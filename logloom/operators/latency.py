@@ -29,7 +29,7 @@ def acknowledgement_latency(sends: DataFrame) -> DataFrame:
 
 def event_delays(records: DataFrame, attempts: DataFrame) -> DataFrame:
     """Exact statistics per topic of two delays: 'emit' (occurred to emitted) and 'process' (emitted to processed)."""
-    times = json_values.decode(records, BUSINESS_EVENT).select(*POSITION, "value.occurred_at", "value.emitted_at")
+    times = json_values.decode(records, BUSINESS_EVENT).select(*POSITION, "occurred_at", "emitted_at")
     stages = (
         distinct_records(times.where(F.col("emitted_at").isNotNull()))
         .join(first_successes(attempts), POSITION, "left")
@@ -64,7 +64,7 @@ def end_to_end_latency(records: DataFrame, attempts: DataFrame, accuracy: int =
 
 def late_events(records: DataFrame, allowed_lateness_s: int = ALLOWED_LATENESS_S) -> DataFrame:
     """How far each event lies behind the newest event time before it in its partition, and if that is too far."""
-    times = json_values.decode(records, BUSINESS_EVENT).select(*POSITION, "value.occurred_at")
+    times = json_values.decode(records, BUSINESS_EVENT).select(*POSITION, "occurred_at")
     timed = distinct_records(times.where(F.col("occurred_at").isNotNull())).checkpoint()
     behind = F.greatest(seconds_between("occurred_at", "newest_before"), F.lit(0.0))
     return with_running(timed, PARTITION, ["record_offset"], newest_before=max_before("occurred_at")).select(

@@ -93,12 +93,7 @@ def distinct_payments(clusters: DataFrame, topic: str = "payments") -> DataFrame
     decoded = json_values.decode(clusters.where(original | F.col("topic").endswith(f".{topic}")), BUSINESS_EVENT)
     details = ["order_id", "customer_id", "amount"]
     payments = decoded.select(
-        "value.event_id",
-        (~original).alias("is_mirror"),
-        "record_ts",
-        "cluster_name",
-        *POSITION,
-        *(f"value.data.{name}" for name in details),
+        "event_id", (~original).alias("is_mirror"), "record_ts", "cluster_name", *POSITION, *details
     )
     return first_per_key(
         payments.dropna(subset=["event_id"]).distinct(),

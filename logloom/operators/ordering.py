@@ -18,10 +18,10 @@ def status_histories(records: DataFrame) -> DataFrame:
     """Per key of one topic of order events, its statuses in log order as ``placed>paid>…``; resends count once."""
     events = json_values.decode(records.where(usable_key().isNotNull()), BUSINESS_EVENT).select(
         F.col("record_key").alias("order_key"),
-        "value.event_id",
-        F.when(F.col("value.event_id").isNull(), F.struct(*LOG_ORDER)).alias("alone"),
+        "event_id",
+        F.when(F.col("event_id").isNull(), F.struct(*LOG_ORDER)).alias("alone"),
         *LOG_ORDER,
-        "value.data.status",
+        "status",
     )
     events = events.where(F.col("status").isNotNull())
     kept = first_per_key(events, ["order_key", "event_id", "alone"], LOG_ORDER).drop("event_id", "alone").checkpoint()
@@ -60,7 +60,7 @@ def sequence_checks(records: DataFrame) -> DataFrame:
     """
     keys = ["partition_no", "record_key"]
     decoded = json_values.decode(records.where(usable_key().isNotNull()), SENSOR_READING)
-    numbered = decoded.select(*keys, "record_offset", "value.sequence").dropna().distinct().checkpoint()
+    numbered = decoded.select(*keys, "record_offset", "sequence").dropna().distinct().checkpoint()
     sequence, before = F.col("sequence"), F.col("before.sequence")
     span = F.max(sequence).cast("decimal(20, 0)") - F.min(sequence) + 1
     return (

@@ -86,10 +86,10 @@ def sensor_readings(records: DataFrame) -> DataFrame:
         usable_key().alias("record_key"),
         "record_ts",
         "readable",
-        "value.sensor_id",
-        "value.reading",
-        "value.unit",
-        F.col("value.sequence").alias("sequence_no"),
+        "sensor_id",
+        "reading",
+        "unit",
+        F.col("sequence").alias("sequence_no"),
     )
 
 

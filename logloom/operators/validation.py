@@ -94,9 +94,12 @@ def order_states(records: DataFrame) -> DataFrame:
     return decode(records, BUSINESS_EVENT).select(
         *records.columns,
         F.coalesce(usable_key(), F.concat_ws("-", *POSITION)).alias("sink_key"),
-        "value.event_id",
-        "value.event_type",
-        *(f"value.data.{name}" for name in ("order_id", "customer_id", "status", "amount")),
+        "event_id",
+        "event_type",
+        "order_id",
+        "customer_id",
+        "status",
+        "amount",
         F.when(~F.col("readable"), UNDECODABLE).alias("error"),
     )
 

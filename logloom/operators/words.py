@@ -102,13 +102,13 @@ def monitor_lines(records: DataFrame) -> DataFrame:
     outputs = of_topics(records, ENRICHED_TOPIC, SNAPSHOT_TOPIC)
     decoded = json_values.decode(outputs, f"{ENRICHED_SENTENCE}, {WORD_SNAPSHOT}").where("readable")
     enriched = F.col("topic") == ENRICHED_TOPIC
-    preview = F.when(enriched, text.preview("value.original", 60)).otherwise(text.preview("value.sentence", 55))
+    preview = F.when(enriched, text.preview("original", 60)).otherwise(text.preview("sentence", 55))
     return decoded.select(
         *POSITION,
         F.when(enriched, "transform").otherwise("word-count").alias("kind"),
         preview.alias("preview"),
-        F.when(enriched, F.col("value.word_count")).alias("word_count"),
-        F.when(enriched, F.col("value.char_count")).alias("char_count"),
-        F.when(enriched, text.preview("value.processed_at", 19)).alias("processed_at"),
-        F.when(~enriched, text.word_list(F.slice("value.top_words", 1, 5))).alias("top_five"),
+        F.when(enriched, F.col("word_count")).alias("word_count"),
+        F.when(enriched, F.col("char_count")).alias("char_count"),
+        F.when(enriched, text.preview("processed_at", 19)).alias("processed_at"),
+        F.when(~enriched, text.word_list(F.slice("top_words", 1, 5))).alias("top_five"),
     )

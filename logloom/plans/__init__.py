@@ -5,5 +5,5 @@ same folder again it continues from what is there; those that rewrite a whole lo
 version of it. Beside each module, ``*_sql.py`` states the same results in DuckDB SQL for the tests.
 """
 
-# The "now" of queries that judge ages, unless they are given another. It is fixed so that reports can be repeated.
+# The "now" of queries that measure ages, unless they are given another. It is fixed so that reports can be repeated.
 REPORT_TIME = "2025-03-17 00:00:00"

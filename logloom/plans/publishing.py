@@ -117,7 +117,7 @@ def publish_sensor_load(spark: SparkSession, data_dir: str, folder: str | None =
     producer = Producer(_log_in(spark, folder), "sensor-load", compression="gzip")
     producer.send_sensor_load(count)
     return json_values.decode(producer.log.read(), SENSOR_READING).select(
-        F.col("value.sequence").alias("sequence_no"), "value.sensor_id", "value.reading", "value.unit", *LOG_ORDER
+        F.col("sequence").alias("sequence_no"), "sensor_id", "reading", "unit", *LOG_ORDER
     )
 
 
@@ -135,9 +135,7 @@ def publish_masked_customers(spark: SparkSession, data_dir: str, folder: str | N
     producer = Producer(_log_in(spark, folder), "public-customers")
     producer.send_public_customers(customers, spark.conf.get("spark.logloom.token.secret", ""))
     return json_values.decode(producer.log.read(), PUBLIC_CUSTOMER).select(
-        "value.data.customer_id",
-        "value.event_type",
-        *(f"value.data.{name}" for name in ("email_masked", "email_token", "country", "created_at")),
+        "customer_id", "event_type", "email_masked", "email_token", "country", "created_at"
     )
 
 

@@ -39,7 +39,7 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str, folder: str | None
     sorter = Sorter(spark, folder or work_folder(spark, "redrive"), "order-validator")
     sorter.dead_letters.add(validation.check_order_events(events))
     sorter.redrive(validation.check_after_upcasting)
-    recovered = decode(sorter.recovered.read(), BUSINESS_EVENT).select(*POSITION, "value.event_id", "value.data.amount")
+    recovered = decode(sorter.recovered.read(), BUSINESS_EVENT).select(*POSITION, "event_id", "amount")
     letters = sorter.dead_letters.read().select(*POSITION, "error")
     return letters.join(recovered, POSITION, "left").withColumn("recovered", F.col("event_id").isNotNull())
 

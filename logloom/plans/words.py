@@ -44,7 +44,7 @@ def top_words_after_each_sentence(spark: SparkSession, data_dir: str, folder: st
     output = StoredLog(spark, folder or work_folder(spark, "snapshots"))
     output.store(boards.select(F.lit(words.SNAPSHOT_TOPIC).alias("topic"), *LOG_ORDER, snapshot.alias("record_value")))
     snapshots = decode(output.read_last(), WORD_SNAPSHOT)
-    return snapshots.select(*LOG_ORDER, word_list("value.top_words").alias("top_words"))
+    return snapshots.select(*LOG_ORDER, word_list("top_words").alias("top_words"))
 
 
 def hourly_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

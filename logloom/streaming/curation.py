@@ -60,7 +60,8 @@ class OrderEnricher:
 
     def read(self) -> DataFrame:
         """The published orders, decoded and identified by the position of their envelope."""
-        return json_values.decode(at_source_position(self.output.read()), ENRICHED_ORDER).select(*LOG_ORDER, "value.*")
+        decoded = json_values.decode(at_source_position(self.output.read()), ENRICHED_ORDER)
+        return decoded.select(*LOG_ORDER, *json_values.field_names(ENRICHED_ORDER))
 
     def _write(self, orders: DataFrame, batch: BatchId) -> None:
         enriched = with_customer(orders, self._customers)
@@ -68,6 +69,6 @@ class OrderEnricher:
             F.lit(self.topic).alias("topic"),
             *LOG_ORDER,
             F.col("order_id").cast("string").alias("record_key"),
-            json_values.encode(*(name for name in enriched.columns if name not in LOG_ORDER)).alias("record_value"),
+            json_values.encode(*json_values.field_names(ENRICHED_ORDER)).alias("record_value"),
         )
         self.output.publish(route_by_key(derived_from(records)).checkpoint(), SOURCE_ORDER, batch)

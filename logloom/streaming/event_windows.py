@@ -31,7 +31,7 @@ WINDOW_SCHEMA = "topic string, partition_no int, window_start timestamp_ntz, eve
 
 DIVERTED_SCHEMA = """
     topic string, partition_no int, record_offset bigint, record_key string, record_value string,
-    window_start timestamp_ntz, reason string
+    record_ts timestamp_ntz, window_start timestamp_ntz, reason string
 """
 
 # Open windows, each with its partition's progress. A row without a window keeps that progress when none is open.
@@ -53,12 +53,12 @@ class EventWindows:
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Consume a stream of events."""
-        occurred_at = F.col("value.occurred_at")
+        occurred_at = F.col("occurred_at")
         events = json_values.decode(records, BUSINESS_EVENT).select(
             *POSITION,
             *CONTENT,
             floor_time(occurred_at, self.window_s).alias("window_start"),
-            F.col("value.data.amount").try_cast("decimal(18, 2)").alias("amount"),
+            F.col("amount").try_cast("decimal(18, 2)").alias("amount"),
             # Nothing happens after it is written, so one event dated in the future cannot close every window.
             F.when(occurred_at.isNotNull(), F.least(occurred_at, "record_ts")).alias("tick"),
         )
@@ -86,9 +86,9 @@ class EventWindows:
         if self._state.holds(batch):
             return
         state = self._state.read_last()
-        judged = self._judge(distinct_records(events), state).checkpoint()
+        sorted_out = self._with_reasons(distinct_records(events.drop(*CONTENT)), state).checkpoint()
         counted = F.col("reason").isNull()
-        additions = judged.select(
+        additions = sorted_out.select(
             *PARTITION,
             F.when(counted, F.col("window_start")).alias("window_start"),
             counted.cast("bigint").alias("event_count"),
@@ -107,20 +107,17 @@ class EventWindows:
             .withColumns({name: F.max(name).over(partition) for name in ("clock", "last_offset")})
             .checkpoint()
         )
-        self.diverted.append(judged.where(~counted), batch)
+        reasons = broadcast_if_small(sorted_out.where(~counted).select(*POSITION, "reason"))
+        self.diverted.append(distinct_records(events.join(reasons, POSITION)), batch)
         self.closed.append(windows.where(self._is_closed()), batch)
         # The state goes last: until it is written, a repeated batch works out the same outputs.
         self._state.append(windows.where(~self._is_closed().eqNullSafe(True)), batch)
 
-    def _judge(self, events: DataFrame, state: DataFrame) -> DataFrame:
-        """Add the ``reason`` for which an event is diverted; those that count have none and shed their value."""
+    def _with_reasons(self, events: DataFrame, state: DataFrame) -> DataFrame:
+        """Add the ``reason`` for which an event is diverted; those that count have none."""
         progress = broadcast_if_small(state.select(*PARTITION, "clock", "last_offset").distinct())
         passed = (F.col("record_offset") <= F.col("last_offset")).eqNullSafe(True)
         newest = max_before(F.when(~passed, F.col("tick")))
         timed = with_running(events.join(progress, PARTITION, "left"), PARTITION, ["record_offset"], newest=newest)
         reason = F.when(passed, REDELIVERED).when(F.col("tick").isNull(), UNTIMED).when(self._is_closed(), LATE)
-        return (
-            timed.withColumn("clock", F.greatest("clock", "newest"))
-            .withColumn("reason", reason)
-            .withColumn("record_value", F.when(F.col("reason").isNotNull(), F.col("record_value")))
-        )
+        return timed.withColumn("clock", F.greatest("clock", "newest")).withColumn("reason", reason)

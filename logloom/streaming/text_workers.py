@@ -40,7 +40,7 @@ class SentenceEnricher:
         """The published sentences, decoded and identified by their input position."""
         decoded = json_values.decode(at_source_position(self.output.read()), ENRICHED_SENTENCE)
         lengths = {name: F.col(name).cast("int") for name in ("word_count", "char_count")}
-        return decoded.select(*LOG_ORDER, "value.*").withColumns(lengths)
+        return decoded.select(*LOG_ORDER, *json_values.field_names(ENRICHED_SENTENCE)).withColumns(lengths)
 
     def _write(self, enriched: DataFrame, batch: BatchId) -> None:
         self.output.publish(enriched, ["source_offset"], batch)
@@ -72,7 +72,7 @@ class WordCounter:
 
     def last_snapshot(self) -> DataFrame:
         """The words of the latest snapshot, with their rank and count."""
-        entries = json_values.decode(self.snapshots.read_last(), WORD_SNAPSHOT).select(F.posexplode("value.top_words"))
+        entries = json_values.decode(self.snapshots.read_last(), WORD_SNAPSHOT).select(F.posexplode("top_words"))
         return entries.select((F.col("pos") + 1).alias("word_rank"), "col.word", F.col("col.count").alias("word_count"))
 
     def _write(self, changed: DataFrame, batch: BatchId) -> None:

@@ -64,7 +64,7 @@ class PropagationWatch:
     """Checks that each inserted row shows up in the log and in the index before its deadline.
 
     A watermarked stream join would drop what arrives late and leave the newest rows undecided. Instead every
-    sighting is stored by day, and each batch judges just the rows that it touches again, from the stored
+    sighting is stored by day, and each batch decides just the rows that it touches again, from the stored
     sightings around its own times. An outcome is thus always the best known so far.
     """
 
@@ -77,14 +77,14 @@ class PropagationWatch:
     def run(self, inserts: DataFrame, seen: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Follow a stream of `inserted_rows` and a stream of their `sightings`."""
         created = inserts.select(*ROW, F.lit(_IN_SOURCE).alias("stage"), F.col("created_at").alias("seen_at"))
-        run_batches(created.unionByName(seen).dropna(subset=["seen_at"]), self._judge, self.folder, options)
+        run_batches(created.unionByName(seen).dropna(subset=["seen_at"]), self._update, self.folder, options)
 
     def overdue(self, now: Column) -> DataFrame:
         """The rows whose deadline has passed at ``now`` without both stages having seen them."""
         past_deadline = plus_seconds("created_at", self.deadline_s) < now
         return self.outcomes.read().where(past_deadline & (F.col("outcome") != COMPLETE))
 
-    def _judge(self, news: DataFrame, batch: BatchId) -> None:
+    def _update(self, news: DataFrame, batch: BatchId) -> None:
         self._sightings.append(news.distinct().withColumn("seen_on", F.to_date("seen_at")), batch)
         first, last = news.agg(F.min("seen_at").cast("string"), F.max("seen_at").cast("string")).first()
         start, end = plus_seconds(instant(first), -self.deadline_s), plus_seconds(instant(last), self.deadline_s)

@@ -21,8 +21,8 @@ def apply(spark, data_type, values, expression):
 
 
 def decode_all(spark, values, schema):
-    rows = json_values.decode(frame(spark, "n int, record_value string", enumerate(values)), schema)
-    return rows.orderBy("n").collect()
+    rows = json_values.decode(frame(spark, "place int, record_value string", enumerate(values)), schema)
+    return rows.orderBy("place").collect()
 
 
 def murmur2(key):
@@ -52,7 +52,7 @@ def test_only_a_single_whole_object_is_readable(spark):
     unreadable += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "\ufeff{}"]
     rows = decode_all(spark, readable + unreadable, "a bigint")
     assert [row.readable for row in rows] == [True] * len(readable) + [False] * len(unreadable)
-    assert all(row.value.a is None for row in rows if not row.readable)
+    assert all(row.a is None for row in rows if not row.readable)
 
 
 def test_a_field_is_read_only_as_its_own_type(spark):
@@ -61,21 +61,29 @@ def test_a_field_is_read_only_as_its_own_type(spark):
     values = ["{" + ", ".join(f'"{name}": {literal}' for name in "sinb") + "}" for literal in literals]
     for literal, row in zip(literals, decode_all(spark, values, "s string, i bigint, n double, b boolean")):
         value = json.loads(literal)
-        assert row.value.s == (value if type(value) is str else None)
-        assert row.value.i == (value if type(value) is int and -(2**63) <= value < 2**63 else None)
-        assert row.value.n == (float(value) if type(value) in (int, float) else None)
-        assert row.value.b == (value if type(value) is bool else None)
+        assert row.s == (value if type(value) is str else None)
+        assert row.i == (value if type(value) is int and -(2**63) <= value < 2**63 else None)
+        assert row.n == (float(value) if type(value) in (int, float) else None)
+        assert row.b == (value if type(value) is bool else None)
 
 
 def test_the_last_of_repeated_names_counts_and_case_matters(spark):
     values = ['{"d": {"a": 1, "a": 2}}', '{"d": {"a": 1}, "d": {}}', '{"d": {"a": 1, "a": "x"}}', '{"D": {"a": 1}}']
-    assert [row.value.d.a for row in decode_all(spark, values, "d struct<a: bigint>")] == [2, None, None, None]
+    assert [row.a for row in decode_all(spark, values, "d struct<a: bigint>")] == [2, None, None, None]
 
 
-def test_a_value_is_parsed_once_however_many_filters_read_it(spark, awkward):
-    decoded = json_values.decode(spark.read.parquet(str(awkward / "topic_records.parquet")), "a bigint, b string")
-    filtered = decoded.where("readable AND value.a > 0 AND value.b = 'x'").select("value.*")
-    assert filtered._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+def test_a_value_is_parsed_once_and_only_the_fields_in_use_are_extracted(spark, awkward):
+    schema = "a bigint, data struct<b: string, unused: string>"
+    decoded = json_values.decode(spark.read.parquet(str(awkward / "topic_records.parquet")), schema)
+    filtered = decoded.where("readable AND a > 0 AND b = 'x'").select("a", "b")
+    plan = filtered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+    assert "data.b" in plan and "unused" not in plan
+
+
+def test_fields_must_not_share_a_column_name(spark):
+    with pytest.raises(ValueError, match="same name"):
+        decode_all(spark, [], "id bigint, data struct<id: bigint>")
 
 
 @pytest.mark.parametrize("column", ["x binary", "x interval day", "x array<binary>", "x map<int, int>"])
