@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words that carry no meaning and would lead every count.
+# English articles, conjunctions, auxiliaries, prepositions and pronouns that are left out of all counts.
 STOP_WORDS = """
     a an the and or but is are was were be been being have has had do does did
     to of in for on with at by from as into through that this it its they them

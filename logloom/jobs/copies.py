@@ -25,6 +25,7 @@ class Archive(StoredLog):
     def add(self, records: DataFrame, configs: DataFrame) -> None:
         """Store those ``records`` that the archive does not hold yet; each codec's topics are written together."""
         compressed = configs.where(F.col("compression_type").isin(*FILE_MARKS))
+        # Only topic names are collected, from a table that has one row per topic.
         topics_by_codec = dict(compressed.groupBy("compression_type").agg(F.collect_list("topic")).collect())
         choices = {codec: F.col("topic").isin(topics) for codec, topics in topics_by_codec.items()}
         choices[NO_COMPRESSION] = ~F.col("topic").isin([name for topics in topics_by_codec.values() for name in topics])

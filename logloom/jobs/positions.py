@@ -40,7 +40,8 @@ class GroupPositions(KeyedTable):
     ) -> None:
         """Hand every group's backlog to ``deliver``, and move the positions past it only if that succeeds.
 
-        ``uncommitted`` is where a group starts in a partition in which it has no position.
+        ``uncommitted`` is where a group starts in a partition in which it has no position. A negative position means
+        none, so a partition whose offsets all lie below -1 cannot be marked as read.
         """
         starts = start_offsets(records, self.read(), uncommitted).checkpoint()
         deliver(in_polls(backlog(records, starts), poll_size))

@@ -73,7 +73,7 @@ def growth_episodes(records: DataFrame, commits: DataFrame, min_checks: int = 3,
     """
     ends = _period_ends(records, every_s)
     states = _states_at_checks(ends, commits, ends.select(*PARTITION).distinct(), every_s)
-    totals = _with_lag(states).groupBy(*GROUP_TOPIC, "as_of").agg(F.sum("lag").alias("lag"))
+    totals = _with_lag(states).groupBy(*GROUP_TOPIC, "as_of").agg(F.sum(F.greatest("lag", F.lit(0))).alias("lag"))
     in_time = Window.partitionBy(*GROUP_TOPIC).orderBy("as_of")
     grew = F.coalesce(F.col("lag") > F.col("lag_before"), F.lit(False))
     return (
@@ -96,7 +96,8 @@ def growth_episodes(records: DataFrame, commits: DataFrame, min_checks: int = 3,
 def _with_lag(states: DataFrame) -> DataFrame:
     """A group without a commit has the whole partition ahead of it; one beyond the end has nothing."""
     uncommitted = F.col("committed_offset").isNull()
-    lag = F.greatest(F.col("log_end") - F.zeroifnull("committed_offset"), F.lit(0))
+    unread = F.greatest(F.col("log_end") - F.col("committed_offset"), F.lit(0))
+    lag = F.when(uncommitted, F.col("log_end")).otherwise(unread)
     status = F.when(uncommitted, NO_COMMIT).when(lag == 0, CAUGHT_UP).otherwise(BEHIND)
     return states.withColumns({"lag": lag, "status": status})
 

@@ -118,7 +118,10 @@ LEFT JOIN {_OUTCOMES} USING (group_id, topic, partition_no, record_offset) GROUP
 """
 
 DELIVERY_GUARANTEE_AUDIT = f"""
-WITH below AS (FROM {POSITIONS} JOIN {RECORDS} USING (topic, partition_no) WHERE record_offset < committed_offset)
+WITH below AS (
+    FROM {POSITIONS} JOIN {RECORDS} USING (topic, partition_no)
+    WHERE committed_offset >= 0 AND record_offset < committed_offset
+)
 SELECT group_id, topic, count(record_offset) AS committed_records, count(*) FILTER (successes = 1) AS processed_once,
        count(*) FILTER (successes > 1) AS processed_repeatedly, count(*) FILTER (successes = 0) AS only_failed,
        count(record_offset) - count(successes) AS never_attempted,

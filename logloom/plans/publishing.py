@@ -23,7 +23,7 @@ from logloom.streaming.flows import COUNTER_INPUT, ENRICHER_INPUT
 
 
 def publish_source_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Poll both source tables once into an empty log: one keyed JSON envelope per row."""
+    """Poll both source tables once into a stored log: one keyed JSON envelope per row."""
     tables = Tables(spark, data_dir)
     poller = TablePoller(_log_in(spark, folder))
     poller.poll_new_rows(tables.source_tables())

@@ -1,7 +1,7 @@
 """Building blocks of the DuckDB SQL with which the tests check the queries.
 
-That SQL says the same things in the plainest way, with whole-group windows and inequality joins, and shares no
-code with the Spark side. DuckDB's JSON parser and case mapping are looser than the library's in rare corners,
+That SQL says the same things in the plainest way, with whole-group windows and inequality joins, and shares only
+the stop words with the Spark side. DuckDB's JSON parser and case mapping differ from the library's in rare corners,
 such as repeated member names and the Greek final sigma; tests against Python cover those.
 """
 

@@ -109,9 +109,9 @@ class _Builder:
     def log(self, topics: dict, count: int) -> list[dict]:
         rows = []
         for topic, content in topics.items():
-            ends = {0: 490, 1: 0, 2: 2**33, 7: 3}
+            ends = {0: 490, 1: 0, 2: 2**33, 7: 3, 3: -2}
             for _ in range(count):
-                partition = self.pick([0, 0, 0, 1, 2, 2, 7])
+                partition = self.pick([0, 0, 0, 1, 2, 2, 3, 7])
                 ends[partition] += self.pick([1, 1, 1, 2, 10**9])
                 rows.append(record(topic, partition, ends[partition], *content(), self.pick(_SECONDS), self.headers()))
         return rows

@@ -128,6 +128,14 @@ def test_resuming_twice_delivers_the_backlog_once(records, positions, uncommitte
     assert tuples(positions.read()) == [("g", "t", 0, 10), ("g", "t", 1, 10)]
 
 
+def test_a_partition_that_ends_below_zero_is_delivered_again_rather_than_skipped(spark, positions):
+    records = frame(spark, "topic_records", [record("t", 1, -5)])
+    counts = []
+    for _ in range(2):
+        positions.consume(records, lambda rows: counts.append(rows.count()))
+    assert counts == [1, 1]
+
+
 def test_positions_stay_when_the_delivery_fails(records, positions):
     def fail(_):
         raise OSError("made-up outage")
