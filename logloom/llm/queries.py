@@ -14,6 +14,7 @@ from logloom.llm.decontamination import flag_contaminated
 from logloom.llm.language import fit_language_model, identify_languages
 from logloom.llm.licenses import scan_licenses
 from logloom.llm.likelihood import score_texts
+from logloom.llm.near_duplicates import group_near_duplicates
 from logloom.llm.personal_data import DISCOVERED, SEED_KINDS, find_personal_data
 from logloom.llm.quality import fit_quality_model, judge_quality
 from logloom.llm.urls import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
@@ -60,6 +61,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, named by its smallest id, and whether it is that document."""
+    grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "class_id", "class_size", F.col("is_first").alias("kept"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which one it covers best, how far and with how many tiles."""
     flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
