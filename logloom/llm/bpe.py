@@ -70,6 +70,10 @@ class Tokenizer:
         spelling |= {token: content.encode().decode("latin-1") for content, token in self._special.items()}
         self._offset_table = pa.array([spelling.get(token, "").encode("latin-1") for token in range(max(spelling) + 2)])
 
+    def __getstate__(self) -> dict:
+        """What has been remembered so far stays behind; each task fills its own tables."""
+        return {name: value for name, value in vars(self).items() if name not in ("_pair_table", "_piece_table")}
+
     @classmethod
     def from_file(cls, path: str | Path) -> Tokenizer:
         """Read the file where the job is submitted; executors get the tables and need no copy of it."""

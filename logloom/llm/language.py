@@ -71,7 +71,7 @@ class LanguageModel:
         distances = np.logaddexp(0, -outputs) @ (self.bit_weights * (self.code > 0)).T
         distances += np.logaddexp(0, outputs) @ (self.bit_weights * (self.code < 0)).T
         odds = np.exp((distances.min(axis=1, keepdims=True) - distances) * self.code.shape[1])
-        return odds / odds.sum(axis=1, keepdims=True)
+        return (odds / odds.sum(axis=1, keepdims=True)).round(12)
 
     def predict(self, texts: pa.Array, min_margin: float) -> dict[str, np.ndarray]:
         """The columns that `identify_languages` adds."""
