@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.json_values import encode, json_ready_columns
-from logloom.functions.records import one_header
+from logloom.functions.records import header_text, one_header
 from logloom.model import DEFAULT_PARTITION_COUNT
 from logloom.operators import events
-from logloom.operators.routing import fan_out, route, route_by_key, route_in_turn
+from logloom.operators.reading import of_topics
+from logloom.operators.routing import fan_out, route, route_by_key, route_by_known_keys, route_in_turn
 from logloom.operators.running import row_number, with_running
 from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.log import StoredLog
@@ -47,9 +48,10 @@ class DeliveryReport:
 class Producer:
     """Publishes to one or more topics of a stored log; with several, each topic gets every record.
 
-    Input rows carry a rising id. The highest id is stored together with the records, and later runs take only
-    rows above it, so a retried run appends nothing twice. Rows that cannot become a record go to the table
-    `rejected`, which lies beside the log.
+    Input rows carry an id that mostly rises. The highest id is stored together with the records, and so is a
+    checksum of all ids. A later run takes the rows above that id. If the checksum shows that lower ones have turned
+    up, it finds them by comparing with the log and publishes them too, so no row is lost and none is sent twice.
+    Rows that cannot become a record go to the table `rejected`, which lies beside the log.
     """
 
     def __init__(
@@ -111,10 +113,15 @@ class Producer:
 
     def send_sensor_load(self, count: int) -> DeliveryReport:
         """Fill the topic until it has been sent ``count`` generated sensor readings."""
-        return self._send(events.sensor_load(self.log.spark, count), "sequence", self._by_key)
+
+        def routed(rows: DataFrame) -> DataFrame:
+            return fan_out(route_by_known_keys(rows, events.SENSORS, self.partition_count), self.topics)
+
+        return self._send(events.sensor_load(self.log.spark, count), "sequence", routed)
 
     def _by_key(self, records: DataFrame) -> DataFrame:
-        return fan_out(route_by_key(records, self.partition_count), self.topics)
+        # Assigning offsets takes three passes; the checkpoint has each key hashed in just one.
+        return fan_out(route_by_key(records, self.partition_count).checkpoint(), self.topics)
 
     def _send(
         self, rows: DataFrame, row_id: str, to_routed: Callable[[DataFrame], DataFrame], error: Column | None = None
@@ -122,20 +129,36 @@ class Producer:
         started = time.perf_counter()
         error = F.lit(None) if error is None else error
         mark = f"{','.join(self.topics)}:{row_id}"
-        sent_up_to = self.log.marks().get(mark)
-        fresh = rows if sent_up_to is None else rows.where(F.col(row_id) > sent_up_to)
-        highest, total, failed = fresh.agg(F.max(row_id), F.count("*"), F.count(error)).first()
+        sent_up_to, sent_checksum = self.log.marks().get(mark, (None, None))
+        is_new = F.lit(True) if sent_up_to is None else F.col(row_id) > sent_up_to
+        id_hash = F.xxhash64(row_id)
+        highest, checksum, old_checksum, total, failed = rows.agg(
+            F.greatest(F.max(row_id), F.lit(sent_up_to)),
+            F.bit_xor(id_hash),
+            F.bit_xor(F.when(~is_new, id_hash)),
+            F.count_if(is_new),
+            F.count(F.when(is_new, error)),
+        ).first()
+        fresh, progress = rows.where(is_new), [highest, checksum]
+        if old_checksum not in (None, sent_checksum):
+            fresh = fresh.unionByName(self._never_handled(rows.where(~is_new), row_id)).checkpoint()
+            total, failed = fresh.agg(F.count("*"), F.count(error)).first()
         if failed:
             whole_row = encode(*json_ready_columns(rows.schema))
             failures = fresh.where(error.isNotNull()).select(row_id, error, whole_row).toDF("row_id", "error", "row")
             self.rejected.upsert(fan_out(failures, self.topics))
         if total:
             records = to_routed(fresh.where(error.isNull())).withColumn("headers", one_header(ROW_ID_HEADER, row_id))
-            self.log.publish(records, [row_id], marks={mark: highest}, compression=self.compression)
+            self.log.publish(records, [row_id], marks={mark: progress}, compression=self.compression)
         report = DeliveryReport(total - failed, failed, time.perf_counter() - started)
         logger.info("%s: %s", ", ".join(self.topics), report)
         return report
 
+    def _never_handled(self, rows: DataFrame, row_id: str) -> DataFrame:
+        published = of_topics(self.log.read(), self.topics[0]).select(header_text(ROW_ID_HEADER).try_cast("bigint"))
+        refused = of_topics(self.rejected.read(), self.topics[0]).select("row_id")
+        return rows.join(published.union(refused).toDF(row_id), row_id, "left_anti")
+
 
 def _line_records(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"record_value": F.col("line_text"), "record_ts": F.col("received_at")})

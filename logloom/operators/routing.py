@@ -33,6 +33,16 @@ def route_by_key(records: DataFrame, partition_count: int = DEFAULT_PARTITION_CO
     return records.withColumn("partition_no", key_partition("record_key", partition_count))
 
 
+def route_by_known_keys(
+    records: DataFrame, keys: Sequence[str], partition_count: int = DEFAULT_PARTITION_COUNT
+) -> DataFrame:
+    """`route_by_key` for records that all have one of a few ``keys``, each of which is hashed only once."""
+    hashed = (key_partition(F.lit(key), partition_count) for key in keys)
+    partitions = records.sparkSession.range(1, numPartitions=1).select(*hashed).first()
+    by_key = F.map_from_arrays(F.lit(list(keys)), F.lit(list(partitions)))
+    return records.withColumn("partition_no", by_key[F.col("record_key")])
+
+
 def route_in_turn(
     records: DataFrame, order: Sequence[str], partition_count: int = DEFAULT_PARTITION_COUNT, dealt_before: int = 0
 ) -> DataFrame:

@@ -74,6 +74,15 @@ def test_a_retried_producer_appends_nothing_twice_and_keeps_failed_rows(spark, l
     assert (failed.row_id, failed.error, json.loads(failed.row)["status"]) == (2, "missing_order_id", "paid")
 
 
+def test_a_lower_id_that_turns_up_later_is_published_once_or_fails(spark, log):
+    updates = [(5, "o5", "c1", "placed"), (1, "o1", "c1", "placed"), (2, None, "c1", "paid"), (7, "o7", "c1", "paid")]
+    runs = (updates[:1], updates[:3], updates[:3], updates[1:])
+    reports = [Producer(log, "events").send_order_events(frame(spark, "order_updates", rows)) for rows in runs]
+    assert [(report.delivered, report.failed) for report in reports] == [(1, 0), (1, 1), (0, 0), (1, 0)]
+    ids = sorted(json.loads(value)["event_id"] for (value,) in tuples(log.read(), "record_value"))
+    assert ids == ["evt-1", "evt-5", "evt-7"]
+
+
 def test_lines_without_a_separator_are_kept_as_rejected(spark, log):
     lines = [(1, "console", "user-1:login", at(0)), (2, "console", "no separator", at(0)), (3, "console", None, at(0))]
     producer = Producer(log, "console")
