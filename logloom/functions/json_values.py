@@ -20,29 +20,40 @@ from logloom.functions.times import iso_text, parse_iso_time
 
 PARSED = "_parsed"
 
-# The JSON type behind each name that ``schema_of_variant`` reports.
+# Spark handles a VARIANT by recursion, and a stack overflow ends the executor. This much nesting is always safe.
+_SAFE_DEPTH = 100
+_CONTAINERS = ("array<boolean>", "map<string, boolean>")
+
+# The JSON type behind each name that ``schema_of_variant`` reports for a scalar.
 _JSON_TYPES = {
-    "ARRAY": "array",
     "BIGINT": "number",
     "BOOLEAN": "boolean",
     "DECIMAL": "number",
     "DOUBLE": "number",
-    "OBJECT": "object",
     "STRING": "string",
     "VOID": "null",
 }
 
+# The usual parser stops at strings of 20 million characters, numbers of 1,000 digits and 1,000 levels of nesting.
+_WIDE_LIMITS = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": "100000",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# No option lifts the limit on member names, so the second try reads longer ones by their first 25,000 characters.
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_UP_TO_OUTSIZED_NAME = (
+    rf'\G((?:[^"]++|"{_CHARACTER}{{0,25000}}+"|"{_CHARACTER}*+"(?!\s*:))*+"{_CHARACTER}{{25000}}+){_CHARACTER}++"'
+)
+_UP_TO_BRACKET = rf'(?:"{_CHARACTER}*+"|[^"\[\]{{}}])*+[\[\]{{}}]'
+
 
 def parse(rows: DataFrame, column: str = "record_value") -> DataFrame:
     """Parse ``column`` once, for use by `readable`, `field`, `absent`, `members` and `shape`."""
-    text = F.col(column)
-    # The parser ignores whatever follows the first value. So the text is put in an array, followed by its own
-    # hash: the hash arrives as the second element only if the text was one value and nothing more.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    candidate = F.when(text.rlike(r"\A\s*\{"), sealed)
-    intact = F.try_variant_get(PARSED, "$[1]", "bigint") == seal
-    return computed_once(rows.withColumn(PARSED, candidate).withColumn(PARSED, F.when(intact, F.col(PARSED))), PARSED)
+    candidate, verified = _parse_steps(column)
+    return computed_once(rows.withColumn(PARSED, candidate).withColumn(PARSED, verified), PARSED)
 
 
 def decode(rows: DataFrame, schema: str, column: str = "record_value") -> DataFrame:
@@ -78,15 +89,17 @@ def members(name: str = "") -> Column:
     return F.try_variant_get(PARSED, _path(name), "map<string, variant>")
 
 
-def shape() -> Column:
-    """A text that two parsed objects share only if their members have the same names and types."""
-    return F.schema_of_variant(F.try_variant_get(PARSED, _path(""), "variant"))
+def shape(column: str = "record_value") -> Column:
+    """A text that two objects parsed from ``column`` share only if their members have the same names and types."""
+    described = F.schema_of_variant(F.try_variant_get(PARSED, _path(""), "variant"))
+    return F.when(F.regexp_count(column, F.lit(r"[\[{]")) <= _SAFE_DEPTH, described).otherwise(F.sha2(column, 256))
 
 
 def json_type(variant: Column) -> Column:
     """One of array, boolean, null, number, object and string."""
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return F.try_element_at(names, F.regexp_extract(F.schema_of_variant(variant), "^[A-Z]+", 0))
+    scalar_type = F.try_element_at(names, F.regexp_extract(F.schema_of_variant(variant), "^[A-Z]+", 0))
+    return F.coalesce(_container_type(variant, "$"), scalar_type)
 
 
 def encode(*fields: Column | str) -> Column:
@@ -116,6 +129,45 @@ def reading_type(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
+@cache
+def _parse_steps(column: str) -> tuple[Column, Column]:
+    text = F.col(column)
+    # The parser ignores whatever follows the first value. So the text is put in an array, followed by its own
+    # hash: the hash arrives as the second element only if the text was one value and nothing more.
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    candidate = F.when(text.rlike(r"\A\s*\{"), F.coalesce(F.try_parse_json(sealed), _parse_outsized(sealed)))
+    return candidate, F.when(F.try_variant_get(PARSED, "$[1]", "bigint") == seal, F.col(PARSED))
+
+
+def _parse_outsized(text: Column) -> Column:
+    """A second try for what the usual parser refuses: just as strict, but with `_WIDE_LIMITS` and any nesting."""
+
+    def as_variant(json: Column) -> Column:
+        return F.get(F.from_json(F.concat(F.lit("["), json, F.lit("]")), "array<variant>", _WIDE_LIMITS), 0)
+
+    def parsed(json: Column) -> Column:
+        # Skipping a member checks its syntax without recursion.
+        skipping = F.concat(F.lit('{"skipped":'), json, F.lit(',"valid":true}'))
+        checked = F.from_json(skipping, "valid boolean", {**_WIDE_LIMITS, "maxNestingDepth": str(2**31 - 1)})
+        return F.when(checked["valid"], F.coalesce(as_variant(json), as_variant(_flattened(json))))
+
+    return F.transform(F.array(F.regexp_replace(text, _UP_TO_OUTSIZED_NAME, '$1"')), parsed)[0]
+
+
+def _flattened(json: Column) -> Column:
+    """Valid JSON in which the arrays and objects at `_SAFE_DEPTH` are emptied. No declared field lies so deep."""
+
+    def step(state: Column, piece: Column) -> Column:
+        bracket = F.right(piece, F.lit(1))
+        depth = state["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        kept = F.when(state["depth"] < _SAFE_DEPTH, piece).when(depth < _SAFE_DEPTH, bracket)
+        return F.struct(depth.alias("depth"), F.coalesce(F.concat(state["kept"], kept), state["kept"]).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(F.regexp_extract_all(json, F.lit(_UP_TO_BRACKET), 0), start, step)["kept"]
+
+
 def _json_ready(column: Column, data_type: T.DataType) -> Column:
     match data_type:
         case T.StringType() | T.BooleanType() | T.IntegralType() | T.DateType():
@@ -163,10 +215,20 @@ def _typed(variant: Column, path: str, data_type: T.DataType) -> Column:
         case T.TimestampNTZType():
             return parse_iso_time(F.try_variant_get(variant, path, "string"))
     wanted = data_type.simpleString()
+    value = F.try_variant_get(variant, path, wanted)
     found = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
     match data_type:
         case T.DoubleType():
-            return F.when(found.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(variant, path, wanted))
-        case T.StringType() | T.LongType() | T.BooleanType():
-            return F.when(found == wanted.upper(), F.try_variant_get(variant, path, wanted))
+            return F.when(value.isNotNull() & found.rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
+        case T.LongType() | T.BooleanType():
+            return F.when(value.isNotNull() & (found == wanted.upper()), value)
+        case T.StringType():
+            looks_nested = F.substring(value, 1, 1).isin("[", "{")
+            is_string = F.when(looks_nested, _container_type(variant, path).isNull()).otherwise(found == "STRING")
+            return F.when(is_string, value)
     raise TypeError(f"JSON fields cannot be read as {wanted}")
+
+
+def _container_type(variant: Column, path: str) -> Column:
+    is_array, is_object = (F.try_variant_get(variant, path, own).isNotNull() for own in _CONTAINERS)
+    return F.when(is_array, "array").when(is_object, "object")
