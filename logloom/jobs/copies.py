@@ -7,11 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.model import POSITION
 from logloom.operators.keyed import distinct_records
 from logloom.operators.routing import SOURCE_COLUMNS, SOURCE_ORDER, derived_from, route
 from logloom.sources.dead_letters import DeadLetters
-from logloom.sources.log import StoredLog
+from logloom.sources.log import RewrittenLog, StoredLog
 
 NO_COMPRESSION = "none"
 
@@ -44,12 +43,13 @@ def repartition(records: DataFrame, path: str, partition_count: int) -> StoredLo
     """Copy ``records`` into a new log in which each key lies in the one partition that its hash now demands.
 
     Adding partitions to a topic strands each key's old records in its old partition. The copy reunites them in
-    their source order, and notes every record's old position.
+    their source order, and notes every record's old position. Another call appends the records that it lacks.
     """
     target = StoredLog(records.sparkSession, path, SOURCE_COLUMNS)
-    if not target.last_commit():
-        moved = route(derived_from(distinct_records(records)), SOURCE_ORDER, partition_count)
-        target.publish(moved, SOURCE_ORDER)
+    fresh = derived_from(distinct_records(records))
+    if target.last_commit():
+        fresh = fresh.join(target.read(), ["topic", *SOURCE_ORDER], "left_anti").checkpoint()
+    target.publish(route(fresh, SOURCE_ORDER, partition_count), SOURCE_ORDER)
     return target
 
 
@@ -57,15 +57,18 @@ class Sorter:
     """Parts records into an accepted log and dead letters, so that no bad record stops the others."""
 
     def __init__(self, spark: SparkSession, folder: str, consumer_name: str) -> None:
-        self.accepted = StoredLog(spark, f"{folder}/accepted")
+        self.accepted = RewrittenLog(spark, f"{folder}/accepted")
         self.dead_letters = DeadLetters(spark, f"{folder}/dead_letters", consumer_name)
         self.recovered = StoredLog(spark, f"{folder}/recovered")
 
     def sort(self, records: DataFrame, check: Callable[[DataFrame], DataFrame]) -> None:
-        """Store each record once: as a dead letter if ``check`` gives it an ``error``, else as accepted."""
-        self.dead_letters.add(check(records))
-        # Taking all but the dead letters spares running the check a second time.
-        self.accepted.store(self.accepted.missing(records).join(self.dead_letters.read(), POSITION, "left_anti"))
+        """Store each record once: as a dead letter if ``check`` gives it an ``error``, else as accepted.
+
+        Both tables then reflect this check alone, so a changed rule can move a record either way.
+        """
+        checked = check(distinct_records(records)).checkpoint()
+        self.dead_letters.keep_only(checked)
+        self.accepted.store(checked.where(F.col("error").isNull()))
 
     def redrive(self, check: Callable[[DataFrame], DataFrame]) -> None:
         """Try the open dead letters again with a mended ``check``, and store those that pass as `recovered`."""

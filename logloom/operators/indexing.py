@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logloom.functions import json_values
 from logloom.functions.records import usable_key
 from logloom.model import CUSTOMER_FIELDS, LOG_ORDER, ORDER_FIELDS, POSITION, ROW_ENVELOPE, ROW_TIMES
-from logloom.operators.keyed import distinct_records, last_per_key, union_all
+from logloom.operators.keyed import distinct_records, last_record_per_key, union_all
 from logloom.operators.running import row_number, with_running
 from logloom.operators.validation import UNDECODABLE
 
@@ -46,8 +46,8 @@ def accepted_documents(writes: DataFrame) -> DataFrame:
 
 def replayed_documents(records: DataFrame) -> DataFrame:
     """The documents that replaying ``records`` leaves in empty indexes, with the number of ``writes`` to each."""
-    documents = accepted_documents(index_writes(distinct_records(records)))
-    return last_per_key(documents, DOCUMENT, LOG_ORDER, writes=F.count("*"))
+    documents = accepted_documents(index_writes(records))
+    return last_record_per_key(documents, DOCUMENT).withColumnRenamed("records", "writes")
 
 
 def write_outcomes(records: DataFrame, documents: DataFrame) -> DataFrame:

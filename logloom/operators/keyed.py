@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.model import POSITION
+from logloom.model import LOG_ORDER, POSITION
 
 
 def distinct_records(records: DataFrame, *scope: str) -> DataFrame:
@@ -24,12 +24,22 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's last row by ``order``, in which null comes first, with ``totals`` over all the key's rows."""
-    return _one_per_key(F.max_by, rows, keys, order, totals)
+    return _one_per_key(F.max_by, rows, keys, F.struct(*order), totals)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's first row by ``order``, in which null comes first, with ``totals`` over all the key's rows."""
-    return _one_per_key(F.min_by, rows, keys, order, totals)
+    return _one_per_key(F.min_by, rows, keys, F.struct(*order), totals)
+
+
+def last_record_per_key(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's last record in log order, with the number of the key's ``records``. A key lies in one topic."""
+    return _one_record_per_key(F.max_by, records, keys)
+
+
+def first_record_per_key(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first record in log order, with the number of the key's ``records``. A key lies in one topic."""
+    return _one_record_per_key(F.min_by, records, keys)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,14 +47,22 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def _one_record_per_key(pick: Callable[[Column, Column], Column], records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Copies cannot change the pick, so only bare positions are deduplicated, and values are shuffled just once."""
+    positions = records.select(*reversed(LOG_ORDER), *keys).distinct().withColumn("_counts", F.lit(True))
+    rank = F.when(F.col("_counts").isNull(), F.struct(*LOG_ORDER))
+    both = union_all([records, positions])
+    return _one_per_key(pick, both, keys, rank, {"records": F.count("_counts")}).drop("_counts")
+
+
 def _one_per_key(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    rank: Column,
     totals: dict[str, Column],
 ) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
     named_totals = [total.alias(name) for name, total in totals.items()]
-    picked = rows.groupBy(*keys).agg(pick(rest, F.struct(*order)).alias("_row"), *named_totals)
+    picked = rows.groupBy(*keys).agg(pick(rest, rank).alias("_row"), *named_totals)
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *totals)

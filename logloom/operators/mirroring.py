@@ -16,7 +16,7 @@ from logloom.functions.records import usable_key
 from logloom.functions.times import seconds_between
 from logloom.model import BUSINESS_EVENT, GROUP_PARTITION, LOG_ORDER, PARTITION, POSITION
 from logloom.operators.keyed import distinct_records, first_per_key, last_per_key, union_all
-from logloom.operators.offsets import real_position
+from logloom.operators.offsets import NO_POSITION, real_position
 from logloom.operators.reading import of_topics
 from logloom.operators.running import max_before, with_running
 from logloom.operators.skew import broadcast_if_small
@@ -147,11 +147,13 @@ def translate_commits(commits: DataFrame, syncs: DataFrame, origin: str = PRIMAR
 
 
 def failover_positions(translated: DataFrame) -> DataFrame:
-    """From `translate_commits`, where each group is to resume on the standby. Without a noted offset it has none."""
-    usable = translated.where(F.col("is_current") & F.col("target_offset").isNotNull())
-    return usable.select("group_id", "target_topic", "partition_no", "target_offset").toDF(
-        *GROUP_PARTITION, "committed_offset"
-    )
+    """From `translate_commits`, where each group is to resume on the standby.
+
+    Without a noted offset it gets `NO_POSITION`, which replaces whatever an earlier, higher commit was translated to.
+    """
+    position = F.coalesce("target_offset", F.lit(NO_POSITION))
+    current = translated.where("is_current").select("group_id", "target_topic", "partition_no", position)
+    return current.toDF(*GROUP_PARTITION, "committed_offset")
 
 
 def failover_repeats(translated: DataFrame, source: DataFrame, origin: str = PRIMARY) -> DataFrame:

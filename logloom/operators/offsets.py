@@ -15,6 +15,8 @@ from logloom.operators.skew import broadcast_if_small
 EARLIEST = "earliest"
 LATEST = "latest"
 
+NO_POSITION = -1
+
 LogEdge = Literal["earliest", "latest"]
 
 

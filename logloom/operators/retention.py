@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from logloom.functions.records import byte_size
 from logloom.functions.times import micros_between
-from logloom.model import GROUP_TOPIC, LOG_ORDER, PARTITION
-from logloom.operators.keyed import distinct_records, last_per_key
+from logloom.model import GROUP_TOPIC, LOG_ORDER, PARTITION, POSITION
+from logloom.operators.keyed import distinct_records, last_per_key, last_record_per_key
 from logloom.operators.offsets import offset_ranges, subscriptions
-from logloom.operators.reading import backlog, start_offsets
+from logloom.operators.reading import start_offsets
 from logloom.operators.skew import broadcast_if_small
 
 DEFAULT_RETENTION_MS = 168 * 3_600_000
@@ -22,12 +22,8 @@ def compact(records: DataFrame) -> DataFrame:
     """Keep each key's last record, and every keyless one, with the number of records that it ``superseded``."""
     # A keyless record forms a group of its own.
     alone = F.when(F.col("record_key").isNull(), F.struct(*LOG_ORDER))
-    return last_per_key(
-        distinct_records(records).withColumn("_alone", alone),
-        ["record_key", "topic", "_alone"],
-        LOG_ORDER,
-        superseded=F.count("*") - 1,
-    ).drop("_alone")
+    kept = last_record_per_key(records.withColumn("_alone", alone), ["record_key", "topic", "_alone"])
+    return kept.withColumn("superseded", F.col("records") - 1).drop("_alone", "records")
 
 
 def of_compacted_topics(records: DataFrame, configs: DataFrame) -> DataFrame:
@@ -72,7 +68,9 @@ def retention_report(records: DataFrame, configs: DataFrame, now: Column) -> Dat
 
 def loss_risk(records: DataFrame, positions: DataFrame, configs: DataFrame, now: Column) -> DataFrame:
     """Per group and declared topic, the unread records and how many of them retention would drop at ``now``."""
-    unread = with_expiry(backlog(records, start_offsets(records, positions)), configs, now)
+    aged = with_expiry(distinct_records(records.select(*POSITION, "record_ts")), configs, now)
+    starts = broadcast_if_small(start_offsets(records, positions))
+    unread = aged.join(starts, PARTITION).where(F.col("record_offset") >= F.col("start_offset"))
     counts = unread.groupBy(*GROUP_TOPIC).agg(
         F.count("*").alias("unread_records"),
         F.min("record_ts").alias("oldest_unread_ts"),

@@ -13,7 +13,7 @@ from logloom.functions.planning import computed_once
 from logloom.functions.records import usable_key
 from logloom.functions.times import iso_utc_text
 from logloom.model import BUSINESS_EVENT, LOG_ORDER, ORDER_EVENT_TYPE, POSITION
-from logloom.operators.keyed import distinct_records, first_per_key
+from logloom.operators.keyed import first_record_per_key
 
 UNDECODABLE = "undecodable"
 MISSING_FIELD = "missing_field"
@@ -113,12 +113,8 @@ def first_events(records: DataFrame) -> DataFrame:
     """Keep the first record of each topic's event ids, and all without one, counting ``duplicates_dropped``."""
     # A record without an id forms a group of its own.
     alone = F.when(F.col("event_id").isNull(), F.struct(*LOG_ORDER))
-    return first_per_key(
-        with_event_id(distinct_records(records)).withColumn("_alone", alone),
-        ["event_id", "topic", "_alone"],
-        LOG_ORDER,
-        duplicates_dropped=F.count("*") - 1,
-    ).drop("_alone")
+    kept = first_record_per_key(with_event_id(records).withColumn("_alone", alone), ["event_id", "topic", "_alone"])
+    return kept.withColumn("duplicates_dropped", F.col("records") - 1).drop("_alone", "records")
 
 
 def _fails(rule: Column) -> Column:

@@ -1,8 +1,8 @@
 """Ready-made queries: each takes a session and a folder of input tables, and returns a DataFrame.
 
 A query that stores something takes a ``folder``, by default a new one under ``spark.checkpoint.dir``. Given the
-same folder again it continues from what is there; those that rewrite a whole log, such as compaction, add a new
-version of it. Beside each module, ``*_sql.py`` states the same results in DuckDB SQL for the tests.
+same folder again it continues from what is there; those that derive a whole table, such as compaction, store a new
+version of it, which readers then get. Beside each module, ``*_sql.py`` states the results in DuckDB SQL for the tests.
 """
 
 # The "now" of queries that measure ages, unless they are given another. It is fixed so that reports can be repeated.

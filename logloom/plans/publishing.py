@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,10 @@ from logloom.sources.log import StoredLog
 from logloom.sources.tables import SOURCE_TABLES, Tables
 from logloom.streaming.flows import COUNTER_INPUT, ENRICHER_INPUT
 
+logger = logging.getLogger(__name__)
+
+TOKEN_SECRET = "spark.logloom.token.secret"
+
 
 def publish_source_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Poll both source tables once into a stored log: one keyed JSON envelope per row."""
@@ -133,7 +138,10 @@ def publish_masked_customers(spark: SparkSession, data_dir: str, folder: str | N
     """Publish customers as public events without name or email. ``spark.logloom.token.secret`` keys the tokens."""
     customers = Tables(spark, data_dir).read("src_customers")
     producer = Producer(_log_in(spark, folder), "public-customers")
-    producer.send_public_customers(customers, spark.conf.get("spark.logloom.token.secret", ""))
+    secret = spark.conf.get(TOKEN_SECRET, "")
+    if not secret:
+        logger.warning("%s is not set, so a guessed address can be checked against its token", TOKEN_SECRET)
+    producer.send_public_customers(customers, secret)
     return json_values.decode(producer.log.read(), PUBLIC_CUSTOMER).select(
         "customer_id", "event_type", "email_masked", "email_token", "country", "created_at"
     )

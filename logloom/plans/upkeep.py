@@ -17,7 +17,7 @@ from logloom.operators.routing import SOURCE_ORDER
 from logloom.plans import REPORT_TIME
 from logloom.session import work_folder
 from logloom.sources.keyed_table import KeyedTable
-from logloom.sources.log import StoredLog
+from logloom.sources.log import RewrittenLog
 from logloom.sources.tables import Tables
 
 
@@ -33,9 +33,9 @@ def archive_log(spark: SparkSession, data_dir: str, folder: str | None = None) -
 def compact_topics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the topics that are configured for compaction with only the latest record of each key."""
     tables = Tables(spark, data_dir)
-    compacted = StoredLog(spark, folder or work_folder(spark, "compacted"), "superseded bigint")
+    compacted = RewrittenLog(spark, folder or work_folder(spark, "compacted"), "superseded bigint")
     compacted.store(retention.compact(retention.of_compacted_topics(tables.records(), tables.read("topic_configs"))))
-    return compacted.read_last().drop("headers")
+    return compacted.read().drop("headers")
 
 
 def rebuild_state_from_changelog(
@@ -44,7 +44,7 @@ def rebuild_state_from_changelog(
     """Restore a worker's table of totals from its changelog topic into a stored keyed table."""
     totals = retention.replay_changelog(Tables(spark, data_dir).records(topic))
     state = KeyedTable(spark, folder or work_folder(spark, "restored-state"), totals.schema, ["state_key"], LOG_ORDER)
-    state.upsert(totals)
+    state.replace(totals)
     return state.read()
 
 
@@ -53,7 +53,7 @@ def apply_retention(spark: SparkSession, data_dir: str, now: str = REPORT_TIME,
     tables = Tables(spark, data_dir)
     records, configs = tables.records(), tables.read("topic_configs")
     kept = retention.with_expiry(records, configs, instant(now)).where(~F.col("expired"))
-    StoredLog(spark, folder or work_folder(spark, "retained")).store(distinct_records(kept))
+    RewrittenLog(spark, folder or work_folder(spark, "retained")).store(distinct_records(kept))
     return retention.retention_report(records, configs, instant(now))
 
 

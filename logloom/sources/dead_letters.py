@@ -22,5 +22,12 @@ class DeadLetters(KeyedTable):
 
     def add(self, checked: DataFrame, batch: BatchId | None = None) -> None:
         """Keep those of the ``checked`` records whose ``error`` is not null."""
+        self.upsert(self._letters(checked), batch)
+
+    def keep_only(self, checked: DataFrame) -> None:
+        """Like `add`, for a check of all records: earlier letters go, since their records may have passed by now."""
+        self.replace(self._letters(checked))
+
+    def _letters(self, checked: DataFrame) -> DataFrame:
         context = {"error_at": now(), "consumer_name": F.lit(self._consumer_name)}
-        self.upsert(checked.where(F.col("error").isNotNull()).withColumns(context), batch)
+        return checked.where(F.col("error").isNotNull()).withColumns(context)

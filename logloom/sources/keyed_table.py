@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.operators.keyed import last_per_key
+from logloom.operators.skew import broadcast_if_small
 from logloom.sources.stored import COMMIT, BatchId, StoredTable
 
 # Part of the stored layout: a table must be read with the value that it was written with.
 LAYERS_PER_MERGE = 8
 
+_FIRST_LAYER = "first_layer"
+
 
 class KeyedTable:
     """Per key, the row with the highest ``version`` wins, and among equal versions the one written last.
@@ -41,26 +44,73 @@ class KeyedTable:
         """Whether the table has ever been written to."""
         return self._table.last_commit() > 0
 
+    def holds(self, batch: BatchId) -> bool:
+        """Whether this micro-batch has been written already."""
+        return self._table.holds(batch)
+
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Insert the rows with new keys, and let the others replace the rows that they outrank."""
         commit = self._table.last_commit() + 1
-        layer = rows.select(*self._table.schema.names, F.lit(commit).alias(COMMIT))
-        absorbed = sorted(set(_layers(commit - 1)) - set(_layers(commit)))
+        layer = self._as_layer(rows)
+        absorbed = sorted(set(self._live_layers()) - set(_layers(commit)))
         if absorbed:
             layer = layer.unionByName(self._table.read_commits(absorbed))
-        self._table.append(last_per_key(layer, self._keys, self._version), batch)
+        self._table.append(self._merged(layer), batch)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content in one step; keys that they lack are gone."""
+        self._table.append(self._merged(self._as_layer(rows)), marks={_FIRST_LAYER: self._table.last_commit() + 1})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        layers = _layers(self._table.last_commit())
+        layers = self._live_layers()
         rows = self._table.read_commits(layers)
-        current = last_per_key(rows, self._keys, self._version) if len(layers) > 1 else rows
-        return current.select(*self._table.schema.names)
+        return (self._merged(rows) if len(layers) > 1 else rows).select(*self._table.schema.names)
+
+    def after_upsert(self, rows: DataFrame) -> DataFrame:
+        """What the keys of ``rows`` would hold after an `upsert` of them. Only these keys' layers are merged."""
+        layer = self._as_layer(rows)
+        if self.exists():
+            touched = broadcast_if_small(rows.select(*self._keys))
+            layer = layer.unionByName(self._table.read_commits(self._live_layers()).join(touched, self._keys, "semi"))
+        return self._merged(layer).select(*self._table.schema.names)
 
     def superseded_folders(self) -> list[str]:
-        """Folders whose rows have been merged into later layers, and which housekeeping may remove."""
-        last = self._table.last_commit()
-        return [self._table.commit_path(commit) for commit in sorted(set(range(1, last)) - set(_layers(last)))]
+        """Folders whose rows have been merged into later layers or replaced, and which housekeeping may remove."""
+        superseded = set(range(1, self._table.last_commit())) - set(self._live_layers())
+        return [self._table.commit_path(commit) for commit in sorted(superseded)]
+
+    def _merged(self, layers: DataFrame) -> DataFrame:
+        return last_per_key(layers, self._keys, self._version)
+
+    def _as_layer(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._table.schema.names, F.lit(self._table.last_commit() + 1).alias(COMMIT))
+
+    def _live_layers(self) -> list[int]:
+        first = self._table.marks().get(_FIRST_LAYER, 0)
+        return [layer for layer in _layers(self._table.last_commit()) if layer >= first]
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table in which an upsert adds to a key's row instead of replacing it.
+
+    ``totals`` has an aggregate for each column but the keys, such as ``sum`` or ``min``, that can be applied to its
+    own results. Upserts should name their micro-batch, so that one which is delivered again adds nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        **totals: Callable[[str], Column],
+    ) -> None:
+        super().__init__(spark, path, schema, keys)
+        self._totals = totals
+
+    def _merged(self, layers: DataFrame) -> DataFrame:
+        return layers.groupBy(*self._keys).agg(*(total(name).alias(name) for name, total in self._totals.items()))
 
 
 def _layers(commit: int) -> list[int]:

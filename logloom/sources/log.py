@@ -43,9 +43,15 @@ class StoredLog(StoredTable):
             placed = assign_offsets(records, order, self._as_rows(ends) if ends else None)
             self._write(_with_defaults(placed), path, compression)
 
-    def store(self, records: DataFrame, batch: BatchId | None = None, compression: str | None = None) -> None:
+    def store(
+        self,
+        records: DataFrame,
+        batch: BatchId | None = None,
+        marks: Mapping[str, Any] | None = None,
+        compression: str | None = None,
+    ) -> None:
         """Append records that have their positions already."""
-        self.append(_with_defaults(records).sortWithinPartitions(*POSITION), batch, compression=compression)
+        self.append(_with_defaults(records).sortWithinPartitions(*POSITION), batch, marks, compression)
 
     def missing(self, records: DataFrame) -> DataFrame:
         """Those of ``records`` whose positions the log does not hold yet, each once."""
@@ -77,6 +83,14 @@ class StoredLog(StoredTable):
         return F.broadcast(rows) if len(ends) <= MAX_BROADCAST_ROWS else rows
 
 
+class RewrittenLog(StoredLog):
+    """A log of which every write is a whole new version, as after compaction or retention."""
+
+    def read(self) -> DataFrame:
+        """The records of the latest version."""
+        return self.read_last()
+
+
 def _extended(ends: EndOffsets, records: DataFrame) -> EndOffsets:
     """Collects one number per partition, the same bookkeeping that Spark's own log source keeps."""
     extended = dict(ends)
