@@ -271,6 +271,33 @@ def delivery_guarantees(records: DataFrame, attempts: DataFrame, positions: Data
     return subscriptions(attempts).join(counts, GROUP_TOPIC, "left").fillna(0).withColumn("guarantee", guarantee)
 
 
+def commit_timing(attempts: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group and partition, whether the records that it processed were committed before that, after, or never.
+
+    A record is committed by the earliest commit above its offset. If that came first, a crash in between would
+    have lost the record; otherwise ``mean_wait_s`` and ``max_wait_s`` say how long it stayed open to redelivery.
+    """
+    covered = commits.where(F.col("committed_offset") >= 0).withColumn("record_offset", F.col("committed_offset") - 1)
+    earliest = covered.groupBy(*GROUP_POSITION).agg(F.min("committed_at").alias("committed_at"))
+    # Walking a partition backwards, a record comes after all commits that cover it, as these have no processed_at.
+    walk = union_all([earliest, first_successes(attempts, "group_id")])
+    walk = walk.withColumn("backwards", F.bitwise_not("record_offset")).checkpoint()
+    timed = with_running(walk, GROUP_PARTITION, ["backwards", "processed_at"], commit=running_min("committed_at"))
+    wait_s = seconds_between("processed_at", "commit")
+    return (
+        timed.where(F.col("processed_at").isNotNull())
+        .groupBy(*GROUP_PARTITION)
+        .agg(
+            F.count("*").alias("processed"),
+            F.count_if(wait_s < 0).alias("committed_early"),
+            F.count_if(wait_s >= 0).alias("committed_after"),
+            F.count_if(wait_s.isNull()).alias("uncommitted"),
+            F.avg(F.when(wait_s >= 0, wait_s)).alias("mean_wait_s"),
+            F.max(F.when(wait_s >= 0, wait_s)).alias("max_wait_s"),
+        )
+    )
+
+
 def traces(records: DataFrame, header: str = "trace-id") -> DataFrame:
     """Per trace id in the headers: how many records carry it, in which topics, and from when to when."""
     traced = records.select(*POSITION, "record_ts", header_text(header).alias("trace_id"))

@@ -69,6 +69,12 @@ def delivery_guarantee_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_guarantees(tables.records(), tables.read("consumer_attempts"), positions)
 
 
+def commit_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether groups process first and commit after, and how long finished work waits for its commit."""
+    tables = Tables(spark, data_dir)
+    return audits.commit_timing(tables.read("consumer_attempts"), tables.read("offset_commits"))
+
+
 def trace_records_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trace id in the record headers, the topics and the time span of its records."""
     return audits.traces(Tables(spark, data_dir).records())

@@ -170,3 +170,21 @@ SELECT partition_no, record_key, count(*) AS record_count, count(*) FILTER (n <
        max(n) - min(n) + 1 - count(DISTINCT n) AS missing_sequences, inversions = 0 AS in_order
 FROM compared GROUP BY partition_no, record_key
 """
+
+COMMIT_TIMING_AUDIT = f"""
+WITH done AS (
+    SELECT group_id, topic, partition_no, record_offset, min(processed_at) AS done_at
+    FROM consumer_attempts WHERE error_message IS NULL GROUP BY ALL
+),
+waits AS (
+    SELECT d.group_id, d.topic, d.partition_no, {seconds("any_value(done_at)", "min(committed_at)")} AS wait_s
+    FROM done d LEFT JOIN offset_commits c
+      ON c.group_id = d.group_id AND c.topic = d.topic AND c.partition_no = d.partition_no
+     AND committed_offset > greatest(record_offset, -1)
+    GROUP BY d.group_id, d.topic, d.partition_no, record_offset
+)
+SELECT group_id, topic, partition_no, count(*) AS processed, count(*) FILTER (wait_s < 0) AS committed_early,
+       count(*) FILTER (wait_s >= 0) AS committed_after, count(*) FILTER (wait_s IS NULL) AS uncommitted,
+       avg(wait_s) FILTER (wait_s >= 0) AS mean_wait_s, max(wait_s) FILTER (wait_s >= 0) AS max_wait_s
+FROM waits GROUP BY ALL
+"""
