@@ -19,19 +19,23 @@ from logloom.model import CONTENT, GROUP_PARTITION, LOG_ORDER
 from logloom.operators import audits, events, reading, source_rows
 from logloom.operators.lag import partition_lag, unknown_topics
 from logloom.operators.offsets import EARLIEST, LATEST, Reset, current_positions, narrowed_positions
+from logloom.operators.throttling import Throttle
 from logloom.plans.catalog import QUERIES
 from logloom.plans.indexing import flow_status_dashboard
+from logloom.plans.mirroring import failover_end_to_end
 from logloom.session import build_session
 from logloom.sources.broker import Broker
 from logloom.sources.database import Database
+from logloom.sources.folders import BatchSize
 from logloom.sources.log import StoredLog
 from logloom.sources.search import SearchService
 from logloom.sources.stored import StoredTable
-from logloom.sources.tables import DEFAULT_FILES_PER_BATCH, SOURCE_TABLES, Tables
+from logloom.sources.tables import SOURCE_TABLES, Tables
 from logloom.streaming import consumers
 from logloom.streaming.flows import IndexFlow, SentenceFlow
 from logloom.streaming.limits import Limits
 from logloom.streaming.live import LiveIndexer, publish_database
+from logloom.streaming.replay import ThrottledReplay
 from logloom.streaming.runner import RunOptions
 from logloom.streaming.sinks import IndexSink, OrderStateSink
 
@@ -75,7 +79,12 @@ _WATCH = _option("--watch", dest="once", action="store_false", help="report agai
 _ONCE = _option("--once", action="store_true", help="poll one time and exit")
 _FOLLOW = _option("--follow", type=float, metavar="SECONDS", help="keep looking for new input this often")
 _MAX_RECORDS = _option("--max-records", type=int, help="stop once this many records are handled")
-_BATCH_FILES = _option("--files-per-batch", type=int, default=DEFAULT_FILES_PER_BATCH)
+_BATCHES = (
+    _option("--bytes-per-batch", type=int, default=BatchSize().max_bytes, help="of input files"),
+    _option("--files-per-batch", type=int, help="instead of --bytes-per-batch"),
+)
+_WRITE_RECORDS = _option("--records-per-write", type=int, help="cut each batch into writes of this size")
+_START = _option("--start", choices=[EARLIEST, LATEST], default=EARLIEST, help="where the very first run begins")
 
 
 def _interval(default_s: float) -> Option:
@@ -98,6 +107,19 @@ def _edge_or_offset(text: str) -> str | int:
     return text if text in (EARLIEST, LATEST) else int(text)
 
 
+def _batched_tables(spark: SparkSession, args: Arguments) -> Tables:
+    return Tables(spark, args.data, BatchSize(args.bytes_per_batch, args.files_per_batch))
+
+
+def _limits(args: Arguments, fail_after: int | None = None) -> Limits:
+    return Limits(args.max_records, fail_after, Throttle(args.records_per_write) if args.records_per_write else None)
+
+
+def _stream_from_start(spark: SparkSession, args: Arguments, folder: str) -> DataFrame:
+    tables = _batched_tables(spark, args)
+    return consumers.StartOffsets(folder, tables.records(), args.start).skip_history(tables.record_stream())
+
+
 def _stored_positions(tables: Tables, args: Arguments) -> GroupPositions:
     positions = GroupPositions(tables.spark, f"{args.store}/positions")
     positions.start_from(tables.read("offset_commits"))
@@ -196,14 +218,55 @@ def read(spark: SparkSession, args: Arguments) -> None:
     _show(records.select(*LOG_ORDER, *CONTENT).orderBy(*LOG_ORDER), args)
 
 
-@_command(_DATA, _STORE, _option("--topics", nargs="+"), _option("--pattern"), _FOLLOW)
+@_command(_DATA, _STORE, _option("--topics", nargs="+"), _option("--pattern"), _START, _FOLLOW, *_BATCHES)
 def subscribe(spark: SparkSession, args: Arguments) -> None:
     """Stream a list of topics, or all that match a pattern, into a stored table."""
-    records = Tables(spark, args.data).record_stream()
     folder = f"{args.store}/subscription"
+    records = _stream_from_start(spark, args, folder)
     _show(consumers.subscribe(records, folder, args.topics, args.pattern, RunOptions(args.follow)), args)
 
 
+@_command(
+    _DATA,
+    _STORE,
+    _option("--group", required=True),
+    _option("--topics", nargs="+", help="by default all but the system topics"),
+    _START,
+    _FOLLOW,
+    *_BATCHES,
+)
+def tail(spark: SparkSession, args: Arguments) -> None:
+    """Follow topics as a consumer group, and show the records that this run has delivered."""
+    tables = _batched_tables(spark, args)
+    consumer = consumers.GroupConsumer(f"{args.store}/tail", tables.records(), args.group, args.topics, args.start)
+    consumer.run(tables.record_stream(), RunOptions(args.follow))
+    _show(consumer.delivered.read().where(f"run_no = {consumer.run_no}"), args)
+
+
+@_command(
+    _DATA,
+    _STORE,
+    _option("--topics", nargs="+", help="by default all"),
+    _option("--records-per-write", type=int, default=Throttle().max_records),
+    _option("--bytes-per-write", type=int, help="of record values"),
+    _FOLLOW,
+    *_BATCHES,
+)
+def replay(spark: SparkSession, args: Arguments) -> None:
+    """Replay topics into a stored log, in writes that are limited by records and bytes."""
+    job, throttle = ThrottledReplay(spark, f"{args.store}/replay"), Throttle(args.records_per_write, args.bytes_per_write)
+    job.run(_batched_tables(spark, args).record_stream(), args.topics, throttle, RunOptions(args.follow))
+    print(f"the destination holds {job.destination.last_commit()} batches")
+
+
+@_command(_DATA, _STORE, *(_option(flag, required=True) for flag in ("--group", "--topic", "--standby")))
+def failover_drill(spark: SparkSession, args: Arguments) -> None:
+    """Consume a topic on the primary and then on a standby, and count the events per phase and those lost."""
+    folder = f"{args.store}/failover/{args.group}/{args.topic}/{args.standby}"
+    events = failover_end_to_end(spark, args.data, args.group, args.topic, args.standby, folder)
+    _show(events.groupBy("phase").count(), args)
+
+
 @_command(_DATA, _STORE, _option("--uncommitted", choices=[EARLIEST, LATEST], default=EARLIEST))
 def resume(spark: SparkSession, args: Arguments) -> None:
     """Deliver every group's backlog to a stored table, and move its positions past it."""
@@ -213,14 +276,14 @@ def resume(spark: SparkSession, args: Arguments) -> None:
     print(f"delivered {delivered.read_last().count()} records")
 
 
-@_command(_DATA, _STORE, _FOLLOW, _MAX_RECORDS, _BATCH_FILES)
+@_command(_DATA, _STORE, _FOLLOW, _MAX_RECORDS, _WRITE_RECORDS, *_BATCHES)
 def index(spark: SparkSession, args: Arguments) -> None:
     """Stream the row topics into the stored search indexes."""
-    tables = Tables(spark, args.data)
+    tables = _batched_tables(spark, args)
     sink = IndexSink(spark, f"{args.store}/index-sink")
     sink.start_from(tables.read("index_documents"))
-    records = tables.record_stream(*SOURCE_TABLES, max_files_per_batch=args.files_per_batch)
-    print(f"consumed {sink.run(records, RunOptions(args.follow), Limits(args.max_records))} records")
+    records = tables.record_stream(*SOURCE_TABLES)
+    print(f"consumed {sink.run(records, RunOptions(args.follow), _limits(args))} records")
 
 
 @_command(
@@ -231,13 +294,14 @@ def index(spark: SparkSession, args: Arguments) -> None:
     _option("--fail-after", type=int, help="a drill: crash after this many records, before the commit"),
     _FOLLOW,
     _MAX_RECORDS,
-    _BATCH_FILES,
+    _WRITE_RECORDS,
+    *_BATCHES,
 )
 def store_orders(spark: SparkSession, args: Arguments) -> None:
     """Stream order events into a group's keyed store, committing only after each write."""
-    records = Tables(spark, args.data).record_stream(args.topic, max_files_per_batch=args.files_per_batch)
+    records = _batched_tables(spark, args).record_stream(args.topic)
     sink = OrderStateSink(spark, f"{args.store}/order-state/{args.topic}", args.group)
-    print(f"consumed {sink.run(records, RunOptions(args.follow), Limits(args.max_records, args.fail_after))} records")
+    print(f"consumed {sink.run(records, RunOptions(args.follow), _limits(args, args.fail_after))} records")
 
 
 @_command(_DATA, _STORE)
@@ -255,11 +319,12 @@ def sentence_flow(spark: SparkSession, args: Arguments) -> None:
     _show(flow.counter.last_snapshot(), args)
 
 
-@_command(_DATA, _STORE, _FOLLOW)
+@_command(_DATA, _STORE, _START, _FOLLOW, *_BATCHES)
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Show the text workers' output records that have not been shown before."""
-    records = Tables(spark, args.data).record_stream()
-    consumers.monitor_outputs(records, f"{args.store}/monitor", RunOptions(args.follow), lambda new: _show(new, args))
+    folder = f"{args.store}/monitor"
+    records = _stream_from_start(spark, args, folder)
+    consumers.monitor_outputs(records, folder, RunOptions(args.follow), lambda new: _show(new, args))
 
 
 @_command(_DATA, _WATCH, _interval(3))

@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.model import GROUP_PARTITION
-from logloom.operators.offsets import EARLIEST, LogEdge, Reset, current_positions, reset_positions
+from logloom.model import GROUP_PARTITION, PARTITION
+from logloom.operators.offsets import EARLIEST, LogEdge, Reset, current_positions, offset_ranges, reset_positions
 from logloom.operators.reading import DEFAULT_POLL_SIZE, backlog, in_polls, start_offsets
 from logloom.sources.keyed_table import KeyedTable
+from logloom.sources.stored import BatchId
 
 POSITION_SCHEMA = "group_id string, topic string, partition_no int, committed_offset bigint"
 
@@ -47,6 +48,12 @@ class GroupPositions(KeyedTable):
         deliver(in_polls(backlog(records, starts), poll_size))
         self.upsert(starts.withColumn("committed_offset", F.greatest("start_offset", "next_offset")))
 
+    def advance(self, group_id: str, written: DataFrame, batch: BatchId | None = None) -> None:
+        """Move a group past records that it has ``written``. A position never goes back because of a straggler."""
+        ends = offset_ranges(written).select(F.lit(group_id), *PARTITION, "next_offset")
+        own = self.read().where(F.col("group_id") == group_id).union(ends)
+        self.upsert(own.groupBy(*GROUP_PARTITION).agg(F.max("committed_offset").alias("committed_offset")), batch)
+
     def reset(self, records: DataFrame, configs: DataFrame, resets: Sequence[Reset], execute: bool) -> DataFrame:
         """All positions after ``resets``, beside their ``previous_offset``. They are stored only on ``execute``."""
         before = self.read().withColumnRenamed("committed_offset", "previous_offset")

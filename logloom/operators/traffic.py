@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.records import byte_size, key_hash, key_partition
@@ -67,42 +67,43 @@ def topic_rates(records: DataFrame) -> DataFrame:
     )
 
 
-def windowed_rates(sizes: DataFrame, window_s: int = 60) -> DataFrame:
+def window_volumes(sizes: DataFrame, window_s: int = 60) -> DataFrame:
     """Records and bytes per topic in tumbling windows, from distinct `record_sizes`. Works on streams too."""
     windows = sizes.groupBy("topic", F.window("record_ts", f"{window_s} seconds"))
-    return windows.agg(F.count("*").alias("record_count"), F.sum("value_bytes").alias("value_bytes")).select(
-        "topic",
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        "record_count",
-        "value_bytes",
-        (F.col("record_count") / window_s).alias("records_per_s"),
-        (F.col("value_bytes") / BYTES_PER_MB / window_s).alias("mb_per_s"),
-    )
+    totals = windows.agg(F.count("*").alias("record_count"), F.sum("value_bytes").alias("value_bytes"))
+    return totals.select("topic", _window_start(), "record_count", "value_bytes")
 
 
-def processing_rates(attempts: DataFrame, window_s: int = 300, slide_s: int = 60) -> DataFrame:
-    """Each group's success rate and failure share in sliding windows, from distinct attempts. Works on streams too."""
+def with_volume_rates(volumes: DataFrame, window_s: int = 60) -> DataFrame:
+    """Add records and megabytes per second to `window_volumes`."""
+    megabytes = F.col("value_bytes") / BYTES_PER_MB
+    return volumes.withColumns({"records_per_s": F.col("record_count") / window_s, "mb_per_s": megabytes / window_s})
+
+
+def window_outcomes(attempts: DataFrame, window_s: int = 300, slide_s: int = 60) -> DataFrame:
+    """Each group's successes and failures in sliding windows, from distinct attempts. Works on streams too."""
     windows = attempts.groupBy("group_id", F.window("processed_at", f"{window_s} seconds", f"{slide_s} seconds"))
-    return windows.agg(F.count_if(succeeded()).alias("succeeded"), F.count_if(~succeeded()).alias("failed")).select(
-        "group_id",
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        "succeeded",
-        "failed",
-        (F.col("succeeded") / window_s).alias("records_per_s"),
-        (F.col("failed") / (F.col("succeeded") + F.col("failed"))).alias("failure_share"),
-    )
+    totals = windows.agg(F.count_if(succeeded()).alias("succeeded"), F.count_if(~succeeded()).alias("failed"))
+    return totals.select("group_id", _window_start(), "succeeded", "failed")
+
+
+def with_outcome_rates(outcomes: DataFrame, window_s: int = 300) -> DataFrame:
+    """Add successes per second and the share of failures to `window_outcomes`."""
+    good, bad = F.col("succeeded"), F.col("failed")
+    return outcomes.withColumns({"records_per_s": good / window_s, "failure_share": bad / (good + bad)})
 
 
 def busiest_keys(records: DataFrame, size: int = 10) -> DataFrame:
     """Each partition's ``size`` commonest keys, with their shares of the partition and of the topic."""
-    counts = _key_counts(records)
-    key_rank = F.row_number().over(Window.partitionBy(*PARTITION).orderBy(F.desc("record_count"), "record_key"))
+    counts = _key_counts(records.where(F.col("topic").isNotNull() & F.col("partition_no").isNotNull()))
+    # Both uses of the counts share one scan only if they filter it alike, so the keyless are ranked last instead.
+    commonest_first = F.col("record_key").isNull(), F.desc("record_count"), "record_key"
+    key_rank = F.row_number().over(Window.partitionBy(*PARTITION).orderBy(*commonest_first))
     # A limit on the rank lets every task keep just its own leaders before the shuffle.
-    leaders = counts.dropna(subset=["record_key"]).withColumn("key_rank", key_rank).where(F.col("key_rank") <= size)
+    leaders = counts.withColumn("key_rank", key_rank).where(F.col("key_rank") <= size).dropna(subset=["record_key"])
     totals = (
-        distinct_records(records)
-        .groupBy(*PARTITION)
-        .agg(F.count("*").alias("in_partition"))
+        counts.groupBy(*PARTITION)
+        .agg(F.sum("record_count").alias("in_partition"))
         .withColumn("in_topic", F.sum("in_partition").over(Window.partitionBy("topic")))
     )
     return leaders.join(totals, PARTITION).select(
@@ -164,6 +165,10 @@ def routing_audit(records: DataFrame, configs: DataFrame) -> DataFrame:
     )
 
 
+def _window_start() -> Column:
+    return F.col("window.start").cast("timestamp_ntz").alias("window_start")
+
+
 def _key_counts(records: DataFrame, scope: Sequence[str] = tuple(PARTITION)) -> DataFrame:
     once = records.select(*POSITION, "record_key").distinct()
     return once.groupBy(*scope, "record_key").agg(F.count("*").alias("record_count"))

@@ -51,19 +51,30 @@ def tokens(rows: DataFrame, column: str = "record_value") -> DataFrame:
     return words.drop(column).withColumn("word_position", F.col("word_position") + 1)
 
 
-def occurrences(sentences: DataFrame, order: Sequence[Column] | None = None) -> DataFrame:
-    """`tokens` with a ``word_count`` of 1 and with ``first_seen``, which sorts them by sentence, then position.
+def sentence_order() -> list[Column]:
+    """Integer expressions that sort sentences by time, then log order."""
+    return [to_micros("record_ts"), *map(F.col, LOG_ORDER)]
 
-    ``order`` is integer expressions that sort the sentences; by default they go by time, then log order.
-    """
-    place = order or [to_micros("record_ts"), *LOG_ORDER]
-    return tokens(sentences).withColumns({"word_count": F.lit(1), "first_seen": F.array(*place, "word_position")})
+
+def occurrences(sentences: DataFrame) -> DataFrame:
+    """`tokens` with a ``word_count`` of 1 and with ``first_seen``, which sorts them by sentence, then position."""
+    first_seen = F.array(*sentence_order(), "word_position")
+    return tokens(sentences).withColumns({"word_count": F.lit(1), "first_seen": first_seen})
 
 
-def word_counts(seen: DataFrame, *scope: Column | str) -> DataFrame:
-    """Add `occurrences` up per word, overall or per ``scope``. Works on streams too."""
-    totals = [F.sum("word_count").alias("word_count"), F.min("first_seen").alias("first_seen")]
-    return seen.groupBy("word", *scope).agg(*totals)
+def word_counts(sentences: DataFrame, *scope: str, order: Sequence[Column] | None = None) -> DataFrame:
+    """Each word's ``word_count`` and ``first_seen`` as in `occurrences`, overall or per ``scope``.
+
+    ``order`` replaces the `sentence_order`. Spark finds the least of arrays by sorting, and would sort every token.
+    So each task sorts just its sentences, counts their tokens in a hash table that also notes where each word came
+    first, and only those notes are compared.
+    """
+    places = {f"_place_{number}": part for number, part in enumerate(order or sentence_order())}
+    in_order = sentences.withColumns(places).select(*scope, *places, "record_value").sortWithinPartitions(*places)
+    numbered = tokens(in_order).withColumns({"_task": F.spark_partition_id(), "_no": F.monotonically_increasing_id()})
+    first_in_task = F.array(*(F.min_by(name, "_no") for name in [*places, "word_position"]))
+    by_task = numbered.groupBy("word", *scope, "_task").agg(F.count("*").alias("n"), first_in_task.alias("first"))
+    return by_task.groupBy("word", *scope).agg(F.sum("n").alias("word_count"), F.min("first").alias("first_seen"))
 
 
 def leaders(counts: DataFrame, size: int = TOP_SIZE) -> DataFrame:
@@ -90,7 +101,7 @@ def leaders_per_period(sentences: DataFrame, period_s: int = 3600, size: int = T
     """The ranked words of all sentences up to the end of each period that holds a sentence."""
     timed = sentences.withColumn("period_start", floor_time("record_ts", period_s))
     periods = timed.select("period_start").distinct()
-    counts = word_counts(occurrences(timed), "period_start").checkpoint()
+    counts = word_counts(timed, "period_start").checkpoint()
     boards = running_leaders(periods, counts, ["period_start"], size)
     return boards.select("period_start", F.posexplode("leaders")).select(
         "period_start", (F.col("pos") + 1).alias("word_rank"), "col.word", F.col("col.count").alias("word_count")

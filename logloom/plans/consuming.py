@@ -5,15 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logloom.functions.records import byte_size
 from logloom.jobs.positions import DELIVERY_SCHEMA, GroupPositions
-from logloom.model import CONTENT, LOG_ORDER
+from logloom.model import CONTENT, LOG_ORDER, POSITION
 from logloom.operators import reading
+from logloom.operators.keyed import distinct_records
 from logloom.operators.offsets import EARLIEST, LogEdge
+from logloom.operators.throttling import Throttle
+from logloom.operators.traffic import record_sizes
 from logloom.session import work_folder
 from logloom.sources.stored import StoredTable
 from logloom.sources.tables import Tables
 from logloom.streaming import consumers
+from logloom.streaming.replay import ThrottledReplay
 from logloom.streaming.runner import RunOptions
 
 
@@ -21,7 +27,7 @@ def consume_sensor_readings_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream the sensor topic from its beginning into a table of typed readings."""
-    readings = Tables(spark, data_dir).record_stream("sensor-readings")
+    readings = Tables(spark, data_dir, options.batch_size).record_stream("sensor-readings")
     return consumers.consume_sensor_readings(readings, folder or work_folder(spark, "sensor-readings"), options)
 
 
@@ -33,10 +39,23 @@ def subscribe_by_pattern_stream(
     options: RunOptions = RunOptions(),
 ) -> DataFrame:
     """Stream every topic whose name matches a pattern, without knowing the topics beforehand."""
-    records = Tables(spark, data_dir).record_stream()
+    records = Tables(spark, data_dir, options.batch_size).record_stream()
     return consumers.subscribe(records, folder or work_folder(spark, "subscription"), pattern=pattern, options=options)
 
 
+def throttled_replay_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Replay the whole log in numbered batches that each hold at most a third of its records and of its bytes."""
+    tables = Tables(spark, data_dir, options.batch_size)
+    sizes = distinct_records(record_sizes(tables.records()))
+    records, value_bytes = sizes.agg(F.count("*"), F.zeroifnull(F.sum("value_bytes"))).first()
+    replay = ThrottledReplay(spark, folder or work_folder(spark, "replay"))
+    replay.run(tables.record_stream(), None, Throttle(max((records + 2) // 3, 1), (value_bytes + 2) // 3), options)
+    size = byte_size("record_value").alias("value_bytes")
+    return replay.destination.read().select(*POSITION, "record_key", "record_value", size, "batch_no")
+
+
 def read_assigned_partitions(
     spark: SparkSession,
     data_dir: str,

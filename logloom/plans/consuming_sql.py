@@ -32,3 +32,9 @@ SELECT group_id, topic, partition_no, record_offset,
 FROM {SUBSCRIPTIONS} JOIN {RECORDS} USING (topic) LEFT JOIN {POSITIONS} USING (group_id, topic, partition_no)
 WHERE committed_offset IS NULL OR committed_offset < 0 OR record_offset >= committed_offset
 """
+
+# Which batch delivers a record is left out.
+REPLAYED_RECORDS = f"""
+SELECT topic, partition_no, record_offset, record_key, record_value, coalesce(strlen(record_value), 0) AS value_bytes
+FROM {RECORDS}
+"""

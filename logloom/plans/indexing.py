@@ -11,19 +11,24 @@ from logloom.session import work_folder
 from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.tables import SOURCE_TABLES, Tables
 from logloom.streaming.flows import IndexFlow
+from logloom.streaming.limits import Limits
 from logloom.streaming.runner import RunOptions
 from logloom.streaming.sinks import INDEX_SCHEMA, IndexSink, OrdersReplica, OrderStateSink
 from logloom.streaming.watches import PropagationWatch
 
 
 def index_sink_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    options: RunOptions = RunOptions(),
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Stream the row topics into the existing search indexes, and return the indexes afterwards."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, options.batch_size)
     sink = IndexSink(spark, folder or work_folder(spark, "index-sink"))
     sink.start_from(tables.read("index_documents"))
-    sink.run(tables.record_stream(*SOURCE_TABLES), options)
+    sink.run(tables.record_stream(*SOURCE_TABLES), options, limits)
     return sink.indexes.read()
 
 
@@ -41,17 +46,21 @@ def replay_rebuild_index(spark: SparkSession, data_dir: str, folder: str | None
     records = Tables(spark, data_dir).records(*SOURCE_TABLES)
     path = folder or work_folder(spark, "rebuilt-indexes")
     indexes = KeyedTable(spark, path, f"{INDEX_SCHEMA}, writes bigint", indexing.DOCUMENT, LOG_ORDER, ["index_name"])
-    indexes.upsert(indexing.replayed_documents(records))
+    indexes.replace(indexing.replayed_documents(records))
     return indexes.read().drop(*LOG_ORDER)
 
 
 def order_state_sink_stream(
-    spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    options: RunOptions = RunOptions(),
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Stream order events into a keyed store that holds each order's latest event."""
-    events = Tables(spark, data_dir).record_stream("order-events")
+    events = Tables(spark, data_dir, options.batch_size).record_stream("order-events")
     sink = OrderStateSink(spark, folder or work_folder(spark, "order-state"))
-    sink.run(events, options)
+    sink.run(events, options, limits)
     return sink.orders.read()
 
 
@@ -59,7 +68,7 @@ def apply_row_changes_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream inserts, updates and deletes into a typed replica of the orders table."""
-    changes = Tables(spark, data_dir).record_stream("orders")
+    changes = Tables(spark, data_dir, options.batch_size).record_stream("orders")
     replica = OrdersReplica(spark, folder or work_folder(spark, "orders-replica"))
     replica.run(changes, options)
     return replica.read()
@@ -94,7 +103,7 @@ def track_propagation_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Follow new orders, log and index as streams, and say for each order where it showed up within a minute."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, options.batch_size)
     watch = PropagationWatch(spark, folder or work_folder(spark, "propagation"))
     watch.run(
         inserted_rows({"orders": tables.stream("src_orders")}),

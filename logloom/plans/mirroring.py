@@ -14,6 +14,7 @@ from logloom.plans import REPORT_TIME
 from logloom.session import work_folder
 from logloom.sources.log import StoredLog
 from logloom.sources.tables import Tables
+from logloom.streaming.failover import FailoverDrill
 from logloom.streaming.mirror import TopicMirror
 from logloom.streaming.runner import RunOptions
 
@@ -22,7 +23,7 @@ def mirror_topics_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream the business topics to an empty standby, and return its records with their old and new offsets."""
-    records = Tables(spark, data_dir).record_stream(max_files_per_batch=None)
+    records = Tables(spark, data_dir, options.batch_size).record_stream()
     mirror = TopicMirror(spark, folder or work_folder(spark, "mirror"))
     mirror.run(records, options)
     return mirror.target.read().select(
@@ -78,6 +79,23 @@ def failover_repeated_work(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirroring.failover_repeats(_translated_commits(tables), tables.records(*mirroring.MIRRORED_TOPICS))
 
 
+def failover_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    group_id: str = "fraud-scan",
+    topic: str = "payments",
+    standby: str = mirroring.BACKUP,
+    folder: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
+    """A disaster drill: each payment with the phase that first delivered it and how often it came, or as 'lost'."""
+    tables = Tables(spark, data_dir, options.batch_size)
+    drill = FailoverDrill(spark, folder or work_folder(spark, "failover"), group_id, topic, standby)
+    drill.cut_over(tables.read("offset_commits"), tables.read("offset_syncs"))
+    drill.run(tables.record_stream(), tables.stream("remote_records"), options)
+    return drill.reconcile(tables.records())
+
+
 def mirror_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mirrored partition, the records that the standby has, lacks, repeats or should not have."""
     tables = Tables(spark, data_dir)

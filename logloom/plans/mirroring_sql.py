@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries across clusters."""
 
-from logloom.plans.sql_parts import NOW, RECORDS, number, seconds, string, with_doc
+from logloom.plans.sql_parts import NOW, POSITIONS, RECORDS, number, seconds, string, with_doc
 
 _BUSINESS_TOPICS = "('orders', 'payments', 'customers')"
 
@@ -109,3 +109,30 @@ SELECT cluster_name, count(record_ts) AS heartbeat_count, max(record_ts) AS last
        CASE WHEN age_s <= 60 THEN 'alive' WHEN age_s > 60 THEN 'stale' ELSE 'missing' END AS status
 FROM (SELECT DISTINCT cluster_name FROM remote_records) LEFT JOIN beats USING (cluster_name) GROUP BY cluster_name
 """
+
+FAILOVER_END_TO_END = f"""
+WITH cut AS (
+    SELECT partition_no, committed_offset, (
+        SELECT target_offset FROM offset_syncs s
+        WHERE s.topic = p.topic AND s.partition_no = p.partition_no AND source_offset <= committed_offset
+        ORDER BY source_offset DESC, target_offset LIMIT 1
+    ) AS resume_offset
+    FROM {POSITIONS} p WHERE group_id = 'fraud-scan' AND topic = 'payments' AND committed_offset >= 0
+),
+phased AS (
+    SELECT *, CASE
+        WHEN cluster_name = 'primary' AND topic = 'payments' THEN if(record_offset < committed_offset, 1, 4)
+        WHEN cluster_name = 'backup' AND topic = 'payments' THEN 3
+        WHEN cluster_name = 'backup' AND topic = 'primary.payments'
+             AND coalesce(record_offset >= resume_offset, true) THEN 2
+    END AS phase_no
+    FROM (SELECT DISTINCT * FROM {_CLUSTERS}) LEFT JOIN cut USING (partition_no)
+),
+events AS (SELECT *, {string("event_id")} AS event_id FROM {with_doc("phased WHERE phase_no IS NOT NULL")})
+SELECT event_id, ['primary', 'mirror', 'standby', 'lost'][phase_no] AS phase,
+       count(*) FILTER (phase_no < 4) OVER (PARTITION BY event_id) AS deliveries,
+       if(phase_no < 4, {string("data.order_id")}, NULL) AS order_id,
+       if(phase_no < 4, {number("data.amount")}, NULL) AS amount
+FROM events WHERE event_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY phase_no, partition_no, record_offset) = 1
+"""

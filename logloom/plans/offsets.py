@@ -41,7 +41,7 @@ def consumer_lag_watch_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Follow records and commits as streams, and return each group's total lag per topic at the end."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, options.batch_size)
     watch = LagWatch(spark, folder or work_folder(spark, "lag-watch"), tables.read("topic_configs"))
     watch.run(tables.record_stream(), tables.stream("offset_commits"), options)
     return watch.read()

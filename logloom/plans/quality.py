@@ -48,7 +48,7 @@ def curate_order_events_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream order events into a curated topic that holds each valid event once, and list it with the dead letters."""
-    events = Tables(spark, data_dir).record_stream(ORDER_EVENTS)
+    events = Tables(spark, data_dir, options.batch_size).record_stream(ORDER_EVENTS)
     curator = OrderEventCurator(spark, folder or work_folder(spark, "curator"))
     curator.run(events, options)
     curated = curator.curated.read().withColumns({"destination": F.lit("curated"), "entry_key": F.col("event_id")})
@@ -62,7 +62,7 @@ def enrich_orders_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream order envelopes into a topic in which each carries its customer's name and country."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, options.batch_size)
     enricher = OrderEnricher(spark, folder or work_folder(spark, "order-enricher"), tables.read("src_customers"))
     enricher.run(tables.record_stream("orders"), options)
     return enricher.read()
@@ -78,7 +78,7 @@ def dedupe_events_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream events into an audit table that holds each exactly once."""
-    events = Tables(spark, data_dir).record_stream(*EVENT_TOPICS)
+    events = Tables(spark, data_dir, options.batch_size).record_stream(*EVENT_TOPICS)
     return audit_events(events, folder or work_folder(spark, "event-audit"), options)
 
 

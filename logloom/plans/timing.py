@@ -37,7 +37,7 @@ def drop_late_events_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream order events into ten-minute windows of event time, diverting those whose window has closed."""
-    events = Tables(spark, data_dir).record_stream("order-events", max_files_per_batch=None)
+    events = Tables(spark, data_dir, options.batch_size).record_stream("order-events")
     windows = EventWindows(spark, folder or work_folder(spark, "event-windows"))
     windows.run(events, options)
     return windows.read()

@@ -1,6 +1,6 @@
 """DuckDB SQL for the queries on latency and lateness."""
 
-from logloom.plans.sql_parts import RECORDS, number, parsed, seconds, time
+from logloom.plans.sql_parts import RECORDS, integer, number, parsed, seconds, string, time
 
 PRODUCE_LATENCY_STATS = """
 SELECT topic, profile, count(*) AS send_count, avg(ms) AS mean_ms, quantile_cont(ms, 0.5) AS p50_ms,
@@ -53,7 +53,9 @@ DROP_LATE_EVENTS_STREAM = f"""
 WITH judged AS (
     SELECT topic, partition_no, time_bucket(INTERVAL 10 MINUTE, occurred_at) AS window_start,
            window_start + INTERVAL 20 MINUTE AS closes_at,
-           TRY_CAST(({number("data.amount")})::VARCHAR AS DECIMAL(18, 2)) AS paid,
+           {string("data.amount")} AS quoted,
+           if({integer("event_version")} = 3 AND regexp_full_match(quoted, '-?[0-9]+([.][0-9]+)?'),
+              TRY_CAST(quoted AS DOUBLE), {number("data.amount")}) AS paid,
            coalesce(closes_at <= max(least(occurred_at, record_ts)) OVER {_EARLIER}, false) AS late,
            closes_at <= max(least(occurred_at, record_ts)) OVER (PARTITION BY partition_no) AS closed
     FROM {_TIMED_EVENTS} WHERE occurred_at IS NOT NULL

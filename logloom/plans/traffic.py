@@ -25,7 +25,7 @@ def windowed_throughput_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream the log into a table of records and bytes per topic and minute."""
-    records = Tables(spark, data_dir).record_stream()
+    records = Tables(spark, data_dir, options.batch_size).record_stream()
     return watch_topic_throughput(records, folder or work_folder(spark, "topic-throughput"), options)
 
 
@@ -33,7 +33,7 @@ def sliding_throughput_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream the consumers' attempts into a table of rates and failure shares over sliding five-minute windows."""
-    attempts = Tables(spark, data_dir).stream("consumer_attempts")
+    attempts = Tables(spark, data_dir, options.batch_size).stream("consumer_attempts")
     return watch_processing_rates(attempts, folder or work_folder(spark, "processing-rates"), options)
 
 

@@ -11,7 +11,7 @@ from logloom.model import LOG_ORDER, WORD_SNAPSHOT
 from logloom.operators import words
 from logloom.operators.keyed import distinct_records, union_all
 from logloom.session import work_folder
-from logloom.sources.log import StoredLog
+from logloom.sources.log import RewrittenLog
 from logloom.sources.tables import Tables
 from logloom.streaming.consumers import monitor_outputs
 from logloom.streaming.flows import SentenceFlow
@@ -28,7 +28,7 @@ def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest meaningful words of all sentences, each with a bar for display."""
-    best = words.leaders(words.word_counts(words.occurrences(_sentences(spark, data_dir))))
+    best = words.leaders(words.word_counts(_sentences(spark, data_dir)))
     return best.select("word_rank", "word", "word_count", count_bar("word_count").alias("bar"))
 
 
@@ -41,9 +41,9 @@ def top_words_after_each_sentence(spark: SparkSession, data_dir: str, folder: st
     """Write the top ten after every sentence to a snapshot topic, at that sentence's own position, and list them."""
     boards = words.leaders_per_sentence(_sentences(spark, data_dir))
     snapshot = words.snapshot_json(F.col("leaders"), F.col("record_value"))
-    output = StoredLog(spark, folder or work_folder(spark, "snapshots"))
+    output = RewrittenLog(spark, folder or work_folder(spark, "snapshots"))
     output.store(boards.select(F.lit(words.SNAPSHOT_TOPIC).alias("topic"), *LOG_ORDER, snapshot.alias("record_value")))
-    snapshots = decode(output.read_last(), WORD_SNAPSHOT)
+    snapshots = decode(output.read(), WORD_SNAPSHOT)
     return snapshots.select(*LOG_ORDER, word_list("top_words").alias("top_words"))
 
 
@@ -56,7 +56,7 @@ def enrich_sentences_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream the sentences through the enricher, and decode its output topic."""
-    sentences = words.sentences_of(Tables(spark, data_dir).record_stream(), SENTENCES)
+    sentences = words.sentences_of(Tables(spark, data_dir, options.batch_size).record_stream(), SENTENCES)
     enricher = SentenceEnricher(spark, folder or work_folder(spark, "enricher"))
     enricher.run(sentences, options)
     return enricher.read()
@@ -66,7 +66,7 @@ def word_count_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Stream the sentences through the word counter, and restore the counts from its changelog."""
-    sentences = words.sentences_of(Tables(spark, data_dir).record_stream(), SENTENCES)
+    sentences = words.sentences_of(Tables(spark, data_dir, options.batch_size).record_stream(), SENTENCES)
     counter = WordCounter(spark, folder or work_folder(spark, "word-counter"))
     counter.run(sentences, options)
     return counter.counts()
@@ -76,7 +76,8 @@ def monitor_output_topics_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Follow both text workers' output topics in one stream, with a summary of each record."""
-    return monitor_outputs(Tables(spark, data_dir).record_stream(), folder or work_folder(spark, "monitor"), options)
+    records = Tables(spark, data_dir, options.batch_size).record_stream()
+    return monitor_outputs(records, folder or work_folder(spark, "monitor"), options)
 
 
 def sentences_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, max_files_per_batch: int | None
-) -> DataFrame:
-    """The Parquet files at ``path``, present and future, oldest first. Without a limit a batch takes all there are."""
+@dataclass(frozen=True)
+class BatchSize:
+    """How much of a stream's input one micro-batch takes. The rest waits for the next; a file is never split."""
+
+    max_bytes: int | None = 16 << 30
+    max_files: int | None = None
+    """If given, this holds instead of ``max_bytes``. Without either, a batch takes all that there is."""
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType | str, size: BatchSize) -> DataFrame:
+    """The Parquet files at ``path``, present and future, oldest first."""
     # By default Spark would silently skip a file that is moved in with a time more than a week in the past.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    if size.max_files:
+        reader = reader.option("maxFilesPerTrigger", size.max_files)
+    elif size.max_bytes:
+        reader = reader.option("maxBytesPerTrigger", size.max_bytes)
     return reader.parquet(path)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from logloom.sources.folders import Folder, stream_files
+from logloom.sources.folders import BatchSize, Folder, stream_files
 
 COMMIT = "commit_no"
 
@@ -102,9 +102,9 @@ class StoredTable:
         """The folder that holds one write."""
         return f"{self.path}/{_commit_folder(commit)}"
 
-    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, size: BatchSize = BatchSize()) -> DataFrame:
         """All rows written so far and from now on."""
-        rows = stream_files(self.spark, self.path, self._layout(), max_files_per_batch)
+        rows = stream_files(self.spark, self.path, self._layout(), size)
         return self._with_empty_names(rows).select(*self.schema.names)
 
     @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logloom.model import RECORD_SCHEMA
 from logloom.operators.reading import of_topics
 from logloom.session import configure
-from logloom.sources.folders import Folder, stream_files
+from logloom.sources.folders import BatchSize, Folder, stream_files
 
 SCHEMAS = {
     "src_customers": """
@@ -52,15 +52,14 @@ SCHEMAS = {
 # The shop's tables, by the name of the topic that each one feeds.
 SOURCE_TABLES = {"customers": "src_customers", "orders": "src_orders"}
 
-DEFAULT_FILES_PER_BATCH = 10_000
-
 
 class Tables:
     """The tables in ``folder``. Each is a Parquet file or a folder of such files, called ``<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, batch_size: BatchSize = BatchSize()) -> None:
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self.batch_size = batch_size
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
@@ -70,20 +69,20 @@ class Tables:
         """A table with whichever columns its files have, so that none is overlooked when its owner adds one."""
         return self.spark.read.parquet(self._path(name))
 
-    def stream(self, name: str, max_files_per_batch: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table's present rows, and those of the files that are added to it."""
         # Spark streams a single file only if it is named by a pattern.
         is_file = Folder(self.spark, self.folder).holds_file(f"{name}.parquet")
         path = f"{self.folder}/{{{name}.parquet}}" if is_file else self._path(name)
-        return stream_files(self.spark, path, SCHEMAS[name], max_files_per_batch)
+        return stream_files(self.spark, path, SCHEMAS[name], self.batch_size)
 
     def records(self, *topics: str) -> DataFrame:
         """The log, or just the named topics of it."""
         return _narrowed(self.read("topic_records"), topics)
 
-    def record_stream(self, *topics: str, max_files_per_batch: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
+    def record_stream(self, *topics: str) -> DataFrame:
         """`records` as a `stream`."""
-        return _narrowed(self.stream("topic_records", max_files_per_batch), topics)
+        return _narrowed(self.stream("topic_records"), topics)
 
     def lines(self, feed: str) -> DataFrame:
         """The text lines of one feed."""

@@ -5,13 +5,80 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logloom.model import CONTENT, LOG_ORDER, POSITION
+from logloom.jobs.positions import GroupPositions
+from logloom.model import CONTENT, LOG_ORDER, PARTITION, POSITION
+from logloom.operators.offsets import EARLIEST, LATEST, LogEdge, edge_offset, offset_ranges
 from logloom.operators.reading import matching_topics, of_topics, sensor_readings
+from logloom.operators.skew import MAX_BROADCAST_ROWS
 from logloom.operators.validation import with_event_id
-from logloom.operators.words import monitor_lines
+from logloom.operators.words import ENRICHED_TOPIC, SNAPSHOT_TOPIC, monitor_lines
 from logloom.sources.stored import BatchId, StoredTable
-from logloom.streaming.runner import RunOptions, drop_copies, run_batches, run_to_table
+from logloom.streaming.once import ID_BUCKET, Transform, unseen_events, unseen_records
+from logloom.streaming.runner import RunOptions, run_batches
+
+AUDIT_SCHEMA = "topic string, event_id string, partition_no int, record_offset bigint, record_value string"
+
+DELIVERED_SCHEMA = """
+    topic string, partition_no int, record_offset bigint, run_no int,
+    record_key string, record_value string, record_ts timestamp_ntz
+"""
+
+
+class StartOffsets:
+    """Where the consumer that keeps its progress in ``folder`` began. Only its very first ``start`` counts.
+
+    At `LATEST`, that is the ends of ``log`` as it was then. Partitions that it lacked are read from their beginning.
+    """
+
+    def __init__(self, folder: str, log: DataFrame, start: LogEdge) -> None:
+        ends = offset_ranges(log).select(*PARTITION, edge_offset(start).alias("start_offset"))
+        table = StoredTable(log.sparkSession, f"{folder}/start_offsets", ends.schema)
+        if not table.last_commit():
+            table.append(ends.where(F.lit(start == LATEST)))
+        self.offsets = table.read()
+
+    def skip_history(self, records: DataFrame) -> DataFrame:
+        """The records from the start on, so copies of skipped ones stay skipped. Works on streams too."""
+        starts = F.broadcast(self.offsets) if self.offsets.count() <= MAX_BROADCAST_ROWS else self.offsets
+        offset = F.col("record_offset")
+        reached = records.join(starts, PARTITION, "left").where(offset >= F.coalesce("start_offset", offset))
+        return reached.select(*records.columns)
+
+
+class GroupConsumer:
+    """One run of a group that follows ``topics`` of a growing log, by default all but the system topics.
+
+    Creating it joins the group. A new group begins at ``start`` of ``log`` as it is now, and stores that at once.
+    Every later run resumes where the group stands, so it misses nothing that arrived while it was stopped.
+    """
+
+    def __init__(
+        self, folder: str, log: DataFrame, group_id: str, topics: Sequence[str] | None = None, start: LogEdge = EARLIEST
+    ) -> None:
+        self.folder, self.group_id, self._topics = f"{folder}/{group_id}", group_id, topics
+        self.delivered = StoredTable(log.sparkSession, f"{self.folder}/delivered", DELIVERED_SCHEMA)
+        self.positions = GroupPositions(log.sparkSession, f"{self.folder}/positions")
+        self._start = StartOffsets(self.folder, self._chosen(log), start)
+        if not self.positions.exists():
+            as_position = {"group_id": F.lit(group_id), "committed_offset": F.col("start_offset")}
+            self.positions.upsert(self._start.offsets.withColumns(as_position))
+        self.run_no = self.delivered.marks().get("runs", 0) + 1
+        self.delivered.set_marks({"runs": self.run_no})
+
+    def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
+        """Deliver the new records of a stream of the log, each with this run's ``run_no``."""
+        chosen = self._chosen(records).select(*POSITION, *CONTENT)
+        run_batches(self._start.skip_history(chosen), self._deliver, self.folder, options)
+
+    def _chosen(self, records: DataFrame) -> DataFrame:
+        return of_topics(records, *self._topics) if self._topics else records.where(~F.col("topic").startswith("_"))
+
+    def _deliver(self, records: DataFrame, batch: BatchId) -> None:
+        new = unseen_records(self.delivered, records)
+        self.delivered.append(new.rows.withColumn("run_no", F.lit(self.run_no)), batch, new.marks)
+        self.positions.advance(self.group_id, records, batch)
 
 
 def subscribe(
@@ -25,18 +92,24 @@ def subscribe(
     if (topics is None) == (pattern is None):
         raise ValueError("give either topics or a pattern")
     chosen = of_topics(records, *topics) if pattern is None else matching_topics(records, pattern)
-    return run_to_table(drop_copies(chosen.select(*POSITION, *CONTENT), options), folder, options)
+    return _collect(chosen, lambda rows: rows, folder, options)
 
 
 def consume_sensor_readings(records: DataFrame, folder: str, options: RunOptions = RunOptions()) -> DataFrame:
     """Collect one topic's sensor records in typed columns."""
-    return run_to_table(drop_copies(sensor_readings(records), options, LOG_ORDER), folder, options)
+    return _collect(records, sensor_readings, folder, options, LOG_ORDER)
 
 
 def audit_events(records: DataFrame, folder: str, options: RunOptions = RunOptions()) -> DataFrame:
-    """Collect one record per topic and event id, however often the event is sent again."""
+    """Collect one record per topic and event id, however often and however late the event is sent again."""
     events = with_event_id(records).dropna(subset=["event_id"]).select("topic", "event_id", *LOG_ORDER, "record_value")
-    return run_to_table(drop_copies(events, options, ["topic", "event_id"]), folder, options)
+    audit = StoredTable(records.sparkSession, f"{folder}/rows", f"{AUDIT_SCHEMA}, {ID_BUCKET} int")
+
+    def append(rows: DataFrame, batch: BatchId) -> None:
+        audit.append(unseen_events(audit, rows, ["event_id", "topic"]), batch)
+
+    run_batches(events, append, folder, options)
+    return audit.read().drop(ID_BUCKET)
 
 
 def monitor_outputs(
@@ -46,13 +119,28 @@ def monitor_outputs(
     show: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Collect a one-line summary of each record that the text workers write; ``show`` gets only the new ones."""
-    lines = drop_copies(monitor_lines(records), options)
-    shown = StoredTable(records.sparkSession, f"{folder}/shown", lines.schema)
+    return _collect(of_topics(records, ENRICHED_TOPIC, SNAPSHOT_TOPIC), monitor_lines, folder, options, show=show)
+
+
+def _collect(
+    records: DataFrame,
+    decode: Transform,
+    folder: str,
+    options: RunOptions,
+    position: Sequence[str] = tuple(POSITION),
+    show: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    plain = records.select(*POSITION, *CONTENT)
+    table = StoredTable(records.sparkSession, f"{folder}/rows", decode(plain).schema)
 
-    def display(new_lines: DataFrame, batch: BatchId) -> None:
-        if show and not shown.holds(batch):
-            show(new_lines)
-        shown.append(new_lines, batch)
+    def append(rows: DataFrame, batch: BatchId) -> None:
+        if table.holds(batch):
+            return
+        new = unseen_records(table, rows, position)
+        decoded = decode(new.rows)
+        if show:
+            show(decoded)
+        table.append(decoded, batch, new.marks)
 
-    run_batches(lines, display, folder, options)
-    return shown.read()
+    run_batches(plain, append, folder, options)
+    return table.read()

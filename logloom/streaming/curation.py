@@ -12,8 +12,9 @@ from logloom.operators.routing import SOURCE_COLUMNS, SOURCE_ORDER, at_source_po
 from logloom.operators.validation import check_order_events
 from logloom.sources.dead_letters import DeadLetters
 from logloom.sources.log import StoredLog
-from logloom.sources.stored import BatchId
-from logloom.streaming.runner import RunOptions, drop_copies, run_batches
+from logloom.sources.stored import BatchId, StoredTable
+from logloom.streaming.once import ID_BUCKET, unseen_events, unseen_records
+from logloom.streaming.runner import RunOptions, run_batches
 
 ENRICHED_ORDER = """
     order_id bigint, operation string, customer_id bigint, product string, amount double, status string,
@@ -29,20 +30,20 @@ class OrderEventCurator:
         self.topic = topic
         self.curated = StoredLog(spark, f"{folder}/log", f"{SOURCE_COLUMNS}, event_id string")
         self.dead_letters = DeadLetters(spark, f"{folder}/dead_letters", "order-curator")
+        self._ids = StoredTable(spark, f"{folder}/event_ids", f"event_id string, {ID_BUCKET} int")
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Consume a stream of one topic's order events."""
-        # One state serves both outputs: a valid record is known by its event id, a bad one by its position.
-        valid = F.col("error").isNull()
-        position = F.concat_ws("-", *LOG_ORDER)
-        identity = {"event_id": F.when(valid, F.col("event_id")), "bad_position": F.when(~valid, position)}
-        checked = check_order_events(records).withColumns(identity)
-        run_batches(drop_copies(checked, options, list(identity)), self._write, self.folder, options)
+        run_batches(check_order_events(records), self._write, self.folder, options, pin=True)
 
     def _write(self, checked: DataFrame, batch: BatchId) -> None:
-        events = checked.where(F.col("error").isNull())
+        if self._ids.holds(batch):
+            return
+        events = unseen_events(self._ids, checked.where(F.col("error").isNull()), ["event_id"]).checkpoint()
         self.curated.publish(derived_from(events).withColumn("topic", F.lit(self.topic)), ["source_offset"], batch)
         self.dead_letters.add(checked, batch)
+        # The ids go last: until they are written, a repeated batch works out the same events.
+        self._ids.append(events, batch)
 
 
 class OrderEnricher:
@@ -56,19 +57,22 @@ class OrderEnricher:
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Consume a stream of the orders topic."""
-        run_batches(drop_copies(order_rows(records), options, LOG_ORDER), self._write, self.folder, options)
+        run_batches(records.drop("headers"), self._write, self.folder, options)
 
     def read(self) -> DataFrame:
         """The published orders, decoded and identified by the position of their envelope."""
         decoded = json_values.decode(at_source_position(self.output.read()), ENRICHED_ORDER)
         return decoded.select(*LOG_ORDER, *json_values.field_names(ENRICHED_ORDER))
 
-    def _write(self, orders: DataFrame, batch: BatchId) -> None:
-        enriched = with_customer(orders, self._customers)
+    def _write(self, envelopes: DataFrame, batch: BatchId) -> None:
+        if self.output.holds(batch):
+            return
+        new = unseen_records(self.output, envelopes, LOG_ORDER, stored_as=SOURCE_ORDER)
+        enriched = with_customer(order_rows(new.rows).checkpoint(), self._customers)
         records = enriched.select(
             F.lit(self.topic).alias("topic"),
             *LOG_ORDER,
             F.col("order_id").cast("string").alias("record_key"),
             json_values.encode(*json_values.field_names(ENRICHED_ORDER)).alias("record_value"),
         )
-        self.output.publish(route_by_key(derived_from(records)).checkpoint(), SOURCE_ORDER, batch)
+        self.output.publish(route_by_key(derived_from(records)).checkpoint(), SOURCE_ORDER, batch, new.marks)

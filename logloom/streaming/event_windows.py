@@ -3,7 +3,8 @@
 Spark's own watermark discards late rows unseen, and it advances between batches, so what counts as late depends
 on how the input happens to be batched. Here each partition has its own clock: the newest event time at a lower
 offset. A window closes once that clock is past its end by the allowed lateness. As long as each partition arrives
-in offset order, a replay gives exactly the result of the live run. The state is the open windows and nothing else.
+in offset order, a replay gives exactly the result of the live run. A record that arrives after higher offsets counts
+if its window is still open, and is late otherwise. The state is the open windows and one offset per partition.
 """
 
 from __future__ import annotations
@@ -11,31 +12,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.functions import json_values
 from logloom.functions.times import floor_time, plus_seconds
-from logloom.model import BUSINESS_EVENT, CONTENT, PARTITION, POSITION
-from logloom.operators.keyed import distinct_records, union_all
+from logloom.model import CONTENT, PARTITION, POSITION
+from logloom.operators.keyed import union_all
 from logloom.operators.latency import ALLOWED_LATENESS_S
 from logloom.operators.running import max_before, with_running
 from logloom.operators.skew import broadcast_if_small
+from logloom.operators.validation import upcast_order_events
 from logloom.sources.stored import BatchId, StoredTable
-from logloom.streaming.runner import RunOptions, run_batches
+from logloom.streaming.once import run_once_each
+from logloom.streaming.runner import RunOptions
 
 LATE = "window_closed"
 UNTIMED = "no_event_time"
-REDELIVERED = "offset_already_passed"
 
 WINDOW = [*PARTITION, "window_start"]
 
-WINDOW_SCHEMA = "topic string, partition_no int, window_start timestamp_ntz, event_count bigint, amount decimal(38, 2)"
+WINDOW_SCHEMA = "topic string, partition_no int, window_start timestamp_ntz, event_count bigint, amount double"
 
 DIVERTED_SCHEMA = """
     topic string, partition_no int, record_offset bigint, record_key string, record_value string,
     record_ts timestamp_ntz, window_start timestamp_ntz, reason string
 """
 
-# Open windows, each with its partition's progress. A row without a window keeps that progress when none is open.
-_STATE_SCHEMA = f"{WINDOW_SCHEMA}, clock timestamp_ntz, last_offset bigint"
+# Open windows, each with its partition's clock. The window of the event that set the clock is always among them.
+_STATE_SCHEMA = f"{WINDOW_SCHEMA}, clock timestamp_ntz"
 
 
 class EventWindows:
@@ -53,16 +54,7 @@ class EventWindows:
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Consume a stream of events."""
-        occurred_at = F.col("occurred_at")
-        events = json_values.decode(records, BUSINESS_EVENT).select(
-            *POSITION,
-            *CONTENT,
-            floor_time(occurred_at, self.window_s).alias("window_start"),
-            F.col("amount").try_cast("decimal(18, 2)").alias("amount"),
-            # Nothing happens after it is written, so one event dated in the future cannot close every window.
-            F.when(occurred_at.isNotNull(), F.least(occurred_at, "record_ts")).alias("tick"),
-        )
-        run_batches(events, self._advance, self.folder, options)
+        run_once_each(records.select(*POSITION, *CONTENT), self._advance, self.folder, options, prepare=self._timed)
 
     def open_windows(self) -> DataFrame:
         """The windows that still take events."""
@@ -82,42 +74,39 @@ class EventWindows:
     def _is_closed(self) -> Column:
         return plus_seconds("window_start", self.window_s + self.allowed_lateness_s) <= F.col("clock")
 
+    def _timed(self, records: DataFrame) -> DataFrame:
+        occurred_at = F.col("event.occurred_at")
+        return upcast_order_events(records).select(
+            *records.columns,
+            floor_time(occurred_at, self.window_s).alias("window_start"),
+            "event.amount",
+            # Nothing happens after it is written, so one event dated in the future cannot close every window.
+            F.when(occurred_at.isNotNull(), F.least(occurred_at, "record_ts")).alias("tick"),
+        )
+
     def _advance(self, events: DataFrame, batch: BatchId) -> None:
         if self._state.holds(batch):
             return
         state = self._state.read_last()
-        sorted_out = self._with_reasons(distinct_records(events.drop(*CONTENT)), state).checkpoint()
+        sorted_out = self._with_reasons(events.drop(*CONTENT), state).checkpoint()
         counted = F.col("reason").isNull()
-        additions = sorted_out.select(
-            *PARTITION,
-            F.when(counted, F.col("window_start")).alias("window_start"),
-            counted.cast("bigint").alias("event_count"),
-            F.when(counted, F.col("amount")).alias("amount"),
-            F.when(counted, F.col("tick")).alias("clock"),
-            F.col("record_offset").alias("last_offset"),
-        )
-        partition = Window.partitionBy(*PARTITION)
+        additions = sorted_out.where(counted).withColumns({"event_count": F.lit(1), "clock": F.col("tick")})
         windows = (
-            state.unionByName(additions)
+            state.unionByName(additions.select(*state.columns))
             .groupBy(*WINDOW)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("event_count", "amount")),
-                *(F.max(name).alias(name) for name in ("clock", "last_offset")),
-            )
-            .withColumns({name: F.max(name).over(partition) for name in ("clock", "last_offset")})
+            .agg(*(F.sum(name).alias(name) for name in ("event_count", "amount")), F.max("clock").alias("clock"))
+            .withColumn("clock", F.max("clock").over(Window.partitionBy(*PARTITION)))
             .checkpoint()
         )
         reasons = broadcast_if_small(sorted_out.where(~counted).select(*POSITION, "reason"))
-        self.diverted.append(distinct_records(events.join(reasons, POSITION)), batch)
+        self.diverted.append(events.join(reasons, POSITION), batch)
         self.closed.append(windows.where(self._is_closed()), batch)
         # The state goes last: until it is written, a repeated batch works out the same outputs.
-        self._state.append(windows.where(~self._is_closed().eqNullSafe(True)), batch)
+        self._state.append(windows.where(~self._is_closed()), batch)
 
     def _with_reasons(self, events: DataFrame, state: DataFrame) -> DataFrame:
         """Add the ``reason`` for which an event is diverted; those that count have none."""
-        progress = broadcast_if_small(state.select(*PARTITION, "clock", "last_offset").distinct())
-        passed = (F.col("record_offset") <= F.col("last_offset")).eqNullSafe(True)
-        newest = max_before(F.when(~passed, F.col("tick")))
-        timed = with_running(events.join(progress, PARTITION, "left"), PARTITION, ["record_offset"], newest=newest)
-        reason = F.when(passed, REDELIVERED).when(F.col("tick").isNull(), UNTIMED).when(self._is_closed(), LATE)
-        return timed.withColumn("clock", F.greatest("clock", "newest")).withColumn("reason", reason)
+        clocks = broadcast_if_small(state.select(*PARTITION, "clock").distinct())
+        timed = with_running(events, PARTITION, ["record_offset"], newest=max_before("tick"))
+        clocked = timed.join(clocks, PARTITION, "left").withColumn("clock", F.greatest("clock", "newest"))
+        return clocked.withColumn("reason", F.when(F.col("tick").isNull(), UNTIMED).when(self._is_closed(), LATE))

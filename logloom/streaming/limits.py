@@ -11,18 +11,22 @@ from pyspark.sql import functions as F
 
 from logloom.model import POSITION
 from logloom.operators.running import row_number, with_running
+from logloom.operators.throttling import Throttle, throttled
 from logloom.sources.stored import BatchId, StoredTable
-from logloom.streaming.runner import RunOptions, run_batches
+from logloom.streaming.once import Transform, run_once_each
+from logloom.streaming.runner import RunOptions
 
 
 @dataclass(frozen=True)
 class Limits:
-    """After how many records a run ends early."""
+    """After how many records a run ends early, and how many it writes at a time. Copies never count."""
 
     max_records: int | None = None
     """Stop after this many; the next run begins with the record after them."""
     fail_after: int | None = None
     """Crash after writing this many, before committing; the next run gets their whole batch again."""
+    per_write: Throttle | None = None
+    """Cut each micro-batch, in log order, into writes of at most this size."""
 
 
 class InjectedFailure(RuntimeError):
@@ -39,11 +43,15 @@ def consume(
     folder: str,
     options: RunOptions = RunOptions(),
     limits: Limits = Limits(),
+    prepare: Transform | None = None,
 ) -> int:
-    """Hand a stream of records to ``write`` at least once, and return how many this run has handed over."""
+    """Hand a stream's records to ``write`` at least once, and return how many this run has handed over.
+
+    ``prepare`` adds columns to the records, and is computed once however often ``write`` reads them.
+    """
     consumer = _Consumer(write, limits, StoredTable(records.sparkSession, f"{folder}/stops", records.schema))
     try:
-        run_batches(records, consumer.handle, folder, options)
+        run_once_each(records, consumer.handle, folder, options, prepare=prepare)
     except StreamingQueryException:
         if not consumer.stopped:
             raise
@@ -67,7 +75,9 @@ class _Consumer:
         limits = [limit for limit in (self.limits.max_records, self.limits.fail_after) if limit is not None]
         end = min([size, *(start + limit - self.consumed for limit in limits)])
         if start < end:
-            self.write(records if end - start == size else _between(records, start, end))
+            due = records if end - start == size else _between(records, start, end)
+            for part in throttled(due, self.limits.per_write) if self.limits.per_write else [due]:
+                self.write(part)
         self.consumed += end - start
         if self.consumed == self.limits.fail_after:
             raise InjectedFailure(f"crash drill after {self.consumed} records, before the commit")

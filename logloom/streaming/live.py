@@ -16,17 +16,25 @@ from logloom.model import LOG_ORDER
 from logloom.operators.indexing import DOCUMENT, index_writes
 from logloom.operators.keyed import last_per_key
 from logloom.operators.retries import Destination, RetryPolicy
+from logloom.operators.throttling import Throttle
 from logloom.sources.broker import Broker
 from logloom.sources.database import Database
 from logloom.sources.dead_letters import DeadLetters
+from logloom.sources.folders import BatchSize
 from logloom.sources.log import StoredLog
 from logloom.streaming.limits import Limits, consume
 from logloom.streaming.runner import RunOptions
 
+RELAY_LIMITS = Limits(per_write=Throttle(max_records=5_000_000, max_bytes=1 << 30))
+
 
 def relay(log: StoredLog, broker: Broker, folder: str, options: RunOptions = RunOptions()) -> int:
-    """Forward a stored log's new records to a broker, at least once; returns how many."""
-    return consume(log.read_stream(), broker.write, folder, options)
+    """Forward a stored log's new records to a broker, at least once; returns how many.
+
+    The files of one write are in no order, so the backlog is cut by offset instead, into `RELAY_LIMITS`. That also
+    bounds what one task sends for a hot key.
+    """
+    return consume(log.read_stream(BatchSize(max_bytes=None)), broker.write, folder, options, RELAY_LIMITS)
 
 
 def publish_database(
@@ -54,7 +62,7 @@ class LiveIndexer:
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions(), limits: Limits = Limits()) -> int:
         """Consume a stream of row topics in which each partition arrives in order; returns the records read."""
-        return consume(index_writes(records), self._write, self.folder, options, limits)
+        return consume(records, self._write, self.folder, options, limits, prepare=index_writes)
 
     def _write(self, writes: DataFrame) -> None:
         # With one write per document and batch, retries cannot put a document's versions out of order.

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from logloom.functions.json_values import encode
 from logloom.functions.times import now
 from logloom.model import PARTITION
-from logloom.operators.keyed import distinct_records
 from logloom.operators.mirroring import HEARTBEATS, MIRRORED_TOPICS, PRIMARY, mirrored_name, original_name
-from logloom.operators.offsets import offset_ranges
 from logloom.operators.reading import matching_topics
 from logloom.operators.routing import SOURCE_COLUMNS, derived_from
 from logloom.sources.log import StoredLog
 from logloom.sources.stored import BatchId, StoredTable
 from logloom.sources.tables import SCHEMAS
+from logloom.streaming.once import unseen_records
 from logloom.streaming.runner import RunOptions, run_batches
 
 HEARTBEAT_INTERVAL_S = 10
@@ -39,33 +38,19 @@ class TopicMirror:
         self._last_beat = -math.inf
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
-        """Consume a stream of the origin's log."""
+        """Consume a stream of the origin's log. A record that arrives after higher offsets is appended after them."""
         allowed = matching_topics(records, self.pattern).withColumn("topic", mirrored_name(self.origin))
         run_batches(allowed, self._copy, self.folder, options, while_running=self._beat)
 
     def _copy(self, records: DataFrame, batch: BatchId) -> None:
         if not self.target.holds(batch):
-            self._publish_unseen(records, batch)
+            new = unseen_records(self.target, records, stored_as=[*PARTITION, "source_offset"])
+            self.target.publish(derived_from(new.rows).checkpoint(), ["source_offset"], batch, new.marks)
         pairs = self.target.read_last().withColumns(
             {"topic": original_name(self.origin), "target_offset": F.col("record_offset"), "synced_at": now()}
         )
         self.syncs.append(pairs, batch)
 
-    def _publish_unseen(self, records: DataFrame, batch: BatchId) -> None:
-        """The mirror remembers one offset per partition, and consults the target only about records below it."""
-        ends = self.target.marks().get("source_ends", {})
-        revisited = []
-        for topic, partition, first, end in offset_ranges(records).collect():
-            name = f"{topic}/{partition}"
-            if first < ends.get(name, first):
-                revisited.append(first)
-            ends[name] = max(end, ends.get(name, end))
-        unseen = derived_from(distinct_records(records))
-        if revisited:
-            copied = self.target.read().where(F.col("source_offset") >= min(revisited))
-            unseen = unseen.join(copied, [*PARTITION, "source_offset"], "left_anti")
-        self.target.publish(unseen, ["source_offset"], batch, marks={"source_ends": ends})
-
     def _beat(self) -> None:
         if time.monotonic() - self._last_beat < HEARTBEAT_INTERVAL_S:
             return

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logloom.model import POSITION
-from logloom.operators.skew import drop_nearby_repeats
 from logloom.session import SHUFFLE_PARTITIONS, settings, task_count
+from logloom.sources.folders import BatchSize
 from logloom.sources.stored import BatchId
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
@@ -30,34 +28,12 @@ _WATCH_INTERVAL_S = 1
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How long a streaming job runs and how long it remembers."""
+    """How long a streaming job runs and how much it takes at a time."""
 
     interval_s: float | None = None
     """Look for new input this often and never end. By default the job handles what is there and returns."""
-    copy_horizon_s: int | None = None
-    """Promise that copies arrive within this time of one another, so that older positions can be forgotten."""
-
-
-def drop_copies(stream: DataFrame, options: RunOptions, identity: Sequence[str] = tuple(POSITION)) -> DataFrame:
-    """Let each ``identity`` through once, in whatever order its copies arrive.
-
-    Without a horizon that takes one small entry in the state store per identity. A horizon is measured by
-    arrival, not by any time in the data, so that no late record is ever dropped.
-    """
-    thinned = drop_nearby_repeats(stream, identity)
-    if options.copy_horizon_s is None:
-        return thinned.dropDuplicates(list(identity))
-    stamped = thinned.withColumn("_arrived_at", F.current_timestamp())
-    bounded = stamped.withWatermark("_arrived_at", f"{options.copy_horizon_s} seconds")
-    return bounded.dropDuplicatesWithinWatermark(list(identity)).drop("_arrived_at")
-
-
-def run_to_table(stream: DataFrame, folder: str, options: RunOptions = RunOptions()) -> DataFrame:
-    """Append a stream exactly once to a Parquet table in ``folder``, and return everything that it holds."""
-    rows = f"{folder}/rows"
-    writer = stream.writeStream.format("parquet").option("path", rows)
-    _run(stream.sparkSession, writer, folder, options)
-    return stream.sparkSession.read.schema(stream.schema).parquet(rows)
+    batch_size: BatchSize = BatchSize()
+    """For the queries that open their own streams."""
 
 
 def run_batches(
@@ -67,23 +43,24 @@ def run_batches(
     options: RunOptions = RunOptions(),
     output_mode: str = "append",
     while_running: Callable[[], None] | None = None,
+    pin: bool = False,
 ) -> None:
     """Call ``handle`` with each micro-batch that has rows.
 
     After a crash the last batch is handed over again under the same id, which stored tables use to skip it.
-    ``while_running`` is called about once a second, also while no input arrives.
+    ``while_running`` is called about once a second, also while no input arrives. A stream with state, or a handler
+    that reads its rows several times, needs ``pin``: the batch is then computed once, into the checkpoint folder.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # However often the handler reads the rows, and whichever executor is lost meanwhile, the stream's state
-        # advances once and the rows stay the same.
-        pinned = rows.checkpoint()
-        if pinned.isEmpty():
+        if pin:
+            rows = rows.checkpoint()
+        if rows.isEmpty():
             return
         spark = rows.sparkSession
         # A stateful stream has adaptive execution turned off, but a handler's queries are plain batch ones.
         with settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            handle(pinned, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            handle(rows, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     _run(stream.sparkSession, writer, folder, options, while_running)

@@ -1,7 +1,6 @@
 """Sinks that keep the latest record per key in a stored table.
 
-The log position is each row's version, so copies, redelivery and the order of arrival change nothing, and the
-streams themselves need no state.
+The log position is each row's version, so copies, redelivery and the order of arrival change nothing.
 """
 
 from __future__ import annotations
@@ -46,7 +45,7 @@ class IndexSink:
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions(), limits: Limits = Limits()) -> int:
         """Consume a stream of row topics; returns the number of records read."""
-        return consume(index_writes(records), self._write, self.folder, options, limits)
+        return consume(records, self._write, self.folder, options, limits, prepare=index_writes)
 
     def _write(self, writes: DataFrame) -> None:
         self.indexes.upsert(accepted_documents(writes))
@@ -63,7 +62,7 @@ class OrderStateSink:
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions(), limits: Limits = Limits()) -> int:
         """Consume a stream of one topic's order events; returns the number of records read."""
-        return consume(order_states(records), self._write, self.folder, options, limits)
+        return consume(records, self._write, self.folder, options, limits, prepare=order_states)
 
     def _write(self, states: DataFrame) -> None:
         self.orders.upsert(states.where(F.col("error").isNull()))

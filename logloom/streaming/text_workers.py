@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 from logloom.functions import json_values
 from logloom.model import ENRICHED_SENTENCE, LOG_ORDER, WORD_SNAPSHOT
 from logloom.operators import words
-from logloom.operators.keyed import last_per_key
+from logloom.operators.leaderboard import ranking
 from logloom.operators.retention import replay_changelog
-from logloom.operators.routing import SOURCE_COLUMNS, at_source_position, derived_from, route_by_key
+from logloom.operators.routing import SOURCE_COLUMNS, SOURCE_ORDER, at_source_position, derived_from, route_by_key
+from logloom.sources.keyed_table import TotalsTable
 from logloom.sources.log import StoredLog
-from logloom.sources.stored import BatchId, StoredTable
-from logloom.streaming.runner import RunOptions, drop_copies, run_batches
+from logloom.sources.stored import BatchId
+from logloom.streaming.once import run_once_each, unseen_records
+from logloom.streaming.runner import RunOptions, run_batches
 
 CHANGELOG_TOPIC = "word-counts-changelog"
 
-_LEADER_SCHEMA = "word_rank int, word string, word_count bigint, first_seen array<bigint>"
+_TOTALS = "word string, word_count bigint, first_seen array<bigint>"
 
 
 class SentenceEnricher:
@@ -31,10 +34,7 @@ class SentenceEnricher:
 
     def run(self, sentences: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Consume a stream of one topic's sentences."""
-        enriched = drop_copies(sentences, options, LOG_ORDER).select(
-            F.lit(words.ENRICHED_TOPIC).alias("topic"), *LOG_ORDER, words.enriched_json().alias("record_value")
-        )
-        run_batches(derived_from(enriched), self._write, self.folder, options)
+        run_batches(sentences.select(*LOG_ORDER, "record_value"), self._write, self.folder, options)
 
     def read(self) -> DataFrame:
         """The published sentences, decoded and identified by their input position."""
@@ -42,8 +42,13 @@ class SentenceEnricher:
         lengths = {name: F.col(name).cast("int") for name in ("word_count", "char_count")}
         return decoded.select(*LOG_ORDER, *json_values.field_names(ENRICHED_SENTENCE)).withColumns(lengths)
 
-    def _write(self, enriched: DataFrame, batch: BatchId) -> None:
-        self.output.publish(enriched, ["source_offset"], batch)
+    def _write(self, sentences: DataFrame, batch: BatchId) -> None:
+        if self.output.holds(batch):
+            return
+        new = unseen_records(self.output, sentences, LOG_ORDER, stored_as=SOURCE_ORDER)
+        columns = {"topic": F.lit(words.ENRICHED_TOPIC), "record_value": words.enriched_json()}
+        enriched = derived_from(new.rows.checkpoint()).withColumns(columns)
+        self.output.publish(enriched, ["source_offset"], batch, new.marks)
 
 
 class WordCounter:
@@ -53,17 +58,18 @@ class WordCounter:
         self.folder = folder
         self.changelog = StoredLog(spark, f"{folder}/changelog")
         self.snapshots = StoredLog(spark, f"{folder}/snapshots")
-        self._leaders = StoredTable(spark, f"{folder}/leaders", _LEADER_SCHEMA)
+        self._totals = TotalsTable(spark, f"{folder}/totals", _TOTALS, ["word"], word_count=F.sum, first_seen=F.min)
 
     def run(
         self, sentences: DataFrame, options: RunOptions = RunOptions(), order: Sequence[Column] | None = None
     ) -> None:
         """Consume a stream of one topic's sentences.
 
-        ``order`` says which word was seen first when counts tie; see `words.occurrences`.
+        ``order`` says which word was seen first when counts tie, and which sentence is a batch's last; see
+        `words.sentence_order`.
         """
-        counts = words.word_counts(words.occurrences(drop_copies(sentences, options, LOG_ORDER), order))
-        run_batches(counts, self._write, self.folder, options, output_mode="update")
+        count = partial(self._count, order or words.sentence_order())
+        run_once_each(sentences, count, self.folder, options, LOG_ORDER)
 
     def counts(self) -> DataFrame:
         """Every word's count, restored from the changelog."""
@@ -75,26 +81,37 @@ class WordCounter:
         entries = json_values.decode(self.snapshots.read_last(), WORD_SNAPSHOT).select(F.posexplode("top_words"))
         return entries.select((F.col("pos") + 1).alias("word_rank"), "col.word", F.col("col.count").alias("word_count"))
 
-    def _write(self, changed: DataFrame, batch: BatchId) -> None:
-        changes = changed.select(
-            F.lit(CHANGELOG_TOPIC).alias("topic"),
-            F.col("word").alias("record_key"),
-            F.col("word_count").alias("record_value"),
-            F.xxhash64("word").alias("any_order"),
-        )
-        self.changelog.publish(route_by_key(changes), ["any_order"], batch)
-        # Counts only grow, so the new leaders are among the old ones and the best of the words that changed.
-        contenders = words.leaders(changed).unionByName(self._leaders.read_last())
-        self._leaders.append(words.leaders(last_per_key(contenders, ["word"], ["word_count"])), batch)
-        self.snapshots.store(self._snapshot(), batch)
-
-    def _snapshot(self) -> DataFrame:
-        """All snapshots share one partition, so that readers can tell which is the latest."""
-        entry = F.struct("word", F.col("word_count").alias("count")).alias("entry")
-        board = F.sort_array(F.collect_list(F.struct("word_rank", entry)))["entry"]
-        return self._leaders.read_last().agg(
+    def _count(self, order: Sequence[Column], sentences: DataFrame, batch: BatchId) -> None:
+        if self._totals.holds(batch):
+            return
+        added = words.word_counts(sentences, order=order).checkpoint()
+        changed = self._totals.after_upsert(added) if self._totals.exists() else added
+        as_record = {
+            "topic": F.lit(CHANGELOG_TOPIC),
+            "record_key": F.col("word"),
+            "record_value": F.col("word_count"),
+            "any_order": F.xxhash64("word"),
+        }
+        changes = route_by_key(changed.withColumns(as_record)).checkpoint()
+        self.changelog.publish(changes, ["any_order"], batch)
+        self._write_snapshot(changes, sentences.orderBy(*map(F.desc, order)).limit(1), batch)
+        # The totals go last: until they are written, a repeated batch works out the same changes.
+        self._totals.upsert(added, batch)
+
+    def _write_snapshot(self, changed: DataFrame, last_sentence: DataFrame, batch: BatchId) -> None:
+        """All snapshots share one partition, so that readers can tell which is the latest.
+
+        Counts only grow, so the new leaders are among the old ones, which are stored with their snapshot, and the
+        best of the words that changed.
+        """
+        best = changed.select("word", "word_count", "first_seen").orderBy(*ranking()).take(words.TOP_SIZE)
+        contenders = {entry[0]: entry for entry in [*self.snapshots.marks().get("leaders", []), *best]}
+        leaders = sorted(contenders.values(), key=lambda entry: (-entry[1], entry[2]))[: words.TOP_SIZE]
+        entries = (F.struct(F.lit(word).alias("word"), F.lit(count).alias("count")) for word, count, _ in leaders)
+        snapshot = last_sentence.select(
             F.lit(words.SNAPSHOT_TOPIC).alias("topic"),
             F.lit(0).alias("partition_no"),
             F.lit(self.snapshots.last_commit()).alias("record_offset"),
-            words.snapshot_json(board, F.lit(None).cast("string")).alias("record_value"),
+            words.snapshot_json(F.array(*entries), F.col("record_value")).alias("record_value"),
         )
+        self.snapshots.store(snapshot, batch, {"leaders": leaders})

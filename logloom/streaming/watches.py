@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.times import instant, plus_seconds
+from logloom.functions.times import plus_seconds
 from logloom.model import GROUP_PARTITION, POSITION
+from logloom.operators import traffic
 from logloom.operators.keyed import union_all
 from logloom.operators.lag import topic_lag
 from logloom.operators.propagation import COMPLETE, DEADLINE_S, ROW, arrivals
-from logloom.operators.traffic import processing_rates, record_sizes, windowed_rates
-from logloom.sources.keyed_table import KeyedTable
+from logloom.operators.skew import broadcast_if_small
+from logloom.sources.keyed_table import KeyedTable, TotalsTable
 from logloom.sources.stored import BatchId, StoredTable
-from logloom.streaming.runner import RunOptions, drop_copies, run_batches
+from logloom.streaming.once import run_once_each
+from logloom.streaming.runner import RunOptions, run_batches
 
 LAG_SCHEMA = """
     group_id string, topic string, total_lag bigint,
@@ -48,7 +53,7 @@ class LagWatch:
                 F.max_by("committed_offset", "commit_id").alias("committed_offset"),
             )
         )
-        run_batches(latest, self._report, self.folder, options, output_mode="complete")
+        run_batches(latest, self._report, self.folder, options, output_mode="complete", pin=True)
 
     def read(self) -> DataFrame:
         """The latest report."""
@@ -65,7 +70,7 @@ class PropagationWatch:
 
     A watermarked stream join would drop what arrives late and leave the newest rows undecided. Instead every
     sighting is stored by day, and each batch decides just the rows that it touches again, from the stored
-    sightings around its own times. An outcome is thus always the best known so far.
+    sightings of the days around its own times. An outcome is thus always the best known so far.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deadline_s: int = DEADLINE_S) -> None:
@@ -77,7 +82,8 @@ class PropagationWatch:
     def run(self, inserts: DataFrame, seen: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Follow a stream of `inserted_rows` and a stream of their `sightings`."""
         created = inserts.select(*ROW, F.lit(_IN_SOURCE).alias("stage"), F.col("created_at").alias("seen_at"))
-        run_batches(created.unionByName(seen).dropna(subset=["seen_at"]), self._update, self.folder, options)
+        news = created.unionByName(seen).dropna(subset=["seen_at"])
+        run_batches(news, self._update, self.folder, options, pin=True)
 
     def overdue(self, now: Column) -> DataFrame:
         """The rows whose deadline has passed at ``now`` without both stages having seen them."""
@@ -86,25 +92,24 @@ class PropagationWatch:
 
     def _update(self, news: DataFrame, batch: BatchId) -> None:
         self._sightings.append(news.distinct().withColumn("seen_on", F.to_date("seen_at")), batch)
-        first, last = news.agg(F.min("seen_at").cast("string"), F.max("seen_at").cast("string")).first()
-        start, end = plus_seconds(instant(first), -self.deadline_s), plus_seconds(instant(last), self.deadline_s)
-        nearby = self._sightings.read().where(
-            F.col("seen_on").between(F.to_date(start), F.to_date(end)) & F.col("seen_at").between(start, end)
-        )
-        # Only rows created up to the batch's last time have their whole deadline inside the span that was read.
-        affected = nearby.where((F.col("stage") == _IN_SOURCE) & (F.col("seen_at") <= instant(last)))
+        # One row per day of the calendar at most, however many sightings there are.
+        touched_days = news.select(F.explode(_days_around("seen_at", -self.deadline_s, self.deadline_s))).distinct()
+        days = [day for (day,) in touched_days.collect()]
+        touched_rows = broadcast_if_small(news.select(*ROW).distinct())
+        nearby = self._sightings.read().where(F.col("seen_on").isin(days)).join(touched_rows, ROW, "left_semi")
+        # A row whose deadline reaches outside the days that were read cannot be affected by this batch.
+        is_covered = F.forall(_days_around("seen_at", 0, self.deadline_s), lambda day: day.isin(days))
+        affected = nearby.where((F.col("stage") == _IN_SOURCE) & is_covered)
         inserts = affected.select(*ROW, F.col("seen_at").alias("created_at"))
-        touched = inserts.join(news.select(*ROW).distinct(), ROW, "left_semi")
-        seen = nearby.where(F.col("stage") != _IN_SOURCE)
-        self.outcomes.upsert(arrivals(touched, seen, self.deadline_s), batch)
+        self.outcomes.upsert(arrivals(inserts, nearby.where(F.col("stage") != _IN_SOURCE), self.deadline_s), batch)
 
 
 def watch_topic_throughput(
     records: DataFrame, folder: str, options: RunOptions = RunOptions(), window_s: int = 60
 ) -> DataFrame:
     """Keep a table of each topic's records and bytes per window, in which late records count however late."""
-    windows = windowed_rates(drop_copies(record_sizes(records).drop("key_bytes"), options), window_s)
-    return _keep_windows(windows, "topic", folder, options)
+    sizes, add_up = traffic.record_sizes(records).drop("key_bytes"), partial(traffic.window_volumes, window_s=window_s)
+    return traffic.with_volume_rates(_keep_windows(sizes, POSITION, add_up, "topic", folder, options), window_s)
 
 
 def watch_processing_rates(
@@ -112,11 +117,26 @@ def watch_processing_rates(
 ) -> DataFrame:
     """Keep a table of each group's successes and failures per sliding window."""
     outcomes = attempts.select("attempt_id", "group_id", "processed_at", "error_message")
-    windows = processing_rates(drop_copies(outcomes, options, ["attempt_id"]), window_s, slide_s)
-    return _keep_windows(windows, "group_id", folder, options)
+    add_up = partial(traffic.window_outcomes, window_s=window_s, slide_s=slide_s)
+    windows = _keep_windows(outcomes, ["attempt_id"], add_up, "group_id", folder, options)
+    return traffic.with_outcome_rates(windows, window_s)
+
+
+def _keep_windows(
+    stream: DataFrame,
+    position: Sequence[str],
+    add_up: Callable[[DataFrame], DataFrame],
+    subject: str,
+    folder: str,
+    options: RunOptions,
+) -> DataFrame:
+    """Add each batch's own sums to a stored table, so that a window costs nothing while no record falls into it."""
+    schema, keys = add_up(stream).schema, ["window_start", subject]
+    sums = {name: F.sum for name in schema.names if name not in keys}
+    table = TotalsTable(stream.sparkSession, f"{folder}/windows", schema, keys, **sums)
+    run_once_each(stream, lambda rows, batch: table.upsert(add_up(rows), batch), folder, options, position)
+    return table.read()
 
 
-def _keep_windows(windows: DataFrame, subject: str, folder: str, options: RunOptions) -> DataFrame:
-    table = KeyedTable(windows.sparkSession, f"{folder}/windows", windows.schema, ["window_start", subject])
-    run_batches(windows, table.upsert, folder, options, output_mode="update")
-    return table.read()
+def _days_around(time: str, from_s: int, to_s: int) -> Column:
+    return F.sequence(F.to_date(plus_seconds(time, from_s)), F.to_date(plus_seconds(time, to_s)))

@@ -6,18 +6,23 @@ import importlib
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import threading
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logloom.plans.catalog import QUERIES
+from logloom.sources.folders import Folder
 from logloom.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 10)
@@ -68,6 +73,21 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+@contextmanager
+def crash_after_one_write() -> Iterator[None]:
+    """The stream in the ``with`` block must fail, right after its handler, which has a thread of its own, commits."""
+    rename = Folder.rename
+
+    def rename_and_crash(folder: Folder, name: str, new_name: str) -> None:
+        rename(folder, name, new_name)
+        if threading.current_thread() is not threading.main_thread():
+            raise RuntimeError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(Folder, "rename", rename_and_crash)
+        yield
+
+
 def run_sql(folder: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the input tables in ``folder``."""
     connection = duckdb.connect()

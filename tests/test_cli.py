@@ -74,6 +74,11 @@ def test_monitor_shows_each_record_once(run):
     assert run("monitor DATA STORE") == ""
 
 
+def test_monitor_and_subscription_can_skip_the_history_for_good(run):
+    assert run("monitor DATA STORE --start latest") == run("monitor DATA STORE") == ""
+    assert "|payments|" not in run("subscribe DATA STORE --topics payments --start latest")
+
+
 @pytest.mark.parametrize(
     ("line", "expected"),
     [
@@ -81,6 +86,9 @@ def test_monitor_shows_each_record_once(run):
         ("index-flow DATA STORE", "|orders-index|147|"),
         ("sentence-flow DATA STORE", "|transform|"),
         ("subscribe DATA STORE --pattern pay.*", "|payments|"),
+        ("tail DATA STORE --group g --topics payments", "|payments|"),
+        ("replay DATA STORE --topics payments --records-per-write 100000", "holds 1 batches"),
+        ("failover-drill DATA STORE --group nobody --topic payments --standby nowhere", "lost|"),
         ("dashboard DATA", "|customers|39|"),
         ("producer-runs DATA", "|ms_per_message|"),
     ],

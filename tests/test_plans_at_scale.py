@@ -50,6 +50,24 @@ def test_topic_partitions_and_offset_reach_the_scan(spark, generated, full_plans
     assert "GreaterThanOrEqual(record_offset,500)" in pushed
 
 
+def test_tokens_are_counted_by_hash(spark, generated):
+    above_tokens = plan_of(QUERIES["top_words"](spark, str(generated))).rpartition("Generate posexplode")[0]
+    assert re.findall(r"\w+Aggregate", above_tokens)[-2:] == ["HashAggregate"] * 2
+
+
+def test_deduplicating_events_shuffles_values_once(spark, generated):
+    result = QUERIES["dedupe_events"](spark, str(generated))
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) == 2 and "value" not in shuffled[0]
+
+
+def test_key_skew_reads_the_log_once(spark, generated):
+    result = QUERIES["key_skew"](spark, str(generated))
+    result.collect()
+    assert plan_of(result).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_a_log_in_topic_folders_streams_with_its_topics(spark, tmp_path):
     records = frame(spark, "topic_records", [record("a", 0, 1), record("b", 2, 3)])
     records.write.parquet(str(tmp_path / "topic_records.parquet"), partitionBy=["topic", "partition_no"])

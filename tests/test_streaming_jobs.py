@@ -2,19 +2,23 @@
 
 import json
 import os
-import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from logloom.functions.times import instant
+from logloom.operators.offsets import EARLIEST, LATEST
 from logloom.operators.propagation import sightings
 from logloom.operators.source_rows import inserted_rows
+from logloom.operators.throttling import Throttle
+from logloom.sources.folders import BatchSize
+from logloom.sources.stored import StoredTable
 from logloom.sources.tables import Tables
 from logloom.streaming import consumers, event_windows
 from logloom.streaming.flows import SentenceFlow
-from logloom.streaming.limits import Limits
+from logloom.streaming.limits import Limits, consume
 from logloom.streaming.mirror import TopicMirror
+from logloom.streaming.once import NEXT_OFFSETS, unseen_records
 from logloom.streaming.runner import RunOptions
 from logloom.streaming.sinks import IndexSink, OrderStateSink
 from logloom.streaming.text_workers import WordCounter
@@ -34,7 +38,7 @@ def arrive(spark, tmp_path):
     def add(*batches):
         for batch in batches:
             add_file(tmp_path, "topic_records", batch)
-        return Tables(spark, str(tmp_path)).record_stream(max_files_per_batch=1)
+        return Tables(spark, str(tmp_path), BatchSize(max_files=1)).record_stream()
 
     return add
 
@@ -108,14 +112,74 @@ def test_a_file_that_arrives_with_an_old_time_is_still_read(tmp_path, job, arriv
     assert tuples(consumers.subscribe(stream, job, ["t"]), "record_offset") == [(0,), (1,)]
 
 
-@pytest.mark.parametrize(("horizon_s", "times_stored"), [(3600, 1), (1, 2)])
-def test_positions_are_remembered_for_the_copy_horizon_only(job, arrive, horizon_s, times_stored):
-    options = RunOptions(copy_horizon_s=horizon_s)
-    consumers.subscribe(arrive([record("t", 0, 0)] * 2), job, ["t"], options=options)
-    time.sleep(2.5)
-    stream = arrive([record("t", 0, 1, seconds=-(10**8))], [record("t", 0, 2)], [record("t", 0, 0)])
-    stored = consumers.subscribe(stream, job, ["t"], options=options)
-    assert tuples(stored, "record_offset") == [(0,)] * times_stored + [(1,), (2,)]
+def test_a_resend_is_dropped_however_many_batches_and_years_later(job, arrive):
+    def sent(offset, event_id):
+        return [record("t", offset % 2, offset, None, {"event_id": event_id}, seconds=offset * 10**8)]
+
+    consumers.audit_events(arrive(sent(0, "a") + sent(2, "a")), job)
+    audit = consumers.audit_events(arrive(sent(3, "b"), sent(5, "a") + sent(0, "a")), job)
+    assert tuples(audit, "event_id", "record_offset") == [("a", 0), ("b", 3)]
+
+
+def test_only_a_batch_that_reaches_back_reads_stored_positions(spark, job):
+    table = StoredTable(spark, job, "topic string, partition_no int, record_offset bigint")
+
+    def store(*places):
+        new = unseen_records(table, frame(spark, "topic_records", [record("t", *place) for place in places]))
+        plan = new.rows._jdf.queryExecution().executedPlan().toString()
+        table.append(new.rows, marks=new.marks)
+        return "FileScan" in plan, tuples(table.read_last(), "partition_no", "record_offset")
+
+    assert store((0, 5), (0, 5), (0, 90)) == (False, [(0, 5), (0, 90)])
+    assert store((0, 91), (1, 5)) == (False, [(0, 91), (1, 5)])
+    assert store((0, 5), (0, 6), (1, 6)) == (True, [(0, 6), (1, 6)])
+    assert sorted(table.marks()[NEXT_OFFSETS]) == [["t", 0, 92], ["t", 1, 7]]
+
+
+def test_copies_do_not_count_towards_a_limit(job, arrive):
+    stream = arrive(*([record("t", 0, offset) for offset in offsets] for offsets in ([0, 0, 0, 1, 2], [1, 3, 4])))
+    writes = []
+    limits = Limits(max_records=4, per_write=Throttle(max_records=2))
+    assert consume(stream, lambda rows: writes.append(tuples(rows, "record_offset")), job, limits=limits) == 4
+    assert writes == [[(0,), (1,)], [(2,)], [(3,)]]
+
+
+def test_a_group_that_starts_at_latest_gets_only_later_records_also_after_a_stop(spark, tmp_path, job, arrive):
+    def join(group, start):
+        return consumers.GroupConsumer(job, Tables(spark, str(tmp_path)).records(), group, start=start)
+
+    arrive([record("t", 0, 3), record("t", 0, 7), record("_system", 0, 0)])
+    first = join("new", LATEST)
+    assert tuples(first.positions.read()) == [("new", "t", 0, 8)]
+    first.run(arrive([record("t", 0, 7), record("t", 0, 8, seconds=-(10**8))]))
+
+    stream = arrive([*(record("t", 0, offset) for offset in (3, 8, 9)), record("t", 1, 0), record("_system", 0, 1)])
+    second = join("new", LATEST)
+    second.run(stream)
+    delivered = tuples(second.delivered.read(), "partition_no", "record_offset", "run_no")
+    assert delivered == [(0, 8, 1), (0, 9, 2), (1, 0, 2)]
+    assert tuples(second.positions.read()) == [("new", "t", 0, 10), ("new", "t", 1, 1)]
+    assert join("old", EARLIEST).positions.read().isEmpty() and join("old", LATEST).positions.read().isEmpty()
+
+
+def test_a_batch_of_stop_words_gets_a_snapshot_with_its_last_sentence(spark, job, arrive):
+    texts = enumerate([["the"], ["fig", "a pear"], ["and", "of it"]])
+    counter = WordCounter(spark, job)
+    counter.run(arrive(*([record("s", no, n, None, text) for n, text in enumerate(own)] for no, own in texts)))
+    snapshots = [json.loads(value) for _, value in tuples(counter.snapshots.read(), "record_offset", "record_value")]
+    assert [(own["sentence"], len(own["top_words"])) for own in snapshots] == [("the", 0), ("a pear", 2), ("of it", 2)]
+
+
+def test_event_windows_show_every_straggler_and_sum_every_amount(spark, job, arrive):
+    def event(offset, seconds, amount, version=1):
+        value = {"event_version": version, "occurred_at": at(seconds).isoformat(), "data": {"amount": amount}}
+        return record("e", 0, offset, None, value, seconds)
+
+    first = [event(5, 1, 2e16), event(9, 100, "2.50", version=3)]
+    windows = event_windows.EventWindows(spark, job, window_s=60, allowed_lateness_s=10)
+    windows.run(arrive(first, [*first, event(1, 2, 7.0), event(7, 90, 0.001)]))
+    totals = tuples(windows.read(), "window_start", "event_count", "amount", "late_events")
+    assert totals == [(at(0), 1, 2e16, 1), (at(60), 2, 2.501, 0)]
 
 
 def test_word_counter_logs_only_changes_and_a_snapshot_per_batch(spark, job, arrive):
@@ -138,8 +202,8 @@ def test_sentence_flow_catches_up_without_repeating_itself(spark, job):
     assert tuples(shown, "kind", "preview", "top_five") == [
         ("transform", "one two", None),
         ("transform", "two three", None),
-        ("word-count", "", "one=1, two=1"),
-        ("word-count", "", "two=2, one=1, three=1"),
+        ("word-count", "one two", "one=1, two=1"),
+        ("word-count", "two three", "two=2, one=1, three=1"),
     ]
     assert set(tuples(flow.producer.log.read(), "record_key")) == {("sentence-1",), ("sentence-2",)}
 
@@ -168,7 +232,6 @@ def test_event_windows_close_leave_the_state_and_divert_what_is_late(spark, job,
     assert tuples(windows.closed.read(), "window_start", "event_count") == [(at(0), 2)]
     assert tuples(windows.open_windows(), "window_start", "event_count") == [(at(60), 2), (at(10**7 - 40), 1)]
     assert tuples(windows.diverted.read(), "record_offset", "reason") == [
-        (3, event_windows.REDELIVERED),
         (5, event_windows.LATE),
         (6, event_windows.UNTIMED),
     ]

@@ -6,19 +6,20 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from logloom.plans import quality_sql, words_sql
+from logloom.plans import consuming_sql, quality_sql, words_sql
 from logloom.plans.catalog import QUERIES
-from logloom.sources.stored import StoredTable
+from logloom.sources.folders import BatchSize
 from logloom.sources.tables import SCHEMAS
-from tests.support import add_file, assert_matches_sql, run_sql, sql_of
+from logloom.streaming.runner import RunOptions
+from tests.support import add_file, assert_matches_sql, crash_after_one_write, run_sql, sql_of
 
 PIECES = 3
 
 # What a query streams besides the log.
 OTHER_STREAMS = {
     "consumer_lag_watch_stream": ["offset_commits"],
+    "failover_end_to_end": ["remote_records"],
     "sliding_throughput_stream": ["consumer_attempts"],
     "track_propagation_stream": ["src_orders", "index_documents"],
 }
@@ -30,6 +31,7 @@ FIXED_PARTS = {
     "curate_order_events_stream": quality_sql.CURATED_EVENT_KEYS,
     "dedupe_events_stream": quality_sql.AUDITED_EVENT_KEYS,
     "enrich_sentences_stream": words_sql.ENRICHED_SENTENCE_FIELDS,
+    "throttled_replay_stream": consuming_sql.REPLAYED_RECORDS,
 }
 
 
@@ -45,39 +47,26 @@ def pieces_of(table, in_offset_order):
     return [table.take(places[start:end] + draw.sample(places[:start], start // 4)) for start, end in pairwise(cuts)]
 
 
-def crash_after_one_write(monkeypatch):
-    append = StoredTable.append
-
-    def append_and_crash(table, rows, batch=None, *args, **kwargs):
-        append(table, rows, batch, *args, **kwargs)
-        if batch is not None:
-            raise RuntimeError("made-up crash")
-
-    monkeypatch.setattr(StoredTable, "append", append_and_crash)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.endswith("_stream")])
-def test_pieces_restarts_and_a_crash_change_nothing(spark, awkward, tmp_path, monkeypatch, name):
-    data = tmp_path / "data"
+@pytest.mark.parametrize("name", [*(name for name in QUERIES if name.endswith("_stream")), "failover_end_to_end"])
+def test_pieces_restarts_and_a_crash_change_nothing(spark, awkward, tmp_path, name):
+    data, job = tmp_path / "data", tmp_path / "job"
     streamed = ["topic_records", *OTHER_STREAMS.get(name, [])]
     tables = {table: pq.read_table(awkward / f"{table}.parquet") for table in SCHEMAS}
     for table in tables.keys() - set(streamed):
         add_file(data, table, tables[table])
     pieces = {table: pieces_of(tables[table], name in IN_OFFSET_ORDER) for table in streamed}
-    run = partial(QUERIES[name], spark, str(data), folder=str(tmp_path / "job"))
+    file_by_file = RunOptions(batch_size=BatchSize(max_bytes=1))
+    run = partial(QUERIES[name], spark, str(data), folder=str(job), options=file_by_file)
 
     for piece in range(PIECES):
         for table in streamed:
             add_file(data, table, pieces[table][piece])
-        if piece == 1:
-            with monkeypatch.context() as patch:
-                crash_after_one_write(patch)
-                try:
-                    run()
-                except StreamingQueryException as error:
-                    assert "made-up crash" in str(error)
-        else:
-            result = run()
+        if piece == 0:
+            run()
+    with crash_after_one_write():
+        run()
+    result = run()
 
+    assert {len(list(commits.glob("[0-9]*"))) for commits in job.rglob("progress/commits")} == {PIECES}
     sql = FIXED_PARTS.get(name) or sql_of(name)
     assert_matches_sql(result.select(*run_sql(awkward, sql).columns), awkward, sql)
