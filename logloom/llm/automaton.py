@@ -96,7 +96,8 @@ class Automaton:
                 probability = counts[length - 1] + mass[own.history] * probability[own.suffix]
                 probability /= (seen + mass)[own.history]
             known = np.flatnonzero((counts[length - 1] > 0) | (length == 1))
-            target = first_state[length] + known if length < self._order else first_state[length - 1] + own.suffix[known]
+            is_state = length < self._order
+            target = first_state[length] + known if is_state else first_state[length - 1] + own.suffix[known]
             target[own.word[known] == END] = first_state[1] + END if self._order > 1 else _ROOT
             label = (first_state[length - 1] + own.history[known]) * self._words + own.word[known]
             arcs.append((label, target, np.log10(probability[known])))

@@ -25,6 +25,7 @@ MIN_CONTAINMENT = 0.9
 MAX_TEMPLATE_WORDS = 200_000
 
 _MIN_STRIDE = 16
+_PREFIX_SCHEMA = "rank int, place int, label string, wanted array<int>, needed int"
 
 
 class Notice(NamedTuple):
@@ -61,7 +62,9 @@ TEMPLATES = (
     Notice("cc0", "CC0 Public Domain Dedication"),
     Notice("gfdl", "under the terms of the GNU Free Documentation License"),
     Notice("gpl", "under the GNU General Public License"),
-    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Notice(
+        "isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+    ),
     Notice("lgpl", "GNU Lesser General Public License"),
     Notice("mit", "Licensed under the MIT License"),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -152,7 +155,7 @@ class _TemplateIndex:
         self._stride = max([_MIN_STRIDE, *(len(template.words()) for template in templates)])
         self._prefix_words = sorted({by_rarity[entry["rank"]] for entry in entries})
         self._ranks = literal_rows(spark, [{"word": w, "rank": r} for w, r in rank_of.items()], "word string, rank int")
-        self._prefixes = literal_rows(spark, entries, "rank int, place int, label string, wanted array<int>, needed int")
+        self._prefixes = literal_rows(spark, entries, _PREFIX_SCHEMA)
 
     def blocks_with_prefix_word(self, words: Column) -> Column:
         """The prefix filter: an array with the ``block_start`` and the ``words`` of each block that could match."""
@@ -193,5 +196,5 @@ def _by_rarity(texts: DataFrame, vocabulary: set[str]) -> list[str]:
 def _prefix_entries(template: Notice, rank_of: Mapping[str, int], min_containment: float) -> list[dict]:
     ranks = sorted({rank_of[word] for word in template.words()})
     needed = math.ceil(round(min_containment * len(ranks), 9))
-    prefix = enumerate(ranks[: len(ranks) - needed + 1])
-    return [{"rank": rank, "place": at, "label": template.label, "wanted": ranks, "needed": needed} for at, rank in prefix]
+    whole = {"label": template.label, "wanted": ranks, "needed": needed}
+    return [{"rank": rank, "place": place, **whole} for place, rank in enumerate(ranks[: len(ranks) - needed + 1])]

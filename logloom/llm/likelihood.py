@@ -30,6 +30,7 @@ ORDER = 2
 BLOCK_BYTES = 10 << 20
 SHARD_TOKENS = 2_000_000
 
+_REQUESTS = "block bigint, shard bigint, keys binary, counts binary"
 _ANSWERS = "block bigint, length int, shard bigint, counts binary, kinds bigint, tokens bigint"
 
 
@@ -65,15 +66,15 @@ def score_texts(
 
     def answers_for(length: int) -> DataFrame:
         shards = int(words if length == 1 else tokens) // shard_tokens + 1
-        asked = blocks.mapInArrow(partial(_ask, length, shards), "block bigint, shard bigint, keys binary, counts binary")
+        asked = blocks.mapInArrow(partial(_ask, length, shards), _REQUESTS)
         by_shard = asked.repartition(tasks, "shard").groupBy("shard")
         return by_shard.applyInArrow(lambda requests: _answer(length, requests), _ANSWERS)
 
     word_answers = pinned(answers_for(1))
     totals = word_answers.agg(F.sum("tokens"), F.sum("kinds")).fillna(0).first()
     answers = reduce(DataFrame.unionByName, map(answers_for, range(2, order + 1)), word_answers)
-    sides = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
-    scored = next(sides).cogroup(next(sides)).applyInArrow(
+    each_block, its_answers = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+    scored = each_block.cogroup(its_answers).applyInArrow(
         lambda block, answered: _score(block, answered, order, smoothing, *totals),
         f"doc_id {id_type}, learned_from boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "unigram_score double, score double",

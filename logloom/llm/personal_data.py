@@ -176,6 +176,5 @@ def _patterns(before: Column, after: Column) -> Column:
     right = F.regexp_extract_all(F.lower(F.substring_index(after, "\n", 1)), F.lit(_CONTEXT_WORD), 0)
     far_left, near_left = (F.concat(F.try_element_at(left, F.lit(place)), F.lit(" ")) for place in (-2, -1))
     near_right, far_right = (F.concat(F.lit(" "), F.get(right, place)) for place in (0, 1))
-    slot = F.lit("_")
-    shapes = ((far_left, near_left, slot), (near_left, slot), (near_left, slot, near_right), (slot, near_right, far_right))
-    return F.array_compact(F.array(*(F.concat(*shape) for shape in shapes)))
+    line = (far_left, near_left, F.lit("_"), near_right, far_right)
+    return F.array_compact(F.array(*(F.concat(*part) for part in (line[:3], line[1:3], line[1:4], line[2:]))))

@@ -10,7 +10,8 @@ lines AS (
     FROM (SELECT row_no, source, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM numbered)
 ),
 boilerplate AS (
-    SELECT content FROM (SELECT DISTINCT content, source FROM lines WHERE content <> '') GROUP BY 1 HAVING count(*) >= 10
+    SELECT content FROM (SELECT DISTINCT content, source FROM lines WHERE content <> '')
+    GROUP BY 1 HAVING count(*) >= 10
 ),
 rest AS (
     SELECT row_no, string_agg(line, chr(10) ORDER BY line_no) AS rest, count(*) AS n_kept
@@ -36,8 +37,8 @@ windows AS (
 ),
 repeated AS (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, phrase) > 1),
 covered AS (
-    SELECT row_no, count(DISTINCT place) AS n FROM (SELECT row_no, unnest(range(start, start + 5)) AS place FROM repeated)
-    GROUP BY 1
+    SELECT row_no, count(DISTINCT place) AS n
+    FROM (SELECT row_no, unnest(range(start, start + 5)) AS place FROM repeated) GROUP BY 1
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,

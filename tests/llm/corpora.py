@@ -20,7 +20,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def prose(seed: int, count: int, letters: str = "bdgklmnprst") -> list[str]:
     """``count`` invented words. Different seeds practically never give the same few in a row."""
     draw = random.Random(seed)
-    return ["".join(draw.choice(letters) + draw.choice("aeiou") for _ in range(draw.randint(1, 4))) for _ in range(count)]
+    sizes = (draw.randint(1, 4) for _ in range(count))
+    return ["".join(draw.choice(letters) + draw.choice("aeiou") for _ in range(size)) for size in sizes]
 
 
 def sentence(seed: int, count: int = 40) -> str:

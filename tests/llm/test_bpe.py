@@ -75,7 +75,8 @@ def test_vocabularies_with_ties_and_tokens_that_no_text_reaches(seed):
 
 
 def test_decoding_any_ids(spark, ours, library):
-    lists = [[], [50256, 64], [127], [8582, 246], [64, 10**6], *(random.Random(n).sample(range(400), 9) for n in range(40))]
+    lists = [[], [50256, 64], [127], [8582, 246], [64, 10**6]]
+    lists += [random.Random(seed).sample(range(400), 9) for seed in range(40)]
     rows = frame(spark, "doc_id bigint, token_ids array<int>", enumerate([*lists, None, [None, -1, 64]]))
     assert by_id(decode_tokens(rows, ours), "decoded_text") == [*(library.decode(ids, False) for ids in lists), "", "a"]
 

@@ -49,7 +49,8 @@ def test_query_equals_tiling_every_pair(spark, generated):
         held = [share for share in shares if share >= 0.5]
         expected.append((doc_id, bool(held), len(held), max(held, default=0.0)))
     assert any(row[1] for row in expected)
-    assert tuples(benchmark_contamination(spark, generated), "doc_id", "contaminated", "n_items", "coverage") == expected
+    flagged = benchmark_contamination(spark, generated)
+    assert tuples(flagged, "doc_id", "contaminated", "n_items", "coverage") == expected
 
 
 def test_reordered_items_are_found_in_a_benchmark_of_several_blocks(spark, without_broadcasts):
@@ -65,7 +66,8 @@ def test_reordered_items_are_found_in_a_benchmark_of_several_blocks(spark, witho
     ]
     items = [(0, " ".join(item)), *((number, sentence(10 + number, 24)) for number in range(1, 4))]
     flagged = flag_contaminated(documents(spark, texts), frame(spark, SCHEMAS["benchmark"], items), block_bytes=300)
-    assert [(row.item_id, row.n_items, row.coverage, len(row.tiles)) for row in flagged.orderBy("doc_id").collect()] == [
+    rows = flagged.orderBy("doc_id").collect()
+    assert [(row.item_id, row.n_items, row.coverage, len(row.tiles)) for row in rows] == [
         (0, 1, 1.0, 3),
         (0, 1, 0.5, 1),
         *[(None, 0, 0.0, 0)] * 3,

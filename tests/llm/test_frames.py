@@ -16,7 +16,8 @@ from tests.support import tuples
 @given(st.lists(st.text(" \t\n\v\f\r\u00a0\x1cab😀", max_size=8), min_size=2, max_size=6))
 def test_words_lie_between_ascii_white_space(texts):
     words = arrays.split_words(pa.array(texts)[1:])
-    assert arrays.as_lists(words.vocabulary.take(words.ids), words.bounds).to_pylist() == [*map(WORD.findall, texts[1:])]
+    found = arrays.as_lists(words.vocabulary.take(words.ids), words.bounds)
+    assert found.to_pylist() == [*map(WORD.findall, texts[1:])]
 
 
 @settings(deadline=None, database=None)

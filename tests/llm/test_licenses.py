@@ -20,7 +20,8 @@ def test_phrases_equal_their_definition_and_stay_among_the_labels(spark, corpus)
 @pytest.mark.parametrize("threshold", [0.7, 1.0])
 def test_the_filters_lose_no_pair(spark, without_broadcasts, threshold):
     draw, vocabulary = random.Random(1), [f"w{number}" for number in range(40)]
-    templates = [Notice(f"t{n}", " ".join(draw.sample(vocabulary, size))) for n, size in enumerate([1, 3, 5, 10, 10, 14])]
+    sizes = [1, 3, 5, 10, 10, 14]
+    templates = [Notice(f"t{number}", " ".join(draw.sample(vocabulary, size))) for number, size in enumerate(sizes)]
     texts = [draw.choices(vocabulary, range(1, 41), k=draw.randint(0, 90)) for _ in range(150)]
 
     def notices(words):
@@ -36,7 +37,8 @@ def test_the_filters_lose_no_pair(spark, without_broadcasts, threshold):
 
 def test_notices_are_found_when_wrapped_reordered_or_slightly_changed(spark):
     texts = [
-        f"{sentence(1, 27)}\n# Permission is hereby granted, free of charge,\n# to any one obtaining a copy of this software",
+        f"{sentence(1, 27)}\n# Permission is hereby granted, free of charge,\n"
+        "# to any one obtaining a copy of this software",
         "Version 2.0 of the APACHE license applies. All rights reserved.",
         "Released under the Apache License",
         f"released under {sentence(2)} the MIT license",

@@ -54,7 +54,8 @@ def test_query_equals_the_plain_model(spark, corpus):
 @pytest.mark.parametrize("order", [1, 4])
 def test_many_blocks_and_shards_give_the_same_result(spark, order):
     draw = random.Random(order)
-    texts = [" ".join(draw.choices("aAbcde", k=draw.choice([0, 1, 2, 9, 150]))) for _ in range(40)] + ["z a", "", "", ""]
+    texts = [" ".join(draw.choices("aAbcde", k=draw.choice([0, 1, 2, 9, 150]))) for _ in range(40)]
+    texts += ["z a", "", "", ""]
     scored = score_texts(documents(spark, texts), F.col("doc_id") % 4 > 0, order, block_bytes=2048, shard_tokens=40)
     found = tuples(scored.drop("learned_from", "perplexity"))
     assert_close(found, plain_scores([(n, text, n % 4 > 0) for n, text in enumerate(texts)], order))

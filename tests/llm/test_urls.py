@@ -44,7 +44,8 @@ def test_held_out_urls_are_told_apart_with_the_probability_that_noisy_labels_war
 def test_one_kind_of_label_blocks_nothing_and_the_first_of_equal_rules_wins(spark):
     pages = frame(spark, "url string, verdict string", [(f"x://{n}.example/", BLOCK) for n in range(30)])
     judged = judge_urls(pages, [Rule(BLOCK, "1.example"), Rule(ALLOW, "1.example")], fit_url_model(pages))
-    assert set(tuples(judged, "rule", "verdict", "block_probability")) == {("1.example/", BLOCK, 0.5), (None, ALLOW, 0.5)}
+    outcomes = set(tuples(judged, "rule", "verdict", "block_probability"))
+    assert outcomes == {("1.example/", BLOCK, 0.5), (None, ALLOW, 0.5)}
 
 
 @pytest.mark.parametrize("min_count", [1, 3])
