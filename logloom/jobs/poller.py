@@ -13,7 +13,9 @@ from logloom.model import DEFAULT_PARTITION_COUNT
 from logloom.operators.envelopes import INSERT, SNAPSHOT, UPDATE, envelope, published_rows
 from logloom.operators.keyed import union_all
 from logloom.operators.routing import route_by_key
+from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.log import StoredLog
+from logloom.sources.stored import BatchId
 
 # The columns by which tables can be polled.
 _MARK_TYPES = {"id": "bigint", "updated_at": "timestamp_ntz"}
@@ -65,7 +67,7 @@ class TablePoller:
         repeats. A row is an 'update' if it occurs in this log or in the older records ``history``.
         """
         marks = self.time_marks()
-        known = self.log.read().select("topic", F.col("record_key").try_cast("bigint").alias("row_id"))
+        known = self._published_ids()
         if history is not None:
             known = known.unionByName(published_rows(history).select("topic", "row_id"))
 
@@ -77,6 +79,15 @@ class TablePoller:
 
         return self._publish(union_all(changes(topic, rows) for topic, rows in tables.items()), ["updated_at", "id"])
 
+    def _published_ids(self) -> DataFrame:
+        """Each topic's ids, once. They lie beside the log and catch up with it, so no poll reads its whole history."""
+        ids = KeyedTable(self.log.spark, f"{self.log.path}-ids", "topic string, row_id bigint", ["row_id", "topic"])
+        noted, latest = ids.last_batch("log") or 0, self.log.last_commit()
+        if noted < latest:
+            news = self.log.read_after(noted).withColumn("row_id", F.col("record_key").try_cast("bigint"))
+            ids.upsert(news, BatchId("log", latest))
+        return ids.read()
+
     def _publish(self, envelopes: DataFrame, order: list[str]) -> int:
         # A live table keeps changing, so it is read once; marks and offsets both come from that one reading.
         polled = envelopes.checkpoint()

@@ -48,6 +48,10 @@ class KeyedTable:
         """Whether this micro-batch has been written already."""
         return self._table.holds(batch)
 
+    def last_batch(self, stream: str) -> int | None:
+        """The number of the latest batch that has been written for a stream."""
+        return self._table.marks().get(stream)
+
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Insert the rows with new keys, and let the others replace the rows that they outrank."""
         commit = self._table.last_commit() + 1
