@@ -254,7 +254,8 @@ def tail(spark: SparkSession, args: Arguments) -> None:
 )
 def replay(spark: SparkSession, args: Arguments) -> None:
     """Replay topics into a stored log, in writes that are limited by records and bytes."""
-    job, throttle = ThrottledReplay(spark, f"{args.store}/replay"), Throttle(args.records_per_write, args.bytes_per_write)
+    job = ThrottledReplay(spark, f"{args.store}/replay")
+    throttle = Throttle(args.records_per_write, args.bytes_per_write)
     job.run(_batched_tables(spark, args).record_stream(), args.topics, throttle, RunOptions(args.follow))
     print(f"the destination holds {job.destination.last_commit()} batches")
 

@@ -71,10 +71,11 @@ def salted_join(
     key, row = F.xxhash64(*on), F.xxhash64(*identity)
     sample = _sample(facts.select(key.alias("_key"), row.alias("_row")), _slice_count(facts) * _SAMPLES_PER_SLICE)
     counts = sample.groupBy("_key").agg(F.count("*").alias("_salts"))
-    found = counts.where(F.col("_salts") > _SAMPLES_PER_SLICE).toArrow()
-    if not found.num_rows:
+    found = counts.where(F.col("_salts") > _SAMPLES_PER_SLICE).collect()
+    if not found:
         return facts.join(lookup, list(on), how)
-    frequent = F.broadcast(facts.sparkSession.createDataFrame(found))
+    listed = _literal([entry.asDict() for entry in found], ArrayType(counts.schema))
+    frequent = F.broadcast(facts.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:

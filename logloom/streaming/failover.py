@@ -28,7 +28,7 @@ LOST = "lost"
 
 _CUT_SCHEMA = "partition_no int, committed_offset bigint, resume_offset bigint"
 
-_LEDGER_SCHEMA = """
+_LEDGER = """
     event_id string, deliveries bigint,
     first struct<phase_no: int, partition_no: int, record_offset: bigint, order_id: string, amount: double>
 """
@@ -43,7 +43,7 @@ class FailoverDrill:
     def __init__(self, spark: SparkSession, folder: str, group_id: str, topic: str, standby: str) -> None:
         self.folder, self.group_id, self.topic, self.standby = folder, group_id, topic, standby
         clusters = (PRIMARY, standby)
-        self.ledger = TotalsTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, ["event_id"], deliveries=F.sum, first=F.min)
+        self.ledger = TotalsTable(spark, f"{folder}/ledger", _LEDGER, ["event_id"], deliveries=F.sum, first=F.min)
         self.positions = {name: GroupPositions(spark, f"{folder}/positions/{name}") for name in clusters}
         self.dead_letters = {name: DeadLetters(spark, f"{folder}/dead_letters/{name}", group_id) for name in clusters}
         self._cut = StoredTable(spark, f"{folder}/cut_over", _CUT_SCHEMA)

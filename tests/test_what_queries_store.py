@@ -18,7 +18,11 @@ from tests.support import add_file, at, record, tuples
 
 TEN_DAYS_S = 10 * 86_400
 
-GOOD_EVENT = {"event_id": "e", "occurred_at": at(0).isoformat(), "data": {"order_id": "o", "status": "paid", "amount": 1}}
+GOOD_EVENT = {
+    "event_id": "e",
+    "occurred_at": at(0).isoformat(),
+    "data": {"order_id": "o", "status": "paid", "amount": 1},
+}
 
 
 def commit(commit_id, offset, group="g", topic="orders", partition=0):
@@ -27,7 +31,8 @@ def commit(commit_id, offset, group="g", topic="orders", partition=0):
 
 def sorted_offsets(spark, job):
     sorter = Sorter(spark, job, "")
-    return [tuples(sorter.accepted.read(), "record_offset"), tuples(sorter.dead_letters.read(), "record_offset", "error")]
+    refused = tuples(sorter.dead_letters.read(), "record_offset", "error")
+    return [tuples(sorter.accepted.read(), "record_offset"), refused]
 
 
 def rewritten_offsets(spark, job):
