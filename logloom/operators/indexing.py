@@ -46,7 +46,7 @@ def accepted_documents(writes: DataFrame) -> DataFrame:
 
 def replayed_documents(records: DataFrame) -> DataFrame:
     """The documents that replaying ``records`` leaves in empty indexes, with the number of ``writes`` to each."""
-    documents = accepted_documents(index_writes(records))
+    documents = accepted_documents(index_writes(records)).checkpoint()
     return last_record_per_key(documents, DOCUMENT).withColumnRenamed("records", "writes")
 
 

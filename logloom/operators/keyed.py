@@ -48,7 +48,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def _one_record_per_key(pick: Callable[[Column, Column], Column], records: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Copies cannot change the pick, so only bare positions are deduplicated, and values are shuffled just once."""
+    """Copies cannot change the pick, so only bare positions are deduplicated, and values are shuffled just once.
+
+    ``records`` are read twice, so checkpoint them first if their keys come out of JSON.
+    """
     positions = records.select(*reversed(LOG_ORDER), *keys).distinct().withColumn("_counts", F.lit(True))
     rank = F.when(F.col("_counts").isNull(), F.struct(*LOG_ORDER))
     both = union_all([records, positions])

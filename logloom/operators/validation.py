@@ -113,7 +113,8 @@ def first_events(records: DataFrame) -> DataFrame:
     """Keep the first record of each topic's event ids, and all without one, counting ``duplicates_dropped``."""
     # A record without an id forms a group of its own.
     alone = F.when(F.col("event_id").isNull(), F.struct(*LOG_ORDER))
-    kept = first_record_per_key(with_event_id(records).withColumn("_alone", alone), ["event_id", "topic", "_alone"])
+    events = with_event_id(records).checkpoint()
+    kept = first_record_per_key(events.withColumn("_alone", alone), ["event_id", "topic", "_alone"])
     return kept.withColumn("duplicates_dropped", F.col("records") - 1).drop("_alone", "records")
 
 

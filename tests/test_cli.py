@@ -87,7 +87,7 @@ def test_monitor_and_subscription_can_skip_the_history_for_good(run):
         ("sentence-flow DATA STORE", "|transform|"),
         ("subscribe DATA STORE --pattern pay.*", "|payments|"),
         ("tail DATA STORE --group g --topics payments", "|payments|"),
-        ("replay DATA STORE --topics payments --records-per-write 100000", "holds 1 batches"),
+        ("replay DATA STORE --topics payments --records-per-write 100000", "holds1batches"),
         ("failover-drill DATA STORE --group nobody --topic payments --standby nowhere", "lost|"),
         ("dashboard DATA", "|customers|39|"),
         ("producer-runs DATA", "|ms_per_message|"),
