@@ -52,7 +52,7 @@ def poison_records(spark: SparkSession, data_dir: str, folder: str | None = None
     tables = Tables(spark, data_dir)
     poisoned = audits.poisoned(tables.read("consumer_attempts"), tables.records())
     trail = KeyedTable(spark, folder or work_folder(spark, "poison-dead-letters"), poisoned.schema, GROUP_POSITION)
-    trail.upsert(poisoned)
+    trail.replace(poisoned)
     return trail.read()
 
 

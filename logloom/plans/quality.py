@@ -86,7 +86,7 @@ def upcast_order_events(spark: SparkSession, data_dir: str, folder: str | None =
     """Order events of all known versions in the current shape; the others are set aside as dead letters."""
     events = Tables(spark, data_dir).records(ORDER_EVENTS)
     upcast = validation.upcast_order_events(events)
-    DeadLetters(spark, folder or work_folder(spark, "upcast-dead-letters"), "order-upcaster").add(upcast)
+    DeadLetters(spark, folder or work_folder(spark, "upcast-dead-letters"), "order-upcaster").keep_only(upcast)
     return distinct_records(upcast.where(F.col("error").isNull())).select(*LOG_ORDER, "event.*")
 
 

@@ -15,6 +15,8 @@ from logloom.session import task_count
 # Producer settings under which an acknowledged record is neither lost nor reordered by the client's own retries.
 RELIABLE_PRODUCER = {"acks": "all", "enable.idempotence": "true", "retry.backoff.ms": "300"}
 
+DEFAULT_RECORDS_PER_BATCH = 50_000_000
+
 
 @dataclass(frozen=True)
 class Broker:
@@ -32,8 +34,7 @@ class Broker:
     ) -> DataFrame:
         """The records of ``topics`` in the library's columns. ``start`` applies until progress has been recorded."""
         options = {**self.client_options(), "subscribe": ",".join(topics), "startingOffsets": start}
-        if max_records_per_batch:
-            options["maxOffsetsPerTrigger"] = str(max_records_per_batch)
+        options["maxOffsetsPerTrigger"] = str(max_records_per_batch or DEFAULT_RECORDS_PER_BATCH)
         # Offset ranges are split over as many tasks as a shuffle has, however few partitions the topics have.
         options["minPartitions"] = str(task_count(spark))
         return from_wire(self.load(spark, options))

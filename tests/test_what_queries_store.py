@@ -41,6 +41,7 @@ def rewritten_offsets(spark, job):
 
 SIZED = [record("t", 0, 0, None, "12345"), record("u", 0, 1, None, "12345")]
 TALLY = [record("tally-changelog", 0, 0, "k", "5"), record("tally-changelog", 0, 1, "stays", "1")]
+FAILURES = [(number, "g", "c", "t", 0, number % 2, at(number), "failed") for number in range(1, 7)]
 SYNCS = [("orders", 0, 40, 30, at(0))]
 
 # For each query: its first input, the changed one, how to read what it stores, and what that must be in the end.
@@ -96,6 +97,18 @@ CHANGES = {
         lambda spark, job: tuples(spark.read.parquet(f"{job}/commit_no=0000000002"), "doc_id", "writes"),
         [("1", 2)],
     ),
+    "upcast_order_events": (
+        {"topic_records": [record("order-events", 0, 0, None, "{")]},
+        {"topic_records": [record("order-events", 0, 1, None, "{")]},
+        lambda spark, job: tuples(DeadLetters(spark, job, "").read(), "record_offset"),
+        [(1,)],
+    ),
+    "poison_records": (
+        {"consumer_attempts": FAILURES},
+        {"consumer_attempts": [*FAILURES, (9, "g", "c", "t", 0, 0, at(0), None)]},
+        lambda spark, job: tuples(spark.read.parquet(f"{job}/commit_no=0000000002"), "record_offset"),
+        [(1,)],
+    ),
     "archive_log": (
         {"topic_records": [record("t", 0, 5)]},
         {"topic_records": [record("t", 0, 5), record("t", 0, 1)]},
