@@ -29,6 +29,8 @@ TEXT_HASH = "text_hash"
 MAX_BROADCAST_SETTING = "spark.logloom.llm.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text, empty if it is null, and with U+FFFD for bytes that are no UTF-8."""
@@ -62,6 +64,17 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """`pinned` rows that are read by no more tasks than their number warrants, however many have written them."""
+    return _measured(rows, F.lit(1))[0]
+
+
+def _measured(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
+    kept, cores = pinned(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size = kept.coalesce(cores).agg(F.sum(weight)).first()[0] or 0
+    return kept.coalesce(max(cores, size // _MIN_ROWS_PER_TASK)), size
+
+
 class Lookup:
     """A table that is computed once in order to be joined to larger ones.
 
@@ -70,8 +83,7 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, key: str, weight: Column | None = None) -> None:
-        self.rows = pinned(rows)
-        self.size = self.rows.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
+        self.rows, self.size = _measured(rows, F.lit(1) if weight is None else weight)
         self._key = key
 
     def onto(self, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
