@@ -12,8 +12,6 @@ import json
 import math
 import sys
 from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -32,9 +30,9 @@ from logloom.llm.frames import per_text, share, whole_text, with_fields
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _BYTES = 256
-_CHUNK_BYTES = 4 << 20
 _REMEMBERED_PIECES = 1 << 18
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
+_LONGEST_REMEMBERED_PIECE = 64
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(_BYTES), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -70,9 +68,9 @@ class Tokenizer:
         spelling |= {token: content.encode().decode("latin-1") for content, token in self._special.items()}
         self._offset_table = pa.array([spelling.get(token, "").encode("latin-1") for token in range(max(spelling) + 2)])
 
-    def __getstate__(self) -> dict:
-        """What has been remembered so far stays behind; each task fills its own tables."""
-        return {name: value for name, value in vars(self).items() if name not in ("_pair_table", "_piece_table")}
+        # Both are filled as needed, and emptied when they are full.
+        self._pair_table: dict[int, bool] = {}
+        self._piece_table: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, path: str | Path) -> Tokenizer:
@@ -115,29 +113,37 @@ class Tokenizer:
                 before, right = right + 1, self._parts[right][0]
         return False
 
-    @cached_property
-    def _pair_table(self) -> Callable[[int, int], bool]:
-        return lru_cache(_REMEMBERED_PAIRS)(self.compatible)
-
-    @cached_property
-    def _piece_table(self) -> Callable[[str], bytes]:
-        return lru_cache(_REMEMBERED_PIECES)(self._backtrack)
-
     def _encode_stretch(self, stretch: str) -> bytes:
         if stretch.removeprefix(" ").isalpha():
-            return self._piece_table(stretch)
+            return self._encode_piece(stretch)
         encoded = []
         for part in self._special_pattern.split(stretch):
             if part in self._special:
                 encoded.append(array("i", [self._special[part]]).tobytes())
             else:
                 pieces = PIECES.finditer(part.translate(self._stand_ins))
-                encoded += [self._piece_table(part[piece.start() : piece.end()]) for piece in pieces]
+                encoded += [self._encode_piece(part[piece.start() : piece.end()]) for piece in pieces]
         return b"".join(encoded)
 
+    def _encode_piece(self, piece: str) -> bytes:
+        if (encoded := self._piece_table.get(piece)) is None:
+            encoded = self._backtrack(piece)
+            if len(self._piece_table) >= _REMEMBERED_PIECES:
+                self._piece_table.clear()
+            if len(piece) <= _LONGEST_REMEMBERED_PIECE:
+                self._piece_table[piece] = encoded
+        return encoded
+
+    def _look_up_pair(self, left: int, right: int) -> bool:
+        if (known := self._pair_table.get(pair := left * len(self._parts) + right)) is None:
+            if len(self._pair_table) >= _REMEMBERED_PAIRS:
+                self._pair_table.clear()
+            known = self._pair_table[pair] = self.compatible(left, right)
+        return known
+
     def _backtrack(self, piece: str) -> bytes:
         spelt = piece.encode().decode("latin-1")
-        size, lengths, shorter, compatible = len(spelt), self._lengths, self._shorter, self._pair_table
+        size, lengths, shorter, compatible = len(spelt), self._lengths, self._shorter, self._look_up_pair
         longest = [-1] * (size + 1)
         for last, (token, reach) in self._matcher.iter(spelt):
             longest[last - reach] = token
@@ -178,7 +184,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, decode_again: bool = Fal
         return {"token_ids": ids, "decoded_text": shared.value.decode(ids) if decode_again else None}
 
     schema = "token_ids array<int>, decoded_text string" if decode_again else "token_ids array<int>"
-    return with_fields(docs, per_text(encode, schema, whole_text(), _CHUNK_BYTES))
+    return with_fields(docs, per_text(encode, schema, whole_text()))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -30,6 +30,14 @@ MAX_BROADCAST_SETTING = "spark.logloom.llm.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 _MIN_ROWS_PER_TASK = 10_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """`configure` the session. Unless it has chosen otherwise, texts also go to Python in smaller batches."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    return configure(spark)
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -60,7 +68,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 def pinned(rows: DataFrame) -> DataFrame:
     """``rows`` computed once and kept in the shared checkpoint folder, where they outlive any executor."""
-    configure(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -125,21 +133,21 @@ def _numbered(rows: DataFrame) -> list[str]:
     return [f"column_{place}" for place in range(len(rows.columns))]
 
 
-def per_text(
-    work: Callable[[pa.Array], Mapping[str, Any]], schema: str, text: Column, chunk_bytes: int = CHUNK_BYTES
-) -> Column:
+def per_text(work: Callable[[pa.Array], Mapping[str, Any]], schema: str, text: Column) -> Column:
     """A struct column computed by ``work``, which maps an array of never-null texts to one array for each field.
 
-    ``work`` gets about ``chunk_bytes`` at a time, so its memory follows only that and the longest text.
+    ``work`` gets about `CHUNK_BYTES` at a time, so its memory follows only that and the longest text.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for chunk in chunks(texts, chunk_bytes):
+            for chunk in chunks(texts):
                 found = work(texts[chunk])
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
+        # The worker outlives the task, and should not sit on what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_batches, struct)(text)
 
@@ -158,4 +166,4 @@ class Shared:
 
 def share(spark: SparkSession, model: Any) -> Shared:
     """Send a model of bounded size to each executor once, together with its code."""
-    return Shared(configure(spark).sparkContext.broadcast(cloudpickle.dumps(model)))
+    return Shared(prepare(spark).sparkContext.broadcast(cloudpickle.dumps(model)))

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import as_lists, owners, run_bounds, sigmoid, sums, to_bytes
-from logloom.llm.frames import per_text, share, whole_text, with_fields
-from logloom.session import configure
+from logloom.llm.frames import per_text, prepare, share, whole_text, with_fields
 
 UNDETERMINED = "und"
 MAX_TRAINING_TEXTS = 4_000
@@ -164,7 +163,7 @@ def _sample(labelled: DataFrame, max_texts: int) -> DataFrame:
 
 def _examples(sample: DataFrame) -> pa.Table:
     """The features of the sample's texts and their excerpts, with a ``draw`` by which to shuffle them."""
-    spark, text = configure(sample.sparkSession), F.col("text")
+    spark, text = prepare(sample.sparkSession), F.col("text")
     excerpts = [
         F.substring(text, (F.pmod(F.hash(text, F.lit(size)), F.greatest(F.length(text) - size, F.lit(1))) + 1), size)
         for size in _EXCERPT_LENGTHS

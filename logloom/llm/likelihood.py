@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from logloom.llm import varints
 from logloom.llm.arrays import as_lists, bounds_of, chunks, hash_strings, run_bounds, split_words, sums
 from logloom.llm.automaton import END, Automaton, Grams, Smoothing, grams_of
-from logloom.llm.frames import pinned, whole_text
-from logloom.session import configure, task_count
+from logloom.llm.frames import pinned, prepare, whole_text
+from logloom.session import task_count
 
 ORDER = 2
 BLOCK_BYTES = 10 << 20
@@ -55,7 +55,7 @@ def score_texts(
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    tasks = task_count(configure(docs.sparkSession))
+    tasks = task_count(prepare(docs.sparkSession))
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select(F.col("doc_id").alias("doc_id"), learn.alias("learn"), whole_text().alias("text"))
     id_type = texts.dtypes[0][1]

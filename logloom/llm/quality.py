@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import RollingHash, Words, owners, run_bounds, scramble, split_words, sums, to_bytes, windows
-from logloom.llm.frames import per_text, share, whole_text, with_fields
+from logloom.llm.frames import per_text, prepare, share, whole_text, with_fields
 from logloom.llm.trees import Boosting, Forest, fit_forest
-from logloom.session import configure
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -92,7 +91,7 @@ def fit_quality_model(
     Null labels, null ids and null texts teach nothing, and several labels of one document count as their mean.
     Without any label the model scores every text 0.5, which leaves the verdict to the fixed rules.
     """
-    configure(docs.sparkSession)
+    prepare(docs.sparkSession)
     targets = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("target")).dropna()
     present = targets.join(docs.select("doc_id").distinct(), "doc_id")
     drawn = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)

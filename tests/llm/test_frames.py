@@ -30,8 +30,8 @@ def test_varints_round_trip(lists):
 
 
 def test_chunks_keep_every_text_whole_and_in_place(spark):
-    texts = ["x" * size for size in (0, 5000, 3, 70_000, 1, 1, 2000)]
-    sizes = per_text(lambda own: {"size": [len(text) for text in own.to_pylist()]}, "size int", whole_text(), 4096)
+    texts = ["x" * size for size in (0, arrays.CHUNK_BYTES, 3, 5 * arrays.CHUNK_BYTES, 1, 1, 2000)]
+    sizes = per_text(lambda own: {"size": [len(text) for text in own.to_pylist()]}, "size int", whole_text())
     assert by_id(with_fields(documents(spark, texts), sizes), "size") == [len(text) for text in texts]
 
 
