@@ -12,6 +12,7 @@ import json
 import math
 import sys
 from array import array
+from functools import cached_property
 from pathlib import Path
 
 import ahocorasick
@@ -30,8 +31,8 @@ from logloom.llm.frames import per_text, share, whole_text, with_fields
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _BYTES = 256
-_REMEMBERED_PIECES = 1 << 18
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PIECES = 170_000
+_REMEMBERED_PAIRS = 170_000
 _LONGEST_REMEMBERED_PIECE = 64
 
 # The bytes with which a white-space character can begin in UTF-8.
@@ -39,15 +40,42 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(_BYTES), [*range(0x21), 0xC2, 0xE1, 0xE2, 0
 
 
 class Tokenizer:
-    """The tables of one byte-level BPE vocabulary, from the content of a ``tokenizers`` JSON file."""
+    """A byte-level BPE vocabulary, from the text of a ``tokenizers`` JSON file.
+
+    Only that text is sent around. The much larger tables are built where they are first used.
+    """
+
+    def __init__(self, definition: str) -> None:
+        _check_supported(json.loads(definition))
+        self._definition = definition
+
+    @classmethod
+    def from_file(cls, path: str | Path) -> Tokenizer:
+        """Read the file where the job is submitted; executors need no copy of it."""
+        return cls(Path(path).read_text(encoding="utf-8"))
+
+    def __getstate__(self) -> dict[str, str]:
+        return {"_definition": self._definition}
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The token ids of each text."""
+        return self._tables.encode(texts)
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The text of each list of ids. Null and unknown ids are skipped, and broken characters become U+FFFD."""
+        return self._tables.decode(token_ids)
+
+    @cached_property
+    def _tables(self) -> _Tables:
+        return _Tables(json.loads(self._definition))
+
+
+class _Tables:
+    """The matcher, the pair table and the offset table of one vocabulary."""
 
     def __init__(self, definition: dict) -> None:
-        _check_supported(definition)
         ids = definition["model"]["vocab"]
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"]]
-        self._merged = {(ids[left], ids[right]): ids[left + right] for left, right in pairs}
-        if list(self._merged.values()) != list(range(_BYTES, _BYTES + len(pairs))):
-            raise ValueError("token ids must be the 256 bytes, followed by the merges in their order")
+        self._merged = {(ids[left], ids[right]): ids[left + right] for left, right in _merges(definition)}
         self._parts = [None] * _BYTES + list(self._merged)
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         by_length = sorted(self._special, key=len, reverse=True)
@@ -72,13 +100,8 @@ class Tokenizer:
         self._pair_table: dict[int, bool] = {}
         self._piece_table: dict[str, bytes] = {}
 
-    @classmethod
-    def from_file(cls, path: str | Path) -> Tokenizer:
-        """Read the file where the job is submitted; executors get the tables and need no copy of it."""
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
-
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The token ids of each text. Texts are cut before words, and each different stretch is encoded once."""
+        """Texts are cut before words, and each different stretch is encoded once."""
         data, bounds = to_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
@@ -91,7 +114,7 @@ class Tokenizer:
         return as_lists(by_stretch.values, by_stretch.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The text of each list of ids. Null and unknown ids are skipped, and broken characters become U+FFFD."""
+        """The table's last entry is empty, and stands for every id that has none."""
         ids, nothing = token_ids.flatten().fill_null(-1).to_numpy(), len(self._offset_table) - 1
         data, bounds = to_bytes(self._offset_table.take(np.where(ids < 0, nothing, ids.clip(max=nothing))))
         ends = pc.list_value_length(token_ids).fill_null(0).to_numpy().cumsum()
@@ -207,13 +230,20 @@ def _check_supported(definition: dict) -> None:
         options += [token["single_word"], token["lstrip"], token["rstrip"], " " in token["content"]]
     if any(options):
         raise ValueError("normalizers, affixes, dropout and special tokens that involve spaces are not supported")
+    if any(model["vocab"][left + right] != token for token, (left, right) in enumerate(_merges(definition), _BYTES)):
+        raise ValueError("token ids must be the 256 bytes, followed by the merges in their order")
+
+
+def _merges(definition: dict) -> list[list[str]]:
+    return [merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"]]
 
 
 def _newer_letters_and_digits() -> str:
     """Those that ``tokenizers`` splits off like punctuation, since its Unicode tables are older than `PIECES`'."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    known = regex.sub(r"[^\p{L}\p{N}]+", "", everything)
-    return normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known)
+    older = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "")
+    pages = np.arange(sys.maxunicode + 1, dtype="<u4").reshape(-1, 1 << 12)
+    known = (regex.sub(r"[^\p{L}\p{N}]+", "", page.tobytes().decode("utf-32-le", "ignore")) for page in pages)
+    return "".join(map(older.normalize_str, known))
 
 
 def _byte_alphabet() -> dict[int, int]:

@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
@@ -153,17 +152,20 @@ def per_text(work: Callable[[pa.Array], Mapping[str, Any]], schema: str, text: C
 
 
 class Shared:
-    """A broadcast model. Every task gets a ``value`` of its own."""
+    """A broadcast model. A Python worker unpickles it once, and keeps it for its further tasks."""
 
-    def __init__(self, pickled: Broadcast) -> None:
-        self._pickled = pickled
+    def __init__(self, holder: Broadcast) -> None:
+        self._holder = holder
 
-    @cached_property
+    @property
     def value(self) -> Any:
         """The model."""
-        return pickle.loads(self._pickled.value)
+        held = self._holder.value
+        if "model" not in held:
+            held["model"] = pickle.loads(held.pop("pickled"))
+        return held["model"]
 
 
 def share(spark: SparkSession, model: Any) -> Shared:
     """Send a model of bounded size to each executor once, together with its code."""
-    return Shared(prepare(spark).sparkContext.broadcast(cloudpickle.dumps(model)))
+    return Shared(prepare(spark).sparkContext.broadcast({"pickled": cloudpickle.dumps(model)}))

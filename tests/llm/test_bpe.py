@@ -1,7 +1,6 @@
 """The backtracking encoder against the tokenizers library."""
 
 import hashlib
-import json
 import os
 import random
 import sys
@@ -71,7 +70,7 @@ def test_vocabularies_with_ties_and_tokens_that_no_text_reaches(seed):
     library = tokenizers.Tokenizer(tokenizers.models.BPE({token: n for n, token in enumerate(vocabulary)}, merges))
     library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
     texts = ["".join(draw.choices("ab", [3, 1], k=draw.randint(1, 40))) for _ in range(500)]
-    assert_same_ids(Tokenizer(json.loads(library.to_str())), library, texts)
+    assert_same_ids(Tokenizer(library.to_str()), library, texts)
 
 
 def test_decoding_any_ids(spark, ours, library):
