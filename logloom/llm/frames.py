@@ -29,6 +29,7 @@ MAX_BROADCAST_SETTING = "spark.logloom.llm.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 500_000
 
 _MIN_ROWS_PER_TASK = 10_000
+_ROOMY_HEAP_SHARE = 0.55
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -79,9 +80,17 @@ def packed(rows: DataFrame) -> DataFrame:
 def _measured(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
     kept, cores = pinned(rows), rows.sparkSession.sparkContext.defaultParallelism
     size = kept.coalesce(cores).agg(F.sum(weight)).first()[0] or 0
+    _release_finished_steps(rows.sparkSession)
     return kept.coalesce(max(cores, size // _MIN_ROWS_PER_TASK)), size
 
 
+def _release_finished_steps(spark: SparkSession) -> None:
+    """Spark frees unused broadcasts only after a garbage collection, and a JVM would rather grow than do one."""
+    runtime = spark._jvm.Runtime.getRuntime()
+    if runtime.totalMemory() > _ROOMY_HEAP_SHARE * runtime.maxMemory():
+        runtime.gc()
+
+
 class Lookup:
     """A table that is computed once in order to be joined to larger ones.
 
