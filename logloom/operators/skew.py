@@ -7,6 +7,7 @@ cope through their map-side combine. Windows and joins do not, and are built on
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -60,21 +61,28 @@ class Slices:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], identity: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    identity: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Inner- or left-join ``facts`` to ``lookup``, spreading each frequent key of ``facts`` over many tasks.
 
     The columns ``on`` must have the same types on both sides, and ``identity`` must tell the facts of one key
     apart. A frequent key, null included, is split as many ways as it has rows in a sample of bounded size, which
-    bounds both the list of such keys and the extra lookup rows.
+    bounds both the list of such keys and the extra lookup rows. Drawing it takes a pass over ``facts``, or over
+    ``sample_from``: rows with the same ``on`` and ``identity`` that are cheaper to read. They never change the result.
     """
     key, row = F.xxhash64(*on), F.xxhash64(*identity)
-    sample = _sample(facts.select(key.alias("_key"), row.alias("_row")), _slice_count(facts) * _SAMPLES_PER_SLICE)
-    counts = sample.groupBy("_key").agg(F.count("*").alias("_salts"))
-    found = counts.where(F.col("_salts") > _SAMPLES_PER_SLICE).collect()
+    hashed = (facts if sample_from is None else sample_from).select(key.alias("_key"), row.alias("_row"))
+    sample = _sample(hashed, _slice_count(facts) * _SAMPLES_PER_SLICE)
+    counts = Counter(drawn["_key"] for drawn in sample.select("_key").collect())
+    found = [{"_key": value, "_salts": count} for value, count in counts.items() if count > _SAMPLES_PER_SLICE]
     if not found:
         return facts.join(lookup, list(on), how)
-    listed = _literal([entry.asDict() for entry in found], ArrayType(counts.schema))
+    listed = _literal(found, "array<struct<_key: bigint, _salts: bigint>>")
     frequent = F.broadcast(facts.sparkSession.range(1, numPartitions=1).select(F.inline(listed)))
     salts = F.coalesce("_salts", F.lit(1))
 

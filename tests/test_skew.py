@@ -85,6 +85,13 @@ def test_salted_join_equals_a_plain_one_and_spreads_hot_keys(spark, lopsided, sh
     assert max(per_task.values()) < ROWS / 4
 
 
+@pytest.mark.parametrize("sampled", ["true", "key IS NULL", "false"])
+def test_the_rows_that_a_salted_join_samples_never_change_its_result(spark, lopsided, shuffle_joins_only, sampled):
+    lookup = frame(spark, "key string, label int", [("hot", 1), ("rare-1", 3)])
+    joined = salted_join(lopsided, lookup, ["key"], ["offset"], "left", sample_from=lopsided.where(sampled))
+    assert tuples(joined) == tuples(lopsided.join(lookup, "key", "left"))
+
+
 def test_only_few_rows_are_broadcast(lopsided, shuffle_joins_only):
     def plan(max_rows):
         joined = lopsided.join(broadcast_if_small(lopsided.select("key").distinct(), max_rows), "key")
