@@ -112,3 +112,9 @@ def test_components_that_span_many_tasks(spark):
     links = [*zip(nodes[:30], nodes[1:31]), *((nodes[40], leaf) for leaf in nodes[41:80]), (nodes[85], nodes[86])]
     found = connected_components(frame(spark, "a bigint, b bigint", links), links_per_task=20)
     assert tuples(found) == [(node, root) for node, root in enumerate(roots_of(90, links)) if node != root]
+
+
+def test_components_of_a_hub_above_its_leaves_with_loops_and_repeated_links(spark, without_broadcasts):
+    links = [*((leaf, 59) for leaf in range(10, 50)), *[(3, 2), (2, 3), (7, 7)] * 4, (55, 49)]
+    found = connected_components(frame(spark, "a bigint, b bigint", links).repartition(6), links_per_task=8)
+    assert tuples(found) == [(node, root) for node, root in enumerate(roots_of(60, links)) if node != root]
