@@ -12,7 +12,7 @@ import json
 import math
 import sys
 from array import array
-from functools import cached_property
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -31,12 +31,14 @@ from logloom.llm.frames import per_text, share, whole_text, with_fields
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 _BYTES = 256
-_REMEMBERED_PIECES = 170_000
-_REMEMBERED_PAIRS = 170_000
-_LONGEST_REMEMBERED_PIECE = 64
+_REMEMBERED_STRETCHES = 150_000
+_REMEMBERED_PAIRS = 80_000
+_LONGEST_REMEMBERED_STRETCH = 64
 
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(_BYTES), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII = np.arange(_BYTES) < 0x80
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(_BYTES)])
 
 
 class Tokenizer:
@@ -96,19 +98,19 @@ class _Tables:
         spelling |= {token: content.encode().decode("latin-1") for content, token in self._special.items()}
         self._offset_table = pa.array([spelling.get(token, "").encode("latin-1") for token in range(max(spelling) + 2)])
 
-        # Both are filled as needed, and emptied when they are full.
-        self._pair_table: dict[int, bool] = {}
-        self._piece_table: dict[str, bytes] = {}
+        # The pair table is filled as needed. It and the encoded stretches keep what was used last.
+        self._look_up_pair = lru_cache(_REMEMBERED_PAIRS)(self.compatible)
+        self._look_up_stretch = lru_cache(_REMEMBERED_STRETCHES)(self._encode_stretch)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Texts are cut before words, and each different stretch is encoded once."""
+        """Texts are cut around words, and each different stretch is encoded once."""
         data, bounds = to_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
         stretches = pc.dictionary_encode(from_bytes(data, cuts).view(pa.string()))
-        encoded = map(self._encode_stretch, stretches.dictionary.to_numpy(zero_copy_only=False))
+        encoded = [
+            self._encode_stretch(own) if len(own) > _LONGEST_REMEMBERED_STRETCH else self._look_up_stretch(own)
+            for own in stretches.dictionary.to_numpy(zero_copy_only=False)
+        ]
         packed, packed_bounds = to_bytes(pa.array(encoded, pa.binary()))
         by_stretch = as_lists(packed.view(np.int32), packed_bounds // 4).take(stretches.indices)
         return as_lists(by_stretch.values, by_stretch.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
@@ -136,34 +138,36 @@ class _Tables:
                 before, right = right + 1, self._parts[right][0]
         return False
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The ``bounds``, and the places at which two bytes suffice to show that one of the `PIECES` ends.
+
+        One ends before the last space of a run, around a line break that ends a run, and after a word's last letter.
+        A special token is never cut, and white space before one, or at the end of a text, stays whole.
+        """
+        may_be_special = np.isin(np.arange(_BYTES), list("".join(self._special).encode()))
+        may_begin_special = np.isin(np.arange(_BYTES), [token.encode()[0] for token in self._special])
+        before, after = data[:-1], data[1:]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        ends_run = ~(_MAY_BEGIN_SPACE | may_begin_special)[after] & ~is_cut[1:-1]
+        is_last_break = (before == ord("\n")) & ends_run & ~may_be_special[ord("\n")]
+        ends_word = _IS_ASCII_LETTER[before] & (_IS_ASCII & ~_IS_ASCII_LETTER & ~may_be_special)[after]
+        is_cut[:-2] |= is_last_break | ((before == ord(" ")) & ends_run)
+        is_cut[1:-1] |= is_last_break | ends_word
+        return np.flatnonzero(is_cut)
+
     def _encode_stretch(self, stretch: str) -> bytes:
         if stretch.removeprefix(" ").isalpha():
-            return self._encode_piece(stretch)
+            return self._backtrack(stretch)
         encoded = []
         for part in self._special_pattern.split(stretch):
             if part in self._special:
                 encoded.append(array("i", [self._special[part]]).tobytes())
             else:
                 pieces = PIECES.finditer(part.translate(self._stand_ins))
-                encoded += [self._encode_piece(part[piece.start() : piece.end()]) for piece in pieces]
+                encoded += [self._backtrack(part[piece.start() : piece.end()]) for piece in pieces]
         return b"".join(encoded)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        if (encoded := self._piece_table.get(piece)) is None:
-            encoded = self._backtrack(piece)
-            if len(self._piece_table) >= _REMEMBERED_PIECES:
-                self._piece_table.clear()
-            if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-                self._piece_table[piece] = encoded
-        return encoded
-
-    def _look_up_pair(self, left: int, right: int) -> bool:
-        if (known := self._pair_table.get(pair := left * len(self._parts) + right)) is None:
-            if len(self._pair_table) >= _REMEMBERED_PAIRS:
-                self._pair_table.clear()
-            known = self._pair_table[pair] = self.compatible(left, right)
-        return known
-
     def _backtrack(self, piece: str) -> bytes:
         spelt = piece.encode().decode("latin-1")
         size, lengths, shorter, compatible = len(spelt), self._lengths, self._shorter, self._look_up_pair

@@ -5,6 +5,7 @@ import os
 import random
 import sys
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -73,6 +74,17 @@ def test_vocabularies_with_ties_and_tokens_that_no_text_reaches(seed):
     assert_same_ids(Tokenizer(library.to_str()), library, texts)
 
 
+def test_runs_of_white_space_stay_whole_before_special_tokens_and_at_the_end_of_a_text():
+    # Vocabulary files write a space as Ġ and a line break as Ċ.
+    merges = [("Ġ", "Ġ"), ("Ċ", "Ċ"), ("Ċ", "Ġ"), ("Ġ", "Ċ"), ("Ġ", "a"), ("a", "a"), (".", ".")]
+    vocabulary = [*sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet()), *map("".join, merges)]
+    library = tokenizers.Tokenizer(tokenizers.models.BPE({token: n for n, token in enumerate(vocabulary)}, merges))
+    library.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.add_special_tokens(["<a.>"])
+    texts = list(map("".join, product(["a", " ", "\n", ".", "<a.>", ""], repeat=5)))
+    assert_same_ids(Tokenizer(library.to_str()), library, texts)
+
+
 def test_decoding_any_ids(spark, ours, library):
     lists = [[], [50256, 64], [127], [8582, 246], [64, 10**6]]
     lists += [random.Random(seed).sample(range(400), 9) for seed in range(40)]
