@@ -2,16 +2,17 @@
 
 1. The texts are cut into *blocks* of a few megabytes, and stored as streams of word numbers.
 2. Each block sends its different n-grams, with its own counts, to *shards* that each own a range of hashes.
-3. A shard adds the counts up, and answers each block with the totals that it asked for.
+3. A shard adds the counts up, and answers each block with the totals that it asked for. Single words go first and
+   also get corpus-wide numbers, small ones if they are frequent, by which the longer n-grams are then spelled.
 4. A block builds the part of the backoff automaton that it needs, and walks through its texts.
 
 A frequent word costs a shard one entry per block, and the number of shards follows the corpus, so no task grows
-with it. Nothing is pruned or broadcast. The shuffles carry about ten bytes per token and n-gram length above one.
+with it. Nothing is pruned or broadcast. A word pair is spelled in about three bytes, half of what a hash needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -21,7 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm import varints
-from logloom.llm.arrays import as_lists, bounds_of, chunks, hash_strings, run_bounds, split_words, sums
+from logloom.llm.arrays import (
+    as_lists,
+    bounds_of,
+    chunks,
+    hash_strings,
+    owners,
+    run_bounds,
+    scramble,
+    split_words,
+    sums,
+)
 from logloom.llm.automaton import END, Automaton, Grams, Smoothing, grams_of
 from logloom.llm.frames import pinned, prepare, whole_text
 from logloom.session import task_count
@@ -30,8 +41,8 @@ ORDER = 2
 BLOCK_BYTES = 10 << 20
 SHARD_TOKENS = 2_000_000
 
-_REQUESTS = "block bigint, shard bigint, keys binary, counts binary"
-_ANSWERS = "block bigint, length int, shard bigint, counts binary, kinds bigint, tokens bigint"
+_REQUESTS = "block bigint, shard bigint, firsts binary, others binary, counts binary"
+_ANSWERS = "block bigint, length int, shard bigint, counts binary, numbers binary, kinds bigint, tokens bigint"
 
 
 def score_texts(
@@ -63,19 +74,26 @@ def score_texts(
     cut = texts.mapInArrow(partial(_cut_into_blocks, block_bytes), layout)
     blocks = pinned(cut.withColumn("block", F.monotonically_increasing_id()))
     words, tokens = blocks.agg(F.sum(F.length("word_keys") / 8), F.sum("tokens")).fillna(0).first()
+    word_shards, gram_shards = (int(size) // shard_tokens + 1 for size in (words, tokens))
 
-    def answers_for(length: int) -> DataFrame:
-        shards = int(words if length == 1 else tokens) // shard_tokens + 1
-        asked = blocks.mapInArrow(partial(_ask, length, shards), _REQUESTS)
-        by_shard = asked.repartition(tasks, "shard").groupBy("shard")
-        return by_shard.applyInArrow(lambda requests: _answer(length, requests), _ANSWERS)
+    def answered(requests: DataFrame, length: int, shards: int) -> DataFrame:
+        by_shard = requests.repartition(tasks, "shard").groupBy("shard")
+        return by_shard.applyInArrow(lambda own: _answer(own, length, shards), _ANSWERS)
 
-    word_answers = pinned(answers_for(1))
+    def per_block(work: Callable[[pa.Table, pa.Table], pa.Table], answers: DataFrame, schema: str) -> DataFrame:
+        each_block, its_answers = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
+        return each_block.cogroup(its_answers).applyInArrow(work, schema)
+
+    word_answers = pinned(answered(blocks.mapInArrow(partial(_ask_for_words, word_shards), _REQUESTS), 1, word_shards))
     totals = word_answers.agg(F.sum("tokens"), F.sum("kinds")).fillna(0).first()
-    answers = reduce(DataFrame.unionByName, map(answers_for, range(2, order + 1)), word_answers)
-    each_block, its_answers = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
-    scored = each_block.cogroup(its_answers).applyInArrow(
-        lambda block, answered: _score(block, answered, order, smoothing, *totals),
+
+    def gram_answers(length: int) -> DataFrame:
+        asked = per_block(lambda block, own: _ask_for_grams(block, own, length, gram_shards), word_answers, _REQUESTS)
+        return answered(asked, length, gram_shards)
+
+    scored = per_block(
+        lambda block, own: _score(block, own, order, gram_shards, smoothing, *totals),
+        reduce(DataFrame.unionByName, map(gram_answers, range(2, order + 1)), word_answers),
         f"doc_id {id_type}, learned_from boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "unigram_score double, score double",
     )
@@ -121,61 +139,100 @@ def _opened(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray,
     return stream, sizes, list(grams_of(stream, word_keys, learn, order))
 
 
-def _ask(length: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask_for_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            yield _requests(batch.slice(row, 1), length, shards)
-
-
-def _requests(block: pa.RecordBatch, length: int, shards: int) -> pa.RecordBatch:
-    """One row for each shard that owns some of the block's grams: their keys as rising steps, and their counts."""
-    grams = _opened(block, length)[2][-1]
-    by_key = np.argsort(grams.keys)
-    keys = grams.keys[by_key]
-    owner = (keys >> 32) * np.uint64(shards) >> 32
-    bounds = run_bounds(owner)
-    steps = np.diff(keys, prepend=keys[:1])
-    steps[bounds[:-1]] = keys[bounds[:-1]]
+            block = batch.slice(row, 1)
+            (words,) = _opened(block, 1)[2]
+            yield _requests(block, words, words.keys[:, None], shards)
+
+
+def _ask_for_grams(block: pa.Table, word_answers: pa.Table, length: int, shards: int) -> pa.Table:
+    (block,) = block.combine_chunks().to_batches()
+    grams = _opened(block, length)[2]
+    return pa.table(_requests(block, grams[-1], _spelled(grams, word_answers), shards))
+
+
+def _spelled(grams: Sequence[Grams], answers: pa.Table) -> np.ndarray:
+    """One row for each of the longest ``grams``, with the corpus-wide numbers of its words."""
+    numbers = _received(answers, 1, "numbers", np.argsort(grams[0].keys))
+    names = numbers[:, None]
+    for own in grams[1:]:
+        names = np.column_stack([names[own.history], numbers[own.word]])
+    return names
+
+
+def _dealt(grams: Grams, names: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a block asks for its grams, by shard and the first part of their name, and their shards."""
+    owner = ((grams.keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+    asked = np.lexsort((names[:, 0], owner))
+    return asked, owner[asked]
+
+
+def _requests(block: pa.RecordBatch, grams: Grams, names: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row for each shard that owns some of the grams: their names, the first part as rising steps, and counts."""
+    asked, owner = _dealt(grams, names, shards)
+    firsts, others, bounds = names[asked, 0], names[asked, 1:], run_bounds(owner)
+    steps = np.diff(firsts, prepend=firsts[:1])
+    steps[bounds[:-1]] = firsts[bounds[:-1]]
     return pa.record_batch(
         {
             "block": pa.repeat(block["block"][0], len(bounds) - 1),
             "shard": owner[bounds[:-1]].astype(np.int64),
-            "keys": varints.pack(steps, bounds),
-            "counts": varints.pack(grams.counts[by_key], bounds),
+            "firsts": varints.pack(steps, bounds),
+            "others": varints.pack(others.ravel(), bounds * others.shape[1]),
+            "counts": varints.pack(grams.counts[asked], bounds),
         }
     )
 
 
-def _answer(length: int, requests: pa.Table) -> pa.Table:
+def _answer(requests: pa.Table, length: int, shards: int) -> pa.Table:
     """The totals for each request to one shard, in the order asked. The first row also has the shard's own totals."""
-    steps, bounds = varints.unpack(requests["keys"].combine_chunks())
+    steps, bounds = varints.unpack(requests["firsts"].combine_chunks())
     keys = steps.cumsum()
     keys -= np.repeat(keys[bounds[:-1]] - steps[bounds[:-1]], np.diff(bounds))
+    for word in varints.unpack(requests["others"].combine_chunks())[0].reshape(len(keys), length - 1).T:
+        keys = scramble(keys) + word
     by_key = np.argsort(keys)
     runs = run_bounds(keys[by_key])
-    counts = varints.unpack(requests["counts"].combine_chunks())[0].view(np.int64)
-    totals = sums(counts[by_key], runs)
-    counts[by_key] = np.repeat(totals, np.diff(runs))
+    totals = sums(varints.unpack(requests["counts"].combine_chunks())[0].view(np.int64)[by_key], runs)
+    kind = np.empty(len(keys), np.int32)
+    kind[by_key] = owners(runs)
+    numbers = pa.nulls(requests.num_rows, pa.binary())
+    if length == 1:
+        ranks = np.argsort(np.argsort(-totals, kind="stable"))
+        numbers = varints.pack((ranks * shards + requests["shard"][0].as_py())[kind], bounds)
     is_first = np.arange(requests.num_rows) == 0
     return pa.table(
         {
             "block": requests["block"],
             "length": np.full(requests.num_rows, length, np.int32),
             "shard": requests["shard"],
-            "counts": varints.pack(counts, bounds),
+            "counts": varints.pack(totals[kind], bounds),
+            "numbers": numbers,
             "kinds": is_first * np.count_nonzero(totals),
             "tokens": is_first * totals.sum(),
         }
     )
 
 
-def _score(block: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing, tokens: int, kinds: int) -> pa.Table:
+def _received(answers: pa.Table, length: int, column: str, asked: np.ndarray) -> np.ndarray:
+    """What the shards have said of each of a block's grams of one length, which it ``asked`` for in that order."""
+    packed = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")[column]
+    values = np.empty(len(asked), np.int64)
+    values[asked] = varints.unpack(packed.combine_chunks())[0]
+    return values
+
+
+def _score(
+    block: pa.Table, answers: pa.Table, order: int, shards: int, smoothing: Smoothing, tokens: int, kinds: int
+) -> pa.Table:
     (block,) = block.combine_chunks().to_batches()
     stream, sizes, grams = _opened(block, order)
-    counts = [np.zeros(len(own.keys), np.int64) for own in grams]
-    for length, own in enumerate(grams, 1):
-        in_key_order = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")["counts"]
-        counts[length - 1][np.argsort(own.keys)] = varints.unpack(in_key_order.combine_chunks())[0]
+    counts = [_received(answers, 1, "counts", np.argsort(grams[0].keys))]
+    for length, own in enumerate(grams[1:], 2):
+        asked, _ = _dealt(own, _spelled(grams[:length], answers), shards)
+        counts.append(_received(answers, length, "counts", asked))
     automaton = Automaton(grams, counts, tokens, kinds, smoothing)
     bounds = bounds_of(sizes)
     return pa.table(

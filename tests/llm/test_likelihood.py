@@ -61,6 +61,21 @@ def test_many_blocks_and_shards_give_the_same_result(spark, order):
     assert_close(found, plain_scores([(n, text, n % 4 > 0) for n, text in enumerate(texts)], order))
 
 
+def test_words_numbered_by_many_shards_keep_their_grams_apart(spark):
+    draw = random.Random(3)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.3))}" for _ in range(120)) for _ in range(60)]
+    scored = score_texts(documents(spark, texts), F.col("doc_id") % 4 > 0, 3, block_bytes=8192, shard_tokens=300)
+    found = tuples(scored.drop("learned_from", "perplexity"))
+    assert_close(found, plain_scores([(n, text, n % 4 > 0) for n, text in enumerate(texts)], 3))
+
+
+def test_the_blocks_are_shuffled_once_however_often_they_are_read(spark):
+    scored = score_texts(documents(spark, ["a b c", "b c d"]), order=3)
+    scored.collect()
+    final_plan = scored._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert sum("Scan ExistingRDD" in line and "stream#" in line for line in final_plan.splitlines()) == 1
+
+
 def test_learned_word_order_scores_higher_than_the_same_words_shuffled(spark):
     docs = documents(spark, ["the cat sat down", "down sat cat the", *["the cat sat down"] * 5])
     (_, fluent), (_, shuffled), *_ = tuples(score_texts(docs, F.col("doc_id") > 1), "doc_id", "score")
