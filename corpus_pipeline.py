@@ -31,6 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources carry, and count the characters of the changed texts anew.
 
+    A text that many sources have copied keeps its body, so that the next stage can choose the copy that stays.
     A document that loses all its words goes. Null and empty texts lose none and stay. Repeated rows fare alike.
     """
     is_changed = F.size("removed_lines") > 0

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from logloom.llm.boilerplate import remove_boilerplate, widespread_lines
 from logloom.llm.queries import texts_without_boilerplate
 from logloom.llm.queries_sql import TEXTS_WITHOUT_BOILERPLATE
-from tests.llm.corpora import assert_columns_match_sql
+from tests.llm.corpora import assert_columns_match_sql, by_id, documents, sentence
 from tests.support import frame, tuples
 
 
@@ -31,6 +31,11 @@ def test_sites_count_and_repeats_do_not(spark, without_broadcasts):
     ]
 
 
+def test_a_copied_text_keeps_its_lines_and_so_does_one_that_quotes_it(spark):
+    texts = [*[f"{sentence(0)}\n{sentence(1)}"] * 12, f"{sentence(2)}\n{sentence(1)}", *[sentence(3)] * 12]
+    assert by_id(remove_boilerplate(documents(spark, texts)), "text") == texts
+
+
 def test_lines_near_the_threshold_are_decided_exactly_despite_a_coarse_sketch(spark):
     sites = F.explode(F.sequence(F.lit(1), "id")).alias("doc_key")
     lines = spark.range(100, 600, 3).select(F.col("id").alias("line"), sites)

@@ -6,9 +6,9 @@ import pytest
 
 import corpus_pipeline
 from logloom.llm.bpe import decode_tokens
-from logloom.llm.queries import load_tokenizer, read_table
+from logloom.llm.queries import SCHEMAS, load_tokenizer, read_table
 from tests.llm.corpora import BENCHMARK_ITEM, ODD_DOCUMENTS, prose, sentence, write_corpus
-from tests.support import tuples
+from tests.support import frame, tuples
 
 # For each stage, the ids of the rows that it takes out of the odd documents.
 DROPPED = {
@@ -36,6 +36,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tuples(decoded, "doc_id", "decoded_text", "is_lossless") == [(*pair, True) for pair in enumerate(clean)]
 
 
+def test_exact_and_near_copies_on_many_sources_leave_one_whole_document(spark):
+    # Made up for the test. The near copies differ in one word of a paragraph that is most of the article.
+    lead, rest, footer = prose(50, 200), f"{sentence(51)}\n{sentence(52)}", sentence(53, 12)
+    article = f"{' '.join(lead)}\n{rest}"
+    near = [f"{' '.join([*lead[:at], 'changed', *lead[at + 1 :]])}\n{rest}" for at in range(0, 200, 20)]
+    unrelated = [sentence(number, 100) for number in range(12)]
+    texts = [f"{text}\n{footer}" for text in [*[article] * 15, *near, *unrelated]]
+    rows = [(number, text, "en", f"site{number % 15}", len(text)) for number, text in enumerate(texts)]
+    stripped = corpus_pipeline.strip_boilerplate(spark, frame(spark, SCHEMAS["documents"], rows), "")
+    kept = corpus_pipeline.keep_one_of_each_class(spark, stripped, "")
+    assert dict(tuples(kept, "doc_id", "text")) == {0: article, **dict(enumerate(unrelated, 25))}
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_rows(spark, odd_corpus, name, stage):
     result = stage(spark, read_table(spark, odd_corpus, "documents"), str(odd_corpus))
