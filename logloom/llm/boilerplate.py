@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.frames import DOC_KEY, TEXT_HASH, Lookup, doc_key, pinned, with_findings
 
-MIN_SITES = 10
+MIN_SITES = 3
 SKETCH_BITS = 10
 
 _WHITE_SPACE = " \t\v\f\r"

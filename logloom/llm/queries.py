@@ -49,7 +49,7 @@ def load_tokenizer(folder: str | None = None) -> Tokenizer:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the boilerplate of ten or more sources, and how many lines it had and lost."""
+    """Each document's text without the boilerplate of three or more sources, and how many lines it had and lost."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", F.size("removed_lines").cast("bigint").alias("n_removed"))
 

@@ -28,7 +28,7 @@ spread AS (
     SELECT content, count(DISTINCT text_no) FILTER (NOT is_copy) AS originals,
            count(DISTINCT text_no) FILTER (is_copy) AS copied_texts,
            count(DISTINCT (text_no, site_no)) FILTER (is_copy) AS copies
-    FROM marked GROUP BY 1 HAVING count(DISTINCT site_no) >= 10 AND originals + least(copied_texts, 1) >= 10
+    FROM marked GROUP BY 1 HAVING count(DISTINCT site_no) >= 3 AND originals + least(copied_texts, 1) >= 3
 ),
 suspects AS (
     SELECT *, NOT is_copy OR originals >= copies AS is_certain FROM marked JOIN spread USING (content)

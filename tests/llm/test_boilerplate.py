@@ -36,6 +36,13 @@ def test_a_copied_text_keeps_its_lines_and_so_does_one_that_quotes_it(spark):
     assert by_id(remove_boilerplate(documents(spark, texts)), "text") == texts
 
 
+def test_three_sites_make_a_line_boilerplate_but_three_copies_do_not(spark):
+    own = [sentence(number) for number in range(5)]
+    kept = [*(f"{text}\nOn two sites" for text in own[3:]), *[f"{sentence(5)}\n{sentence(6)}"] * 3]
+    texts = [*(f"{text}\nOn three sites" for text in own[:3]), *kept]
+    assert by_id(remove_boilerplate(documents(spark, texts)), "text") == [*own[:3], *kept]
+
+
 def test_lines_near_the_threshold_are_decided_exactly_despite_a_coarse_sketch(spark):
     sites = F.explode(F.sequence(F.lit(1), "id")).alias("doc_key")
     lines = spark.range(100, 600, 3).select(F.col("id").alias("line"), sites)
