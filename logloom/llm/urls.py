@@ -23,7 +23,6 @@ from logloom.llm.frames import lower_ascii, per_text, pinned, share, whole_text,
 ALLOW, BLOCK = "allow", "block"
 
 MAX_CONTEXT = 5
-MAX_GRAMS = 500_000
 MIN_BLOCK_PROBABILITY = 0.9
 
 _LONGEST_CONTEXT = 6
@@ -123,11 +122,12 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_fields(parsed, F.coalesce(*outcomes, outcome(None, None)))
 
 
-def fit_url_model(judged: DataFrame, max_context: int = MAX_CONTEXT, max_grams: int = MAX_GRAMS) -> UrlModel:
+def fit_url_model(judged: DataFrame, max_context: int = MAX_CONTEXT, max_grams: int | None = None) -> UrlModel:
     """Learn from all different pairs of ``url`` and ``verdict`` in which neither is null.
 
-    Four fifths of them, by hash, give the counts, and the models grow contexts for the ``max_grams`` most frequent
-    grams. The last fifth calibrates the ratio. Unless it has both verdicts, every probability is 0.5.
+    Four fifths of them, by hash, give the counts. The last fifth calibrates the ratio. Unless it has both verdicts,
+    every probability is 0.5. The models hold every gram, and so grow with the variety of the URLs. If ``max_grams``
+    is given, each keeps that many, the most frequent in its own class.
     """
     if not 0 <= max_context <= _LONGEST_CONTEXT:
         raise ValueError(f"a context can be at most {_LONGEST_CONTEXT} bytes long")
@@ -136,11 +136,10 @@ def fit_url_model(judged: DataFrame, max_context: int = MAX_CONTEXT, max_grams:
 
     counted = examples.where(~calibrates).select(whole_text("url").alias("url"), "rejected")
     partial_counts = counted.mapInArrow(partial(_count_grams, max_context), "gram bigint, n bigint, rejected bigint")
-    counts = partial_counts.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("rejected").alias("rejected"))
-    # A gram's context is at least as frequent and is a smaller number, so it makes the cut too.
-    table = counts.orderBy(F.desc("n"), "gram").limit(max_grams).toArrow().sort_by("gram")
-    grams, total, rejected = (column.to_numpy() for column in table.columns)
-    model = UrlModel(MarkovModel(grams, total - rejected), MarkovModel(grams, rejected), max_context)
+    by_class = (F.sum(F.col("n") - F.col("rejected")).alias("accepted"), F.sum("rejected").alias("rejected"))
+    counts = pinned(partial_counts.groupBy("gram").agg(*by_class))
+    accepted, rejected = (_markov_model(counts, name, max_grams) for name in ("accepted", "rejected"))
+    model = UrlModel(accepted, rejected, max_context)
 
     level = F.round(F.greatest(F.least("log_ratio", F.lit(_RATIO_LIMIT)), F.lit(-_RATIO_LIMIT)), 2)
     histogram = _scored(examples.where(calibrates), model).groupBy(level, "rejected").count().toArrow()
@@ -160,6 +159,14 @@ def url_grams(urls: pa.Array, max_context: int) -> tuple[list[np.ndarray], np.nd
     return grams, bounds
 
 
+def _markov_model(counts: DataFrame, column: str, max_grams: int | None) -> MarkovModel:
+    seen = counts.select("gram", column).where(F.col(column) > 0)
+    if max_grams is not None:
+        # A gram's context is at least as frequent and is a smaller number, so it makes the cut too.
+        seen = seen.orderBy(F.desc(column), "gram").limit(max_grams)
+    return MarkovModel(*(values.to_numpy() for values in seen.toArrow().sort_by("gram").columns))
+
+
 def _scored(pages: DataFrame, model: UrlModel) -> DataFrame:
     shared = share(pages.sparkSession, model)
     schema = "log_ratio double, block_probability double"

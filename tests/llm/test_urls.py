@@ -41,6 +41,25 @@ def test_held_out_urls_are_told_apart_with_the_probability_that_noisy_labels_war
     assert 0.7 < np.mean([row.block_probability for row in rows if row.truth == BLOCK]) < 0.95
 
 
+def test_a_rare_host_keeps_its_contexts_among_very_many_more_frequent_grams(spark):
+    draw = random.Random(3)
+    paths = ["".join(draw.choices("abcdefghijklmnopqrstuvw0123456789", k=1000)) for _ in range(250)]
+    common = [(f"x://{n}.example/{path}", BLOCK) for path in paths for n in range(20)]
+    rare = [(f"x://zyzzyq.example/{n}", BLOCK) for n in range(8)]
+    model = fit_url_model(frame(spark, "url string, verdict string", common + rare))
+    grams, _ = url_grams(pa.array(["zyzzyq"]), model.max_context)
+    assert np.exp(model.rejected.log_probabilities(grams))[5] > 0.9
+
+
+def test_a_large_class_does_not_use_up_the_gram_budget_of_a_small_one(spark):
+    rare = [f"x://qqzz.test/{n}" for n in range(10)]
+    rows = [*((url, ALLOW) for url, _ in judged_urls(1, 2000)), *((url, BLOCK) for url in rare)]
+    pages = frame(spark, "url string, verdict string", rows)
+    whole, bounded = fit_url_model(pages), fit_url_model(pages, max_grams=300)
+    grams, _ = url_grams(pa.array(rare), whole.max_context)
+    assert bounded.rejected.log_probabilities(grams) == pytest.approx(whole.rejected.log_probabilities(grams))
+
+
 def test_one_kind_of_label_blocks_nothing_and_the_first_of_equal_rules_wins(spark):
     pages = frame(spark, "url string, verdict string", [(f"x://{n}.example/", BLOCK) for n in range(30)])
     judged = judge_urls(pages, [Rule(BLOCK, "1.example"), Rule(ALLOW, "1.example")], fit_url_model(pages))
