@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 2 << 20
+CHUNK_ITEMS = 1 << 14
 
 _BYTES_PER_ROW = 1024
 _ROLLING_BASE = 0x9E3779B97F4A7C15
@@ -38,8 +39,16 @@ def split_words(texts: pa.Array) -> Words:
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts. Each holds at most ``max_bytes`` before its last text."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    cuts = run_bounds(bounds_of(sizes)[:-1] // max_bytes)
+    return _runs_up_to(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW, max_bytes)
+
+
+def list_chunks(lists: pa.Array) -> Iterator[slice]:
+    """Consecutive runs of whole lists. Each holds at most `CHUNK_ITEMS` items before its last list."""
+    return _runs_up_to(lists.value_lengths().to_numpy() + 1, CHUNK_ITEMS)
+
+
+def _runs_up_to(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    cuts = run_bounds(bounds_of(sizes)[:-1] // limit)
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logloom.llm.arrays import CHUNK_BYTES, chunks
+from logloom.llm.arrays import CHUNK_BYTES, chunks, list_chunks
 from logloom.operators.skew import salted_join
 from logloom.session import configure
 
@@ -146,18 +146,33 @@ def per_text(work: Callable[[pa.Array], Mapping[str, Any]], schema: str, text: C
 
     ``work`` gets about `CHUNK_BYTES` at a time, so its memory follows only that and the longest text.
     """
+    return _in_chunks(work, schema, chunks, [text])
+
+
+def per_list(work: Callable[..., Mapping[str, Any]], schema: str, lists: Column, *others: Column) -> Column:
+    """`per_text` for never-null ``lists`` and further columns. ``work`` gets some thousand list items at a time."""
+    return _in_chunks(work, schema, list_chunks, [lists, *others])
+
+
+def _in_chunks(
+    work: Callable[..., Mapping[str, Any]],
+    schema: str,
+    cut: Callable[[pa.Array], Iterator[slice]],
+    columns: Sequence[Column],
+) -> Column:
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for chunk in chunks(texts):
-                found = work(texts[chunk])
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for chunk in cut(arrays[0]):
+                found = work(*(array[chunk] for array in arrays))
                 yield pa.StructArray.from_arrays([pa.array(found[f.name], f.type) for f in fields], fields=fields)
         # The worker outlives the task, and should not sit on what Arrow has freed.
         pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(over_batches, struct)(text)
+    return F.arrow_udf(over_batches, struct)(*columns)
 
 
 class Shared:
