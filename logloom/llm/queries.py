@@ -11,13 +11,19 @@ from pyspark.sql import functions as F
 from logloom.llm.boilerplate import remove_boilerplate
 from logloom.llm.bpe import Tokenizer, encode_texts
 from logloom.llm.decontamination import flag_contaminated
+from logloom.llm.digests import EMPTY_SHA256, joined_sha256
+from logloom.llm.edits import FAULTS
 from logloom.llm.language import fit_language_model, identify_languages
 from logloom.llm.licenses import scan_licenses
 from logloom.llm.likelihood import score_texts
 from logloom.llm.near_duplicates import group_near_duplicates
 from logloom.llm.personal_data import DISCOVERED, SEED_KINDS, find_personal_data
 from logloom.llm.quality import fit_quality_model, judge_quality
+from logloom.llm.repair import repair_conversations
+from logloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from logloom.llm.trie import Trie, build_trie
 from logloom.llm.urls import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
+from logloom.operators.keyed import union_all
 from logloom.session import configure
 
 SCHEMAS = {
@@ -25,6 +31,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -37,6 +44,8 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+_ID_BLOCK_BITS = 16
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `SCHEMAS`, with whichever further columns its files have."""
@@ -130,6 +139,55 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth of them that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = F.col("is_toxic").cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def repair_report(repaired: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each ``conv_id`` of ``conversations`` with the counts and audit of its repair, and a digest of the result.
+
+    ``repaired`` comes from `repair_conversations`. The digest is that of the lines ``role:text``. A conversation
+    without turns has zeros, an empty audit and the digest of the empty text.
+    """
+    counts = ["gaps", *FAULTS, "illegal", "cost"]
+    lines = F.array_join(F.transform("turns", lambda turn: F.concat_ws(":", turn.role, turn.text)), "\n")
+    whole = repaired.where("is_whole").withColumn("sha256", F.sha2(lines, 256))
+    cut = repaired.where(~F.col("is_whole"))
+    pieces = cut.where(F.size("turns") > 0).withColumn("lines", lines)
+    digests = joined_sha256(pieces, "conv_id", "part_no", "lines", "\n")
+    parts = union_all([whole.drop("turns"), cut.drop("turns"), digests, conversations.select("conv_id").distinct()])
+    return parts.groupBy("conv_id").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+        F.array_join(F.sort_array(F.collect_list(F.struct("part_no", "audit")))["audit"], "").alias("audit"),
+        F.coalesce(F.max("sha256"), F.lit(EMPTY_SHA256)).alias("repaired_sha256"),
+    )
+
+
+def trie_report(trie: Trie) -> DataFrame:
+    """Each node by its smallest member and depth, with its counts and a digest of the ids that end there, ascending."""
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")
+    blocks = trie.ends.dropna().groupBy("node", F.shiftright("conv_id", _ID_BLOCK_BITS).alias("block")).agg(ids)
+    described = trie.nodes.join(joined_sha256(blocks, "node", "block", "ids", ","), "node", "left")
+    counts = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+    digest = F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256")
+    return described.select("conv_id", "depth", "parent_conv_id", *counts, digest)
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `repair_report` of all conversations."""
+    turns = read_table(spark, data_dir, "conversations")
+    return repair_report(repair_conversations(turns), turns)
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `trie_report` of all conversations."""
+    return trie_report(build_trie(read_table(spark, data_dir, "conversations")))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Folds go by the CRC-32 of the id in decimal. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

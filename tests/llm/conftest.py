@@ -7,6 +7,7 @@ import pytest
 from logloom.llm.frames import MAX_BROADCAST_SETTING
 from logloom.session import SHUFFLE_PARTITIONS, settings
 from tests.llm.corpora import BENCHMARK_ITEM, ODD_DOCUMENTS, ODD_URLS, write_corpus
+from tests.llm.plain_conversations import ODD_TURNS
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +31,7 @@ def odd_corpus(spark, tmp_path_factory) -> Path:
         labels=[(50, 1, 0), (50, 0, 0), (50, 1, None), (7, 1, 0), (0, 0, 0), (None, 0, 0), (3, None, 0), (999, 0, 0)],
         benchmark=[(0, BENCHMARK_ITEM), (0, BENCHMARK_ITEM), (None, BENCHMARK_ITEM), (1, None), (2, ""), (3, "one")],
         pages=[*enumerate(ODD_URLS), (None, ODD_URLS[5]), (None, ODD_URLS[5])],
+        conversations=ODD_TURNS,
     )
 
 

@@ -28,7 +28,14 @@ def test_no_step_runs_python_or_pairs_all_rows(spark, odd_corpus, without_broadc
 
 
 @pytest.mark.parametrize(
-    "query", [queries.document_languages, queries.document_quality, queries.token_digests, queries.url_verdicts]
+    "query",
+    [
+        queries.document_languages,
+        queries.document_quality,
+        queries.document_toxicity,
+        queries.token_digests,
+        queries.url_verdicts,
+    ],
 )
 def test_a_fitted_model_is_applied_once_to_two_columns_without_a_shuffle(spark, empty_corpus, query):
     plan = plan_of(query(spark, empty_corpus))
