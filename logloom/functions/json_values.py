@@ -35,18 +35,18 @@ _JSON_TYPES = {
 }
 
 # The usual parser stops at strings of 20 million characters, numbers of 1,000 digits and 1,000 levels of nesting.
-_WIDE_LIMITS = {
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": "100000",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
+_WIDE_LIMITS = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# No option lifts the limit on member names, so the second try reads longer ones by their first 25,000 characters.
+# No option lifts its limit on member names, and long numbers take it quadratic time. These patterns cut a text so
+# that each such name or number is a piece of its own.
 _CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_UP_TO_OUTSIZED_NAME = (
-    rf'\G((?:[^"]++|"{_CHARACTER}{{0,25000}}+"|"{_CHARACTER}*+"(?!\s*:))*+"{_CHARACTER}{{25000}}+){_CHARACTER}++"'
-)
+_NUMERAL = "[-+.eE0-9]"
+_OUTSIZED_NAME = rf'"{_CHARACTER}{{25001,}}+"'
+_OUTSIZED_NUMBER = rf"(?={_NUMERAL}{{1000}})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+_ORDINARY_STRING = rf'"{_CHARACTER}{{0,25000}}+"|"{_CHARACTER}*+"(?!\s*:)'
+_ORDINARY = rf'(?:[^-+.eE0-9"]++|{_NUMERAL}{{1,999}}+(?!{_NUMERAL})|{_ORDINARY_STRING})++'
+_PIECE = rf"{_ORDINARY}|{_OUTSIZED_NAME}|{_NUMERAL}++|[\s\S]++"
+_ALIAS = "outsized name "
 _UP_TO_BRACKET = rf'(?:"{_CHARACTER}*+"|[^"\[\]{{}}])*+[\[\]{{}}]'
 
 
@@ -89,6 +89,13 @@ def members(name: str = "") -> Column:
     return F.try_variant_get(PARSED, _path(name), "map<string, variant>")
 
 
+def whole_name(name: Column, column: str = "record_value") -> Column:
+    """The name in ``column`` for which a key of `members` stands: itself, unless that is too long for the parser."""
+    names = F.transform(_pieces(column), _outsized_name)
+    meant = F.get(F.filter(names, lambda whole: _alias_of(whole) == name), 0)
+    return F.coalesce(F.when(name.startswith(_ALIAS), meant), name)
+
+
 def shape(column: str = "record_value") -> Column:
     """A text that two objects parsed from ``column`` share only if their members have the same names and types."""
     described = F.schema_of_variant(F.try_variant_get(PARSED, _path(""), "variant"))
@@ -107,6 +114,20 @@ def encode(*fields: Column | str) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
+def struct_to_json(struct: Column, schema: str) -> Column:
+    """A struct with the fields of the DDL ``schema`` as JSON that `json_to_struct` reads back."""
+    return F.to_json(_json_ready(struct, T.StructType.fromDDL(schema)), {"ignoreNullFields": "false"})
+
+
+def json_to_struct(text: Column, schema: str) -> Column:
+    """`decode` as one expression: a struct of the schema's fields, or null unless the text is one JSON object."""
+
+    def typed(parsed: Column) -> Column:
+        return F.when(_is_sealed(parsed, text), _typed(parsed, _path(""), T.StructType.fromDDL(schema)))
+
+    return F.transform(F.array(_parsed_with_seal(text)), typed)[0]
+
+
 def json_ready_columns(schema: T.StructType) -> list[Column]:
     """A table's columns in types that JSON carries: decimals as doubles, times as ISO-8601 text.
 
@@ -131,13 +152,19 @@ def reading_type(data_type: T.DataType) -> str:
 
 @cache
 def _parse_steps(column: str) -> tuple[Column, Column]:
-    text = F.col(column)
-    # The parser ignores whatever follows the first value. So the text is put in an array, followed by its own
-    # hash: the hash arrives as the second element only if the text was one value and nothing more.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    candidate = F.when(text.rlike(r"\A\s*\{"), F.coalesce(F.try_parse_json(sealed), _parse_outsized(sealed)))
-    return candidate, F.when(F.try_variant_get(PARSED, "$[1]", "bigint") == seal, F.col(PARSED))
+    text, parsed = F.col(column), F.col(PARSED)
+    return _parsed_with_seal(text), F.when(_is_sealed(parsed, text), parsed)
+
+
+def _parsed_with_seal(text: Column) -> Column:
+    """The parser ignores whatever follows the first value. So the text is put in an array, followed by its own hash."""
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.when(text.rlike(r"\A\s*\{"), F.coalesce(F.try_parse_json(sealed), _parse_outsized(sealed)))
+
+
+def _is_sealed(parsed: Column, text: Column) -> Column:
+    """The hash arrives as the second element only if the text was one value and nothing more."""
+    return F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
 
 
 def _parse_outsized(text: Column) -> Column:
@@ -152,7 +179,29 @@ def _parse_outsized(text: Column) -> Column:
         checked = F.from_json(skipping, "valid boolean", {**_WIDE_LIMITS, "maxNestingDepth": str(2**31 - 1)})
         return F.when(checked["valid"], F.coalesce(as_variant(json), as_variant(_flattened(json))))
 
-    return F.transform(F.array(F.regexp_replace(text, _UP_TO_OUTSIZED_NAME, '$1"')), parsed)[0]
+    return F.transform(F.array(F.array_join(F.transform(_pieces(text), _shortened), "")), parsed)[0]
+
+
+def _pieces(text: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_PIECE), 0)
+
+
+def _shortened(piece: Column) -> Column:
+    """An outsized name as an alias that `whole_name` resolves, and an outsized number as the nearest double."""
+    alias = F.concat(F.lit('"'), _alias_of(_outsized_name(piece)), F.lit('"'))
+    number = F.replace(piece.try_cast("double").cast("string"), F.lit("Infinity"), F.lit("1e999"))
+    # The exponent keeps a whole number from being read as an integer.
+    as_double = F.when(F.lower(number).contains("e"), number).otherwise(F.concat(number, F.lit("e0")))
+    return F.coalesce(alias, F.when(piece.rlike(rf"\A{_OUTSIZED_NUMBER}\z"), as_double), piece)
+
+
+def _outsized_name(piece: Column) -> Column:
+    unquoted = F.get(F.from_json(F.concat(F.lit("["), piece, F.lit("]")), "array<string>", _WIDE_LIMITS), 0)
+    return F.when(piece.rlike(rf"\A{_OUTSIZED_NAME}\z"), unquoted)
+
+
+def _alias_of(name: Column) -> Column:
+    return F.concat(F.lit(_ALIAS), F.sha2(name, 256))
 
 
 def _flattened(json: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.json_values import field, json_type, members, parse, readable, shape
+from logloom.functions.json_values import field, json_type, members, parse, readable, shape, whole_name
 from logloom.operators.keyed import distinct_records
 
 VERSION = ["topic", "event_version"]
@@ -64,8 +64,9 @@ def _field_counts(records: DataFrame) -> DataFrame:
     levels = F.map_from_arrays(F.lit([_WHOLE_RECORD, "top", "data"]), F.array(F.lit(None), members(), members("data")))
     return (
         parse(examples)
-        .select(*VERSION, "alike", F.explode(levels).alias("field_level", "members"))
-        .select(*VERSION, "alike", "field_level", F.explode_outer("members").alias("field_name", "content"))
+        .select(*VERSION, "alike", "record_value", F.explode(levels).alias("field_level", "members"))
+        .select("*", F.explode_outer("members").alias("key", "content"))
+        .withColumn("field_name", whole_name(F.col("key")))
         .groupBy(*VERSION, *FIELD, json_type(F.col("content")).alias("json_type"))
         .agg(F.sum("alike").alias("record_count"))
         .where(F.col("field_name").isNotNull() | (F.col("field_level") == _WHOLE_RECORD))

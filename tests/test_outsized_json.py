@@ -33,3 +33,24 @@ def test_the_second_try_forgives_nothing(spark):
     broken_deep_down = '{"a": ' + "[" * 1_100 + "1 2" + "]" * 1_100 + "}"
     log = as_log(spark, [broken_name, broken_deep_down, *("{" + LONG_NAME + ending for ending in endings)])
     assert set(tuples(decode(log, "a bigint"), "readable")) == {(False,)}
+
+
+def test_numbers_of_any_length_are_read_as_python_reads_them(spark):
+    zeros = "0" * 100_001
+    numbers = [form.format(zeros) for form in ("1{}", "-1{}", "12.5{}1", "7.{}", "3{}e-100001", "0.{}1", "2E+{}")]
+    broken = [form.format(zeros) for form in ("0{}", "1{}.", "+1{}", "1{}e", "1{}-1")]
+    log = as_log(spark, [f'{{"text": "{n}", "whole": {n}, "any": {n}}}' for n in [*numbers, *broken]])
+    decoded = decode(log, "text string, whole bigint, any double")
+    found = [row[1:] for row in tuples(decoded, "record_offset", "text", "whole", "any")]
+    assert found == [*((number, None, float(number)) for number in numbers), *[(None, None, None)] * len(broken)]
+
+
+def test_outsized_names_are_profiled_whole_however_they_are_spelt(spark):
+    stem = "n" * 60_000
+    log = as_log(spark, [f'{{"{stem}a": 1, "{stem}b": true}}', f'{{"{stem}\\u0061": 2, "data": {{"{stem}": []}}}}'])
+    assert tuples(field_profile(log), "field_level", "field_name", "json_type", "record_count") == [
+        ("data", stem, "array", 1),
+        ("top", "data", "object", 1),
+        ("top", f"{stem}a", "number", 2),
+        ("top", f"{stem}b", "boolean", 1),
+    ]
