@@ -1,9 +1,14 @@
-"""Keeping the optimizer from repeating expensive expressions."""
+"""Keeping plans cheap: no repeated expensive expressions, and no Python workers for a handful of rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
@@ -13,3 +18,10 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     that costs. It does not do so through a generator.
     """
     return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Tuples as a DataFrame that lives in the JVM."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)

@@ -23,6 +23,12 @@ RECORD_SCHEMA = f"""
     record_key string, record_value string, record_ts timestamp_ntz, headers {HEADERS_TYPE}
 """
 
+# The same records as a broker holds them, with keys and values that need not be text.
+RAW_RECORD_SCHEMA = f"""
+    topic string, partition_no int, record_offset bigint,
+    record_key binary, record_value binary, record_ts timestamp_ntz, headers {HEADERS_TYPE}
+"""
+
 # One schema serves the envelopes of both source tables; the other table's fields come out null.
 ROW_ENVELOPE = """
     source string, table string, operation string, emitted_at timestamp_ntz,

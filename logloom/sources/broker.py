@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.model import PARTITION, POSITION
@@ -31,13 +31,14 @@ class Broker:
         topics: Sequence[str],
         start: LogEdge = EARLIEST,
         max_records_per_batch: int | None = None,
+        raw: bool = False,
     ) -> DataFrame:
-        """The records of ``topics`` in the library's columns. ``start`` applies until progress has been recorded."""
+        """The records of ``topics`` as `from_wire` gives them. ``start`` applies until progress has been recorded."""
         options = {**self.client_options(), "subscribe": ",".join(topics), "startingOffsets": start}
         options["maxOffsetsPerTrigger"] = str(max_records_per_batch or DEFAULT_RECORDS_PER_BATCH)
         # Offset ranges are split over as many tasks as a shuffle has, however few partitions the topics have.
         options["minPartitions"] = str(task_count(spark))
-        return from_wire(self.load(spark, options))
+        return from_wire(self.load(spark, options), raw)
 
     def write(self, records: DataFrame) -> None:
         """Send records to their partitions, at least once. The broker gives them offsets of its own.
@@ -45,7 +46,7 @@ class Broker:
         A broker keeps order only per sender, so one task sends all of a key's records in a batch, in offset order.
         Keyless records have no order to keep and are spread freely.
         """
-        sender = F.coalesce("record_key", F.col("record_offset").cast("string"))
+        sender = F.nvl2("record_key", F.xxhash64("record_key"), F.col("record_offset"))
         in_order = records.repartition(*PARTITION, sender).sortWithinPartitions(*POSITION)
         self.save(to_wire(in_order), self.client_options(RELIABLE_PRODUCER))
 
@@ -63,14 +64,21 @@ class Broker:
         return {f"kafka.{name}": value for name, value in settings.items()}
 
 
-def from_wire(rows: DataFrame) -> DataFrame:
-    """The connector's rows as records. Bytes that are not UTF-8 become U+FFFD rather than stopping the stream."""
+def from_wire(rows: DataFrame, raw: bool = False) -> DataFrame:
+    """The connector's rows as records, whose keys and values stay bytes if ``raw``.
+
+    Otherwise they are text, in which bytes that are not UTF-8 become U+FFFD rather than stopping the stream.
+    """
+
+    def content(name: str) -> Column:
+        return F.col(name) if raw else F.make_valid_utf8(F.col(name).cast("string"))
+
     return rows.select(
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("record_offset"),
-        F.make_valid_utf8(F.col("key").cast("string")).alias("record_key"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("record_value"),
+        content("key").alias("record_key"),
+        content("value").alias("record_value"),
         F.col("timestamp").cast("timestamp_ntz").alias("record_ts"),
         "headers",
     )

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import now
-from logloom.model import POSITION, RECORD_SCHEMA
+from logloom.model import POSITION, RAW_RECORD_SCHEMA, RECORD_SCHEMA
 from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.stored import BatchId
 
-DEAD_LETTER_SCHEMA = f"{RECORD_SCHEMA}, error string, error_at timestamp_ntz, consumer_name string"
+_CONTEXT = "error string, error_at timestamp_ntz, consumer_name string"
 
 
 class DeadLetters(KeyedTable):
     """Each failed record whole, once per consumer however often it is delivered, with what went wrong and when."""
 
-    def __init__(self, spark: SparkSession, path: str, consumer_name: str) -> None:
-        super().__init__(spark, path, DEAD_LETTER_SCHEMA, keys=[*POSITION, "consumer_name"])
+    def __init__(self, spark: SparkSession, path: str, consumer_name: str, raw: bool = False) -> None:
+        schema = f"{RAW_RECORD_SCHEMA if raw else RECORD_SCHEMA}, {_CONTEXT}"
+        super().__init__(spark, path, schema, keys=[*POSITION, "consumer_name"])
         self._consumer_name = consumer_name
 
     def add(self, checked: DataFrame, batch: BatchId | None = None) -> None:

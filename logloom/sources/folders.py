@@ -54,6 +54,14 @@ class Folder:
         matches = self._files.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The last parts of the few names that match a glob ``pattern``."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._child(pattern)) or []]
+
+    def size(self, name: str) -> int:
+        """The bytes in all files below ``name``."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

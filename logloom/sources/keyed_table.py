@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logloom.operators.keyed import last_per_key
-from logloom.operators.skew import broadcast_if_small
-from logloom.sources.stored import COMMIT, BatchId, StoredTable
+from logloom.sources.stored import COMMIT, BatchId, StoredTable, spans_up_to
 
 # Part of the stored layout: a table must be read with the value that it was written with.
 LAYERS_PER_MERGE = 8
@@ -37,6 +37,7 @@ class KeyedTable:
         partition_by: Sequence[str] = (),
     ) -> None:
         self._table = StoredTable(spark, path, schema, partition_by)
+        self._columns = self._table.schema.names
         self._keys = list(keys)
         self._version = [*version, COMMIT]
 
@@ -48,36 +49,33 @@ class KeyedTable:
         """Whether this micro-batch has been written already."""
         return self._table.holds(batch)
 
+    def marks(self) -> dict[str, Any]:
+        """The latest value of every mark that was stored with a write."""
+        return self._table.marks()
+
     def last_batch(self, stream: str) -> int | None:
         """The number of the latest batch that has been written for a stream."""
-        return self._table.marks().get(stream)
+        return self.marks().get(stream)
 
-    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch: BatchId | None = None, marks: Mapping[str, Any] | None = None) -> None:
         """Insert the rows with new keys, and let the others replace the rows that they outrank."""
         commit = self._table.last_commit() + 1
         layer = self._as_layer(rows)
         absorbed = sorted(set(self._live_layers()) - set(_layers(commit)))
         if absorbed:
-            layer = layer.unionByName(self._table.read_commits(absorbed))
-        self._table.append(self._merged(layer), batch)
+            layer = layer.unionByName(self._read_layers(absorbed))
+        if not self.holds(batch):
+            self._store(layer, batch, marks or {})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content in one step; keys that they lack are gone."""
-        self._table.append(self._merged(self._as_layer(rows)), marks={_FIRST_LAYER: self._table.last_commit() + 1})
+        self._store(self._as_layer(rows), None, {_FIRST_LAYER: self._table.last_commit() + 1})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         layers = self._live_layers()
-        rows = self._table.read_commits(layers)
-        return (self._merged(rows) if len(layers) > 1 else rows).select(*self._table.schema.names)
-
-    def after_upsert(self, rows: DataFrame) -> DataFrame:
-        """What the keys of ``rows`` would hold after an `upsert` of them. Only these keys' layers are merged."""
-        layer = self._as_layer(rows)
-        if self.exists():
-            touched = broadcast_if_small(rows.select(*self._keys))
-            layer = layer.unionByName(self._table.read_commits(self._live_layers()).join(touched, self._keys, "semi"))
-        return self._merged(layer).select(*self._table.schema.names)
+        rows = self._read_layers(layers)
+        return (self._merged(rows) if len(layers) > 1 else rows).select(*self._columns)
 
     def superseded_folders(self) -> list[str]:
         """Folders whose rows have been merged into later layers or replaced, and which housekeeping may remove."""
@@ -88,7 +86,13 @@ class KeyedTable:
         return last_per_key(layers, self._keys, self._version)
 
     def _as_layer(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._table.schema.names, F.lit(self._table.last_commit() + 1).alias(COMMIT))
+        return rows.select(*self._columns, F.lit(self._table.last_commit() + 1).alias(COMMIT))
+
+    def _read_layers(self, commits: Sequence[int]) -> DataFrame:
+        return self._table.read_commits(commits).select(*self._columns, COMMIT)
+
+    def _store(self, layers: DataFrame, batch: BatchId | None, marks: Mapping[str, Any]) -> None:
+        self._table.append(self._merged(layers), batch, marks)
 
     def _live_layers(self) -> list[int]:
         first = self._table.marks().get(_FIRST_LAYER, 0)
@@ -119,11 +123,4 @@ class TotalsTable(KeyedTable):
 
 def _layers(commit: int) -> list[int]:
     """The commits that together hold the table as it stood after ``commit``."""
-    layers = []
-    span = 1
-    while commit:
-        while commit % (span * LAYERS_PER_MERGE) == 0:
-            span *= LAYERS_PER_MERGE
-        layers.append(commit)
-        commit -= span
-    return layers
+    return [span.last for span in spans_up_to(commit, LAYERS_PER_MERGE)]

@@ -10,22 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import now
-from logloom.model import PARTITION, POSITION, RECORD_SCHEMA
+from logloom.model import PARTITION, POSITION, RAW_RECORD_SCHEMA, RECORD_SCHEMA
 from logloom.operators.keyed import distinct_records
 from logloom.operators.offsets import offset_ranges
 from logloom.operators.routing import assign_offsets
 from logloom.operators.skew import MAX_BROADCAST_ROWS
-from logloom.sources.stored import BatchId, StoredTable
+from logloom.sources.stored import BatchId, Marks, PackedTable
 
 EndOffsets = dict[tuple[str, int], int]
 
 
-class StoredLog(StoredTable):
-    """Records by position. ``extra_columns`` is DDL for columns that are stored beside the standard ones."""
+class StoredLog(PackedTable):
+    """Records by position. ``extra_columns`` is DDL for columns that are stored beside the standard ones.
 
-    def __init__(self, spark: SparkSession, path: str, extra_columns: str | None = None) -> None:
-        schema = f"{RECORD_SCHEMA}, {extra_columns}" if extra_columns else RECORD_SCHEMA
-        super().__init__(spark, path, schema, PARTITION)
+    Keys and values are text, or any bytes if the log is ``raw``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, extra_columns: str | None = None, raw: bool = False) -> None:
+        standard = RAW_RECORD_SCHEMA if raw else RECORD_SCHEMA
+        super().__init__(spark, path, f"{standard}, {extra_columns}" if extra_columns else standard, PARTITION)
 
     def publish(
         self,
@@ -47,7 +50,7 @@ class StoredLog(StoredTable):
         self,
         records: DataFrame,
         batch: BatchId | None = None,
-        marks: Mapping[str, Any] | None = None,
+        marks: Marks = None,
         compression: str | None = None,
     ) -> None:
         """Append records that have their positions already."""
@@ -90,6 +93,9 @@ class RewrittenLog(StoredLog):
         """The records of the latest version."""
         return self.read_last()
 
+    def _pack(self) -> None:
+        """Earlier versions are never read again."""
+
 
 def _extended(ends: EndOffsets, records: DataFrame) -> EndOffsets:
     """Collects one number per partition, the same bookkeeping that Spark's own log source keeps."""

@@ -11,8 +11,11 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,13 @@ from logloom.sources.folders import BatchSize, Folder, stream_files
 
 COMMIT = "commit_no"
 
+# Part of the stored layout: a table must be read with the value that it was written with.
+WRITES_PER_PACK = 16
+MAX_PACK_BYTES = 4 << 30
+
+# The marks themselves, or a function that gives them once the rows are written.
+Marks = Mapping[str, Any] | Callable[[], Mapping[str, Any]] | None
+
 _MARKS_FILE = "_marks.json"
 
 
@@ -37,12 +47,18 @@ class StoredTable:
     """An append-only table with a declared schema."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        parquet_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = list(partition_by)
+        self._parquet_options = parquet_options or {}
         self._folder = Folder(spark, path)
         self._folder.create()
         newest = self._folder.last_name(f"{COMMIT}=*")
@@ -50,13 +66,16 @@ class StoredTable:
 
     def last_commit(self) -> int:
         """The number of writes so far."""
-        while self._folder.holds(_commit_folder(self._known_commit + 1)):
-            self._known_commit += 1
-        return self._known_commit
-
-    def marks(self) -> dict[str, Any]:
-        """The latest value of every mark that was stored with a write."""
-        commit = self.last_commit()
+        # Counted in a local variable, because a job's own thread may ask while its stream's thread does.
+        commit = self._known_commit
+        while self._folder.holds(_commit_folder(commit + 1)):
+            commit += 1
+        self._known_commit = commit
+        return commit
+
+    def marks(self, commit: int | None = None) -> dict[str, Any]:
+        """The latest value of every mark that was stored with a write, now or as of an earlier ``commit``."""
+        commit = self.last_commit() if commit is None else commit
         return json.loads(self._folder.read_text(f"{_commit_folder(commit)}/{_MARKS_FILE}")) if commit else {}
 
     def holds(self, batch: BatchId | None) -> bool:
@@ -67,7 +86,7 @@ class StoredTable:
         self,
         rows: DataFrame,
         batch: BatchId | None = None,
-        marks: Mapping[str, Any] | None = None,
+        marks: Marks = None,
         compression: str | None = None,
     ) -> None:
         """Store ``rows`` and ``marks`` in one step. A ``batch`` that the table holds already is skipped."""
@@ -98,6 +117,12 @@ class StoredTable:
             return self._scan([self.path]).limit(0)
         return self._scan([self.commit_path(commit) for commit in commits])
 
+    def read_folders(self, folders: Iterable[tuple[int, str]]) -> DataFrame:
+        """`read_commits` for just some folders, each a commit and a path within it. Those that are absent are empty."""
+        names = (f"{_commit_folder(commit)}/{inner}" for commit, inner in folders)
+        paths = [f"{self.path}/{name}" for name in names if self._folder.holds(name)]
+        return self._scan(paths) if paths else self.spark.createDataFrame([], self._layout()).limit(0)
+
     def commit_path(self, commit: int) -> str:
         """The folder that holds one write."""
         return f"{self.path}/{_commit_folder(commit)}"
@@ -108,26 +133,28 @@ class StoredTable:
         return self._with_empty_names(rows).select(*self.schema.names)
 
     @contextmanager
-    def _next_commit(self, batch: BatchId | None, marks: Mapping[str, Any] | None) -> Iterator[str]:
+    def _next_commit(self, batch: BatchId | None, marks: Marks) -> Iterator[str]:
         """Yield a path to write to, and then commit it. That fails if another writer has committed meanwhile."""
         commit = self.last_commit() + 1
         progress = {batch.stream: batch.number} if batch else {}
-        staged = f"_staging/{uuid.uuid4().hex}"
+        staged = _staging_folder()
         yield f"{self.path}/{staged}"
-        self._folder.write_text(f"{staged}/{_MARKS_FILE}", json.dumps({**self.marks(), **(marks or {}), **progress}))
+        changed = marks() if callable(marks) else marks or {}
+        self._folder.write_text(f"{staged}/{_MARKS_FILE}", json.dumps({**self.marks(), **changed, **progress}))
         self._folder.rename(staged, _commit_folder(commit))
 
     def _write(self, rows: DataFrame, path: str, compression: str | None) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        typed.write.parquet(path, partitionBy=self._partition_by, compression=compression)
+        writer = typed.write.options(**self._parquet_options)
+        writer.parquet(path, partitionBy=self._partition_by, compression=compression)
 
     def _layout(self) -> StructType:
         """The schema in the order in which Spark finds it: the files' columns, then the folders'."""
         in_files = [field for field in self.schema if field.name not in self._partition_by]
         return StructType([*in_files, StructField(COMMIT, LongType()), *(self.schema[n] for n in self._partition_by)])
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._layout()).option("basePath", self.path)
+    def _scan(self, paths: Sequence[str], parent: str | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self._layout()).option("basePath", parent or self.path)
         return self._with_empty_names(reader.parquet(*paths))
 
     def _with_empty_names(self, rows: DataFrame) -> DataFrame:
@@ -135,5 +162,85 @@ class StoredTable:
         return rows.fillna("", self._partition_by) if self._partition_by else rows
 
 
+class PackedTable(StoredTable):
+    """A stored table that is written to very often, and whose readers should not have to list every write.
+
+    Every `WRITES_PER_PACK` writes are also copied into one folder, a *pack*, as many packs into a larger one, and so
+    on, up to `MAX_PACK_BYTES`. `read` takes the largest packs there are, so the folders that it lists follow the
+    table's size and not its history. The writes themselves stay for the streams that follow the table.
+    """
+
+    def read(self) -> DataFrame:
+        """All rows written so far."""
+        if self.last_commit() < WRITES_PER_PACK:
+            return super().read()
+        tiers = spans_up_to(self.last_commit(), WRITES_PER_PACK)
+        return self._read_spans(piece for span in tiers for piece in self._stored_pieces(span))
+
+    @contextmanager
+    def _next_commit(self, batch: BatchId | None, marks: Marks) -> Iterator[str]:
+        with super()._next_commit(batch, marks) as path:
+            yield path
+        self._pack()
+
+    def _pack(self) -> None:
+        """If a crash prevents this, readers take the pieces, and the next larger pack takes them in."""
+        span = spans_up_to(self.last_commit(), WRITES_PER_PACK)[0]
+        pieces = list(self._stored_pieces(span))
+        sizes = accumulate(self._folder.size(piece.folder) for piece in pieces)
+        if len(pieces) > 1 and all(size <= MAX_PACK_BYTES for size in sizes):
+            staged = _staging_folder()
+            self._write(self._read_spans(pieces).hint("rebalance", *self._partition_by), f"{self.path}/{staged}", None)
+            Folder(self.spark, f"{self.path}/{span.tier}").create()
+            self._folder.rename(staged, span.folder)
+
+    def _stored_pieces(self, span: Span) -> Iterator[Span]:
+        if span.writes == 1 or self._folder.holds(span.folder):
+            yield span
+        else:
+            step = span.writes // WRITES_PER_PACK
+            for last in range(span.last, span.last - span.writes, -step):
+                yield from self._stored_pieces(Span(last, step))
+
+    def _read_spans(self, spans: Iterable[Span]) -> DataFrame:
+        by_tier = defaultdict(list)
+        for span in spans:
+            by_tier[f"{self.path}/{span.tier}"].append(f"{self.path}/{span.folder}")
+        scans = (self._scan(paths, tier).select(*self.schema.names) for tier, paths in by_tier.items())
+        return reduce(DataFrame.union, scans)
+
+
+class Span(NamedTuple):
+    """So many consecutive ``writes``, up to the commit ``last``."""
+
+    last: int
+    writes: int
+
+    @property
+    def tier(self) -> str:
+        """Where a table keeps its spans of this length."""
+        return f"_packs/{self.writes}/" if self.writes > 1 else ""
+
+    @property
+    def folder(self) -> str:
+        """Where a table keeps this one."""
+        return self.tier + _commit_folder(self.last)
+
+
+def spans_up_to(commit: int, base: int) -> list[Span]:
+    """The fewest spans with powers of ``base`` as lengths that cover all writes up to ``commit``, newest first."""
+    spans, writes = [], 1
+    while commit:
+        while commit % (writes * base) == 0:
+            writes *= base
+        spans.append(Span(commit, writes))
+        commit -= writes
+    return spans
+
+
 def _commit_folder(commit: int) -> str:
     return f"{COMMIT}={commit:010d}"
+
+
+def _staging_folder() -> str:
+    return f"_staging/{uuid.uuid4().hex}"

@@ -14,7 +14,7 @@ from logloom.operators import words
 from logloom.operators.leaderboard import ranking
 from logloom.operators.retention import replay_changelog
 from logloom.operators.routing import SOURCE_COLUMNS, SOURCE_ORDER, at_source_position, derived_from, route_by_key
-from logloom.sources.keyed_table import TotalsTable
+from logloom.sources.bucketed import BucketedTotals
 from logloom.sources.log import StoredLog
 from logloom.sources.stored import BatchId
 from logloom.streaming.once import run_once_each, unseen_records
@@ -58,7 +58,7 @@ class WordCounter:
         self.folder = folder
         self.changelog = StoredLog(spark, f"{folder}/changelog")
         self.snapshots = StoredLog(spark, f"{folder}/snapshots")
-        self._totals = TotalsTable(spark, f"{folder}/totals", _TOTALS, ["word"], word_count=F.sum, first_seen=F.min)
+        self._totals = BucketedTotals(spark, f"{folder}/totals", _TOTALS, ["word"], word_count=F.sum, first_seen=F.min)
 
     def run(
         self, sentences: DataFrame, options: RunOptions = RunOptions(), order: Sequence[Column] | None = None

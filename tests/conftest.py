@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from logloom.session import STARTUP_SETTINGS, configure
-from logloom.sources.tables import SCHEMAS
+from logloom.sources.folders import BatchSize
+from logloom.sources.tables import SCHEMAS, Tables
 from tests.awkward_tables import write_awkward_tables
 from tests.support import add_file
 
@@ -62,3 +63,21 @@ def generated(data_root) -> Path:
 def folder(request) -> Path:
     """Each folder of input tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def job(tmp_path) -> str:
+    """A folder for one job's output and progress."""
+    return str(tmp_path / "job")
+
+
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Adds batches of rows to a table, by default the log, and returns a stream that takes them one at a time."""
+
+    def add(*batches, table="topic_records"):
+        for batch in batches:
+            add_file(tmp_path, table, batch)
+        return Tables(spark, str(tmp_path), BatchSize(max_files=1)).stream(table)
+
+    return add

@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from logloom.operators.routing import assign_offsets
-from logloom.sources import keyed_table
+from logloom.sources import keyed_table, stored
 from logloom.sources.folders import Folder
 from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.log import StoredLog
 from logloom.sources.stored import BatchId, StoredTable
+from logloom.streaming.runner import run_batches
 from tests.support import frame, record, tuples
 
 
@@ -101,3 +102,23 @@ def test_reading_one_partition_skips_the_other_folders(spark, tmp_path):
         if "topic=b/partition_no=1" not in str(file):
             file.write_bytes(b"not parquet")
     assert tuples(log.read().where("topic = 'b' AND partition_no = 1"), "record_offset") == [(0,)]
+
+
+@pytest.mark.parametrize(("max_pack_bytes", "folders"), [(1 << 30, 3), (0, 11)])
+def test_small_writes_are_read_from_packs_while_streams_see_each_once(
+    spark, tmp_path, job, monkeypatch, max_pack_bytes, folders
+):
+    monkeypatch.setattr(stored, "WRITES_PER_PACK", 3)
+    monkeypatch.setattr(stored, "MAX_PACK_BYTES", max_pack_bytes)
+    log, written = StoredLog(spark, str(tmp_path / "log")), [("", offset % 2, offset) for offset in range(11)]
+    for position in written:
+        with monkeypatch.context() as patch:
+            # As if the writer had crashed before it made the second pack.
+            if position[2] == 5:
+                patch.setattr(StoredLog, "_pack", lambda _: None)
+            log.store(frame(spark, "topic_records", [record(*position)]))
+    assert tuples(log.read(), "topic", "partition_no", "record_offset") == sorted(written)
+    assert len({Path(file).parents[2] for file in log.read().inputFiles()}) == folders
+    streamed = []
+    run_batches(log.read_stream(), lambda rows, _: streamed.append(rows.count()), job)
+    assert streamed == [11]

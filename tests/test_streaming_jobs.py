@@ -11,7 +11,6 @@ from logloom.operators.offsets import EARLIEST, LATEST
 from logloom.operators.propagation import sightings
 from logloom.operators.source_rows import inserted_rows
 from logloom.operators.throttling import Throttle
-from logloom.sources.folders import BatchSize
 from logloom.sources.stored import StoredTable
 from logloom.sources.tables import Tables
 from logloom.streaming import consumers, event_windows
@@ -26,23 +25,6 @@ from logloom.streaming.watches import PropagationWatch
 from tests.support import add_file, at, frame, record, tuples
 
 
-@pytest.fixture
-def job(tmp_path):
-    return str(tmp_path / "job")
-
-
-@pytest.fixture
-def arrive(spark, tmp_path):
-    """Adds batches of records to the log, and returns a stream that takes them one at a time."""
-
-    def add(*batches):
-        for batch in batches:
-            add_file(tmp_path, "topic_records", batch)
-        return Tables(spark, str(tmp_path), BatchSize(max_files=1)).record_stream()
-
-    return add
-
-
 def order_event(offset, key, status):
     return record("order-events", 0, offset, key, {"data": {"status": status}})
 
