@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.records import byte_size
-from logloom.model import POSITION
+from logloom.model import PARTITION, POSITION
 from logloom.operators.reading import DEFAULT_POLL_SIZE
 from logloom.operators.running import row_number, running_sum, with_running
 
 _FAN_OUT = 16
+_MAX_RECORDS_IN_ONE_TASK = 200_000
+_MAX_BYTES_IN_ONE_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -31,25 +35,72 @@ class Throttle:
 
 def throttled(records: DataFrame, throttle: Throttle) -> Iterator[DataFrame]:
     """All ``records``, which must be free of copies, as consecutive batches in log order. None is empty."""
+    return (batch for batch, _ in throttled_with_ends(records, throttle))
+
+
+def throttled_with_ends(records: DataFrame, throttle: Throttle) -> Iterator[tuple[DataFrame, dict[tuple, int]]]:
+    """The `throttled` batches, each with the next offset of every partition that it has records of.
+
+    Cuts and offsets are worked out for a stretch of batches at once, so that a batch costs only what is done with it.
+    """
     totals = {"_number": row_number(), "_bytes": running_sum(byte_size("record_value"))}
-    for batch in _batches(with_running(records, [], POSITION, **totals), throttle):
-        yield batch.drop(*totals)
+    number = F.col("_number")
+    for stretch, cuts in _stretches(with_running(records, [], POSITION, **totals), throttle):
+        start = F.array_max(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < number))
+        ends = defaultdict(dict)
+        for done, *partition, last in stretch.groupBy(start, *PARTITION).agg(F.max("record_offset")).collect():
+            ends[done][tuple(partition)] = last + 1
+        for done, last in pairwise(cuts):
+            yield stretch.where(number.between(done + 1, last)).drop(*totals), ends[done]
+
 
+def _stretches(numbered: DataFrame, throttle: Throttle) -> Iterator[tuple[DataFrame, list[int]]]:
+    """Pinned stretches, with the numbers at which their batches end, after that of the record before.
 
-def _batches(numbered: DataFrame, throttle: Throttle) -> Iterator[DataFrame]:
-    """Each batch filters a pinned stretch. Long stretches are split first, so that none is read very many times."""
+    Each batch filters its stretch, so long ones are split until none is read very many times.
+    """
     pinned, number, up_to = numbered.checkpoint(), F.col("_number"), F.col("_bytes")
     extent = F.min(number) - 1, F.max(number), F.min(up_to - byte_size("record_value")), F.max(up_to)
     done, last, bytes_done, last_byte = pinned.agg(*map(F.zeroifnull, extent)).first()
     max_bytes = last_byte if throttle.max_bytes is None else throttle.max_bytes
     at_least = max((last - done) / throttle.max_records, min((last_byte - bytes_done) / max(max_bytes, 1), last - done))
+    if last - done <= _MAX_RECORDS_IN_ONE_TASK and last_byte - bytes_done <= _MAX_BYTES_IN_ONE_TASK:
+        pinned = pinned.coalesce(1)
     if at_least > _FAN_OUT:
         step = math.ceil((last - done) / min(_FAN_OUT, math.ceil(at_least / _FAN_OUT)))
         for start in range(done, last, step):
-            yield from _batches(pinned.where(number.between(start + 1, start + step)), throttle)
-        return
-    while done < last:
-        fits = number.between(done + 1, done + throttle.max_records) & (up_to <= bytes_done + max_bytes)
-        batch = pinned.where(fits | (number == done + 1))
-        yield batch
-        done, bytes_done = batch.agg(F.max(number), F.max(up_to)).first()
+            yield from _stretches(pinned.where(number.between(start + 1, start + step)), throttle)
+    elif done < last:
+        find_cuts = _cuts_at_once if last - done <= _MAX_RECORDS_IN_ONE_TASK else _cuts_one_by_one
+        yield pinned, [done, *find_cuts(pinned, done, bytes_done, Throttle(throttle.max_records, max_bytes))]
+
+
+def _cuts_at_once(stretch: DataFrame, done: int, bytes_done: int, throttle: Throttle) -> list[int]:
+    def step(ends: Column, record: Column) -> Column:
+        """``ends`` has the latest record of the open batch last, and before it the ends of those that are full."""
+        is_open = (F.size(ends) > 1) & _fits(record, F.try_element_at(ends, F.lit(-2)), throttle)
+        return F.array_append(F.slice(ends, 1, F.size(ends) - is_open.cast("int")), record)
+
+    records = F.sort_array(F.collect_list(F.struct("_number", "_bytes")))
+    return stretch.agg(F.aggregate(records, F.array(_point(done, bytes_done)), step)["_number"]).first()[0][1:]
+
+
+def _cuts_one_by_one(stretch: DataFrame, done: int, bytes_done: int, throttle: Throttle) -> Iterator[int]:
+    """For batches so large that a pass over two numbers for each of them hardly counts."""
+    record = F.struct("_number", "_bytes")
+    while True:
+        is_due = _fits(record, _point(done, bytes_done), throttle) | (F.col("_number") == done + 1)
+        end = stretch.where((F.col("_number") > done) & is_due).agg(F.max(record)).first()[0]
+        if end is None:
+            return
+        done, bytes_done = end
+        yield done
+
+
+def _fits(record: Column, start: Column, throttle: Throttle) -> Column:
+    records, size = record["_number"] - start["_number"], record["_bytes"] - start["_bytes"]
+    return (records <= throttle.max_records) & (size <= throttle.max_bytes)
+
+
+def _point(number: int, size: int) -> Column:
+    return F.struct(F.lit(number), F.lit(size)).cast("struct<_number: bigint, _bytes: bigint>")

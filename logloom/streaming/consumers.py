@@ -14,8 +14,8 @@ from logloom.operators.reading import matching_topics, of_topics, sensor_reading
 from logloom.operators.skew import MAX_BROADCAST_ROWS
 from logloom.operators.validation import with_event_id
 from logloom.operators.words import ENRICHED_TOPIC, SNAPSHOT_TOPIC, monitor_lines
-from logloom.sources.stored import BatchId, StoredTable
-from logloom.streaming.once import ID_BUCKET, Transform, unseen_events, unseen_records
+from logloom.sources.stored import BatchId, PackedTable, StoredTable
+from logloom.streaming.once import Transform, run_first_events, unseen_records
 from logloom.streaming.runner import RunOptions, run_batches
 
 AUDIT_SCHEMA = "topic string, event_id string, partition_no int, record_offset bigint, record_value string"
@@ -58,7 +58,7 @@ class GroupConsumer:
         self, folder: str, log: DataFrame, group_id: str, topics: Sequence[str] | None = None, start: LogEdge = EARLIEST
     ) -> None:
         self.folder, self.group_id, self._topics = f"{folder}/{group_id}", group_id, topics
-        self.delivered = StoredTable(log.sparkSession, f"{self.folder}/delivered", DELIVERED_SCHEMA)
+        self.delivered = PackedTable(log.sparkSession, f"{self.folder}/delivered", DELIVERED_SCHEMA)
         self.positions = GroupPositions(log.sparkSession, f"{self.folder}/positions")
         self._start = StartOffsets(self.folder, self._chosen(log), start)
         if not self.positions.exists():
@@ -103,13 +103,9 @@ def consume_sensor_readings(records: DataFrame, folder: str, options: RunOptions
 def audit_events(records: DataFrame, folder: str, options: RunOptions = RunOptions()) -> DataFrame:
     """Collect one record per topic and event id, however often and however late the event is sent again."""
     events = with_event_id(records).dropna(subset=["event_id"]).select("topic", "event_id", *LOG_ORDER, "record_value")
-    audit = StoredTable(records.sparkSession, f"{folder}/rows", f"{AUDIT_SCHEMA}, {ID_BUCKET} int")
-
-    def append(rows: DataFrame, batch: BatchId) -> None:
-        audit.append(unseen_events(audit, rows, ["event_id", "topic"]), batch)
-
-    run_batches(events, append, folder, options)
-    return audit.read().drop(ID_BUCKET)
+    audit = PackedTable(records.sparkSession, f"{folder}/rows", AUDIT_SCHEMA)
+    run_first_events(events, ["event_id", "topic"], lambda new, _, batch: audit.append(new, batch), folder, options)
+    return audit.read()
 
 
 def monitor_outputs(
@@ -131,7 +127,7 @@ def _collect(
     show: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     plain = records.select(*POSITION, *CONTENT)
-    table = StoredTable(records.sparkSession, f"{folder}/rows", decode(plain).schema)
+    table = PackedTable(records.sparkSession, f"{folder}/rows", decode(plain).schema)
 
     def append(rows: DataFrame, batch: BatchId) -> None:
         if table.holds(batch):

@@ -12,8 +12,8 @@ from logloom.operators.routing import SOURCE_COLUMNS, SOURCE_ORDER, at_source_po
 from logloom.operators.validation import check_order_events
 from logloom.sources.dead_letters import DeadLetters
 from logloom.sources.log import StoredLog
-from logloom.sources.stored import BatchId, StoredTable
-from logloom.streaming.once import ID_BUCKET, unseen_events, unseen_records
+from logloom.sources.stored import BatchId
+from logloom.streaming.once import run_first_events, unseen_records
 from logloom.streaming.runner import RunOptions, run_batches
 
 ENRICHED_ORDER = """
@@ -30,20 +30,16 @@ class OrderEventCurator:
         self.topic = topic
         self.curated = StoredLog(spark, f"{folder}/log", f"{SOURCE_COLUMNS}, event_id string")
         self.dead_letters = DeadLetters(spark, f"{folder}/dead_letters", "order-curator")
-        self._ids = StoredTable(spark, f"{folder}/event_ids", f"event_id string, {ID_BUCKET} int")
 
     def run(self, records: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Consume a stream of one topic's order events."""
-        run_batches(check_order_events(records), self._write, self.folder, options, pin=True)
+        is_valid = F.col("error").isNull()
+        run_first_events(check_order_events(records), ["event_id"], self._write, self.folder, options, is_valid)
 
-    def _write(self, checked: DataFrame, batch: BatchId) -> None:
-        if self._ids.holds(batch):
-            return
-        events = unseen_events(self._ids, checked.where(F.col("error").isNull()), ["event_id"]).checkpoint()
-        self.curated.publish(derived_from(events).withColumn("topic", F.lit(self.topic)), ["source_offset"], batch)
-        self.dead_letters.add(checked, batch)
-        # The ids go last: until they are written, a repeated batch works out the same events.
-        self._ids.append(events, batch)
+    def _write(self, events: DataFrame, invalid: DataFrame, batch: BatchId) -> None:
+        addressed = derived_from(events.checkpoint()).withColumn("topic", F.lit(self.topic))
+        self.curated.publish(addressed, ["source_offset"], batch)
+        self.dead_letters.add(invalid, batch)
 
 
 class OrderEnricher:

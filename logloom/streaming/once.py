@@ -1,14 +1,14 @@
 """Letting each record or event of a stream through once, however late its copies come.
 
 Records mostly arrive in offset order, so a table remembers just the next offset of each partition, stored in one
-step with its rows. Only a batch that reaches back below that is compared with stored positions, and only with
-those in the stretch that it reaches into. Nothing expires, so no late record is dropped and no old copy let in.
+step with its rows. Only a batch that reaches back below that is compared with what has been seen, and only from
+the offset that it reaches back to. Nothing expires, so no late record is dropped and no old copy let in.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -16,18 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.model import LOG_ORDER, POSITION
-from logloom.operators.keyed import first_per_key
+from logloom.operators.keyed import first_per_key, union_all
+from logloom.operators.running import previous, running_sum, with_running
+from logloom.sources.keyed_table import TotalsTable
 from logloom.sources.stored import BatchId, StoredTable
+from logloom.streaming.progress import Committed
 from logloom.streaming.runner import BatchHandler, RunOptions, run_batches
 
 Transform = Callable[[DataFrame], DataFrame]
 
-ID_BUCKET = "id_bucket"
 NEXT_OFFSETS = "next_offsets"
 
-# Part of the stored layout: a table of ids must be read with the value that it was written with.
-_ID_BUCKETS = 4096
 _MAX_SEPARATE_STRETCHES = 64
+_MAX_OFFSET = 2**63 - 1
+_TIMES_SEEN = "_times_seen"
 
 
 class Unseen(NamedTuple):
@@ -56,35 +58,66 @@ def unseen_records(
     table if these differ. One row per partition of the batch is collected.
     """
     stored_as = stored_as or position
-    ends, stretches = _next_offsets(table), _stretches(rows, position)
-    revisited = [own for own in stretches if own.first < ends.get(own.partition, own.first)]
-    # The offset comes first because it tells rows apart soonest when Spark sorts them.
-    identity = [*reversed(position)]
-    once = rows.dropDuplicates(identity)
-    if revisited:
-        held = table.read().where(_within(revisited, stored_as)).select(*stored_as).toDF(*position)
-        once = once.join(held, identity, "left_anti").select(*rows.columns)
-    return Unseen(once, _as_marks(ends, stretches), bool(revisited))
 
+    def held(revisited: Sequence[_Stretch]) -> DataFrame:
+        return table.read().where(_within(revisited, stored_as)).select(*stored_as).toDF(*position)
+
+    return _unseen(rows, position, table.marks(), held)
 
-def marks_after(table: StoredTable, records: DataFrame) -> dict[str, Any]:
-    """The marks to store with ``records`` if they are only a part of the `Unseen` rows."""
-    return _as_marks(_next_offsets(table), _stretches(records, POSITION))
 
+def raised_marks(marks: Mapping[str, Any], ends: Mapping[tuple, int]) -> dict[str, Any]:
+    """The marks to store with records that take some partitions to these next offsets. None of them goes back."""
+    known = _next_offsets(marks)
+    raised = {partition: max(end, known.get(partition, end)) for partition, end in ends.items()}
+    return {NEXT_OFFSETS: [[*partition, end] for partition, end in (known | raised).items()]}
 
-def unseen_events(table: StoredTable, events: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The first record of each ``identity`` that ``table`` lacks, with the column `ID_BUCKET` to store beside it.
 
-    A hot id is reduced before the shuffle. The rows come sorted by bucket, so that a small batch can skip most of
-    the stored ids by Parquet's statistics.
+class SeenOffsets:
+    """The positions that a consumer has had, as ranges of offsets. ``like`` has just the columns of a position.
+
+    A range is stored as its two *edges*: +1 at its first offset and -1 after its last. Where two ranges meet, their
+    edges cancel, so merging them is a sum, and a partition without gaps comes down to one range however it arrived.
     """
-    bucketed = events.withColumn(ID_BUCKET, F.pmod(F.hash(*identity), _ID_BUCKETS))
-    firsts = first_per_key(bucketed, identity, LOG_ORDER)
-    if table.last_commit():
-        touched = [bucket for (bucket,) in bucketed.select(ID_BUCKET).distinct().collect()]
-        held = table.read() if len(touched) > _ID_BUCKETS / 4 else table.read().where(F.col(ID_BUCKET).isin(touched))
-        firsts = firsts.join(held, list(identity), "left_anti")
-    return firsts.sortWithinPartitions(ID_BUCKET)
+
+    def __init__(self, path: str, like: DataFrame) -> None:
+        *self._partition, self._offset = self._position = like.columns
+        schema = like.withColumn("edge", F.lit(0).cast("bigint")).schema
+        self._edges = _Edges(like.sparkSession, path, schema, self._position, edge=F.sum)
+
+    def holds(self, batch: BatchId) -> bool:
+        """Whether this micro-batch has been noted already."""
+        return self._edges.holds(batch)
+
+    def unseen(self, rows: DataFrame) -> Unseen:
+        """As `unseen_records`. An offset lies in a range if the edges above it do not cancel."""
+
+        def held(revisited: Sequence[_Stretch]) -> DataFrame:
+            asked = rows.where(_within(revisited, self._position)).select(*self._position, F.lit(0).alias("edge"))
+            onwards = [own._replace(last=_MAX_OFFSET) for own in revisited]
+            both = self._edges.read().where(_within(onwards, self._position)).unionByName(asked.distinct())
+            downwards = {"_fall": F.bitwise_not(self._offset), "_is_edge": F.col("edge") != 0}
+            placed = both.withColumns(downwards).checkpoint()
+            summed = with_running(placed, self._partition, list(downwards), above=running_sum("edge"))
+            return summed.where("NOT _is_edge AND above != 0").select(*self._position)
+
+        return _unseen(rows, self._position, self._edges.marks(), held)
+
+    def add(self, rows: DataFrame, batch: BatchId, marks: Mapping[str, Any]) -> None:
+        """Note the positions of `unseen` rows, with their marks."""
+        offset = F.col(self._offset)
+        edges = F.explode(F.create_map(offset, F.lit(1), offset + 1, F.lit(-1))).alias(self._offset, "edge")
+        self._edges.upsert(rows.select(*self._partition, edges), batch, marks)
+
+    def ranges(self) -> DataFrame:
+        """Each partition's longest ranges without a gap, from ``first_offset`` to before ``next_offset``."""
+        edges = with_running(self._edges.read(), self._partition, [self._offset], start=previous(self._offset))
+        bounds = F.col("start")[self._offset].alias("first_offset"), F.col(self._offset).alias("next_offset")
+        return edges.where(F.col("edge") < 0).select(*self._partition, *bounds)
+
+
+class _Edges(TotalsTable):
+    def _merged(self, layers: DataFrame) -> DataFrame:
+        return super()._merged(layers).where(F.col("edge") != 0)
 
 
 def run_once_each(
@@ -94,28 +127,73 @@ def run_once_each(
     options: RunOptions = RunOptions(),
     position: Sequence[str] = tuple(POSITION),
     prepare: Transform | None = None,
+    on_commit: Callable[[Committed], None] | None = None,
 ) -> None:
     """`run_batches` for a handler whose output does not show the positions that it has had.
 
-    It gets the new records of each batch that has some, passed through ``prepare`` and pinned. Their bare positions
-    are stored once it returns.
+    It gets the new records of each batch that has some, passed through ``prepare`` and pinned. They are added to the
+    `SeenOffsets` once it returns.
     """
-    seen = StoredTable(stream.sparkSession, f"{folder}/seen", stream.select(*position).schema)
+    seen = SeenOffsets(f"{folder}/seen_offsets", stream.select(*position))
 
     def on_batch(rows: DataFrame, batch: BatchId) -> None:
         if seen.holds(batch):
             return
-        new = unseen_records(seen, rows, position)
+        new = seen.unseen(rows)
         pinned = (prepare(new.rows) if prepare else new.rows).checkpoint()
         if not (new.reaches_back and pinned.isEmpty()):
             handle(pinned, batch)
-            seen.append(pinned.select(*position).sortWithinPartitions(*position), batch, new.marks)
+            seen.add(pinned, batch, new.marks)
 
-    run_batches(stream, on_batch, folder, options)
+    run_batches(stream, on_batch, folder, options, on_commit=on_commit)
 
 
-def _next_offsets(table: StoredTable) -> dict[tuple, int]:
-    return {tuple(partition): end for *partition, end in table.marks().get(NEXT_OFFSETS, [])}
+def run_first_events(
+    events: DataFrame,
+    identity: Sequence[str],
+    handle: Callable[[DataFrame, DataFrame, BatchId], None],
+    folder: str,
+    options: RunOptions = RunOptions(),
+    counts: Column | None = None,
+) -> None:
+    """`run_batches` with the first record of each ``identity`` that no earlier batch has had.
+
+    The handler's second argument has the records for which ``counts`` is false; they use up no identity. Spark's
+    state store counts the records of each identity, and one is new if its batch holds all of them. So a batch looks
+    up only its own ids, and unlike with ``dropDuplicates`` a hot id is reduced before the shuffle.
+    """
+    flagged = events.withColumn("_counts", F.lit(True) if counts is None else counts)
+    totals = flagged.where("_counts").groupBy(*identity).agg(F.count("*").alias(_TIMES_SEEN))
+
+    def on_batch(rows: DataFrame, batch: BatchId) -> None:
+        is_aside = F.col("_counts").eqNullSafe(False)
+        is_new = F.count("_counts") == F.max(_TIMES_SEEN)
+        firsts = first_per_key(rows.where(~is_aside), identity, [_TIMES_SEEN, *LOG_ORDER], _is_new=is_new)
+        handle(firsts.where("_is_new").select(events.columns), rows.where(is_aside).select(events.columns), batch)
+
+    run_batches(union_all([flagged, totals]), on_batch, folder, options, output_mode="update", pin=True)
+
+
+def _unseen(
+    rows: DataFrame,
+    position: Sequence[str],
+    marks: Mapping[str, Any],
+    held: Callable[[Sequence[_Stretch]], DataFrame],
+) -> Unseen:
+    """``held`` gives the positions that have been seen, at least within some stretches."""
+    ends, stretches = _next_offsets(marks), _stretches(rows, position)
+    reaching = (own for own in stretches if own.first < ends.get(own.partition, own.first))
+    revisited = [own._replace(last=min(own.last, ends[own.partition] - 1)) for own in reaching]
+    # The offset comes first because it tells rows apart soonest when Spark sorts them.
+    identity = [*reversed(position)]
+    once = rows.dropDuplicates(identity)
+    if revisited:
+        once = once.join(held(revisited), identity, "left_anti").select(*rows.columns)
+    return Unseen(once, raised_marks(marks, {own.partition: own.last + 1 for own in stretches}), bool(revisited))
+
+
+def _next_offsets(marks: Mapping[str, Any]) -> dict[tuple, int]:
+    return {tuple(partition): end for *partition, end in marks.get(NEXT_OFFSETS, [])}
 
 
 def _stretches(rows: DataFrame, position: Sequence[str]) -> list[_Stretch]:
@@ -124,11 +202,6 @@ def _stretches(rows: DataFrame, position: Sequence[str]) -> list[_Stretch]:
     return [_Stretch(tuple(name), first, last) for *name, first, last in found]
 
 
-def _as_marks(ends: dict[tuple, int], stretches: Sequence[_Stretch]) -> dict[str, Any]:
-    raised = {own.partition: max(own.last + 1, ends.get(own.partition, own.last)) for own in stretches}
-    return {NEXT_OFFSETS: [[*partition, end] for partition, end in (ends | raised).items()]}
-
-
 def _within(stretches: Sequence[_Stretch], position: Sequence[str]) -> Column:
     """A filter that Parquet can apply. Very many stretches are widened to one, which only makes it less sharp."""
     *partition, offset = map(F.col, position)

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.reading import of_topics
-from logloom.operators.throttling import Throttle, throttled
+from logloom.operators.throttling import Throttle, throttled_with_ends
 from logloom.sources.log import StoredLog
 from logloom.sources.stored import BatchId
-from logloom.streaming.once import marks_after, unseen_records
+from logloom.streaming.once import raised_marks, unseen_records
 from logloom.streaming.runner import RunOptions, run_batches
 
 
@@ -39,6 +39,6 @@ class ThrottledReplay:
         run_batches(chosen, partial(self._deliver, throttle), self.folder, options)
 
     def _deliver(self, throttle: Throttle, records: DataFrame, _: BatchId) -> None:
-        for batch in throttled(unseen_records(self.destination, records).rows.checkpoint(), throttle):
+        for batch, ends in throttled_with_ends(unseen_records(self.destination, records).rows.checkpoint(), throttle):
             numbered = batch.withColumn("batch_no", F.lit(self.destination.last_commit() + 1))
-            self.destination.store(numbered, marks=marks_after(self.destination, batch))
+            self.destination.store(numbered, marks=raised_marks(self.destination.marks(), ends))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from logloom.session import SHUFFLE_PARTITIONS, settings, task_count
 from logloom.sources.folders import BatchSize
 from logloom.sources.stored import BatchId
+from logloom.streaming.progress import CommitListener, Committed
 
 BatchHandler = Callable[[DataFrame, BatchId], None]
 
@@ -20,7 +22,6 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _WATCH_INTERVAL_S = 1
@@ -44,51 +45,62 @@ def run_batches(
     output_mode: str = "append",
     while_running: Callable[[], None] | None = None,
     pin: bool = False,
+    on_commit: Callable[[Committed], None] | None = None,
 ) -> None:
     """Call ``handle`` with each micro-batch that has rows.
 
     After a crash the last batch is handed over again under the same id, which stored tables use to skip it.
-    ``while_running`` is called about once a second, also while no input arrives. A stream with state, or a handler
-    that reads its rows several times, needs ``pin``: the batch is then computed once, into the checkpoint folder.
+    ``while_running`` is called about once a second, also while no input arrives, and ``on_commit`` after Spark has
+    committed a batch, even an empty one; both run in the caller's thread. A stream with state, or a handler that
+    reads its rows several times, needs ``pin``: the batch is then computed once, into the checkpoint folder.
     """
+    listening = CommitListener(stream.sparkSession, on_commit) if on_commit else nullcontext()
+    with listening as listener, started(stream, handle, folder, options, output_mode, pin) as query:
+        finished = False
+        while not finished:
+            if listener:
+                listener.pass_on(query)
+            if while_running:
+                while_running()
+            finished = query.awaitTermination(_WATCH_INTERVAL_S)
+
+
+@contextmanager
+def started(
+    stream: DataFrame,
+    handle: BatchHandler,
+    folder: str,
+    options: RunOptions = RunOptions(),
+    output_mode: str = "append",
+    pin: bool = False,
+) -> Iterator[StreamingQuery]:
+    """Let a stream run as in `run_batches`, but beside the caller, for the length of a ``with`` block."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         if pin:
             rows = rows.checkpoint()
         if rows.isEmpty():
             return
-        spark = rows.sparkSession
+        session = rows.sparkSession
         # A stateful stream has adaptive execution turned off, but a handler's queries are plain batch ones.
-        with settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            handle(rows, BatchId(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        with settings(session, {"spark.sql.adaptive.enabled": "true"}):
+            handle(rows, BatchId(session.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
+    spark = stream.sparkSession
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    _run(stream.sparkSession, writer, folder, options, while_running)
-
-
-def _run(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    folder: str,
-    options: RunOptions,
-    while_running: Callable[[], None] | None = None,
-) -> None:
-    query = _start(spark, writer.option("checkpointLocation", f"{folder}/progress"), options)
-    try:
-        finished = False
-        while not finished:
-            if while_running:
-                while_running()
-            finished = query.awaitTermination(_WATCH_INTERVAL_S)
-    finally:
-        query.stop()
-
-
-def _start(spark: SparkSession, writer: DataStreamWriter, options: RunOptions) -> StreamingQuery:
     if options.interval_s is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(options.interval_s * 1000)} milliseconds")
     unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
     with settings(spark, {**unset, SHUFFLE_PARTITIONS: str(task_count(spark))}):
-        return writer.start()
+        query = writer.start(checkpointLocation=progress_folder(folder))
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
+def progress_folder(folder: str) -> str:
+    """Where Spark keeps the offsets, commits and state of the stream that runs in ``folder``."""
+    return f"{folder}/progress"

@@ -1,9 +1,12 @@
 """Batches that are limited by records and bytes."""
 
+import random
 from collections import defaultdict
 
+import pytest
+
 from logloom.operators import throttling
-from logloom.operators.throttling import Throttle, throttled
+from logloom.operators.throttling import Throttle, throttled, throttled_with_ends
 from logloom.plans.consuming import throttled_replay_stream
 from logloom.plans.consuming_sql import REPLAYED_RECORDS
 from logloom.sources.tables import Tables
@@ -44,3 +47,22 @@ def test_a_long_backlog_is_split_without_losing_order(spark, monkeypatch):
     batches = throttled(frame(spark, "topic_records", [record("t", 0, n) for n in range(14)]), Throttle(3))
     offsets = [[offset for (offset,) in tuples(batch, "record_offset")] for batch in batches]
     assert sum(offsets, []) == list(range(14)) and all(1 <= len(own) <= 3 for own in offsets)
+
+
+@pytest.mark.parametrize("records_in_one_task", [0, 1_000])
+def test_batches_are_as_full_as_can_be_and_a_whole_stretch_is_planned_at_once(spark, monkeypatch, records_in_one_task):
+    monkeypatch.setattr(throttling, "_MAX_RECORDS_IN_ONE_TASK", records_in_one_task)
+    sizes = random.Random(9).choices([0, 1, 2, 5, 12], k=30)
+    expected = [[0]]
+    for number in range(1, 30):
+        if len(expected[-1]) == 4 or sum(sizes[expected[-1][0] : number + 1]) > 10:
+            expected.append([])
+        expected[-1].append(number)
+
+    log = frame(spark, "topic_records", [record("t", n // 7, n, None, "x" * size) for n, size in enumerate(sizes)])
+    batches, jobs = throttled_with_ends(log, Throttle(4, 10)), spark.sparkContext.statusTracker().getJobIdsForGroup
+    first = next(batches)
+    last_job = max(jobs())
+    ends = [own for _, own in (first, *batches)]
+    assert ends == [{("t", number // 7): number + 1 for number in batch} for batch in expected]
+    assert max(jobs()) == last_job
