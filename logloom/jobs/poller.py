@@ -90,10 +90,10 @@ class TablePoller:
 
     def _publish(self, envelopes: DataFrame, order: list[str]) -> int:
         # A live table keeps changing, so it is read once; marks and offsets both come from that one reading.
-        polled = envelopes.checkpoint()
+        polled = route_by_key(envelopes, self.partition_count).checkpoint()
         count, marks = self._progress(polled, order[:1])
         if count:
-            self.log.publish(route_by_key(polled, self.partition_count), order, marks=marks)
+            self.log.publish(polled, order, marks=marks)
         return count
 
     def _progress(self, rows: DataFrame, columns: Sequence[str]) -> tuple[int, dict[str, dict[str, Any]]]:
