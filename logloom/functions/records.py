@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Ships with Spark. Its one-argument ``hash32`` hashes the UTF-8 bytes with the seed 0x9747b28c.
 _MURMUR2_CLASS = "org.apache.commons.codec.digest.MurmurHash2"
+_MURMUR2_SEED = 0x9747B28C
+_MURMUR2_FACTOR = 0x5BD1E995
 
 
 def key_hash(key: Column | str) -> Column:
@@ -19,6 +21,27 @@ def key_hash(key: Column | str) -> Column:
     return F.when(F.isnotnull(key), signed.bitwiseAND(0x7FFFFFFF))
 
 
+def bytes_hash(key: Column | str) -> Column:
+    """`key_hash` for binary keys, which cannot be handed to the Java class. Both agree on UTF-8 text."""
+
+    def multiplied(value: Column) -> Column:
+        return (value * _MURMUR2_FACTOR).bitwiseAND(0xFFFFFFFF)
+
+    def stirred(value: Column, shift: int) -> Column:
+        return F.transform(F.array(value), lambda own: own.bitwiseXOR(F.shiftright(own, shift)))[0]
+
+    def absorb(state: Column, digits: Column) -> Column:
+        little_endian = F.conv(F.concat(*(digits.substr(at, 2) for at in (7, 5, 3, 1))), 16, 10).cast("bigint")
+        as_block = multiplied(state).bitwiseXOR(multiplied(stirred(multiplied(little_endian), 24)))
+        return F.when(F.length(digits) == 8, as_block).otherwise(multiplied(state.bitwiseXOR(little_endian)))
+
+    def finish(state: Column) -> Column:
+        return stirred(multiplied(stirred(state, 13)), 15).bitwiseAND(0x7FFFFFFF).cast("int")
+
+    blocks = F.regexp_extract_all(F.hex(key), F.lit(".{1,8}"), 0)
+    return F.aggregate(blocks, F.lit(_MURMUR2_SEED).bitwiseXOR(F.octet_length(key)), absorb, finish)
+
+
 def key_partition(key: Column | str, partition_count: Column | int) -> Column:
     """The partition in which a key belongs."""
     return key_hash(key) % partition_count

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from logloom.functions.records import key_partition
+from logloom.functions.records import bytes_hash, key_hash, key_partition
 from logloom.model import DEFAULT_PARTITION_COUNT, LOG_ORDER, PARTITION
 from logloom.operators.running import row_number, with_running
 
@@ -29,8 +30,9 @@ def at_source_position(derived: DataFrame) -> DataFrame:
 
 
 def route_by_key(records: DataFrame, partition_count: int = DEFAULT_PARTITION_COUNT) -> DataFrame:
-    """Set ``partition_no`` from the hash of ``record_key``, so that a key's records share one partition."""
-    return records.withColumn("partition_no", key_partition("record_key", partition_count))
+    """Set ``partition_no`` from the hash of ``record_key``, text or bytes, so that a key's records share one."""
+    hashed = bytes_hash if records.schema["record_key"].dataType == BinaryType() else key_hash
+    return records.withColumn("partition_no", hashed("record_key") % partition_count)
 
 
 def route_by_known_keys(

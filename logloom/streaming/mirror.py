@@ -24,15 +24,23 @@ HEARTBEAT_INTERVAL_S = 10
 
 
 class TopicMirror:
-    """Copies topics under the origin's prefix. Records keep partition, content and order, and get new offsets."""
+    """Copies topics under the origin's prefix. Records keep partition, content and order, and get new offsets.
+
+    The keys and values of a ``raw`` log are copied byte for byte.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, origin: str = PRIMARY, pattern: str = "|".join(MIRRORED_TOPICS)
+        self,
+        spark: SparkSession,
+        folder: str,
+        origin: str = PRIMARY,
+        pattern: str = "|".join(MIRRORED_TOPICS),
+        raw: bool = False,
     ) -> None:
         self.folder = folder
         self.origin = origin
         self.pattern = pattern
-        self.target = StoredLog(spark, f"{folder}/log", SOURCE_COLUMNS)
+        self.target = StoredLog(spark, f"{folder}/log", SOURCE_COLUMNS, raw)
         self.syncs = StoredTable(spark, f"{folder}/offset_syncs", SCHEMAS["offset_syncs"])
         self.heartbeats = StoredLog(spark, f"{folder}/heartbeats")
         self._last_beat = -math.inf
