@@ -6,19 +6,29 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
+from fractions import Fraction
+from functools import partial
 from time import sleep
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.jobs.backfill import MirrorRepair
 from logloom.jobs.health import round_trip
 from logloom.jobs.poller import TablePoller
 from logloom.jobs.positions import DELIVERY_SCHEMA, GroupPositions
 from logloom.jobs.producer import Producer
+from logloom.jobs.rollups import LatencyRollup
+from logloom.jobs.source_catalog import SourceCatalog
 from logloom.model import CONTENT, GROUP_PARTITION, LOG_ORDER
 from logloom.operators import audits, events, reading, source_rows
+from logloom.operators.dependencies import TableColumn
+from logloom.operators.heavy_hitters import HOT_SHARE, heavy_keys
 from logloom.operators.lag import partition_lag, unknown_topics
+from logloom.operators.mirroring import BACKUP, MIRRORED_TOPICS
 from logloom.operators.offsets import EARLIEST, LATEST, Reset, current_positions, narrowed_positions
+from logloom.operators.retention import check_sizes
 from logloom.operators.throttling import Throttle
 from logloom.plans.catalog import QUERIES
 from logloom.plans.indexing import flow_status_dashboard
@@ -26,17 +36,20 @@ from logloom.plans.mirroring import failover_end_to_end
 from logloom.session import build_session
 from logloom.sources.broker import Broker
 from logloom.sources.database import Database
+from logloom.sources.documents import DocumentStore
 from logloom.sources.folders import BatchSize
 from logloom.sources.log import StoredLog
 from logloom.sources.search import SearchService
 from logloom.sources.stored import StoredTable
 from logloom.sources.tables import SOURCE_TABLES, Tables
 from logloom.streaming import consumers
+from logloom.streaming.deadlines import ALLOWED_LATENESS_S, DEADLINE_S, SendDeadlines
 from logloom.streaming.flows import IndexFlow, SentenceFlow
 from logloom.streaming.limits import Limits
 from logloom.streaming.live import LiveIndexer, publish_database
 from logloom.streaming.replay import ThrottledReplay
-from logloom.streaming.runner import RunOptions
+from logloom.streaming.reporting import Callbacks, ReportingRelay
+from logloom.streaming.runner import RunOptions, run_batches
 from logloom.streaming.sinks import IndexSink, OrderStateSink
 
 Arguments = argparse.Namespace
@@ -162,6 +175,22 @@ def explore(spark: SparkSession, args: Arguments) -> None:
         _show(source_rows.sample_rows(rows), args)
 
 
+@_command(
+    _DATA,
+    _option("--tables", nargs="+", default=list(SOURCE_TABLES.values())),
+    _option("--violations", nargs=2, metavar="TABLE.COLUMN", help="show the rows of the first that the second lacks"),
+)
+def find_keys(spark: SparkSession, args: Arguments) -> None:
+    """List tables with the keys that their rows have, and check which columns refer to those."""
+    tables = Tables(spark, args.data)
+    catalog = SourceCatalog({name: tables.read_as_stored(name) for name in args.tables})
+    if args.violations:
+        _show(catalog.violations(*(TableColumn(*name.split(".", 1)) for name in args.violations)), args)
+    else:
+        _show(catalog.columns(), args)
+        _show(catalog.references(), args)
+
+
 @_command(_DATA, _STORE, _ONCE, _interval(5), _option("--by", choices=["id", "updated_at"], default="id"))
 def publish_tables(spark: SparkSession, args: Arguments) -> None:
     """Poll the source tables, and append their new or changed rows to the stored log."""
@@ -268,6 +297,28 @@ def failover_drill(spark: SparkSession, args: Arguments) -> None:
     _show(events.groupBy("phase").count(), args)
 
 
+@_command(_DATA, _STORE, _option("--topics", nargs="+", default=MIRRORED_TOPICS), _option("--standby", default=BACKUP))
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Publish what a standby's mirror lacks to backfill topics, and show the stretches in which it differs."""
+    tables = Tables(spark, args.data)
+    repair = MirrorRepair(spark, f"{args.store}/backfill", args.standby)
+    print(repair.run(tables.records(), tables.read("remote_records"), args.topics))
+    _show(repair.stretches().orderBy("stretch_start"), args)
+
+
+@_command(_DATA, _STORE, _FOLLOW, *_BATCHES)
+def relay(spark: SparkSession, args: Arguments) -> None:
+    """Stream the log into a stored one within its topics' size limits, with a line for each batch and commit."""
+    tables = _batched_tables(spark, args)
+    callbacks = Callbacks(
+        on_delivery=lambda report: print(f"batch {report.batch_no}: delivered {report.delivered}"),
+        on_failure=lambda report, _: print(f"batch {report.batch_no}: failed {report.failed}"),
+        on_commit=lambda report: print(f"batch {report.batch_no}: committed {len(report.partitions)} partitions"),
+    )
+    check = partial(check_sizes, configs=tables.read("topic_configs"))
+    ReportingRelay(spark, f"{args.store}/relay", check, callbacks).run(tables.record_stream(), RunOptions(args.follow))
+
+
 @_command(_DATA, _STORE, _option("--uncommitted", choices=[EARLIEST, LATEST], default=EARLIEST))
 def resume(spark: SparkSession, args: Arguments) -> None:
     """Deliver every group's backlog to a stored table, and move its positions past it."""
@@ -305,6 +356,18 @@ def store_orders(spark: SparkSession, args: Arguments) -> None:
     print(f"consumed {sink.run(records, RunOptions(args.follow), _limits(args, args.fail_after))} records")
 
 
+@_command(_DATA, _STORE, _option("--index", required=True), _option("ids", nargs="+", metavar="ID"))
+def lookup(spark: SparkSession, args: Arguments) -> int:
+    """Fetch documents by id from indexes that the first call stores. The exit status is 1 if one is not found."""
+    tables = Tables(spark, args.data)
+    store = DocumentStore(spark, f"{args.store}/documents")
+    if not store.exists():
+        store.replace(tables.read("index_documents"))
+    answers = store.fetch(args.index, args.ids)
+    _show(answers, args)
+    return 0 if answers.where("NOT found").isEmpty() else 1
+
+
 @_command(_DATA, _STORE)
 def index_flow(spark: SparkSession, args: Arguments) -> None:
     """Run the publisher and the index sink, and count the documents per index."""
@@ -363,6 +426,49 @@ def reset_offsets(spark: SparkSession, args: Arguments) -> None:
     _show(after.where("was_reset").orderBy(*GROUP_PARTITION), args)
 
 
+@_command(_DATA, _option("--topics", nargs="+", default=()), _option("--share", type=Fraction, default=HOT_SHARE))
+def hot_keys(spark: SparkSession, args: Arguments) -> None:
+    """Show the keys that carry more than a share of their topic's rows or bytes."""
+    found = heavy_keys(Tables(spark, args.data).records(*args.topics), args.share)
+    _show(found.orderBy("row_share", ascending=False), args)
+
+
+@_command(
+    _DATA,
+    _STORE,
+    _option("--topic", required=True),
+    *(_option(flag, type=datetime.fromisoformat, required=True, metavar="HOUR") for flag in ("--start", "--end")),
+    _option("--percentiles", type=float, nargs="+", default=[50, 99]),
+)
+def latency(spark: SparkSession, args: Arguments) -> None:
+    """Add the new sends to the stored hourly summaries, and show a topic's latency in a range of hours from those."""
+    sends = Tables(spark, args.data).stream("producer_sends")
+    rollup = LatencyRollup(spark, f"{args.store}/latency/summaries")
+    run_batches(sends, rollup.add, f"{args.store}/latency")
+    percentiles = {f"p{rank:g}_ms".replace(".", "_"): rank / 100 for rank in args.percentiles}
+    _show(rollup.between(args.topic, args.start, args.end, percentiles), args)
+
+
+@_command(
+    _DATA,
+    _STORE,
+    _option("--deadline", type=int, default=DEADLINE_S, metavar="SECONDS"),
+    _option("--lateness", type=int, default=ALLOWED_LATENESS_S, metavar="SECONDS"),
+    _option("--complete-up-to", type=datetime.fromisoformat, metavar="TIME", help="no older row is still to come"),
+    _FOLLOW,
+    *_BATCHES,
+)
+def deadlines(spark: SparkSession, args: Arguments) -> None:
+    """Match streamed sends to their first consumption, and show the outcomes and each batch's state and late rows."""
+    tables = _batched_tables(spark, args)
+    check = SendDeadlines(spark, f"{args.store}/deadlines", args.deadline, args.lateness)
+    if args.complete_up_to:
+        check.declare_complete(args.complete_up_to)
+    check.run(tables.stream("producer_sends"), tables.stream("consumer_attempts"), RunOptions(args.follow))
+    _show(check.outcomes.read().groupBy("topic", "outcome").count(), args)
+    _show(check.reports.read().orderBy("batch_no", ascending=False), args)
+
+
 @_command(_DATA)
 def producer_runs(spark: SparkSession, args: Arguments) -> None:
     """Show how each producer run went."""

@@ -12,6 +12,7 @@ from logloom.functions.records import usable_key
 from logloom.model import CUSTOMER_FIELDS, LOG_ORDER, ORDER_FIELDS, POSITION, ROW_ENVELOPE, ROW_TIMES
 from logloom.operators.keyed import distinct_records, last_record_per_key, union_all
 from logloom.operators.running import row_number, with_running
+from logloom.operators.skew import broadcast_if_small
 from logloom.operators.validation import UNDECODABLE
 
 DOCUMENT = ["index_name", "doc_id"]
@@ -64,6 +65,13 @@ def write_outcomes(records: DataFrame, documents: DataFrame) -> DataFrame:
     return union_all([applied, rejected]).select(*POSITION, *DOCUMENT, "outcome")
 
 
+def troubled_documents(records: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The documents that keyed ``records`` write if any of the ``attempts`` at them has failed; some more than once."""
+    failed = broadcast_if_small(attempts.where(F.col("error_message").isNotNull()).select(*POSITION).distinct())
+    documents = index_of(F.col("topic")).alias("index_name"), usable_key().alias("doc_id")
+    return records.join(failed, POSITION, "semi").select(*documents).dropna()
+
+
 def decoded_documents(documents: DataFrame) -> DataFrame:
     """Unwrap each document's envelope into the columns of the source tables."""
     decoded = json_values.decode(documents, ROW_ENVELOPE, "doc_body")

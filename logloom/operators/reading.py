@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import json_values
@@ -23,6 +23,18 @@ def of_topics(records: DataFrame, *topics: str) -> DataFrame:
     return records.where(F.col("topic").isin(*topics))
 
 
+def growth_steps(records: DataFrame, instants: Sequence[Column]) -> list[DataFrame]:
+    """What the log held at the first of some rising ``instants``, what it gained up to each further one, and the rest.
+
+    At an instant, a partition holds the records below its first one of that time or later.
+    """
+    offset = F.col("record_offset")
+    cuts = F.array(*(F.min(F.when(F.col("record_ts") >= time, offset)) for time in instants)).alias("cuts")
+    placed = records.join(broadcast_if_small(records.groupBy(*PARTITION).agg(cuts)), PARTITION)
+    step = F.size(F.filter("cuts", lambda cut: cut <= offset))
+    return [placed.where(step == number).select(*records.columns) for number in range(len(instants) + 1)]
+
+
 def matching_topics(records: DataFrame, pattern: str) -> DataFrame:
     """The rows of every topic whose whole name matches a regular expression, including topics yet to appear."""
     return records.where(F.col("topic").rlike(rf"(?s)\A(?:{pattern})\z"))

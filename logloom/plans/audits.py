@@ -11,6 +11,8 @@ from logloom.operators.reading import of_topics
 from logloom.session import work_folder
 from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.tables import Tables
+from logloom.streaming.lifecycle import SHOP_ORDERS, Lifecycle, OrderTracker
+from logloom.streaming.runner import RunOptions
 
 
 def producer_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +95,17 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each sensor's readings lie in sending order within a partition."""
     return ordering.sequence_checks(Tables(spark, data_dir).records("sensor-readings"))
+
+
+def order_lifecycle_stream(
+    spark: SparkSession,
+    data_dir: str,
+    lifecycle: Lifecycle = SHOP_ORDERS,
+    folder: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
+    """Follow the streamed orders: each illegal update, and each order's last accepted one with what came of it."""
+    updates = Tables(spark, data_dir, options.batch_size).stream("order_updates")
+    tracker = OrderTracker(spark, folder or work_folder(spark, "order-tracker"), lifecycle)
+    tracker.run(updates, options)
+    return tracker.read()

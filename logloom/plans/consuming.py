@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.records import byte_size
+from logloom.functions.times import instant
 from logloom.jobs.positions import DELIVERY_SCHEMA, GroupPositions
 from logloom.model import CONTENT, LOG_ORDER, POSITION
 from logloom.operators import reading
 from logloom.operators.keyed import distinct_records
-from logloom.operators.offsets import EARLIEST, LogEdge
+from logloom.operators.offsets import EARLIEST, LATEST, LogEdge
+from logloom.operators.retention import check_sizes
 from logloom.operators.throttling import Throttle
 from logloom.operators.traffic import record_sizes
 from logloom.session import work_folder
+from logloom.sources.log import StoredLog
 from logloom.sources.stored import StoredTable
 from logloom.sources.tables import Tables
 from logloom.streaming import consumers
 from logloom.streaming.replay import ThrottledReplay
+from logloom.streaming.reporting import Callbacks, ReportingRelay
 from logloom.streaming.runner import RunOptions
 
 
@@ -43,6 +48,40 @@ def subscribe_by_pattern_stream(
     return consumers.subscribe(records, folder or work_folder(spark, "subscription"), pattern=pattern, options=options)
 
 
+def tail_from_latest_stream(
+    spark: SparkSession, data_dir: str, joined_at: str = "2025-03-10 00:00:00", stopped_at: str = "2025-03-13 00:00:00"
+) -> DataFrame:
+    """Replay the log as it grew, with a group that joins at its end, is stopped and returns: what each run delivers."""
+    records = Tables(spark, data_dir).records()
+    history, while_running, while_stopped = reading.growth_steps(records, [instant(joined_at), instant(stopped_at)])
+    folder = work_folder(spark, "tail")
+    log = StoredLog(spark, f"{folder}/log")
+    log.store(history)
+    first = consumers.GroupConsumer(folder, log.read(), "tail", start=LATEST)
+    log.store(while_running)
+    first.run(log.read_stream())
+
+    log.store(while_stopped)
+    second = consumers.GroupConsumer(folder, log.read(), "tail", start=LATEST)
+    second.run(log.read_stream())
+    return second.delivered.read()
+
+
+def delivery_reports_stream(
+    spark: SparkSession,
+    data_dir: str,
+    callbacks: Callbacks = Callbacks(),
+    folder: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
+    """Relay the log to a destination that refuses outsized records, and add up the batches' reports per partition."""
+    tables = Tables(spark, data_dir, options.batch_size)
+    check = partial(check_sizes, configs=tables.read("topic_configs"))
+    relay = ReportingRelay(spark, folder or work_folder(spark, "relay"), check, callbacks)
+    relay.run(tables.record_stream(), options)
+    return relay.totals()
+
+
 def throttled_replay_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:

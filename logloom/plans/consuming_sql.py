@@ -38,3 +38,20 @@ REPLAYED_RECORDS = f"""
 SELECT topic, partition_no, record_offset, record_key, record_value, coalesce(strlen(record_value), 0) AS value_bytes
 FROM {RECORDS}
 """
+
+TAIL_FROM_LATEST_STREAM = f"""
+SELECT topic, partition_no, record_offset, if(reached >= TIMESTAMP '2025-03-13', 2, 1) AS run_no,
+       record_key, record_value, record_ts
+FROM (SELECT *, max(record_ts) OVER (PARTITION BY topic, partition_no ORDER BY record_offset) AS reached FROM {RECORDS})
+WHERE reached >= TIMESTAMP '2025-03-10' AND NOT starts_with(topic, '_')
+"""
+
+DELIVERY_REPORTS_STREAM = f"""
+WITH sized AS (
+    SELECT *, coalesce(strlen(record_value), 0) AS size, coalesce(size > max_message_bytes, false) AS fails
+    FROM {RECORDS} LEFT JOIN topic_configs USING (topic)
+)
+SELECT topic, partition_no, count(*) FILTER (NOT fails) AS delivered, count(*) FILTER (fails) AS failed,
+       sum(if(fails, 0, size))::BIGINT AS delivered_bytes, max(record_offset) + 1 AS committed_offset
+FROM sized GROUP BY ALL
+"""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logloom.model import LOG_ORDER
 from logloom.operators import indexing, propagation
 from logloom.operators.source_rows import inserted_rows
 from logloom.session import work_folder
+from logloom.sources.documents import DocumentStore
 from logloom.sources.keyed_table import KeyedTable
 from logloom.sources.tables import SOURCE_TABLES, Tables
 from logloom.streaming.flows import IndexFlow
@@ -80,6 +82,17 @@ def upsert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexing.write_outcomes(tables.records(*SOURCE_TABLES), tables.read("index_documents"))
 
 
+def lookup_documents(
+    spark: SparkSession, data_dir: str, group_id: str = "index-sink", folder: str | None = None
+) -> DataFrame:
+    """Store the indexes for access by id, and fetch from there the documents at whose records a group met an error."""
+    tables = Tables(spark, data_dir)
+    store = DocumentStore(spark, folder or work_folder(spark, "documents"))
+    store.replace(tables.read("index_documents"))
+    attempts = tables.read("consumer_attempts").where(F.col("group_id") == group_id)
+    return store.answer(indexing.troubled_documents(tables.records(*SOURCE_TABLES), attempts))
+
+
 def index_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that are current, stale, missing or orphaned when compared with the source tables."""
     tables = Tables(spark, data_dir)

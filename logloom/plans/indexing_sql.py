@@ -139,3 +139,14 @@ TRACK_PROPAGATION_STREAM = f"""
 SELECT id AS order_id, created_at, logged_at, indexed_at, outcome
 FROM {_ARRIVALS} WHERE topic = 'orders' AND created_at IS NOT NULL
 """
+
+LOOKUP_DOCUMENTS = """
+WITH asked AS (
+    SELECT DISTINCT topic || '-index' AS index_name, record_key AS doc_id
+    FROM topic_records JOIN consumer_attempts USING (topic, partition_no, record_offset)
+    WHERE topic IN ('customers', 'orders') AND record_key <> '' AND group_id = 'index-sink'
+      AND error_message IS NOT NULL
+)
+SELECT index_name, doc_id, doc_body IS NOT NULL AS found, doc_body, first_indexed_at
+FROM asked LEFT JOIN index_documents USING (index_name, doc_id)
+"""

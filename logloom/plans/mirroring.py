@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.times import instant
+from logloom.jobs.backfill import MirrorRepair
 from logloom.jobs.positions import GroupPositions
 from logloom.model import CONTENT
 from logloom.operators import mirroring
@@ -18,6 +22,8 @@ from logloom.streaming.failover import FailoverDrill
 from logloom.streaming.mirror import TopicMirror
 from logloom.streaming.runner import RunOptions
 
+logger = logging.getLogger(__name__)
+
 
 def mirror_topics_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
@@ -102,6 +108,21 @@ def mirror_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirroring.mirror_completeness(tables.records(), _backup(tables))
 
 
+def backfill_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    topics: Sequence[str] = mirroring.MIRRORED_TOPICS,
+    standby: str = mirroring.BACKUP,
+    folder: str | None = None,
+) -> DataFrame:
+    """The records that the standby lacks, each with its offset in a backfill topic, and those it should not hold."""
+    tables = Tables(spark, data_dir)
+    repair = MirrorRepair(spark, folder or work_folder(spark, "backfill"), standby)
+    report = repair.run(tables.records(), tables.read("remote_records"), topics)
+    logger.info("repair of %s: %s", standby, report)
+    return repair.read()
+
+
 def heartbeat_staleness(spark: SparkSession, data_dir: str, now: str = REPORT_TIME) -> DataFrame:
     """Which remote clusters are alive, stale or silent at ``now``, and the longest break that each has had."""
     return mirroring.heartbeat_status(Tables(spark, data_dir).read("remote_records"), instant(now))

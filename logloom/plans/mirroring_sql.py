@@ -136,3 +136,22 @@ SELECT event_id, ['primary', 'mirror', 'standby', 'lost'][phase_no] AS phase,
 FROM events WHERE event_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY phase_no, partition_no, record_offset) = 1
 """
+
+BACKFILL_MIRROR = f"""
+WITH sides AS (
+    SELECT true AS is_source, * FROM {RECORDS} WHERE topic IN ('orders', 'payments', 'customers')
+    UNION ALL
+    SELECT DISTINCT false, * EXCLUDE (cluster_name) REPLACE (topic[9:] AS topic) FROM remote_records
+    WHERE cluster_name = 'backup' AND topic IN ('primary.orders', 'primary.payments', 'primary.customers')
+),
+differing AS (
+    SELECT * FROM sides
+    WINDOW alike AS (PARTITION BY topic, partition_no, record_key, record_value, record_ts)
+    QUALIFY if(is_source, sum(is_source::INT) OVER (alike ORDER BY record_offset) > sum(1 - is_source::INT) OVER alike,
+               NOT bool_or(is_source) OVER alike)
+)
+SELECT if(is_source, 'missing', 'unexpected') AS verdict, * EXCLUDE (is_source, headers),
+       if(is_source, row_number() OVER (PARTITION BY is_source, topic, partition_no ORDER BY record_offset) - 1, NULL)
+           AS backfill_offset
+FROM differing
+"""

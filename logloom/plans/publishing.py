@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import json_values
+from logloom.functions.codecs import INTEGER, RAW, TEXT
 from logloom.functions.records import header_text
 from logloom.jobs.poller import TablePoller
 from logloom.jobs.producer import ROW_ID_HEADER, Producer
+from logloom.jobs.typed_topics import MirroredTopics, TopicFormat
 from logloom.model import CONTENT, LOG_ORDER, SENSOR_READING
 from logloom.operators.envelopes import published_rows
 from logloom.operators.events import PUBLIC_CUSTOMER
-from logloom.operators.keyed import distinct_records
+from logloom.operators.keyed import distinct_records, union_all
 from logloom.operators.running import row_number, with_running
 from logloom.session import work_folder
 from logloom.sources.log import StoredLog
@@ -147,6 +149,32 @@ def publish_masked_customers(spark: SparkSession, data_dir: str, folder: str | N
     )
 
 
+def binary_records_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish lines as text, amounts as integers and header values as raw bytes, and read them back from a mirror."""
+    tables = Tables(spark, data_dir)
+    lines = tables.read("text_lines").select("line_id", "line_text", "line_id")
+    amounts = tables.read("src_orders").select("id", F.col("amount") * 100, "id")
+    headers = tables.records().select(F.explode("headers.value").alias("key")).dropna().distinct()
+    rows = {
+        "lines": lines.toDF("key", "value", "sequence"),
+        "amounts": amounts.toDF("key", "value", "sequence"),
+        "raw": headers.withColumn("value", F.col("key")),
+    }
+    formats = {
+        "lines": TopicFormat(INTEGER, TEXT),
+        "amounts": TopicFormat(INTEGER, INTEGER),
+        "raw": TopicFormat(RAW, RAW),
+    }
+    back = MirroredTopics(spark, folder or work_folder(spark, "binary-records"), formats).round_trip(rows)
+    named = [
+        back["lines"].withColumnsRenamed({"key": "row_id", "value": "line_text"}),
+        back["amounts"].withColumnsRenamed({"key": "row_id", "value": "cents"}),
+        back["raw"],
+    ]
+    key_hex, value_hex = (F.lower(F.hex(f"record_{part}")).alias(f"{part}_hex") for part in TopicFormat._fields)
+    return union_all(named).select("topic", key_hex, "partition_no", value_hex, "row_id", "line_text", "cents")
+
+
 def _log_in(spark: SparkSession, folder: str | None) -> StoredLog:
     return StoredLog(spark, f"{folder or work_folder(spark, 'publish')}/log")
 

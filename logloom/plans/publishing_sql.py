@@ -4,7 +4,7 @@ Constants that end in ``_POSITIONS`` or ``_FIELDS`` leave out a column whose exa
 value that holds the time of publishing.
 """
 
-from logloom.plans.sql_parts import RANGES, SOURCE_ROWS, integer, murmur2, parsed, time
+from logloom.plans.sql_parts import RANGES, SOURCE_ROWS, integer, murmur2, murmur2_of_hex, parsed, time
 
 SOURCE_TABLE_POSITIONS = f"""
 SELECT topic, record_key, partition_no,
@@ -103,3 +103,21 @@ SELECT id AS customer_id, 'CustomerCreated' AS event_type, '***' || regexp_extra
        country, created_at
 FROM src_customers
 """
+
+BINARY_RECORDS_END_TO_END = f"""
+WITH typed AS (
+    SELECT 'lines' AS topic, line_id AS row_id, line_text, NULL::BIGINT AS cents, NULL::BLOB AS raw FROM text_lines
+    UNION ALL SELECT 'amounts', id, NULL, (amount * 100)::BIGINT, NULL FROM src_orders
+    UNION ALL
+    SELECT DISTINCT 'raw', NULL, NULL, NULL, header.value
+    FROM (SELECT unnest(headers) AS header FROM topic_records) WHERE header.value IS NOT NULL
+),
+encoded AS (
+    SELECT *, lower(coalesce(lpad(hex(row_id), 16, '0'), hex(raw))) AS key_hex,
+           lower(coalesce(hex(encode(line_text)), lpad(hex(cents), 16, '0'), hex(raw))) AS value_hex
+    FROM typed
+)
+SELECT 'primary.' || topic AS topic, key_hex, ({murmur2_of_hex("key_hex")} % 3)::INT AS partition_no, value_hex,
+       row_id, line_text, cents
+FROM encoded
+"""

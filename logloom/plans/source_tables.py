@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.jobs.source_catalog import SourceCatalog
 from logloom.operators import source_rows
 from logloom.operators.keyed import union_all
 from logloom.sources.tables import SOURCE_TABLES, Tables
@@ -15,6 +16,12 @@ def profile_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(source_rows.profile(name, tables.read_as_stored(name)) for name in SOURCE_TABLES.values())
 
 
+def discover_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source tables' minimal keys, and for each column how far it refers to each one-column key of its type."""
+    tables = Tables(spark, data_dir)
+    return SourceCatalog({name: tables.read_as_stored(name) for name in SOURCE_TABLES.values()}).findings()
+
+
 def orders_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's name; the first five are marked for the preview."""
     tables = Tables(spark, data_dir)

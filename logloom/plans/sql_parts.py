@@ -74,13 +74,18 @@ def seconds(start: str, end: str) -> str:
 
 def murmur2(key: str) -> str:
     """Austin Appleby's 32-bit MurmurHash2 of a text's UTF-8 bytes, with seed 0x9747b28c and the sign bit cleared."""
+    return murmur2_of_hex(f"hex(encode({key}))")
+
+
+def murmur2_of_hex(digits: str) -> str:
+    """`murmur2` of bytes that are given in hexadecimal."""
 
     def times_m(value: str) -> str:
         return f"(({value}) * {0x5BD1E995} % {2**32})"
 
     def word_at(index: str) -> str:
-        digits = " || ".join(f"substr(bytes, ({index}) * 8 + {at}, 2)" for at in (7, 5, 3, 1))
-        return f"('0x0' || {digits})::BIGINT"
+        pairs = " || ".join(f"substr(bytes, ({index}) * 8 + {at}, 2)" for at in (7, 5, 3, 1))
+        return f"('0x0' || {pairs})::BIGINT"
 
     mixed = _let("k", times_m(word_at("i")), times_m("xor(k, k >> 24)"))
     blocks = f"list_transform(range(len(bytes) // 8), lambda i: {mixed})"
@@ -89,7 +94,7 @@ def murmur2(key: str) -> str:
     with_tail = times_m(f"xor(body, {word_at('len(bytes) // 8')})")
     whole = _let("body", body, f"CASE WHEN len(bytes) % 8 = 0 THEN body ELSE {with_tail} END")
     stirred = _let("whole", whole, times_m("xor(whole, whole >> 13)"))
-    return _let("bytes", f"hex(encode({key}))", _let("h", stirred, f"xor(h, h >> 15) & {0x7FFFFFFF}"))
+    return _let("bytes", digits, _let("h", stirred, f"xor(h, h >> 15) & {0x7FFFFFFF}"))
 
 
 def _let(name: str, value: str, body: str) -> str:

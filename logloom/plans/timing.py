@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from logloom.jobs.rollups import LatencyRollup
 from logloom.operators import latency
 from logloom.session import work_folder
 from logloom.sources.tables import Tables
+from logloom.streaming.deadlines import ALLOWED_LATENESS_S, DEADLINE_S, SendDeadlines
 from logloom.streaming.event_windows import EventWindows
 from logloom.streaming.runner import RunOptions
 
@@ -22,6 +26,40 @@ def end_to_end_latency_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.end_to_end_latency(tables.records(), tables.read("consumer_attempts"))
 
 
+def latency_rollups_approx(
+    spark: SparkSession, data_dir: str, range_hours: Sequence[int] = (1, 24, 168), folder: str | None = None
+) -> DataFrame:
+    """Store hourly summaries of acknowledgement latency, and read the past hour, day and week at each hour off them."""
+    sends = Tables(spark, data_dir).read("producer_sends")
+    rollup = LatencyRollup(spark, folder or work_folder(spark, "latency-rollup"))
+    rollup.rebuild(sends)
+    return rollup.trailing(range_hours)
+
+
+def send_deadline_stream(
+    spark: SparkSession,
+    data_dir: str,
+    deadline_s: int = DEADLINE_S,
+    allowed_lateness_s: int = ALLOWED_LATENESS_S,
+    folder: str | None = None,
+    options: RunOptions = RunOptions(),
+) -> DataFrame:
+    """Match streamed sends and attempts: each acknowledged send with its first consumption in time, or as timed out.
+
+    Without a ``folder`` no further run can follow, so the end of the input decides the last sends. With one they
+    stay awaited, and are shown as things stand.
+    """
+    tables = Tables(spark, data_dir, options.batch_size)
+    streams = tables.stream("producer_sends"), tables.stream("consumer_attempts")
+    check = SendDeadlines(spark, folder or work_folder(spark, "send-deadlines"), deadline_s, allowed_lateness_s)
+    check.run(*streams, options)
+    if folder:
+        return check.read()
+    check.declare_complete()
+    check.run(*streams, options)
+    return check.outcomes.read()
+
+
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delays between when order events and payments happened, were published and were processed."""
     tables = Tables(spark, data_dir)

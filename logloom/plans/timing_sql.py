@@ -64,3 +64,28 @@ SELECT topic, partition_no, window_start, count(*) FILTER (NOT late) AS event_co
        (sum(paid) FILTER (NOT late))::DOUBLE AS amount, count(*) FILTER (late) AS late_events, closed
 FROM judged GROUP BY ALL
 """
+
+SEND_DEADLINE_STREAM = """
+SELECT send_id, s.topic, s.partition_no, s.record_offset, sent_at, processed_at AS consumed_at, group_id,
+       if(attempt_id IS NULL, 'timed out', 'consumed') AS outcome
+FROM producer_sends s LEFT JOIN consumer_attempts a
+  ON s.topic = a.topic AND s.partition_no = a.partition_no AND s.record_offset = a.record_offset
+ AND error_message IS NULL AND processed_at BETWEEN sent_at AND sent_at + INTERVAL 60 SECOND
+WHERE error_name IS NULL AND finished_at IS NOT NULL AND s.partition_no IS NOT NULL AND s.record_offset IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY send_id ORDER BY processed_at, attempt_id) = 1
+"""
+
+SORTED_LATENCIES_BY_RANGE = """
+WITH taken AS (
+    SELECT topic, sent_at, (epoch_us(finished_at) - epoch_us(sent_at)) / 1e3 AS latency_ms
+    FROM producer_sends WHERE error_name IS NULL AND finished_at >= sent_at
+),
+ranges AS (
+    SELECT DISTINCT topic, date_trunc('hour', sent_at) + INTERVAL 1 HOUR AS range_end,
+           unnest([1, 24, 168]) AS range_hours
+    FROM taken
+)
+SELECT topic, range_end, range_hours, list(latency_ms ORDER BY latency_ms) AS latencies
+FROM ranges JOIN taken USING (topic)
+WHERE sent_at >= range_end - to_hours(range_hours) AND sent_at < range_end GROUP BY ALL
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators import traffic
+from logloom.operators.heavy_hitters import HOT_SHARE, heavy_keys
 from logloom.session import work_folder
 from logloom.sources.tables import Tables
 from logloom.streaming.runner import RunOptions
@@ -42,6 +46,13 @@ def key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.busiest_keys(Tables(spark, data_dir).records())
 
 
+def hot_keys(
+    spark: SparkSession, data_dir: str, topics: Sequence[str] = (), share: Fraction | float = HOT_SHARE
+) -> DataFrame:
+    """Every key with more than a thousandth of its topic's rows or bytes, in some ``topics`` or in all."""
+    return heavy_keys(Tables(spark, data_dir).records(*topics), share)
+
+
 def key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of different keys per topic on each day and up to it."""
     return traffic.key_cardinality(Tables(spark, data_dir).records())

@@ -82,3 +82,15 @@ SELECT topic, partition_no, count(*) AS keyed_records,
 FROM (SELECT *, count(DISTINCT partition_no) OVER (PARTITION BY topic, record_key) AS homes FROM {_HASHED})
 JOIN topic_configs USING (topic) WHERE partition_count > 0 GROUP BY ALL
 """
+
+HOT_KEYS = """
+WITH counted AS (
+    SELECT topic, record_key, count(*) AS row_count, sum(coalesce(strlen(record_value), 0))::BIGINT AS value_bytes
+    FROM topic_records GROUP BY ALL
+)
+SELECT *, row_count / sum(row_count) OVER own AS row_share,
+       value_bytes / nullif(sum(value_bytes) OVER own, 0) AS byte_share
+FROM counted WINDOW own AS (PARTITION BY topic)
+QUALIFY record_key IS NOT NULL
+    AND (1000 * row_count > sum(row_count) OVER own OR 1000 * value_bytes > sum(value_bytes) OVER own)
+"""

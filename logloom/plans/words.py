@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.json_values import decode
 from logloom.functions.text import count_bar, word_list
+from logloom.functions.times import instant
 from logloom.model import LOG_ORDER, WORD_SNAPSHOT
 from logloom.operators import words
 from logloom.operators.keyed import distinct_records, union_all
 from logloom.session import work_folder
 from logloom.sources.log import RewrittenLog
-from logloom.sources.tables import Tables
+from logloom.sources.stored import StoredTable
+from logloom.sources.tables import SCHEMAS, Tables
 from logloom.streaming.consumers import monitor_outputs
 from logloom.streaming.flows import SentenceFlow
 from logloom.streaming.runner import RunOptions
+from logloom.streaming.state import StateHistory
 from logloom.streaming.text_workers import SentenceEnricher, WordCounter
 
 SENTENCES = "sentences"
@@ -72,6 +77,28 @@ def word_count_stream(
     return counter.counts()
 
 
+def state_history_stream(
+    spark: SparkSession, data_dir: str, stops: Sequence[str] = ("2025-03-10 00:00:00", "2025-03-13 00:00:00")
+) -> DataFrame:
+    """Count the words of arriving lines in a stream that is stopped at the times ``stops`` and resumed.
+
+    Afterwards the counts at the end of each run are restored from the state's recorded changes, beside those of the
+    run before.
+    """
+    lines = Tables(spark, data_dir).lines(SENTENCES)
+    folder = work_folder(spark, "state-history")
+    inbox = StoredTable(spark, f"{folder}/inbox", SCHEMAS["text_lines"])
+    counts = words.tokens(inbox.read_stream(), "line_text").groupBy("word").agg(F.count("*").alias("word_count"))
+    history, last_batches = StateHistory(counts, ["word"], folder), []
+    stops_passed = sum(((F.col("received_at") >= instant(stop)).cast("int") for stop in stops), F.lit(0))
+    for run in range(len(stops) + 1):
+        inbox.append(lines.where(stops_passed == run))
+        last_batches.append(history.run())
+    history.verify()
+    before = F.lag("word_count", default=0).over(Window.partitionBy("word").orderBy("place")).alias("previous_count")
+    return history.as_of_each(last_batches).select((F.col("place") + 1).alias("run_no"), "word", "word_count", before)
+
+
 def monitor_output_topics_stream(
     spark: SparkSession, data_dir: str, folder: str | None = None, options: RunOptions = RunOptions()
 ) -> DataFrame:

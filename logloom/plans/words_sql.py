@@ -111,3 +111,12 @@ UNION ALL (
     GROUP BY word ORDER BY count(*) DESC, min([line_id, word_position]) LIMIT 5
 )
 """
+
+STATE_HISTORY_STREAM = f"""
+WITH arrived AS (
+    SELECT word, 1 + (received_at >= '2025-03-10')::INT + (received_at >= '2025-03-13')::INT AS first_run
+    FROM {_tokens("text_lines WHERE feed = 'sentences'", "line_text")}
+)
+SELECT run_no::INT AS run_no, word, count(*) AS word_count, count(*) FILTER (first_run < run_no) AS previous_count
+FROM (SELECT *, unnest(range(first_run, 4)) AS run_no FROM arrived) GROUP BY ALL
+"""

@@ -129,3 +129,20 @@ def test_only_an_executed_reset_makes_a_group_read_again(run, small):
     assert run("resume DATA STORE", data=small) == "delivered0records\n"
     run("reset-offsets DATA STORE --group g --topic t --to earliest --execute", data=small)
     assert run("resume DATA STORE", data=small) == "delivered21records\n"
+
+
+def test_keys_documents_and_hot_keys_are_looked_up(run, awkward):
+    assert "|src_orders|customer_id|src_customers.id|" in run("find-keys DATA")
+    assert "|product|" in run("find-keys DATA --violations src_orders.customer_id src_customers.id", data=awkward)
+    assert "|other|07|true|" in run("lookup DATA STORE --index other 07", data=awkward)
+    assert "|other|007|false|" in run("lookup DATA STORE --index other 07 007", status=1, data=awkward)
+    assert "|payments|hot|" in run("hot-keys DATA --topics payments --share 0.2", data=awkward)
+
+
+def test_relay_backfill_latency_and_deadlines_report_their_work(run, awkward):
+    output = run("relay DATA STORE", data=awkward)
+    assert all(f"batch0:{step}" in output for step in ("delivered", "failed", "committed"))
+    assert "missing=" in run("backfill DATA STORE --topics orders", data=awkward)
+    hours = "--start 2025-03-10 --end 2025-03-10T05"
+    assert "|p99_9_ms|" in run(f"latency DATA STORE --topic payments {hours} --percentiles 99.9", data=awkward)
+    assert "|payments|timedout|" in run("deadlines DATA STORE --complete-up-to 2026-01-01", data=awkward)

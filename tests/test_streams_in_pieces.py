@@ -27,6 +27,11 @@ OTHER_STREAMS = {
 # These rely on each partition's records first arriving in offset order.
 IN_OFFSET_ORDER = {"mirror_topics_stream", "drop_late_events_stream"}
 
+# These go by a clock or stop and resume by themselves, and are fed in pieces beside their other tests.
+TESTED_APART = {"order_lifecycle_stream", "send_deadline_stream", "state_history_stream", "tail_from_latest_stream"}
+
+STREAMS = [name for name in QUERIES if name.endswith("_stream") and name not in TESTED_APART]
+
 FIXED_PARTS = {
     "curate_order_events_stream": quality_sql.CURATED_EVENT_KEYS,
     "dedupe_events_stream": quality_sql.AUDITED_EVENT_KEYS,
@@ -47,7 +52,7 @@ def pieces_of(table, in_offset_order):
     return [table.take(places[start:end] + draw.sample(places[:start], start // 4)) for start, end in pairwise(cuts)]
 
 
-@pytest.mark.parametrize("name", [*(name for name in QUERIES if name.endswith("_stream")), "failover_end_to_end"])
+@pytest.mark.parametrize("name", [*STREAMS, "failover_end_to_end"])
 def test_pieces_restarts_and_a_crash_change_nothing(spark, awkward, tmp_path, name):
     data, job = tmp_path / "data", tmp_path / "job"
     streamed = ["topic_records", *OTHER_STREAMS.get(name, [])]
