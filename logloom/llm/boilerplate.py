@@ -1,8 +1,7 @@
 """Removal of lines that are spread over many sites, such as menus, cookie notices and footers.
 
 How often a line occurs says little: one site may repeat its own motto a million times. What counts here is the
-number of different sites that carry it. An article that many sites have copied is no boilerplate, though, so it also
-counts whether the line stands in texts of the sites' own. Everything runs in Spark's own operators.
+number of different sites that carry it, and nothing else. Everything runs in Spark's own operators.
 """
 
 from __future__ import annotations
@@ -12,42 +11,29 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.frames import DOC_KEY, TEXT_HASH, Lookup, doc_key, pinned, with_findings
+from logloom.llm.frames import DOC_KEY, Lookup, doc_key, pinned, with_findings
 
 MIN_SITES = 3
 SKETCH_BITS = 10
 
 _WHITE_SPACE = " \t\v\f\r"
 _DOUBT_IN_STANDARD_ERRORS = 6
-_EDGE_CHARS = 24
-_COPY_PERCENT = 80
 
 
 def remove_boilerplate(
     docs: DataFrame, site: Column | str = "source", min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """Every row of ``docs``, its ``text`` without the lines found on ``min_sites`` or more sites.
+    """Every row of ``docs``, its ``text`` without the lines found on ``min_sites`` or more sites; a tie counts.
 
-    Lines that are on so many sites only because a text was copied stay; `_removals` tells them apart.
     Adds ``n_lines`` (before) and ``removed_lines`` (their numbers, from 0), in place of columns of those names.
     Lines end at ``\\n`` and are compared, without surrounding ASCII white space, by a 64-bit hash. Blank lines stay.
-    A null text stays null, and like an empty one has no lines; a text of nothing but boilerplate becomes empty.
+    A null text stays null, and like an empty one has no lines. A text of nothing but such lines becomes empty, as
+    does one that so many sites have copied; `copies.remove_boilerplate_around_copies` spares those.
     All null sites are one site. Repeated rows add no site and are each returned, as are rows with a null or shared
     id. A text of any length is read whole, and an empty table gives an empty one.
     """
-    lines = _hashed_lines(docs, site)
-    widespread = Lookup(widespread_lines(lines, min_sites, sketch_bits), "line")
-    suspects = Lookup(_copies(lines), TEXT_HASH).onto(widespread.onto(lines.drop("edges"), DOC_KEY), DOC_KEY, "left")
-    removals = _removals(suspects, min_sites)
-
-    old_text, removed = F.col("text"), F.col("removed")
-    return with_findings(
-        docs,
-        Lookup(removals, DOC_KEY, weight=F.size(removed)),
-        text=F.when(removed.isNull(), old_text).otherwise(_without(old_text, removed)),
-        n_lines=F.size(_lines(old_text)).cast("bigint"),
-        removed_lines=F.coalesce(F.sort_array(removed), F.array()),
-    )
+    lines = hashed_lines(docs, site)
+    return without_lines(docs, Lookup(widespread_lines(lines, min_sites, sketch_bits), "line").onto(lines, DOC_KEY))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -67,78 +53,35 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
     return spread.where(is_certain).unionByName(counted.where(F.col("sites") >= min_sites)).select("line")
 
 
-def _copies(lines: DataFrame) -> DataFrame:
-    """The hashes of the texts that have four fifths or more of their characters in lines that another site has too.
-
-    Here it is enough for two lines to begin or to end alike, so that a few changed words do not hide a copy.
-    """
-    edges = lines.select(DOC_KEY, TEXT_HASH, "site", "line_no", "chars", "text_chars", F.explode("edges").alias("edge"))
-    spread = edges.groupBy("edge").agg((F.min("site") != F.max("site")).alias("is_shared"))
-    shared = Lookup(spread.where("is_shared").select("edge"), "edge").onto(edges, DOC_KEY)
-    once = shared.select(TEXT_HASH, "line_no", "chars", "text_chars").distinct()
-    texts = once.groupBy(TEXT_HASH, "text_chars").agg(F.sum("chars").alias("shared_chars"))
-    is_copy = 100 * F.col("shared_chars") >= _COPY_PERCENT * F.col("text_chars")
-    return texts.select(TEXT_HASH, is_copy.alias("is_copy")).where("is_copy")
-
-
-def _removals(suspects: DataFrame, min_sites: int) -> DataFrame:
-    """For each document, the numbers of those of its widespread lines that copying does not explain.
-
-    A line is boilerplate if ``min_sites`` texts have it, all copies counting as one. *Originals*, the texts that are
-    no copies, always lose it, and so do copies unless they outnumber the originals. If they do, it may be their body,
-    which a few others quote. They then lose it only if a fifth of its different texts are originals, and such lines
-    are at most a fifth of the copy.
-    """
-    is_copy = F.col("is_copy").isNotNull()
-    own, copied = F.col("originals"), F.col("copied_texts")
-    texts = suspects.groupBy("line", TEXT_HASH, "is_copy").agg(F.count_distinct("site").alias("sites"))
-    counted = texts.groupBy("line").agg(
-        F.count_if(~is_copy).alias("originals"),
-        F.count_if(is_copy).alias("copied_texts"),
-        F.sum(F.when(is_copy, F.col("sites")).otherwise(0)).alias("copies"),
-    )
-    boilerplate = counted.where(own + F.least(copied, F.lit(1)) >= min_sites).select(
-        "line",
-        (own >= F.col("copies")).alias("is_common"),
-        (100 * copied > _COPY_PERCENT * (own + copied)).alias("is_body"),
-    )
-
-    is_certain = ~is_copy | F.col("is_common")
-    places = Lookup(boilerplate, "line").onto(suspects, DOC_KEY).where(is_certain | ~F.col("is_body"))
-    found = places.groupBy(DOC_KEY, "text_chars").agg(
-        F.collect_set(F.when(is_certain, F.col("line_no"))).alias("certain"),
-        F.collect_set(F.when(~is_certain, F.struct("line_no", "chars"))).alias("doubtful"),
-    )
-    are_minor = 100 * _total_chars("doubtful") <= (100 - _COPY_PERCENT) * F.col("text_chars")
-    removed = F.when(are_minor, F.concat("certain", "doubtful.line_no")).otherwise(F.col("certain"))
-    return found.select(DOC_KEY, removed.alias("removed"))
+def hashed_lines(docs: DataFrame, site: Column | str) -> DataFrame:
+    """A row for each line that is not blank: its ``doc_key``, ``site`` and ``line_no``, and its hash ``line``."""
+    hashes = F.transform(line_contents(), lambda content: F.when(content != "", F.xxhash64(content))).alias("lines")
+    hashed = pinned(docs.select(doc_key(), F.xxhash64(site).alias("site"), hashes))
+    return hashed.select(DOC_KEY, "site", F.posexplode("lines").alias("line_no", "line")).dropna(subset=["line"])
 
 
-def _hashed_lines(docs: DataFrame, site: Column | str) -> DataFrame:
-    """A row for each line that is not blank: where it stands, its `_outline`, and the characters of all its text."""
-    contents = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    outlines = F.transform(contents, _outline).alias("lines")
-    hashed = pinned(docs.select(doc_key(), F.xxhash64(site).alias("site"), outlines))
-    texts = hashed.withColumns({TEXT_HASH: F.col(DOC_KEY)[TEXT_HASH], "text_chars": _total_chars("lines")})
-    lines = texts.select(DOC_KEY, TEXT_HASH, "site", "text_chars", F.posexplode("lines").alias("line_no", "outline"))
-    return lines.select("*", "outline.*").drop("outline").where(F.col("chars") > 0)
+def line_contents() -> Column:
+    """The lines of ``text`` without the white space around them."""
+    return F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
-def _total_chars(lines: str) -> Column:
-    return F.aggregate(lines, F.lit(0).cast("bigint"), lambda total, line: total + line["chars"])
+def without_lines(docs: DataFrame, condemned: DataFrame) -> DataFrame:
+    """``docs`` as `remove_boilerplate` returns them, for the ``condemned`` pairs of ``doc_key`` and ``line_no``."""
+    removals = condemned.groupBy(DOC_KEY).agg(F.collect_set("line_no").alias("removed"))
+    old_text, removed = F.col("text"), F.col("removed")
+    return with_findings(
+        docs,
+        Lookup(removals, DOC_KEY, weight=F.size(removed)),
+        text=F.when(removed.isNull(), old_text).otherwise(_without(old_text, removed)),
+        n_lines=F.size(_lines(old_text)).cast("bigint"),
+        removed_lines=F.coalesce(F.sort_array(removed), F.array()),
+    )
 
 
 def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
 
 
-def _outline(content: Column) -> Column:
-    """The hash of a line, those of its beginning and its end, and its length."""
-    head, tail = F.substring(content, 1, _EDGE_CHARS), F.substring(content, -_EDGE_CHARS, _EDGE_CHARS)
-    edges = F.array(F.xxhash64(F.lit("head"), head), F.xxhash64(F.lit("tail"), tail))
-    return F.struct(F.xxhash64(content).alias("line"), edges.alias("edges"), F.length(content).alias("chars"))
-
-
 def _without(text: Column, line_numbers: Column) -> Column:
     """Cuts out the stretches between removed lines, so the cost is linear however many there are."""
 

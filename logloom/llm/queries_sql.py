@@ -3,44 +3,17 @@
 TEXTS_WITHOUT_BOILERPLATE = r"""
 WITH numbered AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, text, dense_rank() OVER (ORDER BY source) AS site_no,
-           dense_rank() OVER (ORDER BY text) AS text_no,
            CASE WHEN text <> '' THEN string_split(text, chr(10)) ELSE [] END AS lines
     FROM documents
 ),
 lines AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS content
-    FROM (
-        SELECT row_no, site_no, text_no, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM numbered
-    )
-),
-compared AS (
-    SELECT *, min(site_no) OVER heads < max(site_no) OVER heads
-              OR min(site_no) OVER tails < max(site_no) OVER tails AS is_shared
-    FROM lines WHERE content <> ''
-    WINDOW heads AS (PARTITION BY left(content, 24)), tails AS (PARTITION BY right(content, 24))
-),
-marked AS (
-    SELECT *, sum(length(content)) OVER own AS text_chars,
-           100 * sum(is_shared::INT * length(content)) OVER own >= 80 * text_chars AS is_copy
-    FROM compared WINDOW own AS (PARTITION BY row_no)
-),
-spread AS (
-    SELECT content, count(DISTINCT text_no) FILTER (NOT is_copy) AS originals,
-           count(DISTINCT text_no) FILTER (is_copy) AS copied_texts,
-           count(DISTINCT (text_no, site_no)) FILTER (is_copy) AS copies
-    FROM marked GROUP BY 1 HAVING count(DISTINCT site_no) >= 3 AND originals + least(copied_texts, 1) >= 3
-),
-suspects AS (
-    SELECT *, NOT is_copy OR originals >= copies AS is_certain FROM marked JOIN spread USING (content)
-    WHERE is_certain OR 100 * copied_texts <= 80 * (originals + copied_texts)
-),
-boilerplate AS (
-    SELECT row_no, line_no FROM suspects
-    QUALIFY is_certain OR 5 * sum((NOT is_certain)::INT * length(content)) OVER (PARTITION BY row_no) <= text_chars
+    FROM (SELECT row_no, site_no, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM numbered)
 ),
+boilerplate AS (SELECT content FROM lines WHERE content <> '' GROUP BY 1 HAVING count(DISTINCT site_no) >= 3),
 rest AS (
     SELECT row_no, string_agg(line, chr(10) ORDER BY line_no) AS rest, count(*) AS n_kept
-    FROM lines ANTI JOIN boilerplate USING (row_no, line_no) GROUP BY 1
+    FROM lines ANTI JOIN boilerplate USING (content) GROUP BY 1
 )
 SELECT doc_id, CASE WHEN text IS NOT NULL THEN coalesce(rest, '') END AS text, len(lines) AS n_lines,
        len(lines) - coalesce(n_kept, 0) AS n_removed

@@ -1,11 +1,15 @@
 """Removal of lines that many sites carry."""
 
+from collections import Counter, defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.llm.boilerplate import remove_boilerplate, widespread_lines
+from logloom.llm.copies import remove_boilerplate_around_copies
 from logloom.llm.queries import texts_without_boilerplate
 from logloom.llm.queries_sql import TEXTS_WITHOUT_BOILERPLATE
-from tests.llm.corpora import assert_columns_match_sql, by_id, documents, sentence
+from tests.llm.corpora import assert_columns_match_sql, by_id, documents, query_tables, sentence
 from tests.support import frame, tuples
 
 
@@ -31,16 +35,44 @@ def test_sites_count_and_repeats_do_not(spark, without_broadcasts):
     ]
 
 
-def test_a_copied_text_keeps_its_lines_and_so_does_one_that_quotes_it(spark):
-    texts = [*[f"{sentence(0)}\n{sentence(1)}"] * 12, f"{sentence(2)}\n{sentence(1)}", *[sentence(3)] * 12]
-    assert by_id(remove_boilerplate(documents(spark, texts)), "text") == texts
+def test_query_equals_a_plain_count_of_sites(spark, corpus):
+    rows, sites = query_tables(corpus, "SELECT doc_id, text, source FROM documents").fetchall(), defaultdict(set)
+    for _, text, source in rows:
+        for line in (text or "").split("\n"):
+            sites[line.strip(" \t\v\f\r")].add(source)
+    sites.pop("", None)
+
+    def cleaned(text):
+        return text and "\n".join(line for line in text.split("\n") if len(sites[line.strip(" \t\v\f\r")]) < 3)
+
+    found = tuples(texts_without_boilerplate(spark, corpus), "doc_id", "text")
+    assert Counter(found) == Counter((doc_id, cleaned(text)) for doc_id, text, _ in rows)
+
+
+@pytest.mark.parametrize("remove", [remove_boilerplate, remove_boilerplate_around_copies])
+def test_shared_lines_go_however_little_is_left_and_however_it_begins(spark, remove):
+    menus = ["We use cookies.", *("\n".join(sentence(size * 100 + n, 9) for n in range(size)) for size in (12, 40))]
+    own = [
+        *(f"Breaking international headlines today {sentence(n, 200)}" for n in range(20)),
+        *(sentence(n, 25) for n in range(20, 40)),
+        *(sentence(n, 40 if n % 2 else 2) for n in range(40, 60)),
+    ]
+    texts = [f"{menus[number // 20]}\n{text}" for number, text in enumerate(own)]
+    assert by_id(remove(documents(spark, texts)), "text") == own
+
+
+def test_a_copied_text_keeps_its_lines_but_one_that_quotes_it_does_not(spark, without_broadcasts):
+    copies = [*[f"{sentence(0)}\n{sentence(1)}"] * 12, *[sentence(3)] * 12]
+    own = [sentence(number) for number in range(4, 8)]
+    quoting = [f"{own[0]}\n{sentence(1)}", *(f"{text}\n{sentence(3)}" for text in own[1:])]
+    assert by_id(remove_boilerplate_around_copies(documents(spark, copies + quoting)), "text") == copies + own
 
 
 def test_three_sites_make_a_line_boilerplate_but_three_copies_do_not(spark):
     own = [sentence(number) for number in range(5)]
     kept = [*(f"{text}\nOn two sites" for text in own[3:]), *[f"{sentence(5)}\n{sentence(6)}"] * 3]
     texts = [*(f"{text}\nOn three sites" for text in own[:3]), *kept]
-    assert by_id(remove_boilerplate(documents(spark, texts)), "text") == [*own[:3], *kept]
+    assert by_id(remove_boilerplate_around_copies(documents(spark, texts)), "text") == [*own[:3], *kept]
 
 
 def test_lines_near_the_threshold_are_decided_exactly_despite_a_coarse_sketch(spark):
