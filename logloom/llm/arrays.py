@@ -17,6 +17,9 @@ import xxhash
 CHUNK_BYTES = 2 << 20
 CHUNK_ITEMS = 1 << 14
 
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]"
+
 _BYTES_PER_ROW = 1024
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 
@@ -37,6 +40,20 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.indices.to_numpy()[is_word], bounds_of(is_word)[pieces.offsets.to_numpy()], coded.dictionary)
 
 
+def split_further(words: Words, spellings: pa.Array) -> Words:
+    """``words``, each replaced by the words of its new spelling. ``spellings`` has one for each of the vocabulary."""
+    parts = split_words(spellings)
+    sizes = np.diff(parts.bounds)[words.ids]
+    return Words(parts.ids[ranges(parts.bounds[words.ids], sizes)], bounds_of(sizes)[words.bounds], parts.vocabulary)
+
+
+def split_unspaced(words: Words) -> Words:
+    """``words``, in which each character of a script that is written without spaces is a word of its own."""
+    if not pc.any(pc.match_substring_regex(words.vocabulary, _UNSPACED)).as_py():
+        return words
+    return split_further(words, pc.replace_substring_regex(words.vocabulary, _UNSPACED, r" \0 "))
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts. Each holds at most ``max_bytes`` before its last text."""
     return _runs_up_to(pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW, max_bytes)

@@ -1,62 +1,30 @@
-"""Finding benchmark items in a corpus by greedy string tiling (Wise, 1993).
-
-A *tile* is a run of tokens that a document shares with an item. Tiles are laid longest first and never overlap, in
-whatever order they stand, so an item is found even if its sentences were shuffled or other words put between them.
-"""
+"""Finding benchmark items in a corpus: a join on shared seeds names the candidates, and `tiling` decides them."""
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.arrays import (
-    RollingHash,
-    bounds_of,
-    find,
-    hash_strings,
-    owners,
-    ranges,
-    run_bounds,
-    split_words,
-    sums,
-    windows,
-)
-from logloom.llm.frames import DOC_KEY, Lookup, doc_key, per_text, pinned, share, whole_text, with_findings
-from logloom.operators.running import running_sum, with_running
-
-BLOCK_BYTES = 8 << 20
-
-_BYTES_PER_ITEM = 32
-_FILTER_BITS = 24
-
-
-@dataclass(frozen=True)
-class Tiling:
-    """A document holds an item if tiles of ``min_tile`` tokens or more cover ``min_coverage`` of the item."""
-
-    min_tile: int = 5
-    min_coverage: float = 0.5
+from logloom.llm.arrays import as_lists, bounds_of, chunks, find, ranges, run_bounds, sums
+from logloom.llm.frames import DOC_KEY, Lookup, doc_key, per_text, pinned, share, whole_text, with_fields, with_findings
+from logloom.llm.tiling import Tile, Tiling, Tokens, plain_tokens
+from logloom.operators.skew import salted_join
 
+MAX_INDEX_BYTES = 8 << 20
 
-class Tile(NamedTuple):
-    """A shared run, by its first token in the item and in the document, both from 0."""
-
-    item_start: int
-    doc_start: int
-    length: int
+_BYTES_PER_ITEM = 32
+_MAX_FILTER_BITS = 30
+_MAX_PLACES_OF_RARE_SEED = 32
+_OVERLAP = "coverage double, tiles array<struct<item_start: int, doc_start: int, length: int>>"
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), max_index_bytes: int = MAX_INDEX_BYTES
 ) -> DataFrame:
     """Every row of ``docs`` with what it holds of ``benchmark`` (``item_id``, ``text``).
 
@@ -66,7 +34,7 @@ def flag_contaminated(
     `find_overlaps` for the rest.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("rank"), "item_id", "coverage", "tiles"))
-    overlaps = find_overlaps(docs, benchmark, tiling, block_bytes)
+    overlaps = find_overlaps(docs, benchmark, tiling, max_index_bytes)
     findings = overlaps.groupBy(DOC_KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
     return with_findings(
         docs,
@@ -80,142 +48,156 @@ def flag_contaminated(
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling(), max_index_bytes: int = MAX_INDEX_BYTES
 ) -> DataFrame:
     """One row for each document and item that it holds: ``doc_key``, ``item_id``, ``coverage`` and ``tiles``.
 
-    Tokens are the lower-cased runs of letters and digits of the whole text. A text that is null, empty or shorter
-    than a tile matches nothing, on either side, and repeated rows count once.
+    Whole texts are compared by their `plain_tokens`. A text that is null or has no token matches nothing, on either
+    side, and repeated rows count once. Even an item of one word is looked for, so leave out what is too short to tell.
 
-    The corpus is not shuffled: tasks join its seeds, the windows of ``min_tile`` tokens, to a broadcast index of
-    the benchmark's. That index holds about ``block_bytes`` of text; a larger benchmark takes one pass per block.
+    A benchmark of up to ``max_index_bytes`` is broadcast, and a larger one joined by a shuffle, with the same result.
+    Either way the corpus is searched for seeds just once, however large the benchmark is.
     """
-    tiles = "array<struct<item_start: int, doc_start: int, length: int>>"
-    id_type = benchmark.select("item_id").dtypes[0][1]
-    schema = f"overlaps array<struct<item_id: {id_type}, item_hash: bigint, coverage: double, tiles: {tiles}>>"
-
-    def against(items: pa.Table) -> DataFrame:
-        index = share(docs.sparkSession, _SeedIndex(items, tiling))
-        found = per_text(lambda texts: {"overlaps": index.value.overlaps(texts)}, schema, whole_text())
-        return docs.select(doc_key(), F.inline(found["overlaps"]))
-
-    return reduce(DataFrame.unionByName, map(against, _blocks(benchmark, block_bytes))).distinct().drop("item_hash")
-
-
-def plain_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the lower-cased runs of letters and digits, with their bounds."""
-    words = split_words(texts)
-    parts = split_words(pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+", " "))
-    sizes = np.diff(parts.bounds)[words.ids]
-    hashes = hash_strings(parts.vocabulary)[parts.ids]
-    return hashes[ranges(parts.bounds[words.ids], sizes)], bounds_of(sizes)[words.bounds]
-
-
-def lay_tiles(item: np.ndarray, doc: np.ndarray, min_tile: int) -> list[Tile]:
-    """Mark the longest run that is unmarked in both, again and again. Ties go to the first in item, then document."""
-    item_side, doc_side = _Side(item), _Side(doc)
-    tiles, limit = [], min(len(item), len(doc))
-    while (length := _longest_shared(item_side, doc_side, min_tile, limit)) >= min_tile:
-        item_starts, item_keys = item_side.free_windows(length)
-        doc_starts, doc_keys = doc_side.free_windows(length)
-        is_shared = find(np.sort(item_keys), doc_keys) >= 0
-        places = defaultdict(deque)
-        for start, key in zip(doc_starts[is_shared].tolist(), doc_keys[is_shared].tolist()):
-            places[key].append(start)
-        for start, key in zip(item_starts.tolist(), item_keys.tolist()):
-            while places[key] and item_side.is_free(start, length):
-                if doc_side.is_free(place := places[key].popleft(), length):
-                    item_side.marked[start : start + length] = doc_side.marked[place : place + length] = True
-                    tiles.append(Tile(start, place, length))
-        limit = length - 1
-    return tiles
-
-
-class _Side:
-    """One of the two texts that are being tiled."""
-
-    def __init__(self, tokens: np.ndarray) -> None:
-        self.marked = np.zeros(len(tokens), bool)
-        self._hash = RollingHash(tokens)
-
-    def is_free(self, start: int, length: int) -> bool:
-        """No tile so far is shorter than this run, so any that overlaps it covers one of its ends."""
-        return not (self.marked[start] or self.marked[start + length - 1])
-
-    def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and Karp-Rabin hashes of the unmarked runs of that length."""
-        marks = bounds_of(self.marked)
-        starts = np.flatnonzero(marks[length:] == marks[:-length])
-        return starts, self._hash.between(starts, starts + length)
-
-
-def _longest_shared(item: _Side, doc: _Side, least: int, most: int) -> int:
-    """The greatest length up to ``most`` of a shared free run, found by halving; below ``least`` if there is none."""
-    while least <= most:
-        length = (least + most) // 2
-        if (find(np.sort(item.free_windows(length)[1]), doc.free_windows(length)[1]) >= 0).any():
-            least = length + 1
-        else:
-            most = length - 1
-    return most
+    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    items = pinned(items.select(F.struct("item_id", F.xxhash64("text").alias("item_hash")).alias("item"), "text"))
+    if items.agg(F.zeroifnull(F.sum(F.octet_length("text") + _BYTES_PER_ITEM))).first()[0] <= max_index_bytes:
+        index = share(docs.sparkSession, _SeedIndex(items.toArrow(), tiling))
+        schema = f"overlaps array<struct<item {items.dtypes[0][1]}, {_OVERLAP}>>"
+        held = per_text(lambda texts: {"overlaps": index.value.overlaps(texts)}, schema, whole_text())
+        found = docs.select(doc_key(), F.inline(held["overlaps"]))
+    else:
+        found = _joined(docs.select(doc_key(), whole_text().alias("doc_text")), items, tiling)
+    return found.distinct().select(DOC_KEY, "item.item_id", "coverage", "tiles")
+
+
+class _SeedFilter:
+    """A bit for the leading bits of each of the benchmark's seeds, which come in some ``widths``; 128 MiB at most."""
+
+    def __init__(self, seeds: int, widths: Sequence[int]) -> None:
+        bits = min(_MAX_FILTER_BITS, seeds.bit_length() + 6)
+        self.shift = 64 - bits
+        self.words = np.zeros(1 << bits - 6, np.uint64)
+        self._widths = list(widths) or [1]
+
+    def add(self, seeds: np.ndarray) -> None:
+        places = seeds >> self.shift
+        np.bitwise_or.at(self.words, places >> 6, 1 << (places & 63))
+
+    def passing(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The different seeds of each text that may be among the benchmark's, with their bounds."""
+        kept = []
+        for width in self._widths:
+            seeds, _, text_of = tokens.seeds(width)
+            places = seeds >> self.shift
+            passes = np.flatnonzero(self.words[places >> 6] >> (places & 63) & 1)
+            kept.append((seeds[passes], text_of[passes]))
+        seeds, text_of = map(np.concatenate, zip(*kept))
+        order = np.lexsort([seeds, text_of])
+        firsts = order[run_bounds(seeds[order], text_of[order])[:-1]]
+        return seeds[firsts], bounds_of(np.bincount(text_of[firsts], minlength=len(tokens.bounds) - 1))
 
 
 class _SeedIndex:
-    """The tokens of some benchmark items, and for each different seed the places where it starts."""
+    """The tokens of a small benchmark, and for each different seed the places where it starts."""
 
     def __init__(self, items: pa.Table, tiling: Tiling) -> None:
         self._tiling = tiling
-        self._items = items.select(["item_id", "item_hash"])
-        self._tokens, self._bounds = plain_tokens(items["text"].combine_chunks())
-        starts, _ = windows(self._bounds, tiling.min_tile)
-        seeds = RollingHash(self._tokens).between(starts, starts + tiling.min_tile)
+        self._items = items["item"]
+        self._tokens = plain_tokens(items["text"].combine_chunks())
+        self._lengths = np.diff(self._tokens.bounds)
+        self._widths = tiling.widths(self._lengths)
+        seeds, starts, item_of = self._tokens.seeds(self._widths)
         order = np.argsort(seeds)
         self._places, self._seed_bounds = starts[order].astype(np.int32), run_bounds(seeds[order])
         self._seeds = seeds[order][self._seed_bounds[:-1]]
-        self._filter_shift = 64 - min(_FILTER_BITS, len(self._seeds).bit_length() + 6)
-        self._filter = np.zeros(1 << 64 - self._filter_shift, bool)
-        self._filter[self._seeds >> self._filter_shift] = True
+        self._filter = _SeedFilter(len(self._seeds), np.unique(self._widths[item_of]))
+        self._filter.add(self._seeds)
 
     def overlaps(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the items that it holds."""
-        tokens, bounds = plain_tokens(texts)
-        starts, window_bounds = windows(bounds, self._tiling.min_tile)
-        keys = RollingHash(tokens).between(starts, starts + self._tiling.min_tile)
-        likely = np.flatnonzero(self._filter[keys >> self._filter_shift])
-        seeds = find(self._seeds, keys[likely])
-        seeds, text_of = seeds[seeds >= 0], owners(window_bounds)[likely[seeds >= 0]]
-
-        found = [[] for _ in range(len(texts))]
-        runs = run_bounds(text_of)
-        for text, first, end in zip(text_of[runs[:-1]], runs, runs[1:]):
-            for item in self._candidates(np.unique(seeds[first:end])):
-                own = self._tokens[self._bounds[item] : self._bounds[item + 1]]
-                tiles = lay_tiles(own, tokens[bounds[text] : bounds[text + 1]], self._tiling.min_tile)
-                if (coverage := sum(tile.length for tile in tiles) / len(own)) >= self._tiling.min_coverage:
-                    (named,) = self._items.slice(item, 1).to_pylist()
-                    found[text].append({**named, "coverage": coverage, "tiles": [tile._asdict() for tile in tiles]})
+        tokens = plain_tokens(texts)
+        passing, bounds = self._filter.passing(tokens)
+        seeds, found = find(self._seeds, passing), [[] for _ in range(len(texts))]
+        for text in np.flatnonzero(sums(seeds >= 0, bounds)):
+            own = seeds[bounds[text] : bounds[text + 1]]
+            for item in self._candidates(own[own >= 0]):
+                if overlap := self._tiling.overlap(self._tokens.of(item), tokens.of(text)):
+                    found[text].append({"item": self._items[item].as_py(), **overlap})
         return found
 
     def _candidates(self, seeds: np.ndarray) -> np.ndarray:
         """The items of which these seeds cover enough. Every tile is made of seeds, so no other can be held."""
         first = self._seed_bounds[seeds]
         places = np.sort(self._places[ranges(first, self._seed_bounds[seeds + 1] - first)])
-        covered = np.diff(places, append=len(self._tokens)).clip(max=self._tiling.min_tile)
-        item_of = np.searchsorted(self._bounds, places, "right") - 1
+        item_of = np.searchsorted(self._tokens.bounds, places, "right") - 1
+        covered = np.minimum(np.diff(places, append=self._tokens.bounds[-1]), self._widths[item_of])
         runs = run_bounds(item_of)
         items = item_of[runs[:-1]]
-        return items[sums(covered, runs) / (self._bounds[items + 1] - self._bounds[items]) >= self._tiling.min_coverage]
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The different items, in one or more tables that hold at most ``block_bytes`` before their last item."""
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    items = pinned(items.withColumn("item_hash", F.xxhash64("text")))
-    size = F.octet_length("text") + _BYTES_PER_ITEM
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= block_bytes:
-        yield items.toArrow()
-        return
-    placed = pinned(with_running(items, [], ["item_hash", "item_id"], end=running_sum(size)))
-    for start in range(0, total, block_bytes):
-        yield placed.where((F.col("end") - size).between(start, start + block_bytes - 1)).toArrow()
+        return items[sums(covered, runs) / self._lengths[items] >= self._tiling.min_coverage]
+
+
+def _joined(texts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+    """What `_SeedIndex` does, as joins. Only seeds that pass the filter, and the texts of candidates, are shuffled."""
+    seeded = per_text(partial(_item_seeds, tiling), "length bigint, width bigint, seeds array<bigint>", F.col("text"))
+    outlines = pinned(with_fields(items, seeded).drop("text"))
+    places = outlines.select("item", "length", "width", F.posexplode("seeds").alias("place", "seed"))
+
+    # A phrase of many items would pair them all with every document that has it. It is taken for granted instead,
+    # in the items of which such phrases alone cover too little.
+    common = Lookup(places.groupBy("seed").count().where(F.col("count") > _MAX_PLACES_OF_RARE_SEED), "seed")
+    marked = common.onto(places, "item", "left")
+    commons = marked.dropna(subset=["count"]).groupBy("item", "length", "width")
+    granted = commons.agg(F.collect_list("place").alias("granted")).where(~_cover_enough("granted", tiling))
+    granted = pinned(granted.select("item", "granted"))
+    needed = marked.join(granted, "item", "left").where("count IS NULL OR granted IS NULL")
+    indexed = pinned(needed.select(places.columns))
+
+    seed_filter = share(texts.sparkSession, _filter_of(indexed))
+
+    def passing(chunk: pa.Array) -> dict[str, pa.Array]:
+        seeds, bounds = seed_filter.value.passing(plain_tokens(chunk))
+        return {"seeds": as_lists(seeds.view(np.int64), bounds)}
+
+    probes = pinned(texts.select(DOC_KEY, per_text(passing, "seeds array<bigint>", F.col("doc_text")).alias("own")))
+    shared = salted_join(probes.select(DOC_KEY, F.explode("own.seeds").alias("seed")), indexed, ["seed"], [DOC_KEY])
+    pairs = pinned(shared.groupBy(DOC_KEY, "item", "length", "width").agg(F.collect_set("place").alias("found")))
+    completed = Lookup(granted, "item", F.size("granted")).onto(pairs, DOC_KEY, "left")
+    hopeful = completed.where(_cover_enough(F.concat("found", F.coalesce("granted", F.array())), tiling))
+    with_doc = pinned(Lookup(hopeful.select(DOC_KEY, "item"), DOC_KEY).onto(texts, DOC_KEY))
+    schema = f"{with_doc.select(DOC_KEY, 'item').schema.toNullable().toDDL()}, {_OVERLAP}"
+    return salted_join(with_doc, items, ["item"], [DOC_KEY]).mapInArrow(partial(_tiled, tiling), schema)
+
+
+def _item_seeds(tiling: Tiling, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+    tokens = plain_tokens(texts)
+    lengths = np.diff(tokens.bounds)
+    seeds, _, item_of = tokens.seeds(tiling.widths(lengths))
+    listed = as_lists(seeds.view(np.int64), bounds_of(np.bincount(item_of, minlength=len(texts))))
+    return {"length": lengths, "width": tiling.widths(lengths), "seeds": listed}
+
+
+def _cover_enough(places: Column | str, tiling: Tiling) -> Column:
+    """Whether runs of ``width`` tokens from these different places cover enough of an item of that ``length``."""
+    rising = F.sort_array(places)
+    gains = F.zip_with(rising, F.slice(rising, 2, F.size(rising)), lambda at, later: F.least(later - at, "width"))
+    return F.aggregate(gains, F.lit(0.0), lambda total, gain: total + gain) / F.col("length") >= tiling.min_coverage
+
+
+def _filter_of(indexed: DataFrame) -> _SeedFilter:
+    seed_filter = _SeedFilter(*indexed.agg(F.count("*"), F.collect_set("width")).first())
+    place = F.shiftrightunsigned("seed", seed_filter.shift).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    numbers, words = indexed.groupBy(F.shiftright(place, 6)).agg(F.bit_or(bit)).toArrow().columns
+    seed_filter.words[numbers.to_numpy()] = words.to_numpy().view(np.uint64)
+    return seed_filter
+
+
+def _tiled(tiling: Tiling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tile = pa.struct([(name, pa.int32()) for name in Tile._fields])
+    overlap = pa.struct([("coverage", pa.float64()), ("tiles", pa.list_(tile))])
+    for batch in batches:
+        for pairs in (batch[chunk] for chunk in chunks(batch["doc_text"])):
+            items, docs = plain_tokens(pairs["text"]), plain_tokens(pairs["doc_text"])
+            found = pa.array((tiling.overlap(items.of(pair), docs.of(pair)) for pair in range(len(pairs))), overlap)
+            columns = {DOC_KEY: pairs[DOC_KEY], "item": pairs["item"], **dict(zip(overlap.names, found.flatten()))}
+            yield pa.record_batch(columns).filter(found.is_valid())

@@ -1,13 +1,15 @@
 """Greedy string tiling against its plain definition."""
 
 import numpy as np
+import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logloom.llm.decontamination import flag_contaminated, lay_tiles
-from logloom.llm.queries import SCHEMAS, benchmark_contamination
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, query_tables, sentence
+from logloom.llm.decontamination import MAX_INDEX_BYTES, flag_contaminated
+from logloom.llm.queries import SCHEMAS, benchmark_contamination, read_table
+from logloom.llm.tiling import lay_tiles
+from tests.llm.corpora import ODD_DOCUMENTS, by_id, documents, prose, query_tables, sentence
 from tests.support import frame, tuples
 
 
@@ -53,7 +55,7 @@ def test_query_equals_tiling_every_pair(spark, generated):
     assert tuples(flagged, "doc_id", "contaminated", "n_items", "coverage") == expected
 
 
-def test_reordered_items_are_found_in_a_benchmark_of_several_blocks(spark, without_broadcasts):
+def test_reordered_items_are_found_in_a_benchmark_too_large_to_broadcast(spark, without_broadcasts):
     item = prose(1, 24)
     first, second, third = (" ".join(item[start : start + 8]) for start in (0, 8, 16))
     texts = [
@@ -65,7 +67,7 @@ def test_reordered_items_are_found_in_a_benchmark_of_several_blocks(spark, witho
         f"{sentence(11, 24)} {sentence(12, 24)}",
     ]
     items = [(0, " ".join(item)), *((number, sentence(10 + number, 24)) for number in range(1, 4))]
-    flagged = flag_contaminated(documents(spark, texts), frame(spark, SCHEMAS["benchmark"], items), block_bytes=300)
+    flagged = flag_contaminated(documents(spark, texts), frame(spark, SCHEMAS["benchmark"], items), max_index_bytes=300)
     rows = flagged.orderBy("doc_id").collect()
     assert [(row.item_id, row.n_items, row.coverage, len(row.tiles)) for row in rows] == [
         (0, 1, 1.0, 3),
@@ -75,10 +77,41 @@ def test_reordered_items_are_found_in_a_benchmark_of_several_blocks(spark, witho
     ]
 
 
+def test_runs_with_equal_hashes_but_other_tokens_are_no_tiles():
+    # A Thue-Morse sequence and its complement have the same polynomial hash modulo 2 ** 64.
+    item = np.array([1 + number.bit_count() % 2 for number in range(2048)], np.uint64)
+    tiles = lay_tiles(item, 3 - item, 5)
+    assert tiles and all((item[a : a + size] == 3 - item[b : b + size]).all() for a, b, size in tiles)
+
+
+@pytest.mark.parametrize("max_index_bytes", [MAX_INDEX_BYTES, 0])
+def test_short_items_unspaced_scripts_and_phrases_that_many_items_share(spark, max_index_bytes):
+    # Made up for the test.
+    question, opening = "地球上最高的山是哪一座？它位于哪两个国家之间？", "which one of the following statements holds"
+    items = ["Who wrote Hamlet? Shakespeare", question, *(f"{opening} {sentence(n, 10)}" for n in range(40))]
+    texts = [
+        f"{sentence(50)} who wrote hamlet - Shakespeare!",
+        "Who wrote Hamlet? Marlowe",
+        f"请回答下面的问题{question}谢谢",
+        f"{opening} {sentence(51)}",
+        f"{sentence(7, 5)} {sentence(52)} {opening}",
+    ]
+    benchmark = frame(spark, SCHEMAS["benchmark"], enumerate(items))
+    flagged = flag_contaminated(documents(spark, texts), benchmark, max_index_bytes=max_index_bytes)
+    assert by_id(flagged, "item_id") == [0, None, 1, None, 9]
+
+
+def test_the_join_gives_what_the_broadcast_index_gives(spark, corpus):
+    docs, benchmark = (read_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    indexed, joined = (flag_contaminated(docs, benchmark, max_index_bytes=limit) for limit in (MAX_INDEX_BYTES, -1))
+    assert tuples(joined, "doc_id", "n_items", "tiles") == tuples(indexed, "doc_id", "n_items", "tiles")
+
+
 def test_odd_rows(spark, odd_corpus):
     rows = benchmark_contamination(spark, odd_corpus).collect()
     assert len(rows) == len(ODD_DOCUMENTS)
-    assert [(row.doc_id, row.n_items, row.coverage) for row in rows if row.contaminated] == [(13, 2, 1.0)]
+    flagged = [(row.doc_id, row.n_items, row.coverage) for row in rows if row.contaminated]
+    assert flagged == [(3, 1, 1.0), (13, 2, 1.0)]
 
 
 def test_empty_tables(spark, empty_corpus):
