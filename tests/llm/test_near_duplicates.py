@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logloom.llm import near_duplicates
+from logloom.llm import near_duplicates, neighbourhoods
 from logloom.llm.components import connected_components
 from logloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from logloom.llm.probminhash import probability_jaccard, signatures, weighted_shingles
@@ -78,6 +78,45 @@ def test_no_link_is_lost_even_if_all_texts_share_one_bucket(spark, without_broad
     assert by_id(grouped, "class_id") == expected
 
 
+def templated_pages(count):
+    """Pages that differ in twelve slots with few values, and so are all about 0.6 alike; some have a closer twin."""
+    draw, template, pages = random.Random(4), prose(9, 200), []
+    while len(pages) < count:
+        values = draw.choices(range(8), k=12)
+        twins = [[*values[:8], *draw.choices(range(8), k=4)]] * (draw.random() < 0.3)
+        for own in (values, *twins):
+            words = list(template)
+            words[8::16] = (f"value{value}" for value in own)
+            pages.append((own, " ".join(words)))
+    return pages[:count]
+
+
+def test_templated_pages_cost_a_bounded_number_of_pairs_each_and_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "NEIGHBOURHOOD_BYTES", 1 << 20)
+    pairs, verified = [], near_duplicates._verified
+
+    def counted(candidates, *others):
+        pairs.append(candidates.select("node", "other").distinct().count())
+        return verified(candidates, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    slots, texts = zip(*templated_pages(1_200))
+    classes = by_id(group_near_duplicates(documents(spark, texts)), "class_id")
+
+    # Each slot that differs costs five of 196 shingles, so pages are linked if at most four do.
+    differing = (np.array(slots)[:, None] != np.array(slots)).sum(axis=2)
+    links = np.argwhere(np.triu(differing <= 4, 1)).tolist()
+    exact = roots_of(len(texts), links)
+    assert len(links) > 200 and np.mean([classes[a] == classes[b] for a, b in links]) >= 0.99
+    assert all(exact[page] == exact[own] for page, own in enumerate(classes))
+    assert sum(pairs) <= 30 * len(texts)
+
+
+def test_texts_without_spaces_are_compared_by_their_characters(spark):
+    first, second = ("".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5A00), k=2_000))) for seed in (1, 2))
+    assert by_id(group_near_duplicates(documents(spark, [first, second, f"{first[:-1]}の"])), "class_id") == [0, 1, 0]
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(prose(seed, 104)[:size]) for seed, size in ((1, 104), (1, 84), (2, 104), (2, 83))]
     assert by_id(group_near_duplicates(documents(spark, texts)), "class_id") == [0, 0, 2, 3]
