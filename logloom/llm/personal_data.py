@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +20,9 @@ from logloom.llm.frames import DOC_KEY, Lookup, doc_key, pinned, with_findings
 
 DISCOVERED = "id"
 
-_CONTEXT_CHARS = 80
-_CONTEXT_WORD = r"[\p{L}\p{N}]+"
-_MIN_IDENTIFIER_CHARS = 6
+# A word of context, or the edge of a line, which counts as one so that a label such as "Tel:" makes a pattern.
+_CONTEXT_WORD = r"[\p{L}\p{N}]++|\n"
+_TWO_WORDS = rf"\A(?:[^\p{{L}}\p{{N}}\n]*+(?:{_CONTEXT_WORD})){{0,2}}"
 
 
 class Kind(NamedTuple):
@@ -37,10 +38,11 @@ class Bootstrap:
     """A pattern's confidence is the summed belief in its different values, over their number plus ``doubt``.
 
     It is trusted at ``min_confidence`` or more. Seeds have belief 1, and other values ``decay`` times the
-    confidence of their best trusted pattern. Patterns are scored ``iterations`` times.
+    confidence of their best trusted pattern. Scoring is repeated until no further pattern is trusted, or at most
+    ``iterations`` times if that is given.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.8
     doubt: float = 2.0
     decay: float = 0.95
@@ -75,14 +77,17 @@ SEED_KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15)),
 )
+_IN_EVERY_SEED = "[0-9@]"
 
-# What could be an identifier: a token with a digit or an at sign, and any groups of digits that follow it.
-_CANDIDATE = Kind(
-    DISCOVERED,
-    r"(?<![\p{L}0-9_@./+-])[+(]?(?=[\p{L}_./+-]*+[0-9@])[\p{L}0-9]++(?:[_@./+-][\p{L}0-9]++)*+"
-    r"(?:\)?\x20[0-9]++(?:[./-][0-9]++)*+(?!\p{L}))*+",
-    lambda value: F.length(value) >= _MIN_IDENTIFIER_CHARS,
+# What could be an identifier: a token with a digit or an at sign, and any groups of digits that follow it; a handle,
+# which has a leading at sign, inner dots or underscores, or an inner capital; or a name of several capitalised words.
+_NUMBERED = (
+    r"[+(]?(?=[\p{L}_./+-]*+[0-9@])[\p{L}0-9]++(?:[_@./+-][\p{L}0-9]++)*+"
+    r"(?:\)?\x20[0-9]++(?:[./-][0-9]++)*+(?!\p{L}))*+"
 )
+_HANDLE = r"@[\p{L}0-9_]++|\p{L}++(?:[_.]\p{L}++)++|\p{Lu}?\p{Ll}++\p{Lu}\p{L}*+"
+_NAME = r"\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++(?![\p{L}0-9_@]))++"
+CANDIDATE = Kind(DISCOVERED, rf"(?<![\p{{L}}0-9_@./+-])(?:{_NUMBERED}|{_HANDLE}|{_NAME})", lambda _: F.lit(True))
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -110,10 +115,10 @@ def mentions(docs: DataFrame) -> DataFrame:
 
     The columns are ``doc_key``, ``kind``, ``kind_no``, ``start``, ``end``, ``value`` and ``patterns``.
     """
-    kinds = (*SEED_KINDS, _CANDIDATE)
-    texts = docs.select(doc_key(), "text").where(F.col("text").rlike("[0-9@]"))
-    every_match = F.concat(*(_matches(kind, number) for number, kind in enumerate(kinds)))
-    matches = texts.select(DOC_KEY, F.inline(every_match)).distinct().repartition(DOC_KEY)
+    seeds = F.concat(*(_matches(kind, number) for number, kind in enumerate(SEED_KINDS)))
+    every_seed = F.when(F.col("text").rlike(_IN_EVERY_SEED), seeds).otherwise(F.array())
+    every_match = F.concat(every_seed, _matches(CANDIDATE, len(SEED_KINDS)))
+    matches = docs.select(doc_key(), "text").select(DOC_KEY, F.inline(every_match)).distinct().repartition(DOC_KEY)
 
     so_far = Window.partitionBy(DOC_KEY, "kind_no").orderBy("match_no").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far)).where("is_valid")
@@ -140,20 +145,22 @@ def trusted_patterns(found: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> Lo
         return Lookup(rated.where(F.col("confidence") >= bootstrap.min_confidence), "pattern")
 
     trusted = scored(edges.withColumn("belief", F.lit(0.0)))
-    for _ in range(1, bootstrap.iterations):
+    for _ in islice(count(), 1, bootstrap.iterations):
         reached = trusted.onto(edges.where(~F.col("is_seed")), "value").groupBy("value")
         beliefs = Lookup(reached.agg((bootstrap.decay * F.max("confidence")).alias("belief")), "value")
-        if not beliefs.size:
+        # Beliefs only rise, so no pattern loses its trust, and an equal number means the same ones.
+        before, trusted = trusted.size, scored(beliefs.onto(edges, "pattern", "left"))
+        if trusted.size == before:
             break
-        trusted = scored(beliefs.onto(edges, "pattern", "left"))
     return trusted
 
 
 def _matches(kind: Kind, kind_no: int) -> Column:
-    """An array of the matches in ``text``, each with the length of the ``gap`` before it and the text around it."""
+    """An array of the matches in ``text``, each with the length of the ``gap`` before it and the words around it."""
 
     def with_gaps(gaps: Column) -> Column:
         def described(value: Column, match_no: Column) -> Column:
+            before = F.concat(F.reverse(gaps[match_no]), F.when(match_no == 0, "\n").otherwise(""))
             return F.struct(
                 F.lit(kind.name).alias("kind"),
                 F.lit(kind_no).alias("kind_no"),
@@ -161,8 +168,8 @@ def _matches(kind: Kind, kind_no: int) -> Column:
                 value.alias("value"),
                 kind.is_valid(value).alias("is_valid"),
                 F.length(gaps[match_no]).alias("gap"),
-                F.right(gaps[match_no], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[match_no + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                F.transform(_first_words(before), F.reverse).alias("before"),
+                _first_words(gaps[match_no + 1]).alias("after"),
             )
 
         return F.transform(F.regexp_extract_all("text", F.lit(kind.pattern), 0), described)
@@ -170,11 +177,18 @@ def _matches(kind: Kind, kind_no: int) -> Column:
     return F.transform(F.array(F.split("text", kind.pattern)), with_gaps)[0]
 
 
+def _first_words(text: Column) -> Column:
+    """Up to two, however far apart they stand."""
+    return F.regexp_extract_all(F.regexp_extract(text, _TWO_WORDS, 0), F.lit(_CONTEXT_WORD), 0)
+
+
 def _patterns(before: Column, after: Column) -> Column:
-    """Up to two words of the same line on either side of the slot ``_``, in lower case and without punctuation."""
-    left = F.regexp_extract_all(F.lower(F.substring_index(before, "\n", -1)), F.lit(_CONTEXT_WORD), 0)
-    right = F.regexp_extract_all(F.lower(F.substring_index(after, "\n", 1)), F.lit(_CONTEXT_WORD), 0)
-    far_left, near_left = (F.concat(F.try_element_at(left, F.lit(place)), F.lit(" ")) for place in (-2, -1))
-    near_right, far_right = (F.concat(F.lit(" "), F.get(right, place)) for place in (0, 1))
-    line = (far_left, near_left, F.lit("_"), near_right, far_right)
-    return F.array_compact(F.array(*(F.concat(*part) for part in (line[:3], line[1:3], line[1:4], line[2:]))))
+    """The slot ``_`` after, between or before two of the words on either side, nearest first, within its line.
+
+    One word alone is no pattern, since any common word stands beside many seeds by chance.
+    """
+    edge, space = F.lit("\n"), F.lit(" ")
+    near_left, near_right, far_right = (F.nullif(F.get(*at), edge) for at in ((before, 0), (after, 0), (after, 1)))
+    line = (F.replace(F.get(before, 1), edge, F.lit("^")), near_left, F.lit("_"), near_right, far_right)
+    spelt = (F.concat(first, space, second, space, third) for first, second, third in zip(line, line[1:], line[2:]))
+    return F.array_compact(F.array(*map(F.lower, spelt)))

@@ -4,10 +4,14 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import count
 
-from logloom.llm.personal_data import Bootstrap, find_personal_data
+import pytest
+
+from logloom.llm.personal_data import Bootstrap, find_personal_data, trusted_patterns
 from logloom.llm.queries import personal_data_spans
-from tests.llm.corpora import by_id, documents, query_tables
+from tests.llm.corpora import by_id, documents, prose, query_tables
+from tests.support import frame, tuples
 
 
 def digits(value):
@@ -73,3 +77,44 @@ def test_patterns_learned_from_seeds_find_other_forms_and_these_teach_further_pa
     ]
     assert discovered(spark, texts, Bootstrap(iterations=1)) == local
     assert discovered(spark, texts, Bootstrap()) == [*local, *local, "(030) 5550 199"]
+
+
+def test_short_distant_and_digitless_identifiers_are_found_but_not_by_one_common_word(spark):
+    values = ["55012", "555-0124", "@night_owl", "ann.lee", "nightOwl", "Ann Lee"]
+    texts = [
+        *(f"reach me at user{number}@example.com" for number in range(60)),
+        *(f"reach me at {'.' * 200 * (number % 2)} {value}" for number, value in enumerate(values)),
+        *(f"{word} der user{number}@example.com" for number, word in enumerate(dict.fromkeys(prose(1, 60)))),
+        "in der 4711",
+        *(f"Tel: +1 555 010 {number:04}" for number in range(30)),
+        "far away\ntel. 0815",
+    ]
+    assert discovered(spark, texts, Bootstrap()) == [*values, "0815"]
+
+
+def plain_bootstrap(edges, settings):
+    """The trusted patterns of a set of (pattern, value, is seed), and the number of times that they were scored."""
+    trusted, beliefs, sizes = None, {}, Counter(pattern for pattern, _, _ in edges)
+    for scorings in count(1):
+        support = Counter()
+        for pattern, value, is_seed in edges:
+            support[pattern] += 1 if is_seed else beliefs.get(value, 0)
+        rated = {pattern: support[pattern] / (size + settings.doubt) for pattern, size in sizes.items()}
+        before, trusted = trusted, {key: own for key, own in rated.items() if own >= settings.min_confidence}
+        if before is not None and before.keys() == trusted.keys():
+            return trusted, scorings
+        for pattern, value, _ in (edge for edge in edges if edge[0] in trusted):
+            beliefs[value] = max(beliefs.get(value, 0), settings.decay * trusted[pattern])
+
+
+def test_scoring_equals_a_plain_iteration_to_its_end(spark):
+    draw, settings = random.Random(2), Bootstrap(min_confidence=0.15, decay=0.99)
+    # Each pattern of a chain is filled by one generation of values, and by the next, which is a quarter of its size.
+    generations = [[f"v{age}-{number}" for number in range(4 ** (5 - age))] for age in range(6)]
+    filled = [(f"link {age}", value) for age in range(5) for value in generations[age] + generations[age + 1]]
+    filled += [(f"other {draw.randrange(30)}", draw.choice([*generations[4], *"abcdefgh"])) for _ in range(150)]
+    edges = {(pattern, value, value.startswith("v0")) for pattern, value in filled}
+    rows = [([pattern], value, "ip" if is_seed else "id") for pattern, value, is_seed in edges]
+    expected, scorings = plain_bootstrap(edges, settings)
+    found = trusted_patterns(frame(spark, "patterns array<string>, value string, kind string", rows * 2), settings)
+    assert dict(tuples(found.rows)) == pytest.approx(expected) and scorings > 4
