@@ -1,8 +1,9 @@
 """Finding licence notices: fixed phrases, and an exact containment join of text blocks with notice templates.
 
-A block contains a template to the degree that it has the template's different words. The join finds every pair at
-or above a threshold without comparing the others. It orders all words from rare to frequent, and applies the
-prefix, length and positional filters of Xiao, Wang, Lin and Yu (2008). Everything runs in Spark's own operators.
+A *window* of text, half as long again as a template, contains it to the degree that it has the template's different
+words. The join finds every pair at or above a threshold without comparing the others. It orders all words from rare
+to frequent, and applies the prefix, length and positional filters of Xiao, Wang, Lin and Yu (2008) to overlapping
+*blocks*; only in those that pass are windows measured. Everything runs in Spark's own operators.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.planning import computed_once
@@ -25,7 +26,8 @@ MIN_CONTAINMENT = 0.9
 MAX_TEMPLATE_WORDS = 200_000
 
 _MIN_STRIDE = 16
-_PREFIX_SCHEMA = "rank int, place int, label string, wanted array<int>, needed int"
+_WINDOW_PER_WORD = 1.5
+_PREFIX_SCHEMA = "rank int, place int, template int, label string, wanted array<int>, needed int, window int"
 
 
 class Notice(NamedTuple):
@@ -38,6 +40,10 @@ class Notice(NamedTuple):
         """Its words, read as those of a document are."""
         return re.findall(WORD, self.text.encode().lower().decode())
 
+    def window(self) -> int:
+        """Over how many words of a document they may be spread."""
+        return math.ceil(len(self.words()) * _WINDOW_PER_WORD)
+
 
 # Phrases that count wherever their words stand side by side.
 PHRASES = (
@@ -73,6 +79,9 @@ TEMPLATES = (
     Notice("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+# Licences whose names contain that of a more general one, which a notice of theirs therefore matches too.
+NARROWS = {"agpl": "gpl", "cc-by-nc": "cc-by", "cc-by-nd": "cc-by", "cc-by-sa": "cc-by", "lgpl": "gpl"}
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -84,13 +93,12 @@ def scan_licenses(
 
     The columns are ``doc_id`` and ``n_words``; for the ``phrases``, ``n_base`` (places where one starts),
     ``first_word`` and ``last_word`` (from 0, else null) and ``base_labels``; and for the ``templates``, ``notices``
-    (each block and template that match: ``block_start``, ``label`` and ``containment``), their best ``score``
-    (else 0), and the ``labels`` of both kinds. Labels are sorted and different; if templates tie, all count. Other
-    columns of ``docs`` are left out.
+    (each matching window that begins with a word of its template: ``start``, ``end``, ``label``, ``containment``),
+    their best ``score`` (else 0), and the ``labels`` of both kinds. Labels are sorted and different. If templates
+    tie, all count, but a notice is left out where it overlaps one that `NARROWS` it.
 
-    Blocks overlap by half, and half a block is as long as the longest template, so a notice lies wholly in some
-    block however its lines are broken. A null text counts as empty. Repeated rows and rows with a null or shared
-    id are each returned with their own result, and an empty table gives an empty one.
+    A null text counts as empty. Repeated rows and rows with a null or shared id are each returned with their own
+    result, other columns of ``docs`` are left out, and an empty table gives an empty one.
     """
     if not 0 < min_containment <= 1 or not all(notice.words() for notice in (*phrases, *templates)):
         raise ValueError("the containment must be above 0 and at most 1, and every notice needs a word")
@@ -114,8 +122,9 @@ def scan_licenses(
         )
     )
     matches = index.join(scanned.select(DOC_KEY, F.inline("blocks")))
-    notices = F.array_sort(F.collect_set(F.struct("block_start", "label", "containment"))).alias("notices")
-    found = Lookup(matches.groupBy(DOC_KEY).agg(notices), DOC_KEY, weight=F.size("notices"))
+    notices = F.array_sort(F.collect_set(F.struct("start", "end", "label", "containment"))).alias("notices")
+    specific = matches.groupBy(DOC_KEY).agg(notices).withColumn("notices", _most_specific(F.col("notices")))
+    found = Lookup(specific, DOC_KEY, weight=F.size("notices"))
     joined = found.onto(scanned.drop("blocks"), DOC_KEY, "left").withColumn("notices", F.coalesce("notices", F.array()))
     return joined.select(
         f"{DOC_KEY}.doc_id",
@@ -141,18 +150,32 @@ def _places(words: Column, phrases: Sequence[Notice]) -> Column:
     return F.concat(F.array().cast("array<struct<start: int, label: string>>"), *map(of, phrases))
 
 
+def _most_specific(notices: Column) -> Column:
+    general = F.map_from_arrays(F.lit(list(NARROWS)), F.lit(list(NARROWS.values())))
+
+    def overrules(other: Column, own: Column) -> Column:
+        return (F.try_element_at(general, other.label) == own.label) & (other.start < own.end) & (own.start < other.end)
+
+    def without_those_under(narrower: Column) -> Column:
+        return F.filter(notices, lambda own: ~F.exists(narrower, lambda other: overrules(other, own)))
+
+    return F.transform(F.array(F.filter(notices, lambda own: own.label.isin(*NARROWS))), without_those_under)[0]
+
+
 class _TemplateIndex:
     """The templates as sets of ranks, where rank 0 is the template word that is rarest in all of ``texts``.
 
     A block that may lack m of a template's words has one of its m + 1 rarest. Only these, the *prefix*, are indexed.
+    Blocks overlap by half, and half a block is as long as the longest window, so every window lies wholly in one.
     """
 
     def __init__(self, texts: DataFrame, templates: Sequence[Notice], min_containment: float) -> None:
         spark = texts.sparkSession
         by_rarity = _by_rarity(texts, {word for template in templates for word in template.words()})
         rank_of = {word: rank for rank, word in enumerate(by_rarity)}
-        entries = [entry for template in templates for entry in _prefix_entries(template, rank_of, min_containment)]
-        self._stride = max([_MIN_STRIDE, *(len(template.words()) for template in templates)])
+        prefixes = (_prefix_entries(template, rank_of, min_containment) for template in templates)
+        entries = [{"template": number, **entry} for number, own in enumerate(prefixes) for entry in own]
+        self._stride = max([_MIN_STRIDE, *map(Notice.window, templates)])
         self._prefix_words = sorted({by_rarity[entry["rank"]] for entry in entries})
         self._ranks = literal_rows(spark, [{"word": w, "rank": r} for w, r in rank_of.items()], "word string, rank int")
         self._prefixes = literal_rows(spark, entries, _PREFIX_SCHEMA)
@@ -172,17 +195,35 @@ class _TemplateIndex:
         return F.when(has_prefix_word(words), blocks)
 
     def join(self, blocks: DataFrame) -> DataFrame:
-        """The ``label`` and ``containment`` for each of ``blocks`` and each template that it contains."""
-        ranked = blocks.withColumn("word", F.explode("words")).join(F.broadcast(self._ranks), "word")
-        sets = ranked.groupBy(DOC_KEY, "block_start").agg(F.sort_array(F.collect_set("rank")).alias("held"))
+        """The ``start``, ``end``, ``label`` and ``containment`` of each window of ``blocks`` that holds a template."""
+        ranked = blocks.select("*", F.posexplode("words").alias("at", "word")).join(F.broadcast(self._ranks), "word")
+        hits = F.collect_set(F.struct((F.col("block_start") + F.col("at")).alias("at"), "rank")).alias("hits")
+        sets = ranked.groupBy(DOC_KEY, "block_start").agg(F.sort_array(F.collect_set("rank")).alias("held"), hits)
         probes = sets.select("*", F.posexplode("held").alias("held_place", "rank"))
         held, wanted, needed = F.size("held"), F.size("wanted"), F.col("needed")
         is_long_enough = held >= needed
         has_enough_left = F.least(held - F.col("held_place"), wanted - F.col("place")) >= needed
         candidates = probes.join(F.broadcast(self._prefixes), "rank").where(is_long_enough & has_enough_left)
-        shared = F.size(F.array_intersect("held", "wanted"))
-        verified = candidates.where(shared >= needed)
-        return verified.select(DOC_KEY, "block_start", "label", (shared / wanted).alias("containment"))
+        shared = F.array_intersect("held", "wanted")
+        return _matching_windows(candidates.where((F.size(shared) >= needed) & (F.array_min(shared) == F.col("rank"))))
+
+
+def _matching_windows(pairs: DataFrame) -> DataFrame:
+    """Counts the different words of all windows of each pair of block and template in one sweep.
+
+    A word counts for the windows that reach it and that start after its previous occurrence, but not after itself.
+    """
+    pair, at = [DOC_KEY, "block_start", "template"], F.col("at")
+    own_hits = F.filter("hits", lambda hit: F.array_contains("wanted", hit["rank"]))
+    hits = pairs.select(*pair, "label", "needed", "window", F.size("wanted").alias("size"), F.inline(own_hits))
+    hits = hits.withColumn("before", F.lag("at").over(Window.partitionBy(*pair, "rank").orderBy("at")))
+    steps = ((F.greatest("before", at - F.col("window")) + 1, 1), (at, 0), (at + 1, -1))
+    changes = F.array(*(F.struct(start.alias("start"), F.lit(change).alias("change")) for start, change in steps))
+    shared = F.sum("change").over(Window.partitionBy(*pair).orderBy("start"))
+    full = hits.select("*", F.inline(changes)).withColumn("shared", shared).where("change = 0 AND shared >= needed")
+    # A window that one block cuts short is whole in the next.
+    windows = full.groupBy(DOC_KEY, "template", "label", "start", (F.col("start") + F.col("window")).alias("end"))
+    return windows.agg(F.max(F.col("shared") / F.col("size")).alias("containment"))
 
 
 def _by_rarity(texts: DataFrame, vocabulary: set[str]) -> list[str]:
@@ -196,5 +237,5 @@ def _by_rarity(texts: DataFrame, vocabulary: set[str]) -> list[str]:
 def _prefix_entries(template: Notice, rank_of: Mapping[str, int], min_containment: float) -> list[dict]:
     ranks = sorted({rank_of[word] for word in template.words()})
     needed = math.ceil(round(min_containment * len(ranks), 9))
-    whole = {"label": template.label, "wanted": ranks, "needed": needed}
+    whole = {"label": template.label, "wanted": ranks, "needed": needed, "window": template.window()}
     return [{"rank": rank, "place": place, **whole} for place, rank in enumerate(ranks[: len(ranks) - needed + 1])]

@@ -1,10 +1,12 @@
-"""Licence phrases against SQL, and the containment join against a comparison of all blocks with all templates."""
+"""Licence phrases against SQL, and the containment join against a comparison of all windows with all templates."""
 
+import math
 import random
+from itertools import cycle, product
 
 import pytest
 
-from logloom.llm.licenses import Notice, scan_licenses
+from logloom.llm.licenses import TEMPLATES, Notice, scan_licenses
 from logloom.llm.queries import document_licenses
 from logloom.llm.queries_sql import LICENSE_PHRASES
 from tests.llm.corpora import assert_columns_match_sql, by_id, documents, sentence
@@ -25,14 +27,33 @@ def test_the_filters_lose_no_pair(spark, without_broadcasts, threshold):
     texts = [draw.choices(vocabulary, range(1, 41), k=draw.randint(0, 90)) for _ in range(150)]
 
     def notices(words):
-        for start in range(0, max(len(words) - 16, 1), 16):
-            for label, text in templates:
-                share = len(set(text.split()) & set(words[start : start + 32])) / len(text.split())
-                if share >= threshold:
-                    yield start, label, share
+        for (start, word), (label, text) in product(enumerate(words), templates):
+            end = start + math.ceil(1.5 * len(text.split()))
+            share = len(set(text.split()) & set(words[start:end])) / len(text.split())
+            if share >= threshold and word in text.split():
+                yield start, end, label, share
 
+    for words, (_, text) in zip(texts[:60], cycle(templates)):
+        for word in text.split():
+            words.insert(20 + draw.randrange(len(text.split())), word)
     scanned = scan_licenses(documents(spark, map(" ".join, texts)), [], templates, threshold)
-    assert [list(map(tuple, own)) for own in by_id(scanned, "notices")] == [list(notices(words)) for words in texts]
+    expected = [sorted(notices(words)) for words in texts]
+    assert len({label for own in expected for _, _, label, _ in own}) == len(templates)
+    assert [list(map(tuple, own)) for own in by_id(scanned, "notices")] == expected
+
+
+def test_scattered_words_are_no_notice_and_the_more_specific_licence_wins(spark):
+    attribution = "Licensed under a Creative Commons Attribution"
+    texts = [
+        "The MIT student was released under bail after the court took a driving license away",
+        f"{attribution}-NonCommercial-NoDerivatives License",
+        f"{attribution}-ShareAlike License. {sentence(1)} {attribution} License",
+        "under the GNU Lesser General Public License",
+        f"{sentence(2)} {sentence(3, 400)}",
+    ]
+    scanned = scan_licenses(documents(spark, texts), templates=[*TEMPLATES, Notice("long", sentence(3, 400))])
+    expected = [[], ["cc-by-nc", "cc-by-nd"], ["cc-by", "cc-by-sa"], ["gpl", "lgpl"], ["long"]]
+    assert by_id(scanned, "labels") == expected
 
 
 def test_notices_are_found_when_wrapped_reordered_or_slightly_changed(spark):
