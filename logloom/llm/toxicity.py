@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.frames import TEXT_HASH, Lookup, per_text, pinned, prepare, share, text_hash, whole_text, with_fields
+from logloom.llm.sampling import drawn_by_hash
 from logloom.llm.subwords import SubwordModel, Subwords, Training, fit_subword_model
 
 MIN_TOXIC_SCORE = 0.5
@@ -55,18 +56,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_byte
     They are drawn by hash, whatever the order of the rows. Null labels, null ids and null texts teach nothing.
     All copies of a text are one example, which is toxic unless most of their labels say otherwise.
     """
-    spark = prepare(docs.sparkSession)
+    prepare(docs.sparkSession)
     targets = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("double")).alias("target")).dropna()
     outlines = docs.select("doc_id", text_hash(), F.octet_length("text").alias("bytes")).dropna()
     labelled = Lookup(targets, "doc_id").onto(outlines, TEXT_HASH)
     examples = pinned(labelled.groupBy(TEXT_HASH, "bytes").agg((F.avg("target") >= 0.5).cast("int").alias("label")))
-
-    def drawn(label: int) -> pa.Table:
-        room = max_bytes // _CLASSES
-        own = examples.where((F.col("label") == label) & (F.col("bytes") <= room))
-        first = own.orderBy(TEXT_HASH).limit(max_texts // _CLASSES).toArrow()
-        return first.slice(0, np.searchsorted(first["bytes"].to_numpy().cumsum(), room, "right"))
-
-    chosen = spark.createDataFrame(pa.concat_tables(map(drawn, range(_CLASSES))))
-    texts = docs.select(text_hash(), whole_text().alias("text")).join(F.broadcast(chosen), TEXT_HASH)
+    classes = [examples.where(F.col("label") == label) for label in range(_CLASSES)]
+    chosen = drawn_by_hash(classes, TEXT_HASH, max_texts, max_bytes)
+    texts = docs.select(text_hash(), whole_text().alias("text")).join(chosen, TEXT_HASH)
     return texts.groupBy(TEXT_HASH, "label").agg(F.first("text").alias("text")).toArrow().sort_by(TEXT_HASH)

@@ -1,7 +1,8 @@
 """A URL filter: rules on host and path, and for the rest the ratio of two character language models.
 
 One variable-order Markov model is learned from accepted URLs and one from rejected ones. Their difference in
-log-likelihood per character is turned into a probability by a logistic curve that is fitted on other URLs.
+log-likelihood per character is turned into a probability by a logistic curve that is fitted on other URLs. The
+models are far surer about hosts that they have seen, so new hosts have a curve of their own.
 """
 
 from __future__ import annotations
@@ -18,14 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.arrays import chunks, find, owners, sigmoid, sums, to_bytes
-from logloom.llm.frames import lower_ascii, per_text, pinned, share, whole_text, with_fields
+from logloom.llm.frames import lower_ascii, packed, per_text, pinned, share, whole_text, with_fields
+from logloom.llm.sampling import drawn_by_hash
 
 ALLOW, BLOCK = "allow", "block"
 
 MAX_CONTEXT = 5
 MIN_BLOCK_PROBABILITY = 0.9
+MAX_TRAINING_URLS = 50_000
+MAX_TRAINING_BYTES = 12 << 20
 
 _LONGEST_CONTEXT = 6
+_HOST = "[^/?#]*"
 _SYMBOLS = 256
 _EDGE = 0xFF  # No byte of UTF-8. It follows each URL and so also stands before the next.
 _CALIBRATION_FOLDS = 5
@@ -70,22 +75,32 @@ class MarkovModel:
         return np.log(probability)
 
 
+class Curve(NamedTuple):
+    """A logistic curve from the ratio of the two models to a probability."""
+
+    slope: float = 0.0
+    intercept: float = 0.0
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models, and the logistic curve over their ratio."""
+    """The two language models, the ``hosts`` that they have seen, and a curve each for other hosts and for those."""
 
     accepted: MarkovModel
     rejected: MarkovModel
     max_context: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    hosts: pa.Array
+    curves: tuple[Curve, Curve] = (Curve(), Curve())
 
     def score(self, urls: pa.Array) -> dict[str, np.ndarray]:
         """By how much the rejected model explains each URL better, per symbol, and how likely it is to be rejected."""
         grams, bounds = url_grams(urls, self.max_context)
         gains = self.rejected.log_probabilities(grams) - self.accepted.log_probabilities(grams)
         ratio = sums(gains, bounds) / np.diff(bounds)
-        return {"log_ratio": ratio, "block_probability": sigmoid(self.slope * ratio + self.intercept)}
+        hosts = pc.struct_field(pc.extract_regex(pc.ascii_lower(urls), f"://(?P<host>{_HOST})"), "host").fill_null("")
+        is_known = pc.is_in(hosts, self.hosts).to_numpy(zero_copy_only=False)
+        slope, intercept = np.array(self.curves)[is_known.astype(int)].T
+        return {"log_ratio": ratio, "is_known_host": is_known, "block_probability": sigmoid(slope * ratio + intercept)}
 
 
 def judge_urls(
@@ -93,7 +108,9 @@ def judge_urls(
 ) -> DataFrame:
     """Every row of ``pages`` with a ``verdict`` on its ``url``: that of its rule, or else the model's.
 
-    Adds the columns of `apply_rules`, ``log_ratio`` and ``block_probability``, in place of those of the same name.
+    Adds the columns of `apply_rules`, ``log_ratio``, ``is_known_host`` and ``block_probability``, in place of those
+    of the same name.
+
     The model reads the whole URL, a null one as empty, and blocks at ``min_probability`` or more. Repeated rows are
     each returned, and an empty table gives an empty one. There is no shuffle.
     """
@@ -108,8 +125,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The last two are null if no rule fits; of equally long rules the first listed wins. The host follows the first
     ``://`` and has A to Z in lower case. A URL that is null or lacks ``://`` has an empty host and path.
     """
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
-    parsed = with_fields(pages, F.struct(lower_ascii(host).alias("host"), path.alias("path")))
+    parsed = with_fields(pages, _parts())
 
     def outcome(name: str | None, verdict: str | None) -> Column:
         return F.struct(F.lit(name).cast("string").alias("rule"), F.lit(verdict).cast("string").alias("verdict"))
@@ -122,29 +138,37 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_fields(parsed, F.coalesce(*outcomes, outcome(None, None)))
 
 
-def fit_url_model(judged: DataFrame, max_context: int = MAX_CONTEXT, max_grams: int | None = None) -> UrlModel:
-    """Learn from all different pairs of ``url`` and ``verdict`` in which neither is null.
+def fit_url_model(
+    judged: DataFrame,
+    max_context: int = MAX_CONTEXT,
+    max_grams: int | None = None,
+    max_urls: int = MAX_TRAINING_URLS,
+    max_bytes: int = MAX_TRAINING_BYTES,
+) -> UrlModel:
+    """Learn from the different pairs of ``url`` and ``verdict`` in which neither is null.
 
-    Four fifths of them, by hash, give the counts. The last fifth calibrates the ratio. Unless it has both verdicts,
-    every probability is 0.5. The models hold every gram, and so grow with the variety of the URLs. If ``max_grams``
-    is given, each keeps that many, the most frequent in its own class.
+    The sample is at most ``max_urls`` whole URLs of ``max_bytes`` in all, drawn by hash, half for each verdict. That
+    bounds the models, which hold every gram of it unless ``max_grams`` gives each a budget of its most frequent ones.
+    The ratio is calibrated on a fifth of the hosts and a fifth of the URLs, as scored by models of the rest. A curve
+    for which these lack a verdict, or for which the ratio points the wrong way, gives every URL the probability 0.5.
     """
     if not 0 <= max_context <= _LONGEST_CONTEXT:
         raise ValueError(f"a context can be at most {_LONGEST_CONTEXT} bytes long")
-    examples = pinned(judged.select("url", (F.col("verdict") == BLOCK).alias("rejected")).dropna().distinct())
-    calibrates = F.pmod(F.xxhash64("url"), _CALIBRATION_FOLDS) == 0
-
-    counted = examples.where(~calibrates).select(whole_text("url").alias("url"), "rejected")
-    partial_counts = counted.mapInArrow(partial(_count_grams, max_context), "gram bigint, n bigint, rejected bigint")
-    by_class = (F.sum(F.col("n") - F.col("rejected")).alias("accepted"), F.sum("rejected").alias("rejected"))
-    counts = pinned(partial_counts.groupBy("gram").agg(*by_class))
-    accepted, rejected = (_markov_model(counts, name, max_grams) for name in ("accepted", "rejected"))
-    model = UrlModel(accepted, rejected, max_context)
-
+    labelled = judged.select("url", (F.col("verdict") == BLOCK).alias("rejected")).dropna().distinct()
+    outline = {"url": whole_text("url"), "draw": F.xxhash64("url", "rejected"), "bytes": F.octet_length("url")}
+    labelled = pinned(labelled.withColumns(outline))
+    classes = [labelled.where(F.col("rejected") == is_rejected) for is_rejected in (False, True)]
+    drawn = labelled.join(drawn_by_hash(classes, "draw", max_urls, max_bytes), "draw", "semi")
+    examples = packed(drawn.select("url", "rejected"))
+
+    folds = (F.pmod(F.xxhash64(part), _CALIBRATION_FOLDS) for part in (_parts()["host"], "url"))
+    calibrates = F.least(*folds) == 0
+    held_out = _scored(examples.where(calibrates), _uncalibrated(examples.where(~calibrates), max_context, max_grams))
     level = F.round(F.greatest(F.least("log_ratio", F.lit(_RATIO_LIMIT)), F.lit(-_RATIO_LIMIT)), 2)
-    histogram = _scored(examples.where(calibrates), model).groupBy(level, "rejected").count().toArrow()
-    slope, intercept = _platt_scaling(*(column.to_numpy() for column in histogram.columns))
-    return replace(model, slope=slope, intercept=intercept)
+    counted = held_out.groupBy("is_known_host", level, "rejected").count().toArrow()
+    is_known, *histogram = (column.to_numpy() for column in counted.columns)
+    curves = tuple(_platt_scaling(*(column[own] for column in histogram)) for own in (~is_known, is_known))
+    return replace(_uncalibrated(examples, max_context, max_grams), curves=curves)
 
 
 def url_grams(urls: pa.Array, max_context: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -159,6 +183,20 @@ def url_grams(urls: pa.Array, max_context: int) -> tuple[list[np.ndarray], np.nd
     return grams, bounds
 
 
+def _parts() -> Column:
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), f"://({_HOST})([^?#]*)", part) for part in (1, 2))
+    return F.struct(lower_ascii(host).alias("host"), path.alias("path"))
+
+
+def _uncalibrated(examples: DataFrame, max_context: int, max_grams: int | None) -> UrlModel:
+    partial_counts = examples.mapInArrow(partial(_count_grams, max_context), "gram bigint, n bigint, rejected bigint")
+    by_class = (F.sum(F.col("n") - F.col("rejected")).alias("accepted"), F.sum("rejected").alias("rejected"))
+    counts = pinned(partial_counts.groupBy("gram").agg(*by_class))
+    accepted, rejected = (_markov_model(counts, name, max_grams) for name in ("accepted", "rejected"))
+    (hosts,) = examples.select(_parts()["host"]).distinct().toArrow().columns
+    return UrlModel(accepted, rejected, max_context, hosts.combine_chunks())
+
+
 def _markov_model(counts: DataFrame, column: str, max_grams: int | None) -> MarkovModel:
     seen = counts.select("gram", column).where(F.col(column) > 0)
     if max_grams is not None:
@@ -169,7 +207,7 @@ def _markov_model(counts: DataFrame, column: str, max_grams: int | None) -> Mark
 
 def _scored(pages: DataFrame, model: UrlModel) -> DataFrame:
     shared = share(pages.sparkSession, model)
-    schema = "log_ratio double, block_probability double"
+    schema = "log_ratio double, is_known_host boolean, block_probability double"
     return with_fields(pages, per_text(lambda urls: shared.value.score(urls), schema, whole_text("url")))
 
 
@@ -184,15 +222,15 @@ def _count_grams(max_context: int, batches: Iterator[pa.RecordBatch]) -> Iterato
                 yield pa.record_batch({"gram": found, "n": counts, "rejected": rejected})
 
 
-def _platt_scaling(ratios: np.ndarray, is_rejected: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def _platt_scaling(ratios: np.ndarray, is_rejected: np.ndarray, counts: np.ndarray) -> Curve:
     """The slope and intercept that fit a histogram best. Softened targets keep them finite (Platt, 1999)."""
     rejected, accepted = counts[is_rejected].sum(), counts[~is_rejected].sum()
     if not rejected or not accepted:
-        return 0.0, 0.0
+        return Curve()
     targets = np.where(is_rejected, (rejected + 1) / (rejected + 2), 1 / (accepted + 2))
     inputs, line = np.column_stack([ratios, np.ones(len(ratios))]), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(inputs @ line)
         curvature = (inputs.T * counts * predicted * (1 - predicted)) @ inputs + np.eye(2) / 10
         line -= np.linalg.solve(curvature, inputs.T @ (counts * (predicted - targets)))
-    return float(line[0]), float(line[1])
+    return Curve(*line.tolist()) if line[0] > 0 else Curve()

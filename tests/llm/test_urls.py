@@ -1,10 +1,15 @@
 """URL rules, and the ratio of two character models. All hosts are made up."""
 
+import math
+import pickle
 import random
+from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from logloom.llm.queries import URL_RULES, url_verdicts
 from logloom.llm.queries_sql import URL_RULE_MATCHES
@@ -75,3 +80,40 @@ def test_the_probabilities_after_a_context_sum_to_one_however_much_is_pruned(min
     for context in (b"ab", b"zb", b"zz"):
         by_length = [int.from_bytes(b"\1" + context[2 - size :]) << 8 | np.arange(256) for size in range(3)]
         assert np.exp(model.log_probabilities(by_length)).sum() == pytest.approx(1)
+
+
+def plain_log_likelihood(training, url, max_context):
+    """Witten-Bell interpolation over bytes, with 255 before and after each URL."""
+
+    def steps(text):
+        data = b"\xff" + text.encode().lower() + b"\xff"
+        for at in range(1, len(data)):
+            yield [data[at - size : at] for size in range(min(at, max_context) + 1)], data[at]
+
+    followers, total = defaultdict(Counter), 0.0
+    for contexts, symbol in chain.from_iterable(map(steps, training)):
+        for context in contexts:
+            followers[context][symbol] += 1
+    for contexts, symbol in steps(url):
+        probability = 1 / 256
+        for seen in filter(None, map(followers.get, contexts)):
+            probability = (seen[symbol] + len(seen) * probability) / (seen.total() + len(seen))
+        total += math.log(probability)
+    return total / (len(url.encode()) + 1)
+
+
+def test_the_ratio_equals_that_of_two_plain_markov_models(spark):
+    rows, urls = set(judged_urls(5, 200)), ["", "HTTPS://Free-museum.example/é", *(url for url, _ in judged_urls(6, 5))]
+    model = fit_url_model(frame(spark, "url string, verdict string", rows), max_context=3)
+    accepted, rejected = ([url for url, verdict in rows if verdict == kind] for kind in (ALLOW, BLOCK))
+    expected = [plain_log_likelihood(rejected, url, 3) - plain_log_likelihood(accepted, url, 3) for url in urls]
+    assert model.score(pa.array(urls))["log_ratio"] == pytest.approx(expected)
+
+
+def test_the_models_stop_growing_with_the_urls(spark):
+    def size(count):
+        url = F.concat(F.lit("https://"), F.md5(F.col("id").cast("string")), F.lit(".example/")).alias("url")
+        judged = spark.range(count).select(url, F.when(F.col("id") % 2 == 0, ALLOW).otherwise(BLOCK).alias("verdict"))
+        return len(pickle.dumps(fit_url_model(judged, max_urls=1_000)))
+
+    assert size(20_000) == pytest.approx(size(1_000), rel=0.02)
