@@ -6,8 +6,8 @@
    also get corpus-wide numbers, small ones if they are frequent, by which the longer n-grams are then spelled.
 4. A block builds the part of the backoff automaton that it needs, and walks through its texts.
 
-A frequent word costs a shard one entry per block, and the number of shards follows the corpus, so no task grows
-with it. Nothing is pruned or broadcast. A word pair is spelled in about three bytes, half of what a hash needs.
+A frequent word costs a shard one entry per block, and the numbers of shards and tasks follow the corpus.
+Nothing is pruned or broadcast. A word pair is spelled in about three bytes, half of what a hash needs.
 """
 
 from __future__ import annotations
@@ -62,11 +62,12 @@ def score_texts(
 
     A null text counts as empty and has just the end token. Repeated rows are each counted and returned, and a null
     or shared id is passed on as it is. With nothing to learn from every score is 0. An empty table gives an empty
-    one. ``block_bytes`` and ``shard_tokens`` size the tasks' memory and have no bearing on the result.
+    one. Nothing is ranked, so there are no ties.
+    ``block_bytes`` and ``shard_tokens`` size the tasks' memory and have no bearing on the result.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
-    tasks = task_count(prepare(docs.sparkSession))
+    spark = prepare(docs.sparkSession)
     learn = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select(F.col("doc_id").alias("doc_id"), learn.alias("learn"), whole_text().alias("text"))
     id_type = texts.dtypes[0][1]
@@ -75,6 +76,7 @@ def score_texts(
     blocks = pinned(cut.withColumn("block", F.monotonically_increasing_id()))
     words, tokens = blocks.agg(F.sum(F.length("word_keys") / 8), F.sum("tokens")).fillna(0).first()
     word_shards, gram_shards = (int(size) // shard_tokens + 1 for size in (words, tokens))
+    tasks = max(task_count(spark), gram_shards)
 
     def answered(requests: DataFrame, length: int, shards: int) -> DataFrame:
         by_shard = requests.repartition(tasks, "shard").groupBy("shard")
