@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.boilerplate import remove_boilerplate
 from logloom.llm.bpe import encode_texts
+from logloom.llm.copies import remove_boilerplate_around_copies
 from logloom.llm.decontamination import flag_contaminated
 from logloom.llm.near_duplicates import drop_near_duplicates
 from logloom.llm.quality import fit_quality_model, judge_quality
@@ -23,7 +23,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules or trees reject, which includes null and empty texts. Repeated rows fare alike."""
+    """Drop what the quality rules or trees reject, which includes null and empty texts.
+
+    Repeated rows fare alike, and a score that ties with the threshold passes.
+    """
     forest = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return judge_quality(docs, forest).where("kept").select(DOCUMENT_COLUMNS)
 
@@ -31,11 +34,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources carry, and count the characters of the changed texts anew.
 
-    A text that many sources have copied keeps its body, so that the next stage can choose the copy that stays.
-    A document that loses all its words goes. Null and empty texts lose none and stay. Repeated rows fare alike.
+    A text that this would leave nothing of its own is a copy and keeps its body, so that the next stage can choose
+    the copy that stays. A line whose sources tie with the threshold goes, as does a document that loses all its
+    words. Null and empty texts lose none and stay. Repeated rows fare alike.
     """
     is_changed = F.size("removed_lines") > 0
-    cleaned = remove_boilerplate(docs).where(~is_changed | F.col("text").rlike(r"\S"))
+    cleaned = remove_boilerplate_around_copies(docs).where(~is_changed | F.col("text").rlike(r"\S"))
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
@@ -49,13 +53,19 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none. Repeated rows fare alike."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none.
+
+    Repeated rows fare alike, and a coverage that ties with the threshold counts.
+    """
     flagged = flag_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
     return flagged.where(~F.col("contaminated")).select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, their number, and whether they decode to its text. A null text counts as empty."""
+    """Each row's ``token_ids``, their number, and whether they decode to its text.
+
+    A null text counts as empty, and repeated rows are each encoded. Of merges that tie, the leftmost comes first.
+    """
     encoded = encode_texts(docs, load_tokenizer(), decode_again=True)
     is_lossless = (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("is_lossless")
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
