@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from logloom.llm.arrays import as_lists, from_bytes, to_bytes
-from logloom.llm.frames import per_text, share, whole_text, with_fields
+from logloom.llm.frames import per_list, per_text, share, whole_text, with_fields
 
 # The pieces of a text inside which byte-level tokenizers merge.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -215,13 +215,14 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, decode_again: bool = Fal
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Every row with the ``decoded_text`` of its ``token_ids``; see `Tokenizer.decode`. A null list gives ''."""
-    shared = share(rows.sparkSession, tokenizer)
+    """Every row with the ``decoded_text`` of its ``token_ids``, in place of a column so named; see `Tokenizer.decode`.
 
-    def decode(token_ids: pa.Array) -> pa.Array:
-        return shared.value.decode(token_ids)
-
-    return with_fields(rows, F.struct(F.arrow_udf(decode, "string")("token_ids").alias("decoded_text")))
+    A null list gives the empty text, and a list of any length is decoded whole. Repeated rows are each returned, and
+    an empty table gives an empty one. There is no shuffle, and a task's memory follows only its longest list.
+    """
+    shared, token_ids = share(rows.sparkSession, tokenizer), F.coalesce("token_ids", F.array())
+    decoded = per_list(lambda lists: {"decoded_text": shared.value.decode(lists)}, "decoded_text string", token_ids)
+    return with_fields(rows, decoded)
 
 
 def _check_supported(definition: dict) -> None:

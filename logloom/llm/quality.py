@@ -67,8 +67,8 @@ def judge_quality(docs: DataFrame, forest: Forest, min_score: float = MIN_SCORE)
 
     ``base_failed``: the text has fewer than 10 words, or more than 20 % of them stand in repeated 5-word windows.
     ``quality_score``: the trees' probability that it is good. ``kept``: it has not failed, and scores ``min_score``
-    or more. A null text counts as empty and so fails. No other column is read, repeated rows are each returned, and
-    an empty table gives an empty one. There is no shuffle.
+    or more, so a tie with any of these limits passes. A null text counts as empty and so fails. No other column is
+    read, repeated rows are each returned, and an empty table gives an empty one. There is no shuffle.
     """
     shared = share(docs.sparkSession, forest)
 

@@ -16,8 +16,8 @@ from hypothesis import strategies as st
 
 from logloom.llm.bpe import Tokenizer, decode_tokens, encode_texts
 from logloom.llm.queries import TOKENIZER_FILE, load_tokenizer, token_digests
-from tests.llm.corpora import by_id, documents, query_tables
-from tests.support import frame
+from tests.llm.corpora import CLASHING, by_id, documents, query_tables, with_clashing_columns
+from tests.support import frame, tuples
 
 FRAGMENTS = [*"aeT1 \n\t\r\x1c\x85\u00a0\u2003.-'é語😀", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>", "<|", "===="]
 
@@ -100,3 +100,12 @@ def test_round_trip_through_both_operators(spark, ours):
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="supported"):
         Tokenizer.from_file(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_decoding_very_long_repeated_and_absent_lists_beside_clashing_columns(spark, ours):
+    ((token,),) = ours.encode(pa.array([" the"])).to_pylist()
+    rows = frame(spark, "token_ids array<int>, decoded_text int", [([token] * 1_000_000, 1), *[([token], 2)] * 2, ()])
+    decoded = decode_tokens(with_clashing_columns(rows), ours)
+    assert decoded.columns == ["token_ids", *CLASHING, "decoded_text"]
+    assert tuples(decoded, "decoded_text") == [("",), (" the",), (" the",), (" the" * 1_000_000,)]
+    assert decode_tokens(rows.limit(0), ours).count() == 0

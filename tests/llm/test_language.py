@@ -1,6 +1,10 @@
 """Language identification."""
 
+import math
+import re
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -59,3 +63,29 @@ def test_decoding_corrects_wrong_bits_and_breaks_ties_by_name(count, errors):
     flips = np.random.default_rng(1).permuted(np.tile(np.arange(code.shape[1]) < errors, (count, 1)), axis=1)
     assert model.decode(3.0 * np.where(flips, -code, code)).argmax(axis=1).tolist() == list(range(count))
     assert model.decode(np.zeros((1, code.shape[1]))).argmax() == 0
+
+
+def plain_probabilities(model, text):
+    """Counts hashed byte n-grams one by one, and weighs the loss of each classifier against each codeword's bit."""
+    letters, counts = re.sub(rb"[^a-z\x80-\xff]", b" ", f"   {text.lower()} ".encode()), Counter()
+    for end, size in product(range(4, len(letters) + 1), range(1, 5)):
+        if letters[end - 2 : end] != b"  ":
+            counts[int.from_bytes(letters[end - size : end], "little") * 0x9E3779B1 % 2**32 >> 14] += 1
+    outputs = sum(math.sqrt(count / counts.total()) * model.weights[bucket] for bucket, count in counts.items())
+    odds = []
+    for codeword, weights in zip(model.code, model.bit_weights):
+        losses = (weight * math.log1p(math.exp(-bit * out)) for bit, weight, out in zip(codeword, weights, outputs))
+        odds.append(math.exp(-sum(losses) * len(codeword)))
+    return {language: own / sum(odds) for language, own in zip(model.languages, odds)}
+
+
+def test_predictions_equal_plain_counting_and_decoding(spark):
+    draw, code = np.random.default_rng(3), codewords(4)
+    weights = draw.normal(size=(1 << 18, code.shape[1])).astype(np.float32)
+    model = LanguageModel(list("abcd"), code, weights, draw.dirichlet(np.ones(code.shape[1]), 4))
+    texts = ["x", "Two  Words, 3 signs!", *(" ".join(prose(1, 30, letters)) for letters in ALPHABETS.values())]
+    for row in identify_languages(documents(spark, texts), model).collect():
+        expected = plain_probabilities(model, row.text)
+        *_, second, best = sorted(expected, key=expected.get)
+        assert (row.lang_pred, row.score) == (best, pytest.approx(expected[best], rel=1e-4))
+        assert row.ambiguous == (expected[best] - expected[second] < 0.5)

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from logloom.llm.bpe import decode_tokens
 from logloom.llm.queries import SCHEMAS, load_tokenizer, read_table
-from tests.llm.corpora import BENCHMARK_ITEM, ODD_DOCUMENTS, prose, sentence, write_corpus
+from tests.llm.corpora import BENCHMARK_ITEM, ODD_DOCUMENTS, by_id, documents, prose, sentence, write_corpus
 from tests.support import frame, tuples
 
 # For each stage, the ids of the rows that it takes out of the odd documents.
@@ -15,7 +15,7 @@ DROPPED = {
     "quality_rules": [0, 1, 2, 3, 4, 5, 6, 8, 9, None],
     "line_dedup": [],
     "near_dedup": [1, 2, 50, 50, None],
-    "decontamination": [13],
+    "decontamination": [3, 13],
     "bpe": [],
 }
 
@@ -49,6 +49,12 @@ def test_exact_and_near_copies_on_many_sources_leave_one_whole_document(spark):
     assert dict(tuples(kept, "doc_id", "text")) == {0: article, **dict(enumerate(unrelated, 25))}
 
 
+def test_unrelated_short_texts_under_one_long_menu_all_survive(spark):
+    menu, own = "\n".join(sentence(100 + number, 12) for number in range(40)), [*map(sentence, range(20))]
+    stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, [f"{menu}\n{text}" for text in own]), "")
+    assert by_id(corpus_pipeline.keep_one_of_each_class(spark, stripped, ""), "text") == own
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_odd_rows(spark, odd_corpus, name, stage):
     result = stage(spark, read_table(spark, odd_corpus, "documents"), str(odd_corpus))

@@ -1,12 +1,15 @@
 """Text statistics, boosted trees, and the verdict made of both."""
 
+import math
+from collections import Counter
+
 import numpy as np
 
-from logloom.llm.quality import fit_quality_model, judge_quality
+from logloom.llm.quality import STATISTICS, feature_matrix, fit_quality_model, judge_quality
 from logloom.llm.queries import SCHEMAS, document_quality, read_table
 from logloom.llm.queries_sql import QUALITY_STATISTICS
 from logloom.llm.trees import Boosting, fit_forest
-from tests.llm.corpora import assert_columns_match_sql, by_id, documents, sentence
+from tests.llm.corpora import WORD, assert_columns_match_sql, by_id, documents, sentence
 from tests.support import frame, tuples
 
 
@@ -46,3 +49,29 @@ def test_constraints_hold_against_the_labels_and_free_trees_follow_them():
     assert steps(free, 0).min() < -0.1 and steps(free, 1).max() > 0.1
     assert steps(bound, 0).min() >= -1e-12 and steps(bound, 1).max() <= 1e-12
     assert steps(bound, 0).max() > 0.1
+
+
+def plain_statistics(text):
+    words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    times = Counter(windows)
+    repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(5)}
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_statistics_and_scores_equal_plain_counts_and_a_walk_down_each_tree(spark, corpus):
+    docs = read_table(spark, corpus, "documents")
+    forest = fit_quality_model(docs, read_table(spark, corpus, "labels"))
+
+    def leaf_value(node, features):
+        while forest.child[node] != node:
+            node = forest.child[node] + (features[forest.feature[node]] > forest.threshold[node])
+        return forest.value[node]
+
+    for row in judge_quality(docs, forest).collect():
+        counted = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
+        (features,) = feature_matrix({name: np.array([row[name]]) for name in STATISTICS})
+        margin = forest.bias + sum(leaf_value(root, features) for root in forest.roots)
+        assert counted == plain_statistics(row.text or "")
+        assert math.isclose(row.quality_score, 1 / (1 + math.exp(-margin)))
