@@ -1,9 +1,9 @@
 """Boilerplate removal for a corpus whose copies have not been dropped yet.
 
 Every line of an article that many sites have copied is on many sites, so removing all such lines would leave no
-copy of it. Here a text counts as a *copy* if that would leave it nothing of its own: no lines at all, or only
-slightly edited versions of such lines. Copies keep their body, so that near-duplicate removal can keep one of them.
-Everything runs in Spark's own operators.
+copy of it. Here a text counts as a *copy* if that would leave it nothing of its own: no lines at all, or only such
+as another site has too, perhaps slightly edited. Copies keep their body, so that near-duplicate removal can keep one
+of them. Everything runs in Spark's own operators.
 """
 
 from __future__ import annotations
@@ -52,24 +52,24 @@ def _copies(docs: DataFrame, suspects: DataFrame, min_sites: int) -> DataFrame:
     """Each copy's ``text_hash``, its ``n_lines`` that are not blank, and whether it ``is_spread`` over many sites.
 
     A few shingles, the same ones wherever they occur, are drawn from the whole of each line. What remains of a text
-    is edited rather than its own if widespread lines have drawn half of its shingles too, weighed by their lines.
+    is not its own if half of its shingles, weighed by their lines, are drawn on another site too.
     """
     is_spread = (F.count_distinct("site") >= min_sites).alias("is_spread")
-    affected = suspects.groupBy(TEXT_HASH).agg(F.collect_set("line_no").alias("shared"), is_spread)
+    extremes = F.min("site").alias("min_site"), F.max("site").alias("max_site")
+    affected = suspects.groupBy(TEXT_HASH).agg(F.collect_set("line_no").alias("shared"), is_spread, *extremes)
     texts = Lookup(affected, TEXT_HASH, F.size("shared")).onto(docs.select(text_hash(), "doc_id", "text"), "doc_id")
 
     def sorted_out(samples: Column) -> Column:
-        def of(numbers: Column) -> Column:
-            return F.array_compact(F.transform(numbers, lambda number: samples[number]))
-
         others = F.array_except(F.sequence(F.lit(0), F.size(samples) - 1), "shared")
-        return F.struct(F.flatten(of(F.col("shared"))["drawn"]).alias("of_shared"), of(others).alias("remaining"))
+        remaining = F.array_compact(F.transform(others, lambda number: samples[number]))
+        return F.struct(F.flatten(F.array_compact(samples["drawn"])).alias("all_drawn"), remaining.alias("remaining"))
 
     parts = F.inline(F.transform(F.array(F.transform(line_contents(), _sample)), sorted_out))
-    sampled = pinned(texts.select(TEXT_HASH, "is_spread", F.size("shared").alias("n_shared"), parts))
-    known = sampled.select(F.explode("of_shared").alias("shingle"), F.lit(1).alias("is_known")).distinct()
+    sampled = pinned(texts.select(*affected.columns, parts))
+    by_shingle = sampled.withColumn("shingle", F.explode("all_drawn")).groupBy("shingle")
+    known = by_shingle.agg((F.min("min_site") < F.max("max_site")).cast("int").alias("is_known")).where("is_known = 1")
 
-    n_lines = (F.col("n_shared") + F.size("remaining")).alias("n_lines")
+    n_lines = (F.size("shared") + F.size("remaining")).alias("n_lines")
     remaining = sampled.select(TEXT_HASH, "is_spread", n_lines, F.inline_outer("remaining"))
     drawn = remaining.select("*", F.explode_outer("drawn").alias("shingle")).drop("drawn")
     looked_up = Lookup(known, "shingle").onto(drawn, TEXT_HASH, "left")

@@ -75,6 +75,12 @@ def test_three_sites_make_a_line_boilerplate_but_three_copies_do_not(spark):
     assert by_id(remove_boilerplate_around_copies(documents(spark, texts)), "text") == [*own[:3], *kept]
 
 
+def test_three_near_copies_stay_whole_although_their_edited_lines_are_on_few_sites(spark):
+    lines = [sentence(number, 60) for number in range(6)]
+    texts = ["\n".join(f"{line} edited" if at == copy else line for at, line in enumerate(lines)) for copy in range(3)]
+    assert by_id(remove_boilerplate_around_copies(documents(spark, texts)), "text") == texts
+
+
 def test_lines_near_the_threshold_are_decided_exactly_despite_a_coarse_sketch(spark):
     sites = F.explode(F.sequence(F.lit(1), "id")).alias("doc_key")
     lines = spark.range(100, 600, 3).select(F.col("id").alias("line"), sites)
