@@ -8,17 +8,22 @@
 
 A frequent word costs a shard one entry per block, and the numbers of shards and tasks follow the corpus.
 Nothing is pruned or broadcast. A word pair is spelled in about three bytes, half of what a hash needs.
+
+With very many shards, a block would have only a gram or two for each. It then asks *relays* instead, each of which
+pools the requests of some blocks to a range of shards, asks these shards once, and hands the answers back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logloom.llm import varints
@@ -40,11 +45,30 @@ from logloom.session import task_count
 ORDER = 2
 BLOCK_BYTES = 10 << 20
 SHARD_TOKENS = 2_000_000
+MAX_REQUESTS_PER_BLOCK = 16_384
 
 _REQUESTS = "block bigint, shard bigint, firsts binary, others binary, counts binary"
 _ANSWERS = "block bigint, length int, shard bigint, counts binary, numbers binary, kinds bigint, tokens bigint"
 
 
+class Route(NamedTuple):
+    """A block sends one request to each of the ``ranges``. One with several shards has as many relays."""
+
+    ranges: int
+    shards_per_range: int
+
+    @classmethod
+    def to(cls, shards: int, max_requests: int) -> Route:
+        """The route with the narrowest ranges to at least so many ``shards``."""
+        shards_per_range = math.ceil(shards / max_requests)
+        return cls(math.ceil(shards / shards_per_range), shards_per_range)
+
+    @property
+    def shards(self) -> int:
+        """The number of all shards."""
+        return self.ranges * self.shards_per_range
+
+
 def score_texts(
     docs: DataFrame,
     learn_from: Column | None = None,
@@ -52,6 +76,7 @@ def score_texts(
     smoothing: Smoothing = Smoothing(),
     block_bytes: int = BLOCK_BYTES,
     shard_tokens: int = SHARD_TOKENS,
+    max_requests: int = MAX_REQUESTS_PER_BLOCK,
 ) -> DataFrame:
     """One row for each row of ``docs``, scored by a model of all rows for which ``learn_from`` is true (default: all).
 
@@ -63,7 +88,8 @@ def score_texts(
     A null text counts as empty and has just the end token. Repeated rows are each counted and returned, and a null
     or shared id is passed on as it is. With nothing to learn from every score is 0. An empty table gives an empty
     one. Nothing is ranked, so there are no ties.
-    ``block_bytes`` and ``shard_tokens`` size the tasks' memory and have no bearing on the result.
+    ``block_bytes`` and ``shard_tokens`` size the tasks' memory, and relays come in above ``max_requests`` shards.
+    None of the three has a bearing on the result.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -75,26 +101,25 @@ def score_texts(
     cut = texts.mapInArrow(partial(_cut_into_blocks, block_bytes), layout)
     blocks = pinned(cut.withColumn("block", F.monotonically_increasing_id()))
     words, tokens = blocks.agg(F.sum(F.length("word_keys") / 8), F.sum("tokens")).fillna(0).first()
-    word_shards, gram_shards = (int(size) // shard_tokens + 1 for size in (words, tokens))
-    tasks = max(task_count(spark), gram_shards)
-
-    def answered(requests: DataFrame, length: int, shards: int) -> DataFrame:
-        by_shard = requests.repartition(tasks, "shard").groupBy("shard")
-        return by_shard.applyInArrow(lambda own: _answer(own, length, shards), _ANSWERS)
+    word_route, gram_route = (Route.to(int(size) // shard_tokens + 1, max_requests) for size in (words, tokens))
+    tasks = max(task_count(spark), gram_route.shards)
 
     def per_block(work: Callable[[pa.Table, pa.Table], pa.Table], answers: DataFrame, schema: str) -> DataFrame:
         each_block, its_answers = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, answers))
         return each_block.cogroup(its_answers).applyInArrow(work, schema)
 
-    word_answers = pinned(answered(blocks.mapInArrow(partial(_ask_for_words, word_shards), _REQUESTS), 1, word_shards))
+    word_requests = blocks.mapInArrow(partial(_ask_for_words, word_route.ranges), _REQUESTS)
+    word_answers = pinned(_answered(word_requests, 1, word_route, tasks))
     totals = word_answers.agg(F.sum("tokens"), F.sum("kinds")).fillna(0).first()
 
     def gram_answers(length: int) -> DataFrame:
-        asked = per_block(lambda block, own: _ask_for_grams(block, own, length, gram_shards), word_answers, _REQUESTS)
-        return answered(asked, length, gram_shards)
+        def ask(block: pa.Table, own: pa.Table) -> pa.Table:
+            return _ask_for_grams(block, own, length, gram_route.ranges)
+
+        return _answered(per_block(ask, word_answers, _REQUESTS), length, gram_route, tasks)
 
     scored = per_block(
-        lambda block, own: _score(block, own, order, gram_shards, smoothing, *totals),
+        lambda block, own: _score(block, own, order, gram_route.ranges, smoothing, *totals),
         reduce(DataFrame.unionByName, map(gram_answers, range(2, order + 1)), word_answers),
         f"doc_id {id_type}, learned_from boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "unigram_score double, score double",
@@ -102,6 +127,24 @@ def score_texts(
     return scored.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
 
+def _answered(requests: DataFrame, length: int, route: Route, tasks: int) -> DataFrame:
+    """An answer to each request for grams of one ``length``."""
+
+    def grouped(rows: DataFrame, by: str) -> GroupedData:
+        return rows.repartition(tasks, by).groupBy(by)
+
+    def by_shards(asked: DataFrame) -> DataFrame:
+        return grouped(asked, "shard").applyInArrow(lambda own: _Pool(own, length).answer(route.shards), _ANSWERS)
+
+    width = route.shards_per_range
+    if width == 1:
+        return by_shards(requests)
+    relayed = pinned(requests.withColumn("relay", F.col("shard") * width + F.pmod(F.xxhash64("block"), width)))
+    onward = grouped(relayed, "relay").applyInArrow(lambda own: _Pool(own, length).pass_on(width), _REQUESTS)
+    answered = grouped(relayed, "relay").cogroup(grouped(by_shards(onward), "block"))
+    return answered.applyInArrow(lambda own, answers: _Pool(own, length).pass_back(answers, width), _ANSWERS)
+
+
 def _cut_into_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rest = []
     for batch in batches:
@@ -146,13 +189,14 @@ def _ask_for_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         for row in range(batch.num_rows):
             block = batch.slice(row, 1)
             (words,) = _opened(block, 1)[2]
-            yield _requests(block, words, words.keys[:, None], shards)
+            yield _requests(block["block"][0], words.keys, words.keys[:, None], words.counts, shards)
 
 
 def _ask_for_grams(block: pa.Table, word_answers: pa.Table, length: int, shards: int) -> pa.Table:
     (block,) = block.combine_chunks().to_batches()
     grams = _opened(block, length)[2]
-    return pa.table(_requests(block, grams[-1], _spelled(grams, word_answers), shards))
+    names = _spelled(grams, word_answers)
+    return pa.table(_requests(block["block"][0], grams[-1].keys, names, grams[-1].counts, shards))
 
 
 def _spelled(grams: Sequence[Grams], answers: pa.Table) -> np.ndarray:
@@ -164,58 +208,91 @@ def _spelled(grams: Sequence[Grams], answers: pa.Table) -> np.ndarray:
     return names
 
 
-def _dealt(grams: Grams, names: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block asks for its grams, by shard and the first part of their name, and their shards."""
-    owner = ((grams.keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
+def _dealt(keys: np.ndarray, names: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which grams are asked for, by shard and the first part of their name, and their shards."""
+    owner = ((keys >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
     asked = np.lexsort((names[:, 0], owner))
     return asked, owner[asked]
 
 
-def _requests(block: pa.RecordBatch, grams: Grams, names: np.ndarray, shards: int) -> pa.RecordBatch:
+def _requests(
+    sender: pa.Scalar, keys: np.ndarray, names: np.ndarray, counts: np.ndarray, shards: int, first_shard: int = 0
+) -> pa.RecordBatch:
     """One row for each shard that owns some of the grams: their names, the first part as rising steps, and counts."""
-    asked, owner = _dealt(grams, names, shards)
+    asked, owner = _dealt(keys, names, shards)
     firsts, others, bounds = names[asked, 0], names[asked, 1:], run_bounds(owner)
     steps = np.diff(firsts, prepend=firsts[:1])
     steps[bounds[:-1]] = firsts[bounds[:-1]]
     return pa.record_batch(
         {
-            "block": pa.repeat(block["block"][0], len(bounds) - 1),
-            "shard": owner[bounds[:-1]].astype(np.int64),
+            "block": pa.repeat(sender, len(bounds) - 1),
+            "shard": owner[bounds[:-1]].astype(np.int64) + first_shard,
             "firsts": varints.pack(steps, bounds),
             "others": varints.pack(others.ravel(), bounds * others.shape[1]),
-            "counts": varints.pack(grams.counts[asked], bounds),
+            "counts": varints.pack(counts[asked], bounds),
         }
     )
 
 
-def _answer(requests: pa.Table, length: int, shards: int) -> pa.Table:
-    """The totals for each request to one shard, in the order asked. The first row also has the shard's own totals."""
-    steps, bounds = varints.unpack(requests["firsts"].combine_chunks())
-    keys = steps.cumsum()
-    keys -= np.repeat(keys[bounds[:-1]] - steps[bounds[:-1]], np.diff(bounds))
-    for word in varints.unpack(requests["others"].combine_chunks())[0].reshape(len(keys), length - 1).T:
-        keys = scramble(keys) + word
-    by_key = np.argsort(keys)
-    runs = run_bounds(keys[by_key])
-    totals = sums(varints.unpack(requests["counts"].combine_chunks())[0].view(np.int64)[by_key], runs)
-    kind = np.empty(len(keys), np.int32)
-    kind[by_key] = owners(runs)
-    numbers = pa.nulls(requests.num_rows, pa.binary())
-    if length == 1:
-        ranks = np.argsort(np.argsort(-totals, kind="stable"))
-        numbers = varints.pack((ranks * shards + requests["shard"][0].as_py())[kind], bounds)
-    is_first = np.arange(requests.num_rows) == 0
-    return pa.table(
-        {
-            "block": requests["block"],
-            "length": np.full(requests.num_rows, length, np.int32),
-            "shard": requests["shard"],
-            "counts": varints.pack(totals[kind], bounds),
-            "numbers": numbers,
-            "kinds": is_first * np.count_nonzero(totals),
-            "tokens": is_first * totals.sum(),
-        }
-    )
+class _Pool:
+    """The different grams in the ``requests`` to one shard or relay, with their counts added up."""
+
+    def __init__(self, requests: pa.Table, length: int) -> None:
+        self._requests, self._length = requests, length
+        steps, self._bounds = self._unpacked("firsts")
+        starts, firsts = self._bounds[:-1], steps.cumsum()
+        firsts -= np.repeat(firsts[starts] - steps[starts], np.diff(self._bounds))
+        others = self._unpacked("others")[0].reshape(len(firsts), length - 1)
+        keys = reduce(lambda so_far, word: scramble(so_far) + word, others.T, firsts)
+        by_key = np.argsort(keys)
+        runs = run_bounds(keys[by_key])
+        once = by_key[runs[:-1]]
+        self._keys, self._names = scramble(keys[once]), np.column_stack([firsts[once], others[once]])
+        self._counts = sums(self._unpacked("counts")[0].view(np.int64)[by_key], runs)
+        self._kind = np.empty(len(keys), np.int32)
+        self._kind[by_key] = owners(runs)
+
+    def answer(self, shards: int) -> pa.Table:
+        """A shard's totals for each request, and for single words their corpus-wide numbers."""
+        totals, numbers = self._counts, None
+        if self._length == 1:
+            numbers = np.argsort(np.argsort(-totals, kind="stable")) * shards + self._requests["shard"][0].as_py()
+        return self._replies(totals, numbers, np.count_nonzero(totals), totals.sum())
+
+    def pass_on(self, shards: int) -> pa.Table:
+        """A relay's own requests to the ``shards`` of its range."""
+        relay, first_shard = self._requests["relay"][0], self._requests["shard"][0].as_py() * shards
+        return pa.table(_requests(relay, self._keys, self._names, self._counts, shards, first_shard))
+
+    def pass_back(self, answers: pa.Table, shards: int) -> pa.Table:
+        """What a single shard for the whole range would answer, from the ``answers`` to `pass_on`."""
+        asked, _ = _dealt(self._keys, self._names, shards)
+        numbers = _received(answers, 1, "numbers", asked) if self._length == 1 else None
+        kinds, tokens = (pc.sum(answers[name]).as_py() for name in ("kinds", "tokens"))
+        return self._replies(_received(answers, self._length, "counts", asked), numbers, kinds, tokens)
+
+    def _replies(self, totals: np.ndarray, numbers: np.ndarray | None, kinds: int, tokens: int) -> pa.Table:
+        """The values for each request in the order asked. Only the first row has ``kinds`` and ``tokens``."""
+        size = self._requests.num_rows
+
+        def as_asked(values: np.ndarray | None) -> pa.Array:
+            return pa.nulls(size, pa.binary()) if values is None else varints.pack(values[self._kind], self._bounds)
+
+        is_first = np.arange(size) == 0
+        return pa.table(
+            {
+                "block": self._requests["block"],
+                "length": np.full(size, self._length, np.int32),
+                "shard": self._requests["shard"],
+                "counts": as_asked(totals),
+                "numbers": as_asked(numbers),
+                "kinds": is_first * kinds,
+                "tokens": is_first * tokens,
+            }
+        )
+
+    def _unpacked(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        return varints.unpack(self._requests[column].combine_chunks())
 
 
 def _received(answers: pa.Table, length: int, column: str, asked: np.ndarray) -> np.ndarray:
@@ -233,7 +310,7 @@ def _score(
     stream, sizes, grams = _opened(block, order)
     counts = [_received(answers, 1, "counts", np.argsort(grams[0].keys))]
     for length, own in enumerate(grams[1:], 2):
-        asked, _ = _dealt(own, _spelled(grams[:length], answers), shards)
+        asked, _ = _dealt(own.keys, _spelled(grams[:length], answers), shards)
         counts.append(_received(answers, length, "counts", asked))
     automaton = Automaton(grams, counts, tokens, kinds, smoothing)
     bounds = bounds_of(sizes)

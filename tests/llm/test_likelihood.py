@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.llm.automaton import END, Automaton, Smoothing, grams_of
-from logloom.llm.likelihood import ORDER, score_texts
+from logloom.llm.likelihood import MAX_REQUESTS_PER_BLOCK, ORDER, Route, score_texts
 from logloom.llm.queries import document_likelihoods
 from tests.llm.corpora import WORD, documents, query_tables
 from tests.support import tuples
@@ -61,14 +61,22 @@ def test_many_blocks_and_shards_give_the_same_result(spark, order):
     assert_close(found, plain_scores([(n, text, n % 4 > 0) for n, text in enumerate(texts)], order))
 
 
-def test_words_numbered_by_many_shards_keep_their_grams_apart(spark):
+@pytest.mark.parametrize("max_requests", [MAX_REQUESTS_PER_BLOCK, 2], ids=["asked directly", "through relays"])
+def test_words_numbered_by_many_shards_keep_their_grams_apart(spark, max_requests):
     draw = random.Random(3)
     texts = [" ".join(f"w{int(draw.paretovariate(0.3))}" for _ in range(120)) for _ in range(60)]
-    scored = score_texts(documents(spark, texts), F.col("doc_id") % 4 > 0, 3, block_bytes=8192, shard_tokens=300)
+    sizes = {"block_bytes": 8192, "shard_tokens": 300, "max_requests": max_requests}
+    scored = score_texts(documents(spark, texts), F.col("doc_id") % 4 > 0, 3, **sizes)
     found = tuples(scored.drop("learned_from", "perplexity"))
     assert_close(found, plain_scores([(n, text, n % 4 > 0) for n, text in enumerate(texts)], 3))
 
 
+@pytest.mark.parametrize("shards", [1, MAX_REQUESTS_PER_BLOCK, MAX_REQUESTS_PER_BLOCK + 1, 25_000_000])
+def test_neither_a_block_nor_a_relay_sends_a_request_to_each_of_very_many_shards(shards):
+    route = Route.to(shards, MAX_REQUESTS_PER_BLOCK)
+    assert max(route) <= MAX_REQUESTS_PER_BLOCK and shards <= route.shards < shards + route.shards_per_range
+
+
 def test_the_blocks_are_shuffled_once_however_often_they_are_read(spark):
     scored = score_texts(documents(spark, ["a b c", "b c d"]), order=3)
     scored.collect()
