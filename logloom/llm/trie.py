@@ -7,7 +7,7 @@ and no step holds a whole conversation, or all the members or children of a node
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -20,6 +20,7 @@ from logloom.operators.skew import salted_join
 BAND_HEIGHT = 16
 
 _HALVES = ("high", "low")
+_PLACE = ("node", "depth", "ancestors")
 
 
 class Trie(NamedTuple):
@@ -54,67 +55,65 @@ def build_trie(
     if band_height < 2:
         raise ValueError("a band must be at least two levels high")
     prepare(turns.sparkSession)
-    ids = turns.select("conv_id")
-    if conversations is not None:
-        ids = ids.union(conversations.select("conv_id"))
-    visits = pinned(_visits(turns, ids.distinct(), F.octet_length(whole_text()) if tokens is None else tokens))
-
-    members = visits.groupBy("node", "parent", "depth")
-    totals = (F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("n_tokens").alias("n_tokens"))
-    counted = pinned(members.agg(*totals))
-    families = counted.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = pinned(counted.join(families, "node", "left").fillna(0, ["n_children"]))
-
-    own = nodes.select(
-        "node",
-        (F.col("n_children") == 0).cast("bigint").alias("n_leaves"),
-        ((F.col("n_convs") - 1) * F.col("n_tokens")).alias("saved_tokens"),
-    )
-    deepest = nodes.agg(F.max("depth")).first()[0] or 0
-    rolled_up = subtree_totals(visits.drop("n_tokens"), own, deepest, band_height)
-    parents = nodes.where(F.col("n_children") > 0).select("node", "conv_id").toDF("parent", "parent_conv_id")
-    described = salted_join(nodes.join(rolled_up, "node"), parents, ["parent"], ["node"], "left", sample_from=nodes)
-    columns = ("conv_id", "parent_conv_id", "n_convs", "n_children", "n_leaves", "n_tokens", "saved_tokens")
-    ends = visits.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
-    return Trie(described.select("node", "parent", "depth", *columns), ends)
-
-
-def subtree_totals(visits: DataFrame, own: DataFrame, deepest: int, band_height: int) -> DataFrame:
-    """Each ``node`` of ``own`` with the sums of that table's other columns over its subtree.
-
-    ``visits`` (``conv_id``, ``depth``, ``node``, ``parent``) are paths from the root that together cover the tree.
-    The depths are cut into bands of ``band_height``, and a node at the top of one is a *band root*.
-
-    1. Every other node hands its values to its ancestors within the band.
+    steps = pinned(_steps(turns, F.octet_length(whole_text()) if tokens is None else tokens))
+    ends = pinned(_ends(steps, conversations))
+    stretches = pinned(_stretches(steps, band_height))
+    nodes = pinned(_nodes(_visits(steps, stretches, band_height), ends))
+
+    saved_tokens = ((F.col("n_convs") - 1) * F.col("n_tokens")).alias("saved_tokens")
+    own = nodes.select(*_PLACE, F.col("is_leaf").cast("bigint").alias("n_leaves"), saved_tokens)
+    deepest = stretches.agg(F.max("depth")).first()[0] or 0
+    rolled_up = subtree_totals(own, stretches.where(F.col("depth") % band_height == 0), deepest, band_height)
+
+    children = nodes.withColumn("parent", F.try_element_at("ancestors", F.lit(-1))).drop("ancestors")
+    families = children.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
+    # A parent with a single member has the same one as its child, and need not be looked up.
+    shared = nodes.where("n_convs > 1 AND NOT is_leaf").select("node", "conv_id").toDF("parent", "parent_conv_id")
+    placed = salted_join(children, shared, ["parent"], ["node"], "left")
+    described = placed.join(rolled_up, "node").join(families, "node", "left").fillna(0, ["n_children"])
+    parent_conv_id = F.when(F.col("depth") > 0, F.coalesce("parent_conv_id", "conv_id")).alias("parent_conv_id")
+    counts = ("n_convs", "n_children", "n_leaves", "n_tokens", "saved_tokens")
+    return Trie(described.select("node", "parent", "depth", "conv_id", parent_conv_id, *counts), ends.drop("depth"))
+
+
+def subtree_totals(nodes: DataFrame, crossings: DataFrame, deepest: int, band_height: int) -> DataFrame:
+    """Each ``node`` with the sums over its subtree of the columns of ``nodes`` other than ``depth`` and ``ancestors``.
+
+    The depths are cut into bands of ``band_height``, and a node at the top of one is a *band root*. A node's
+    ``ancestors`` lead from the nearest band root above it to its parent. ``crossings`` has paths (``conv_id``) that
+    together cover the tree, with a row for each whole band: from the band root ``top`` to ``node`` at ``depth``.
+
+    1. Every node but the band roots hands its values to its ancestors.
     2. The band roots are a tree again, shallower by that factor. The same rollup completes their totals.
     3. Each band root hands its completed total to its ancestors in the band above.
 
     So a node makes at most ``band_height`` rows, and the rounds grow only with the logarithm of the depth.
     """
-    values = [name for name in own.columns if name != "node"]
+    values = [name for name in nodes.columns if name not in _PLACE]
     depth = F.col("depth")
-    up_to_band_root = Window.partitionBy("conv_id", F.floor((depth - 1) / band_height)).orderBy(depth)
-    traced = visits.withColumn("ancestors", F.collect_list("parent").over(up_to_band_root))
-    nodes = traced.select("node", "depth", "ancestors").distinct().join(own, "node")
     is_band_root = depth % band_height == 0
-
     receivers = F.when(is_band_root, F.array("node")).otherwise(F.array_append("ancestors", F.col("node")))
+    within_band = nodes.select(F.explode(receivers).alias("node"), *values)
     if deepest < band_height:
-        return _summed(nodes.select(F.explode(receivers).alias("node"), *values), values)
-    nodes = pinned(nodes)
-    within_band = pinned(_summed(nodes.select(F.explode(receivers).alias("node"), *values), values))
+        return _summed(within_band, values)
+
+    band_root = F.when(is_band_root, F.col("node")).otherwise(F.get("ancestors", 0)).alias("node")
+    band_totals = _summed(nodes.select(band_root, *values), values)
+    hops = crossings.select("conv_id", "top", "node", F.floor(depth / band_height).alias("depth"))
+    in_band = Window.partitionBy(_stretch(band_height)).orderBy(depth)
+    traced = pinned(hops.withColumn("ancestors", F.collect_list("top").over(in_band)))
+    upper_nodes = traced.select(*_PLACE).distinct().union(nodes.where(depth == 0).select(*_PLACE))
+    upper_crossings = traced.where(is_band_root).withColumn("top", F.get("ancestors", 0))
+    upper = pinned(upper_nodes.join(band_totals, "node"))
+    completed = subtree_totals(upper, upper_crossings, deepest // band_height, band_height)
 
     band_roots = nodes.where(is_band_root).select("node", "ancestors")
-    as_root = (F.floor(depth / band_height).alias("depth"), F.get("ancestors", 0).alias("parent"))
-    root_visits = pinned(traced.where(is_band_root).select("conv_id", "node", *as_root))
-    root_values = within_band.join(band_roots, "node", "semi")
-    completed = subtree_totals(root_visits, root_values, deepest // band_height, band_height)
     from_below = completed.join(band_roots, "node").select(F.explode("ancestors").alias("node"), *values)
     return _summed(within_band.unionByName(from_below), values)
 
 
-def _visits(turns: DataFrame, ids: DataFrame, tokens: Column) -> DataFrame:
-    """For each conversation and depth, from 0, its ``node`` and ``parent``. Only hashes of the texts are shuffled."""
+def _steps(turns: DataFrame, tokens: Column) -> DataFrame:
+    """Each turn's ``depth``, ``n_tokens``, and the two halves of its hash at that depth. No text is shuffled."""
     role, text = whole_text("role"), whole_text()
     digests = (F.xxhash64(F.lit(half), F.length(role), role, text).alias(half) for half in _HALVES)
     size = F.zeroifnull(tokens).cast("bigint").alias("n_tokens")
@@ -122,16 +121,66 @@ def _visits(turns: DataFrame, ids: DataFrame, tokens: Column) -> DataFrame:
     origin = F.spark_partition_id().alias("origin")
     outlines = pinned(turns.select("conv_id", "turn", role.alias("role"), *digests, size, origin))
     numbered = with_running(outlines, ["conv_id"], ["turn", "role", *_HALVES, "origin"], depth=row_number())
-    at_depth = (F.xxhash64(half, "depth").alias(half) for half in _HALVES)
-    steps = numbered.select("conv_id", "depth", "n_tokens", *at_depth)
-    prefixes = {f"prefix_{half}": _running_xor(half) for half in _HALVES}
-    hashed = with_running(pinned(steps), ["conv_id"], ["depth"], **prefixes)
+    return numbered.select("conv_id", "depth", "n_tokens", *(F.xxhash64(half, "depth").alias(half) for half in _HALVES))
+
 
-    node = F.struct(*(F.col(f"prefix_{half}").alias(half) for half in _HALVES))
-    parent = F.struct(*(F.col(f"prefix_{half}").bitwiseXOR(F.col(half)).alias(half) for half in _HALVES))
-    root = F.struct(*(F.lit(0).cast("bigint").alias(half) for half in _HALVES))
-    inner = hashed.select("conv_id", "depth", "n_tokens", node.alias("node"), parent.alias("parent"))
-    return inner.union(ids.select("conv_id", F.lit(0), F.lit(0), root, F.lit(None)))
+def _ends(steps: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Each conversation with the ``node`` and ``depth`` of all its turns."""
+    if conversations is not None:
+        steps = steps.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
+    node = _node(lambda half: F.zeroifnull(F.bit_xor(half)))
+    return steps.groupBy("conv_id").agg(node.alias("node"), F.zeroifnull(F.max("depth")).alias("depth"))
+
+
+def _stretches(steps: DataFrame, band_height: int) -> DataFrame:
+    """For the conversations that fill a band, each `_stretch` from its ``top`` to its last ``node`` and ``depth``."""
+    own = steps.groupBy("conv_id", _stretch(band_height).alias("stretch"))
+    summed = own.agg(F.max("depth").alias("depth"), *(F.bit_xor(half).alias(half) for half in _HALVES))
+    prefixes = {f"prefix_{half}": _running_xor(half) for half in _HALVES}
+    hashed = with_running(pinned(summed.where(F.col("depth") >= band_height)), ["conv_id"], ["depth"], **prefixes)
+    top = _node(lambda half: F.col(f"prefix_{half}").bitwiseXOR(F.col(half)))
+    node = _node(lambda half: F.col(f"prefix_{half}"))
+    return hashed.select("conv_id", "stretch", "depth", top.alias("top"), node.alias("node"))
+
+
+def _visits(steps: DataFrame, stretches: DataFrame, band_height: int) -> DataFrame:
+    """Each step with the ``node`` that it reaches, that node's ``ancestors``, and whether it ``is_last``."""
+    lower = stretches.where(F.col("depth") > band_height)
+    continued = lower.select(_stretch(band_height, bands_up=1).alias("stretch"), F.lit(True).alias("is_continued"))
+    placed = steps.withColumn("stretch", _stretch(band_height))
+    placed = placed.join(lower.select("stretch", "top"), "stretch", "left").join(continued, "stretch", "left")
+
+    in_order = Window.partitionBy("stretch").orderBy("depth")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    node = _node(lambda half: F.bit_xor(half).over(so_far).bitwiseXOR(F.zeroifnull(F.col("top")[half])))
+    is_last = F.lead("depth").over(in_order).isNull() & F.col("is_continued").isNull()
+    parent = _node(lambda half: F.col("node")[half].bitwiseXOR(F.col(half)))
+    reached = placed.withColumns({"node": node, "is_last": is_last})
+    return reached.withColumn("ancestors", F.collect_list(parent).over(so_far))
+
+
+def _nodes(visits: DataFrame, ends: DataFrame) -> DataFrame:
+    """The nodes that are visited, and the root, whose members are all conversations."""
+    members = F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("n_tokens").alias("n_tokens")
+    at_root = {
+        "is_last": F.col("depth") == 0,
+        "node": _node(lambda _: F.lit(0)),
+        "depth": F.lit(0),
+        "ancestors": F.array(),
+        "n_tokens": F.lit(0),
+    }
+    starts = ends.withColumns(at_root)
+    by_node = visits.select(starts.columns).unionByName(starts).groupBy(*_PLACE)
+    return by_node.agg(*members, F.bool_and("is_last").alias("is_leaf"))
+
+
+def _stretch(band_height: int, bands_up: int = 0) -> Column:
+    """Names the part of a conversation that lies below one band root, down to the next."""
+    return F.struct("conv_id", (F.floor((F.col("depth") - 1) / band_height) - bands_up).alias("band"))
+
+
+def _node(half_of: Callable[[str], Column]) -> Column:
+    return F.struct(*(half_of(half).cast("bigint").alias(half) for half in _HALVES))
 
 
 def _running_xor(value: str) -> Running:
