@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager, nullcontext, suppress
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
 }
 
 _WATCH_INTERVAL_S = 1
+_STEP_INTERVAL_S = 0.2
 
 
 @dataclass(frozen=True)
@@ -101,6 +103,21 @@ def started(
         query.stop()
 
 
+@contextmanager
+def in_step(
+    stream: DataFrame, handle: BatchHandler, folder: str, output_mode: str = "append"
+) -> Iterator[Callable[[], None]]:
+    """`started`, for a stream with state that follows what the caller writes. Gives a function that waits for it."""
+    with started(stream, handle, folder, RunOptions(_STEP_INTERVAL_S), output_mode, pin=True) as query:
+        try:
+            yield query.processAllAvailable
+        except StreamingQueryException:
+            # Stopping would interrupt the handler in the middle of the last write's batch, so that is finished first.
+            with suppress(StreamingQueryException):
+                query.processAllAvailable()
+            raise
+
+
 def progress_folder(folder: str) -> str:
     """Where Spark keeps the offsets, commits and state of the stream that runs in ``folder``."""
     return f"{folder}/progress"

@@ -26,14 +26,13 @@ from logloom.operators.skew import SLICE, Slices
 from logloom.sources.folders import BatchSize
 from logloom.sources.stored import BatchId, PackedTable, StoredTable
 from logloom.streaming.once import run_once_each
-from logloom.streaming.runner import RunOptions, started
+from logloom.streaming.runner import RunOptions, in_step
 from logloom.streaming.state import NO_BATCH, ManagedState
 
 MAX_EVENTS_PER_KEY = 500_000
 
 _MAIN_LANE = -1
 _BEFORE_ALL_TIME = -(2**63)
-_IN_STEP = RunOptions(interval_s=0.2)
 
 # Spark's timers begin after 1970, and pandas' times end in 2262. Outside, state expires when its key is next seen.
 _FIRST_TICK, _LAST_TICK = 10**6, 9 * 10**15
@@ -101,10 +100,9 @@ class StatefulTable:
         outputs = ticking.groupBy(self._key, "lane").applyInPandasWithState(
             apply.to_key, self.outputs.schema, self._held_schema, "append", GroupStateTimeout.EventTimeTimeout
         )
-        with started(outputs, self.outputs.append, f"{self.folder}/state", _IN_STEP, pin=True) as applying:
-            applying.processAllAvailable()
-            stamp = partial(self._stamp, stamped, applying.processAllAvailable)
-            run_once_each(events, stamp, self.folder, options, [self._order])
+        with in_step(outputs, self.outputs.append, f"{self.folder}/state") as catch_up:
+            catch_up()
+            run_once_each(events, partial(self._stamp, stamped, catch_up), self.folder, options, [self._order])
 
     def read(self) -> DataFrame:
         """The state of each key that holds any, with its ``deadline``.
