@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,15 +14,15 @@ from logloom.operators import words
 from logloom.operators.leaderboard import ranking
 from logloom.operators.retention import replay_changelog
 from logloom.operators.routing import SOURCE_COLUMNS, SOURCE_ORDER, at_source_position, derived_from, route_by_key
-from logloom.sources.bucketed import BucketedTotals
+from logloom.sources.folders import BatchSize
 from logloom.sources.log import StoredLog
-from logloom.sources.stored import BatchId
+from logloom.sources.stored import BatchId, StoredTable
 from logloom.streaming.once import run_once_each, unseen_records
-from logloom.streaming.runner import RunOptions, run_batches
+from logloom.streaming.runner import RunOptions, in_step, run_batches
 
 CHANGELOG_TOPIC = "word-counts-changelog"
 
-_TOTALS = "word string, word_count bigint, first_seen array<bigint>"
+_COUNTS = "word string, word_count bigint, first_seen array<bigint>"
 
 
 class SentenceEnricher:
@@ -52,13 +52,18 @@ class SentenceEnricher:
 
 
 class WordCounter:
-    """Counts words over all partitions. After each batch it logs the changed counts and a snapshot of the top."""
+    """Counts words over all partitions. After each batch it logs the changed counts and a snapshot of the top.
+
+    Two streams run in step. The first drops copies and counts each batch's words. The second adds these counts up in
+    Spark's state store, so a batch looks up only its own words, however many there have been.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.folder = folder
         self.changelog = StoredLog(spark, f"{folder}/changelog")
         self.snapshots = StoredLog(spark, f"{folder}/snapshots")
-        self._totals = BucketedTotals(spark, f"{folder}/totals", _TOTALS, ["word"], word_count=F.sum, first_seen=F.min)
+        self.totals_folder = f"{folder}/totals"
+        self._batch_counts = StoredTable(spark, f"{folder}/batch_counts", _COUNTS)
 
     def run(
         self, sentences: DataFrame, options: RunOptions = RunOptions(), order: Sequence[Column] | None = None
@@ -68,8 +73,9 @@ class WordCounter:
         ``order`` says which word was seen first when counts tie, and which sentence is a batch's last; see
         `words.sentence_order`.
         """
-        count = partial(self._count, order or words.sentence_order())
-        run_once_each(sentences, count, self.folder, options, LOG_ORDER)
+        with in_step(self._changes(), self._log, self.totals_folder, "update") as add_up:
+            count = partial(self._count, order or words.sentence_order(), add_up)
+            run_once_each(sentences, count, self.folder, options, LOG_ORDER)
 
     def counts(self) -> DataFrame:
         """Every word's count, restored from the changelog."""
@@ -81,32 +87,36 @@ class WordCounter:
         entries = json_values.decode(self.snapshots.read_last(), WORD_SNAPSHOT).select(F.posexplode("top_words"))
         return entries.select((F.col("pos") + 1).alias("word_rank"), "col.word", F.col("col.count").alias("word_count"))
 
-    def _count(self, order: Sequence[Column], sentences: DataFrame, batch: BatchId) -> None:
-        if self._totals.holds(batch):
-            return
-        added = words.word_counts(sentences, order=order).checkpoint()
-        changed = self._totals.after_upsert(added) if self._totals.exists() else added
+    def _count(self, order: Sequence[Column], add_up: Callable[[], None], sentences: DataFrame, batch: BatchId) -> None:
+        self._batch_counts.append(words.word_counts(sentences, order=order), batch)
+        add_up()
+        self._write_snapshot(sentences.orderBy(*map(F.desc, order)).limit(1), batch)
+
+    def _changes(self) -> DataFrame:
+        """A stream of the changed totals as records. It takes whole writes, so no count is logged halfway."""
+        by_word = self._batch_counts.read_stream(BatchSize(None)).groupBy("word")
+        totals = by_word.agg(F.sum("word_count").alias("word_count"), F.min("first_seen").alias("first_seen"))
         as_record = {
             "topic": F.lit(CHANGELOG_TOPIC),
             "record_key": F.col("word"),
             "record_value": F.col("word_count"),
             "any_order": F.xxhash64("word"),
         }
-        changes = route_by_key(changed.withColumns(as_record)).checkpoint()
-        self.changelog.publish(changes, ["any_order"], batch)
-        self._write_snapshot(changes, sentences.orderBy(*map(F.desc, order)).limit(1), batch)
-        # The totals go last: until they are written, a repeated batch works out the same changes.
-        self._totals.upsert(added, batch)
-
-    def _write_snapshot(self, changed: DataFrame, last_sentence: DataFrame, batch: BatchId) -> None:
-        """All snapshots share one partition, so that readers can tell which is the latest.
+        return route_by_key(totals.withColumns(as_record))
 
-        Counts only grow, so the new leaders are among the old ones, which are stored with their snapshot, and the
-        best of the words that changed.
-        """
-        best = changed.select("word", "word_count", "first_seen").orderBy(*ranking()).take(words.TOP_SIZE)
-        contenders = {entry[0]: entry for entry in [*self.snapshots.marks().get("leaders", []), *best]}
+    def _log(self, changes: DataFrame, batch: BatchId) -> None:
+        """Counts only grow, so the new leaders are among the old ones and the best of the words that changed."""
+        best = changes.select("word", "word_count", "first_seen").orderBy(*ranking()).take(words.TOP_SIZE)
+        contenders = {entry[0]: entry for entry in [*self._leaders(), *best]}
         leaders = sorted(contenders.values(), key=lambda entry: (-entry[1], entry[2]))[: words.TOP_SIZE]
+        self.changelog.publish(changes, ["any_order"], batch, {"leaders": leaders})
+
+    def _leaders(self) -> list[list]:
+        return self.changelog.marks().get("leaders", [])
+
+    def _write_snapshot(self, last_sentence: DataFrame, batch: BatchId) -> None:
+        """All snapshots share one partition, so that readers can tell which is the latest."""
+        leaders = self._leaders()
         entries = (F.struct(F.lit(word).alias("word"), F.lit(count).alias("count")) for word, count, _ in leaders)
         snapshot = last_sentence.select(
             F.lit(words.SNAPSHOT_TOPIC).alias("topic"),
@@ -114,4 +124,4 @@ class WordCounter:
             F.lit(self.snapshots.last_commit()).alias("record_offset"),
             words.snapshot_json(F.array(*entries), F.col("record_value")).alias("record_value"),
         )
-        self.snapshots.store(snapshot, batch, {"leaders": leaders})
+        self.snapshots.store(snapshot, batch)

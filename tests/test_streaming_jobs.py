@@ -20,6 +20,7 @@ from logloom.streaming.mirror import TopicMirror
 from logloom.streaming.once import NEXT_OFFSETS, unseen_records
 from logloom.streaming.runner import RunOptions
 from logloom.streaming.sinks import IndexSink, OrderStateSink
+from logloom.streaming.state import ManagedState
 from logloom.streaming.text_workers import WordCounter
 from logloom.streaming.watches import PropagationWatch
 from tests.support import add_file, at, frame, record, tuples
@@ -176,6 +177,25 @@ def test_word_counter_logs_only_changes_and_a_snapshot_per_batch(spark, job, arr
     ]
 
 
+def test_word_counter_touches_only_a_batch_s_own_totals_and_survives_a_crash_while_adding(spark, job, arrive):
+    counter = WordCounter(spark, job)
+    publish = counter.changelog.publish
+
+    def publish_and_crash(*arguments):
+        publish(*arguments)
+        raise RuntimeError("made-up crash")
+
+    vocabulary = [f"w{number}" for number in range(2_000)]
+    sentences = arrive([record("s", 0, 0, None, " ".join(vocabulary))], [record("s", 0, 1, None, "w7 new")])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(counter.changelog, "publish", publish_and_crash)
+        counter.run(sentences)
+    counter.run(sentences)
+    assert dict(tuples(counter.counts())) == dict.fromkeys([*vocabulary, "new"], 1) | {"w7": 2}
+    assert counter.changelog.read().count() == 2_002 and tuples(counter.last_snapshot())[0] == (1, "w7", 2)
+    assert tuples(ManagedState(spark, counter.totals_folder).changes(1, 1), "key.word") == [("new",), ("w7",)]
+
+
 def test_sentence_flow_catches_up_without_repeating_itself(spark, job):
     lines = [(5, "sentences", "one two", at(0)), (9, "sentences", "two three", at(1))]
     SentenceFlow(spark, job).run(frame(spark, "text_lines", lines[:1]))
