@@ -467,6 +467,9 @@ def deadlines(spark: SparkSession, args: Arguments) -> None:
     check.run(tables.stream("producer_sends"), tables.stream("consumer_attempts"), RunOptions(args.follow))
     _show(check.outcomes.read().groupBy("topic", "outcome").count(), args)
     _show(check.reports.read().orderBy("batch_no", ascending=False), args)
+    if check.late.last_commit():
+        print("Late attempts would have given these outcomes:")
+        _show(check.disputed().orderBy("send_id"), args)
 
 
 @_command(_DATA)

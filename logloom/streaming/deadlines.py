@@ -25,10 +25,15 @@ OUTCOME_SCHEMA = """
     consumed_at timestamp_ntz, group_id string, outcome string
 """
 REPORT_SCHEMA = "batch_no bigint, state_rows bigint, late_rows bigint"
+LATE_SCHEMA = """
+    batch_no bigint, send_id bigint, attempt_id bigint, group_id string,
+    topic string, partition_no int, record_offset bigint, happened_at timestamp_ntz
+"""
 
 _SEND = ["send_id", *POSITION, "sent_at"]
 _DEADLINES_PER_PERIOD = 4
-_CHOICE, _JOIN = range(2)
+_CHOICE, _JOIN, _COPIES = range(3)
+_STATE_PARTS = ((_CHOICE, "none"), (_JOIN, "left"), (_JOIN, "right"), (_COPIES, "none"))
 
 # Spark takes every time before 1970 for late, so event times are counted from before the year 1 instead.
 _EPOCH_SHIFT_S = 1971 * 366 * 86_400
@@ -39,8 +44,8 @@ class SendDeadlines:
 
     An interval join holds sends and attempts only while they can still match. A send is decided, and appended to
     `outcomes`, once both streams are ``allowed_lateness_s`` past its deadline, so either may run ahead of the other.
-    Rows that come later than allowed take no part: `reports` counts them for each batch, beside the rows in the
-    state, and `overlooked` lists the sends among them.
+    Rows that come later than allowed take no part. They are kept in `late`, copies too, and `reports` counts them
+    for each batch, beside the rows in the state. `overlooked` and `disputed` show what they would have changed.
     """
 
     def __init__(
@@ -55,6 +60,7 @@ class SendDeadlines:
         self.allowed_lateness_s = allowed_lateness_s
         self.outcomes = PackedTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA)
         self.reports = PackedTable(spark, f"{folder}/reports", REPORT_SCHEMA)
+        self.late = PackedTable(spark, f"{folder}/late", LATE_SCHEMA)
         self._ticks = StoredTable(spark, f"{folder}/ticks", "event_time timestamp")
         self._state = ManagedState(spark, folder)
         self._one_row = spark.range(1, numPartitions=1)
@@ -69,15 +75,17 @@ class SendDeadlines:
 
         # With the period in the key, a position that is sent to all the time is spread over many tasks.
         sent_time, tried_time, deadline = F.col("sent_time"), F.col("tried_time"), timedelta(seconds=self.deadline_s)
-        periods = F.sequence(self._period(tried_time - deadline), self._period(tried_time))
         left = sent.withColumn("slot", F.struct(*POSITION, self._period(sent_time).alias("period")))
-        right = tried.withColumn("period", F.explode(periods))
+        right = tried.withColumn("period", F.explode(self._periods_up_to(tried_time)))
         right = right.select(F.struct(*POSITION, "period").alias("tried_slot"), "tried_time", "match")
         in_time = (F.col("slot") == F.col("tried_slot")) & tried_time.between(sent_time, sent_time + deadline)
         pairs = left.join(right, in_time, "left").select(*_SEND, "sent_time", "match")
 
         decided = _outcomes(pairs.groupBy("sent_time", *_SEND).agg(F.min("match").alias("match")))
-        run_batches(decided, self._store, self.folder, options, pin=True, on_commit=self._report)
+        # Spark only counts the rows that it drops, so all rows also go round the join, for `_store` to pick from.
+        both = union_all([decided, _arrivals(_acknowledged(sends), successes)])
+        self._report_missed_batches()
+        run_batches(both, self._store, self.folder, options, pin=True, on_commit=self._report)
 
     def declare_complete(self, up_to: datetime = datetime.max) -> None:
         """Promise that both streams have delivered everything ``up_to`` a time, by default all there will ever be.
@@ -104,6 +112,18 @@ class SendDeadlines:
         """Those of the acknowledged ``sends`` that are neither decided nor awaited, because they came too late."""
         return _acknowledged(sends).join(self.read(), "send_id", "left_anti")
 
+    def disputed(self) -> DataFrame:
+        """The `outcomes` that a `late` attempt would have saved or consumed sooner, as they would then be."""
+        match = F.struct(F.col("happened_at").alias("processed_at"), "attempt_id", "group_id").alias("match")
+        deadline, sent_at, tried_at = timedelta(seconds=self.deadline_s), F.col("sent_at"), F.col("match.processed_at")
+        tried = self.late.read().dropna(subset=["attempt_id"]).select(*POSITION, match).distinct()
+        tried = tried.withColumn("period", F.explode(self._periods_up_to(_event_time(tried_at))))
+        decided = self.outcomes.read().withColumn("period", self._period(_event_time(sent_at)))
+        is_earlier = F.col("consumed_at").isNull() | (tried_at < F.col("consumed_at"))
+        in_time = tried_at.between(sent_at, sent_at + deadline)
+        better = decided.join(tried, [*POSITION, "period"]).where(in_time & is_earlier)
+        return _outcomes(better.groupBy(*_SEND).agg(F.min("match").alias("match")))
+
     def _clocked(self, rows: DataFrame, time: str, name: str) -> DataFrame:
         """``rows`` with a watermark on a new column ``name``, among ticks in which all other columns are null."""
         timed = union_all([rows.withColumn("event_time", _event_time(F.col(time))), self._ticks.read_stream()])
@@ -114,13 +134,36 @@ class SendDeadlines:
     def _period(self, time: Column) -> Column:
         return F.floor(F.unix_seconds(time) / max(self.deadline_s * _DEADLINES_PER_PERIOD, 1))
 
-    def _store(self, decided: DataFrame, batch: BatchId) -> None:
+    def _periods_up_to(self, tried_time: Column) -> Column:
+        """The periods of the sends that an attempt can match."""
+        return F.sequence(self._period(tried_time - timedelta(seconds=self.deadline_s)), self._period(tried_time))
+
+    def _store(self, rows: DataFrame, batch: BatchId) -> None:
         # The ticks go only here. A filter within the stream would be applied before they reach the watermark.
-        self.outcomes.append(decided.dropna(subset=["sent_at"]), batch)
+        self.outcomes.append(rows.dropna(subset=["sent_at"]), batch)
+        watermark = F.timestamp_millis(F.lit(self._state.late_up_to_ms(batch.number)))
+        late = rows.where(_event_time(F.col("happened_at")) <= watermark)
+        if not late.isEmpty():
+            self.late.append(late.withColumn("batch_no", F.lit(batch.number)), batch)
 
     def _report(self, committed: Committed) -> None:
-        figures = map(F.lit, (committed.batch.number, committed.state_rows, committed.late_rows))
-        self.reports.append(self._one_row.select(*figures).toDF(*self.reports.schema.names), committed.batch)
+        self._add_report(committed.batch.number, committed.state_rows, committed.late_rows)
+
+    def _report_missed_batches(self) -> None:
+        """A job that dies between a commit and its report leaves that report to be counted from what is stored."""
+        reported = self.reports.read_last().agg(F.coalesce(F.max("batch_no"), F.lit(NO_BATCH))).first()[0]
+        for batch_no in range(reported + 1, self._state.last_batch() + 1):
+            held = sum(self._state.read(*part, batch_no).count() for part in _STATE_PARTS)
+            self._add_report(batch_no, held, self.late.read().where(F.col("batch_no") == batch_no).count())
+
+    def _add_report(self, *figures: int) -> None:
+        self.reports.append(self._one_row.select(*map(F.lit, figures)).toDF(*self.reports.schema.names))
+
+
+def _arrivals(sends: DataFrame, attempts: DataFrame) -> DataFrame:
+    sent = sends.withColumnRenamed("sent_at", "happened_at")
+    tried = attempts.select("attempt_id", "group_id", *POSITION, F.col("processed_at").alias("happened_at"))
+    return union_all([sent, tried])
 
 
 def _acknowledged(sends: DataFrame) -> DataFrame:

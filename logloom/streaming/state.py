@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from threading import Lock
 
@@ -27,9 +28,17 @@ class ManagedState:
         """The number of the latest committed micro-batch, or `NO_BATCH`."""
         return max(map(int, Folder(self._spark, self._path).names("commits/[0-9]*")), default=NO_BATCH)
 
-    def read(self, operator: int = 0, join_side: str = "none") -> DataFrame:
-        """The structs ``key`` and ``value`` of an operator after the latest batch, which must exist."""
-        return self._spark.read.load(self._path, "statestore", operatorId=operator, joinSide=join_side)
+    def read(self, operator: int = 0, join_side: str = "none", batch_no: int | None = None) -> DataFrame:
+        """The structs ``key`` and ``value`` of an operator after a batch that exists, by default the latest."""
+        after = self.last_batch() if batch_no is None else batch_no
+        return self._spark.read.load(self._path, "statestore", operatorId=operator, joinSide=join_side, batchId=after)
+
+    def late_up_to_ms(self, batch_no: int) -> int:
+        """The latest event time that a running or committed batch drops: the watermark of the batch before it."""
+        if batch_no == 0:
+            return 0
+        _, metadata, *_ = Folder(self._spark, self._path).read_text(f"offsets/{batch_no - 1}").splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
 
     def changes(self, first_batch: int, last_batch: int) -> DataFrame:
         """Each ``key`` that a ``batch_id`` has changed, by ``change_type`` 'update' to a ``value``, or 'delete'."""

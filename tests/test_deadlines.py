@@ -3,6 +3,8 @@
 import random
 from datetime import timedelta
 
+import pytest
+
 from logloom.streaming.deadlines import SendDeadlines
 from tests.support import at, crash_after_one_write, frame, tuples
 
@@ -74,3 +76,28 @@ def test_timeouts_come_while_consumers_are_silent_and_late_rows_are_accounted_fo
     assert tuples(check.awaited(), "send_id", "outcome") == [(3, "consumed")]
     assert sum(late for (late,) in tuples(check.reports.read(), "late_rows")) == 2
     assert tuples(check.overlooked(frame(spark, "producer_sends", [*sends, send(4, 4, 10)])), "send_id") == [(4,)]
+    assert tuples(check.late.read(), "send_id", "attempt_id", "happened_at") == [(None, 2, at(3)), (4, None, at(10))]
+    assert tuples(check.disputed(), "send_id", "consumed_at", "outcome") == [(2, at(3), "consumed")]
+
+
+def test_a_report_that_a_crash_has_cost_is_counted_again_from_the_state_and_the_late_rows(spark, job, arrive):
+    check, lost = SendDeadlines(spark, job, deadline_s=5, allowed_lateness_s=20), []
+    sent = arrive([send(1, 1, 0), send(2, 2, 100)], table="producer_sends")
+    tried = arrive([attempt(1, 1, 4), attempt(2, 2, 100)], table="consumer_attempts")
+    check.run(sent, tried)
+
+    def crash(report):
+        lost.extend(tuples(report))
+        raise RuntimeError("made-up crash")
+
+    arrive([send(3, 3, 80), send(4, 4, 80.000001)], table="producer_sends")
+    arrive([attempt(3, 1, 2), attempt(1, 1, 4), attempt(4, 1, 6), attempt(5, 4, 81)], table="consumer_attempts")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr(check.reports, "append", crash)
+        check.run(sent, tried)
+    check.run(sent, tried)
+
+    reports = tuples(check.reports.read())
+    assert [row[0] for row in reports] == list(range(len(reports))) and lost[0] in reports and lost[0][2] == 4
+    assert tuples(check.late.read(), "send_id", "attempt_id") == [(None, 1), (None, 3), (None, 4), (3, None)]
+    assert tuples(check.disputed(), "send_id", "consumed_at") == [(1, at(2))]
