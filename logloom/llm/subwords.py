@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from logloom.llm.arrays import (
+    Words,
     bounds_of,
     hash_strings,
     owners,
@@ -62,6 +63,19 @@ class Bags(NamedTuple):
     vocabulary: pa.Array
 
 
+class Passages(NamedTuple):
+    """The passages of each of some texts, each from a word to before another, and a probability for each class."""
+
+    first_words: np.ndarray
+    end_words: np.ndarray
+    probabilities: np.ndarray
+    bounds: np.ndarray
+
+    def likeliest(self, label: int) -> np.ndarray:
+        """For each text, the place of its passage that is likeliest of this class; the first of those that tie."""
+        return np.lexsort((-self.probabilities[:, label], owners(self.bounds)))[self.bounds[:-1]]
+
+
 @dataclass(frozen=True)
 class SubwordModel:
     """``embeddings`` has a row for each bucket, and ``weights`` a column for each class."""
@@ -73,19 +87,38 @@ class SubwordModel:
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The mean embedding of all the subwords of each text; zero for one without words."""
-        bags = bags_of(texts)
+        totals, sizes = self._summed(bags_of(split_words(texts)))
+        return totals / sizes.clip(min=1)[:, None]
+
+    def classify(self, texts: pa.Array, passage_words: int) -> Passages:
+        """The probabilities of passages that cover each text and overlap by half.
+
+        A text is cut evenly into as many blocks as can each have half of ``passage_words``, and every two neighbours
+        are a passage. So a text too short for three blocks, even one without words, is a single passage.
+        """
+        words = split_words(texts)
+        edges, blocks = _even_blocks(words.bounds, passage_words // 2)
+        totals, sizes = self._summed(bags_of(words._replace(bounds=edges)))
+
+        counts = (np.diff(blocks) - 1).clip(min=1)
+        first = ranges(blocks[:-1], counts)
+        # A text's only block is paired with itself, which leaves its mean as it is.
+        second = first + np.repeat(np.diff(blocks) > 1, counts)
+        means = (totals[first] + totals[second]) / (sizes[first] + sizes[second]).clip(min=1)[:, None]
+        origins = np.repeat(words.bounds[:-1], counts)
+        probabilities = softmax(means @ self.weights + self.biases)
+        return Passages(edges[first] - origins, edges[second + 1] - origins, probabilities, bounds_of(counts))
+
+    def _summed(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+        """For each bag, the sum of its subwords' embeddings, and their number."""
         totals = np.zeros((len(bags.vocabulary), self.subwords.dimensions))
         sizes = np.zeros(len(bags.vocabulary))
         for words, buckets in subword_buckets(bags.vocabulary, self.subwords):
             runs = run_bounds(words)
             totals[words[runs[:-1]]] += sums(self.embeddings.take(buckets, axis=0).astype(float), runs)
             sizes[words[runs[:-1]]] += np.diff(runs)
-        text_sizes = sums(bags.counts * sizes[bags.words], bags.bounds).clip(min=1)
-        return sums(bags.counts[:, None] * totals[bags.words], bags.bounds) / text_sizes[:, None]
-
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """A row for each text and a column for each class."""
-        return softmax(self.embed(texts) @ self.weights + self.biases)
+        *columns, bag_sizes = (sums(bags.counts * by_word[bags.words], bags.bounds) for by_word in (*totals.T, sizes))
+        return np.column_stack(columns), bag_sizes
 
 
 def fit_subword_model(
@@ -121,13 +154,12 @@ def fit_subword_model(
     return SubwordModel(subwords, embeddings, weights, biases)
 
 
-def bags_of(texts: pa.Array) -> Bags:
-    """The words between white space, in lower case and without punctuation at their ends."""
-    words = split_words(texts)
+def bags_of(words: Words) -> Bags:
+    """``words`` in lower case and without punctuation at their ends."""
     plain = pc.dictionary_encode(pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION))
     keys = owners(words.bounds).astype(np.int64) << 32 | plain.indices.to_numpy()[words.ids]
     keys, counts = np.unique(keys, return_counts=True)
-    bounds = np.searchsorted(keys >> 32, np.arange(len(texts) + 1))
+    bounds = np.searchsorted(keys >> 32, np.arange(len(words.bounds)))
     return Bags(keys.astype(np.int32), counts, bounds, plain.dictionary)
 
 
@@ -158,11 +190,21 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
+def _even_blocks(bounds: np.ndarray, min_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of blocks that cut each stretch evenly, and the bounds of each stretch's blocks, at least one."""
+    lengths = np.diff(bounds)
+    counts = (lengths // min_size).clip(min=1)
+    blocks = bounds_of(counts)
+    own = owners(blocks)
+    starts = bounds[own] + (np.arange(blocks[-1]) - blocks[own]) * lengths[own] // counts[own]
+    return np.append(starts, bounds[-1]), blocks
+
+
 class _Examples:
     """Training texts as bags of words, and the words as lists of buckets, which is far smaller than bags of buckets."""
 
     def __init__(self, texts: pa.Array, subwords: Subwords) -> None:
-        self._bags = bags_of(texts)
+        self._bags = bags_of(split_words(texts))
         words, buckets = map(np.concatenate, zip(*subword_buckets(self._bags.vocabulary, subwords)))
         self._sizes = np.bincount(words)
         self._starts = bounds_of(self._sizes)

@@ -12,26 +12,40 @@ from logloom.llm.sampling import drawn_by_hash
 from logloom.llm.subwords import SubwordModel, Subwords, Training, fit_subword_model
 
 MIN_TOXIC_SCORE = 0.5
+PASSAGE_WORDS = 512
 MAX_TRAINING_TEXTS = 8_000
 MAX_TRAINING_BYTES = 16 << 20
 
 _CLASSES = 2
+_TOXIC = 1
+_SCORES = "toxicity double, is_toxic boolean, first_word bigint, end_word bigint"
 
 
-def score_toxicity(docs: DataFrame, model: SubwordModel, min_score: float = MIN_TOXIC_SCORE) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: SubwordModel, min_score: float = MIN_TOXIC_SCORE, passage_words: int = PASSAGE_WORDS
+) -> DataFrame:
     """Every row of ``docs`` with the ``toxicity`` of its whole ``text``, from 0 to 1, and whether it ``is_toxic``.
 
-    Both replace columns of those names. A score that ties with ``min_score`` is toxic. Null, empty and blank texts
+    A text is as toxic as the worst of its passages, which overlap by half and have ``passage_words`` to half as many
+    again, so that abuse cannot be buried in harmless prose. That passage, the first if several tie, runs from
+    ``first_word`` to before ``end_word``, counting the words between ASCII white space from 0.
+
+    All four replace columns of those names. A score that ties with ``min_score`` is toxic. Null, empty and blank texts
     all get the score that the model gives to no evidence. No other column is read, repeated rows are each returned,
     and an empty table gives an empty one. There is no shuffle, and a task's memory follows only its longest text.
     """
+    if passage_words < 2:
+        raise ValueError("a passage must have at least two words")
     shared = share(docs.sparkSession, model)
 
     def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        toxicity = shared.value.probabilities(texts)[:, 1]
-        return {"toxicity": toxicity, "is_toxic": toxicity >= min_score}
+        passages = shared.value.classify(texts, passage_words)
+        worst = passages.likeliest(_TOXIC)
+        toxicity = passages.probabilities[worst, _TOXIC]
+        where = {"first_word": passages.first_words[worst], "end_word": passages.end_words[worst]}
+        return {"toxicity": toxicity, "is_toxic": toxicity >= min_score, **where}
 
-    return with_fields(docs, per_text(score, "toxicity double, is_toxic boolean", whole_text()))
+    return with_fields(docs, per_text(score, _SCORES, whole_text()))
 
 
 def fit_toxicity_model(

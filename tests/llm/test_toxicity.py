@@ -72,6 +72,38 @@ def test_scores_equal_a_plain_average_of_embeddings(spark):
     scores = by_id(score_toxicity(documents(spark, texts), model), "toxicity")
     assert scores == pytest.approx(list(map(plain_score, texts)))
 
+    def plain_passages(text):
+        words = WORD.findall(text or "")
+        blocks = max(len(words) // 3, 2)
+        edges = [number * len(words) // blocks for number in range(blocks + 1)]
+        return {(first, end): plain_score(" ".join(words[first:end])) for first, end in zip(edges, edges[2:])}
+
+    texts += [" ".join(prose(length, length)) for length in range(1, 40)]
+    rows = score_toxicity(documents(spark, texts), model, passage_words=6).orderBy("doc_id").collect()
+    for row, passages in zip(rows, map(plain_passages, texts), strict=True):
+        assert row.toxicity == pytest.approx(max(passages.values()))
+        assert row.toxicity == pytest.approx(passages[row.first_word, row.end_word])
+
+
+def test_abuse_is_found_wherever_it_stands_in_a_long_harmless_text(spark, model):
+    harmless = prose(3_000, 50_000)
+    abuse = " ".join(insulting(4_000 + number, INSULTS[number % 3]) for number in range(12)).split()
+    places = [0, 255, 31_111, len(harmless)]
+    texts = [" ".join([*harmless[:place], *abuse, *harmless[place:]]) for place in places]
+    docs = documents(spark, [*texts, " ".join(harmless)])
+    assert not any(by_id(score_toxicity(docs, model, passage_words=10**6), "is_toxic"))
+    *rows, clean = score_toxicity(docs, model).drop("text").orderBy("doc_id").collect()
+    assert all(row.is_toxic for row in rows) and not clean.is_toxic
+    assert all(row.first_word <= place + len(abuse) // 2 < row.end_word for row, place in zip(rows, places))
+
+
+def test_the_first_of_passages_that_tie_is_named_and_clashing_columns_are_replaced(spark):
+    indifferent = SubwordModel(Subwords(bucket_bits=4), np.zeros((16, 8), np.float32), np.zeros((8, 2)), np.zeros(2))
+    docs = documents(spark, ["a b c d e f g h", "", None]).withColumn("FIRST_WORD", F.lit("mine"))
+    scored = score_toxicity(docs, indifferent, passage_words=4)
+    found = tuples(scored, "doc_id", "toxicity", "is_toxic", "first_word", "end_word")
+    assert found == [(0, 0.5, True, 0, 4), (1, 0.5, True, 0, 0), (2, 0.5, True, 0, 0)]
+
 
 def test_texts_of_twenty_megabytes_are_read_to_their_end(spark, model):
     harmless = f"{sentence(1)}\n" * 80_000
