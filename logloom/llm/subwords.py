@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -87,7 +88,7 @@ class SubwordModel:
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The mean embedding of all the subwords of each text; zero for one without words."""
-        totals, sizes = self._summed(bags_of(split_words(texts)))
+        totals, sizes = self._summed(bags_of(split_words(texts)), self.embeddings.T)
         return totals / sizes.clip(min=1)[:, None]
 
     def classify(self, texts: pa.Array, passage_words: int) -> Passages:
@@ -98,7 +99,7 @@ class SubwordModel:
         """
         words = split_words(texts)
         edges, blocks = _even_blocks(words.bounds, passage_words // 2)
-        totals, sizes = self._summed(bags_of(words._replace(bounds=edges)))
+        totals, sizes = self._summed(bags_of(words._replace(bounds=edges)), self._logits)
 
         counts = (np.diff(blocks) - 1).clip(min=1)
         first = ranges(blocks[:-1], counts)
@@ -106,19 +107,23 @@ class SubwordModel:
         second = first + np.repeat(np.diff(blocks) > 1, counts)
         means = (totals[first] + totals[second]) / (sizes[first] + sizes[second]).clip(min=1)[:, None]
         origins = np.repeat(words.bounds[:-1], counts)
-        probabilities = softmax(means @ self.weights + self.biases)
+        probabilities = softmax(means + self.biases)
         return Passages(edges[first] - origins, edges[second + 1] - origins, probabilities, bounds_of(counts))
 
-    def _summed(self, bags: Bags) -> tuple[np.ndarray, np.ndarray]:
-        """For each bag, the sum of its subwords' embeddings, and their number."""
-        totals = np.zeros((len(bags.vocabulary), self.subwords.dimensions))
-        sizes = np.zeros(len(bags.vocabulary))
+    @cached_property
+    def _logits(self) -> np.ndarray:
+        """The softmax's layer is linear, so applying it before the average gives the same with fewer numbers to add."""
+        return self.weights.T @ self.embeddings.T
+
+    def _summed(self, bags: Bags, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each bag, the sum of its subwords' columns of ``vectors``, and their number."""
+        by_word = np.zeros((len(vectors) + 1, len(bags.vocabulary)))
         for words, buckets in subword_buckets(bags.vocabulary, self.subwords):
             runs = run_bounds(words)
-            totals[words[runs[:-1]]] += sums(self.embeddings.take(buckets, axis=0).astype(float), runs)
-            sizes[words[runs[:-1]]] += np.diff(runs)
-        *columns, bag_sizes = (sums(bags.counts * by_word[bags.words], bags.bounds) for by_word in (*totals.T, sizes))
-        return np.column_stack(columns), bag_sizes
+            added = [*(sums(row[buckets].astype(float, copy=False), runs) for row in vectors), np.diff(runs)]
+            by_word[:, words[runs[:-1]]] += np.stack(added)
+        *totals, sizes = (sums(bags.counts * row[bags.words], bags.bounds) for row in by_word)
+        return np.column_stack(totals), sizes
 
 
 def fit_subword_model(
