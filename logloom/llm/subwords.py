@@ -33,6 +33,9 @@ from logloom.llm.arrays import (
 _PUNCTUATION = ".,;:!?\"'()[]{}«»“”‘’¿¡…"
 _CHARS_PER_STEP = 1 << 18
 
+# Multiples of this add up exactly in any order, so a score does not depend on the other texts of its batch.
+_LOGIT_UNIT = 2.0**-24
+
 
 @dataclass(frozen=True)
 class Subwords:
@@ -113,7 +116,7 @@ class SubwordModel:
     @cached_property
     def _logits(self) -> np.ndarray:
         """The softmax's layer is linear, so applying it before the average gives the same with fewer numbers to add."""
-        return self.weights.T @ self.embeddings.T
+        return np.rint(self.weights.T @ self.embeddings.T / _LOGIT_UNIT) * _LOGIT_UNIT
 
     def _summed(self, bags: Bags, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each bag, the sum of its subwords' columns of ``vectors``, and their number."""
