@@ -5,7 +5,7 @@
    only, which keeps the pairs linear in the size of a bucket.
 3. Where that did not join a whole bucket, its other nodes might still match each other. `_Leftovers` rules
    out most of them by exact filters, and gives each of the rest its most promising partners.
-4. The few texts that could still join two classes are compared within `neighbourhoods`, which form no pairs.
+4. Any two texts that could still join two classes meet in one of the `neighbourhoods`, which form no pairs.
 5. The classes are the connected components of the verified links.
 """
 
@@ -33,7 +33,7 @@ from logloom.llm.frames import (
     whole_text,
     with_findings,
 )
-from logloom.llm.neighbourhoods import links_within, neighbourhoods
+from logloom.llm.neighbourhoods import cut_into_blocks, links_within, neighbourhoods, passes
 from logloom.llm.probminhash import band_keys, probability_jaccard, weighted_shingles
 from logloom.operators.skew import salted_join
 
@@ -112,10 +112,21 @@ def _link(docs: DataFrame, nodes: DataFrame, matching: Matching) -> Lookup:
         texts = packed(unsettled.onto(texts, "node"))
         leftovers = _Leftovers(texts, matching)
         roots = _joined(roots, _verified(leftovers.with_best_partner(roots), texts, matching))
-        hopeful = Lookup(leftovers.still_hopeful(roots), "node")
-        if hopeful.size:
-            placed = neighbourhoods(packed(hopeful.onto(texts, "node")), matching.shingle_words)
-            roots = _joined(roots, links_within(placed, matching.shingle_words, matching.threshold - _ROUNDING))
+        roots = _settled(roots, leftovers, texts, matching)
+    return roots
+
+
+def _settled(roots: Lookup, leftovers: _Leftovers, texts: DataFrame, matching: Matching) -> Lookup:
+    """``roots`` with every link among ``texts``. Classes that one pass has joined cost the later ones nothing."""
+    hopeful, hopeful_under = packed(leftovers.still_hopeful(roots)), roots
+    if hopeful.isEmpty():
+        return roots
+    blocks = cut_into_blocks(hopeful, texts)
+    for distances in passes(blocks):
+        if roots is not hopeful_under:
+            hopeful, hopeful_under = packed(leftovers.still_hopeful(roots)), roots
+        placed = neighbourhoods(hopeful, texts, blocks, distances)
+        roots = _joined(roots, links_within(placed, matching.shingle_words, matching.threshold - _ROUNDING))
     return roots
 
 
@@ -155,17 +166,18 @@ class _Leftovers:
         return pairs.select("node", best["node"].alias("other"))
 
     def still_hopeful(self, roots: Lookup) -> DataFrame:
-        """Each ``node``, with its ``class``, that the filters leave a chance of a link to another class.
+        """The entries (``shingle``, ``node``, ``class``) that the filters leave a chance of a link to another class.
 
-        One end of such a link lies outside the largest class of their list, and could match an ideal partner that has
-        the best of every profile in it. The other end could match the ideal of all such outsiders.
+        One end of such a link ``is_outsider``: it lies outside the largest class of their list, and could match an
+        ideal partner that has the best of every profile in it. The other end could match the ideal of all outsiders.
         """
         members, listed = self._mixed_lists(roots)
         own, greatest = F.struct(*_PROFILE), F.struct(*(F.max(name).alias(name) for name in _PROFILE))
         outsiders = listed.where((F.col("class") != F.col("largest")) & self._could_match(own, F.col("ideal")))
         ideals = Lookup(outsiders.groupBy("shingle").agg(greatest.alias("outsider")), "shingle")
         partners = ideals.onto(members, "node").where(self._could_match(own, F.col("outsider")))
-        return partners.select("node", "class").union(outsiders.select("node", "class")).distinct()
+        entry = ("shingle", "node", "class")
+        return partners.select(*entry, F.lit(False).alias("is_outsider")).union(outsiders.select(*entry, F.lit(True)))
 
     def _mixed_lists(self, roots: Lookup) -> tuple[DataFrame, DataFrame]:
         """All entries with their class, and those in lists of several classes with a summary of their list."""

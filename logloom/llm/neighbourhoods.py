@@ -1,43 +1,71 @@
 """Links among texts that are all rather alike, such as the pages of one template, without forming their pairs.
 
-Too many texts for one task are sorted by further rows of their signatures, several times over, and each order is cut
-into *neighbourhoods* of bounded size. As in an LSH forest (Bawa, Condie and Ganesan, 2005), this lengthens a band
-just as far as its bucket is crowded. A task compares one neighbourhood exactly, so work and shuffle are linear.
+The texts come in lists, and each link that is still missing joins an *outsider* of some list to another text of that
+list. They are cut into *blocks* of bounded size. The texts by which two blocks, or one block and itself, could be
+linked make a *neighbourhood*, which one task compares exactly. So no link depends on where the cuts fall.
+
+Work is linear in the number of *families*, the sets of texts that hang together through lists. Within one family it
+can grow with the square of its blocks, but a task holds only two of them, and a pass moves a text at most 16 times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.arrays import as_lists, from_bytes, owners, run_bounds, scramble, sums
-from logloom.llm.frames import packed, per_text, pinned
-from logloom.llm.probminhash import Shingles, probability_jaccard, signatures, weighted_shingles
+from logloom.llm.arrays import owners, run_bounds, scramble, sums
+from logloom.llm.components import connected_components
+from logloom.llm.frames import Lookup, packed, pinned
+from logloom.llm.probminhash import Shingles, probability_jaccard, weighted_shingles
 from logloom.operators.running import running_sum, with_running
+from logloom.session import task_count
 
 NEIGHBOURHOOD_BYTES = 16 << 20
-ORDERS = 16
 
-_ROWS_PER_ORDER = 48
+_DISTANCES_PER_PASS = 8
 _BYTES_PER_TEXT = 8 << 10
 _COLUMNS_PER_STEP = 1024
 
 
-def neighbourhoods(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """The rows of ``texts`` (``node``, ``class``, ``text``), each with a ``neighbourhood``, at most `ORDERS` times."""
-    size = (F.octet_length("text") + _BYTES_PER_TEXT).alias("size")
-    if texts.agg(F.zeroifnull(F.sum(size))).first()[0] <= NEIGHBOURHOOD_BYTES:
-        return texts.withColumn("neighbourhood", F.lit(0))
-    keys = per_text(partial(_sort_keys, shingle_words), "keys array<binary>", F.col("text"))["keys"]
-    listed = pinned(texts.select("node", size, F.posexplode(keys).alias("order", "key")))
-    placed = with_running(listed, ["order"], ["key", "node"], end=running_sum("size"))
-    neighbourhood = F.floor((F.col("end") - F.col("size")) / NEIGHBOURHOOD_BYTES) * ORDERS + F.col("order")
-    return texts.join(placed.select("node", neighbourhood.alias("neighbourhood")), "node")
+def cut_into_blocks(listed: DataFrame, texts: DataFrame) -> Lookup:
+    """The ``family`` and ``block`` of each ``node`` that is ``listed``. The blocks of a family are consecutive.
+
+    ``listed`` has ``shingle``, which names a list, ``node``, ``class`` and ``is_outsider``; ``texts`` has ``node`` and
+    ``text``. A family's outsiders lie side by side, since blocks without any need not meet each other.
+    """
+    firsts = Lookup(listed.groupBy("shingle").agg(F.min("node").alias("first")), "shingle")
+    families = connected_components(firsts.onto(listed, "node").select("node", "first").distinct())
+    nodes = listed.groupBy("node", "class").agg(F.max("is_outsider").alias("is_outsider"))
+    sizes = texts.select("node", (F.octet_length("text") + _BYTES_PER_TEXT).alias("size"))
+    sized = nodes.join(sizes, "node").join(families, "node", "left").withColumn("family", F.coalesce("root", "node"))
+    placed = with_running(pinned(sized), [], ["family", "is_outsider", "class", "node"], end=running_sum("size"))
+    block = F.floor((F.col("end") - F.col("size")) / (NEIGHBOURHOOD_BYTES // 2))
+    return Lookup(placed.select("node", "family", block.alias("block")), "node")
+
+
+def passes(blocks: Lookup) -> list[range]:
+    """Every distance between two blocks of one family, a few at a time."""
+    spans = blocks.rows.groupBy("family").agg((F.max("block") - F.min("block") + 1).alias("span"))
+    widest = spans.agg(F.max("span")).first()[0] or 0
+    return [range(nearest, nearest + _DISTANCES_PER_PASS) for nearest in range(0, widest, _DISTANCES_PER_PASS)]
+
+
+def neighbourhoods(listed: DataFrame, texts: DataFrame, blocks: Lookup, distances: range) -> DataFrame:
+    """Each text with its ``class`` and a ``neighbourhood``, for each block at these distances that it could link to."""
+    entries = blocks.onto(listed, "shingle")
+    parts = entries.groupBy("shingle", "block").agg(F.max("is_outsider").alias("has_outsider"))
+    along_list = Window.partitionBy("shingle").orderBy("block")
+    others = F.collect_list(F.struct(F.col("block").alias("other"), "has_outsider"))
+    before = others.over(along_list.rangeBetween(-distances[-1], -distances[0]))
+    after = others.over(along_list.rangeBetween(distances[0], distances[-1]))
+    near = entries.join(parts.select("shingle", "block", F.concat(before, after).alias("near")), ["shingle", "block"])
+    met = near.select("node", "class", "block", "is_outsider", F.inline("near")).where("is_outsider OR has_outsider")
+    neighbourhood = F.shiftleft(F.least("block", "other"), 32) + F.greatest("block", "other")
+    return texts.join(met.select("node", "class", neighbourhood.alias("neighbourhood")).distinct(), "node")
 
 
 def links_within(placed: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -48,13 +76,9 @@ def links_within(placed: DataFrame, shingle_words: int, threshold: float) -> Dat
         pairs = np.array(list(_spanning_links(shingles, members["class"].to_numpy().copy(), threshold)), int)
         return pa.table(list(members["node"].to_numpy()[pairs.reshape(-1, 2).T]), names=["node", "other"])
 
-    return packed(placed.groupBy("neighbourhood").applyInArrow(links, "node bigint, other bigint"))
-
-
-def _sort_keys(shingle_words: int, texts: pa.Array) -> dict[str, pa.Array]:
-    rows = scramble(signatures(weighted_shingles(texts, shingle_words), ORDERS * _ROWS_PER_ORDER)).astype(np.uint8)
-    keys = from_bytes(rows.ravel(), np.arange(len(texts) * ORDERS + 1) * _ROWS_PER_ORDER)
-    return {"keys": as_lists(keys, np.arange(len(texts) + 1) * ORDERS)}
+    # Texts this alike compress so well that Spark, going by their bytes, would leave them to very few tasks.
+    dealt = placed.repartition(task_count(placed.sparkSession), "neighbourhood")
+    return packed(dealt.groupBy("neighbourhood").applyInArrow(links, "node bigint, other bigint"))
 
 
 def _spanning_links(shingles: Shingles, classes: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:

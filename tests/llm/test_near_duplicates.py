@@ -112,6 +112,30 @@ def test_templated_pages_cost_a_bounded_number_of_pairs_each_and_keep_their_link
     assert sum(pairs) <= 30 * len(texts)
 
 
+@pytest.mark.parametrize("size", [neighbourhoods.NEIGHBOURHOOD_BYTES, 1 << 13])
+def test_classes_are_exact_however_many_neighbourhoods_the_texts_fill(spark, monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda own, *_: np.zeros((len(own.bounds) - 1, 1), np.int64))
+    monkeypatch.setattr(neighbourhoods, "NEIGHBOURHOOD_BYTES", size)
+    texts = [text for seed in range(0, 80, 2) for text in edited_family(seed, 8)]
+    assert by_id(group_near_duplicates(documents(spark, texts)), "class_id") == exact_classes(texts)
+
+
+def test_each_outsider_meets_its_whole_list_in_bounded_neighbourhoods(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "NEIGHBOURHOOD_BYTES", 1 << 16)
+    entries = [(node % 2, node, node, node % 7 == 0) for node in range(150)]
+    listed = frame(spark, "shingle bigint, node bigint, class bigint, is_outsider boolean", entries)
+    texts = frame(spark, "node bigint, text string", [(node, "") for node in range(150)])
+    blocks, members = neighbourhoods.cut_into_blocks(listed, texts), defaultdict(list)
+    for distances in neighbourhoods.passes(blocks):
+        placed = tuples(neighbourhoods.neighbourhoods(listed, texts, blocks, distances), "node", "neighbourhood")
+        assert max(Counter(node for node, _ in placed).values()) <= 16
+        for node, neighbourhood in placed:
+            members[neighbourhood].append(node)
+    met = {pair for nodes in members.values() for pair in combinations(nodes, 2)}
+    assert met >= {(a, b) for a, b in combinations(range(150), 2) if a % 2 == b % 2 and 0 in (a % 7, b % 7)}
+    assert max(map(len, members.values())) <= 8
+
+
 def test_texts_without_spaces_are_compared_by_their_characters(spark):
     first, second = ("".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5A00), k=2_000))) for seed in (1, 2))
     assert by_id(group_near_duplicates(documents(spark, [first, second, f"{first[:-1]}の"])), "class_id") == [0, 1, 0]
