@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.times import MICROS_PER_SECOND
 from logloom.streaming.runner import RunOptions
-from logloom.streaming.stateful_table import MAX_EVENTS_PER_KEY, Held, StatefulTable
+from logloom.streaming.stateful_table import BUCKETS, MAX_EVENTS_PER_KEY, Held, StatefulTable
 
 ILLEGAL, FINISHED, TIMED_OUT, OPEN = "illegal", "finished", "timed out", "open"
 
@@ -73,9 +73,11 @@ class OrderTracker:
         folder: str,
         lifecycle: Lifecycle = SHOP_ORDERS,
         max_updates_per_order: int = MAX_EVENTS_PER_KEY,
+        buckets: int = BUCKETS,
     ) -> None:
         columns = {"key": "order_id", "order": "update_id", "time": "occurred_at"}
-        self.orders = StatefulTable(spark, folder, lifecycle, **columns, max_events_per_key=max_updates_per_order)
+        sizes = {"max_events_per_key": max_updates_per_order, "buckets": buckets}
+        self.orders = StatefulTable(spark, folder, lifecycle, **columns, **sizes)
         self.outcomes = self.orders.outputs
 
     def run(self, updates: DataFrame, options: RunOptions = RunOptions()) -> None:

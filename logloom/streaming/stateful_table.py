@@ -4,24 +4,28 @@ Aggregates can take their rows in any order; a state machine cannot, and its tim
 run in step. The first drops copies, and stamps each event with the *clock*: the latest event time up to it in the
 stream's order. The second applies the events in Spark's state store, whose watermark then is that clock. No event is
 ever late for it, and neither batch boundaries nor restarts change what comes out.
+
+Handing a group to Python costs Spark as much as applying hundreds of events. So keys are hashed into *buckets*, each
+of which is one group, and one row of the state store with those of its keys that hold something.
 """
 
 from __future__ import annotations
 
 from collections import namedtuple
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
-from operator import attrgetter
 from typing import Any, NamedTuple, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, IntegralType, StringType, StructType
 
 from logloom.functions.planning import few_rows
-from logloom.functions.times import to_micros
+from logloom.functions.times import MICROSECOND_FORMAT, to_micros
 from logloom.operators.skew import SLICE, Slices
 from logloom.sources.folders import BatchSize
 from logloom.sources.stored import BatchId, PackedTable, StoredTable
@@ -30,8 +34,12 @@ from logloom.streaming.runner import RunOptions, in_step
 from logloom.streaming.state import NO_BATCH, ManagedState
 
 MAX_EVENTS_PER_KEY = 500_000
+BUCKETS = 4096
 
 _MAIN_LANE = -1
+_BUCKETS_PER_SIDE_LANE = 16
+_KEY_TEXT, _BUCKET = "_key_text", "_bucket"
+_EXACT_TIMES = {"timestampFormat": MICROSECOND_FORMAT, "timestampNTZFormat": MICROSECOND_FORMAT, "timeZone": "UTC"}
 _BEFORE_ALL_TIME = -(2**63)
 
 # Spark's timers begin after 1970, and pandas' times end in 2262. Outside, state expires when its key is next seen.
@@ -68,7 +76,11 @@ class StatefulTable:
     is applied when it comes. ``time`` is its never-null event time.
 
     A hot key is split: whatever lies between two of its resets needs no state, and runs in a *lane* of its own. What
-    is left must be applied in sequence, and goes to the state store in rounds of about ``max_events_per_key``.
+    is left must be applied in sequence, and goes to the state store in rounds of about ``max_events_per_key``,
+    which also bounds what a whole bucket gets in one round.
+
+    A batch rewrites the buckets that it touches, so ``buckets`` should be at least a thousandth of the keys that hold
+    state at one time. A table keeps the number with which it was first written.
     """
 
     def __init__(
@@ -80,13 +92,15 @@ class StatefulTable:
         order: str,
         time: str,
         max_events_per_key: int = MAX_EVENTS_PER_KEY,
+        buckets: int = BUCKETS,
     ) -> None:
         self.folder = folder
         self.outputs = PackedTable(spark, f"{folder}/outputs", logic.output_schema)
         self._spark, self._logic = spark, logic
         self._key, self._order, self._time = key, order, time
         self._max_events_per_key = max_events_per_key
-        self._held_schema = f"{logic.state_schema}, deadline bigint"
+        self._held_schema = StructType.fromDDL(f"{logic.state_schema}, deadline bigint")
+        self._buckets = self._marks().get("buckets", buckets)
 
     def run(self, events: DataFrame, options: RunOptions = RunOptions()) -> None:
         """Consume a stream of events."""
@@ -96,9 +110,14 @@ class StatefulTable:
         tick = F.timestamp_micros(F.least(F.greatest("clock", F.lit(_FIRST_TICK)), F.lit(_LAST_TICK)))
         # A batch must take whole writes, since the files of one are in no order.
         ticking = stamped.read_stream(BatchSize(None)).withColumn("tick", tick).withWatermark("tick", "1 millisecond")
-        apply = _Applier(self._logic, [*events.columns, "clock"], self._order, self.outputs.schema.names)
-        outputs = ticking.groupBy(self._key, "lane").applyInPandasWithState(
-            apply.to_key, self.outputs.schema, self._held_schema, "append", GroupStateTimeout.EventTimeTimeout
+        # Beside one null, pandas would round all integers of a bucket to floats, so they travel as text.
+        integers = {field.name for field in events.schema if isinstance(field.dataType, IntegralType)}
+        spelled = {name: F.col(name).cast("string") for name in integers - {self._order, self._time}}
+        buckets = self._with_bucket(ticking).withColumns(spelled).groupBy(_BUCKET, "lane")
+        apply = _Applier(self._logic, [*events.columns, "clock"], set(spelled), self._order, self.outputs.schema.names)
+        stored = StructType().add("keys", ArrayType(StringType())).add("held", ArrayType(self._held_schema))
+        outputs = buckets.applyInPandasWithState(
+            apply.to_bucket, self.outputs.schema, stored, "append", GroupStateTimeout.EventTimeTimeout
         )
         with in_step(outputs, self.outputs.append, f"{self.folder}/state") as catch_up:
             catch_up()
@@ -113,11 +132,18 @@ class StatefulTable:
         if state.last_batch() == NO_BATCH:
             held = self._spark.createDataFrame([], self._held_schema)
         else:
-            held = state.read().select("value.groupState.*")
-        marks = StoredTable(self._spark, f"{self.folder}/stamped", "clock bigint").marks()
-        expired = F.col("deadline") < marks.get("clock", _BEFORE_ALL_TIME)
+            held = state.read().select(F.inline("value.groupState.held"))
+        expired = F.col("deadline") < self._marks().get("clock", _BEFORE_ALL_TIME)
         return held.withColumn("expired", expired.eqNullSafe(True))
 
+    def _marks(self) -> dict[str, Any]:
+        return StoredTable(self._spark, f"{self.folder}/stamped", "clock bigint").marks()
+
+    def _with_bucket(self, events: DataFrame) -> DataFrame:
+        text = F.to_json(F.struct(F.col(self._key).alias("key")), _EXACT_TIMES)
+        buckets = F.when(F.col("lane") == _MAIN_LANE, self._buckets).otherwise(_BUCKETS_PER_SIDE_LANE)
+        return events.withColumns({_KEY_TEXT: text, _BUCKET: F.pmod(F.xxhash64(self._key), buckets)})
+
     def _stamp(self, stamped: StoredTable, apply: Callable[[], None], events: DataFrame, batch: BatchId) -> None:
         marks, order = stamped.marks(), F.col(self._order)
         if marks.get("batch") == list(batch):
@@ -129,19 +155,20 @@ class StatefulTable:
         sliced = Slices(events, [], [self._order]).assign(events).withColumns(stamps).checkpoint()
 
         totals = {"last": F.max(order), "clock": F.max("clock"), "load": F.count_if(F.col("lane") == _MAIN_LANE)}
-        by_key = sliced.groupBy(SLICE, self._key).agg(*(total.alias(name) for name, total in totals.items()))
-        slices = sorted(by_key.groupBy(SLICE).agg(*(F.max(name).alias(name) for name in totals)).collect())
+        buckets = self._with_bucket(sliced).groupBy(SLICE, _BUCKET)
+        by_bucket = buckets.agg(*(total.alias(name) for name, total in totals.items()))
+        slices = sorted(by_bucket.groupBy(SLICE).agg(*(F.max(name).alias(name) for name in totals)).collect())
         clock = marks.get("clock", _BEFORE_ALL_TIME)
         for some in self._rounds(slices):
             *before, clock = accumulate((own.clock for own in some), max, initial=clock)
             carried = few_rows(self._spark, zip((own[SLICE] for own in some), before), f"{SLICE} int, _carried bigint")
             due = sliced.join(F.broadcast(carried), SLICE)
-            reached = {"batch": batch, "last": some[-1].last, "clock": clock}
+            reached = {"batch": batch, "last": some[-1].last, "clock": clock, "buckets": self._buckets}
             stamped.append(due.withColumn("clock", F.greatest("clock", "_carried")), marks=reached)
             apply()
 
     def _rounds(self, slices: Sequence[Row]) -> Iterator[list[Row]]:
-        """Runs of slices in which the ``load`` of the busiest keys adds up to no more than allowed."""
+        """Runs of slices in which the ``load`` of the busiest buckets adds up to no more than allowed."""
         some, load = [], 0
         for own in slices:
             if some and load + own.load > self._max_events_per_key:
@@ -154,30 +181,55 @@ class StatefulTable:
 
 
 class _Applier:
-    """The part of a `StatefulTable` that runs in tasks."""
+    """The part of a `StatefulTable` that runs in tasks. The ``spelled`` columns are integers that come as text."""
 
-    def __init__(self, logic: KeyLogic, columns: list[str], order: str, output_columns: list[str]) -> None:
-        self._logic, self._order, self._output_columns = logic, order, output_columns
+    def __init__(
+        self, logic: KeyLogic, columns: list[str], spelled: set[str], order: str, output_columns: list[str]
+    ) -> None:
+        self._logic, self._spelled, self._order, self._output_columns = logic, spelled, order, output_columns
         self._event = namedtuple("Event", columns)
 
-    def to_key(self, _: tuple, chunks: Iterator[pd.DataFrame], slot: GroupState) -> Iterator[pd.DataFrame]:
-        held, outputs = Held(slot.get[:-1], slot.get[-1]) if slot.exists else None, []
-        if slot.hasTimedOut:
-            held, outputs = None, self._logic.expire(held.state)
+    def to_bucket(self, _: tuple, chunks: Iterator[pd.DataFrame], slot: GroupState) -> Iterator[pd.DataFrame]:
+        holding = {key: Held(row[:-1], row[-1]) for key, row in zip(*slot.get)} if slot.exists else {}
+        events = [] if slot.hasTimedOut else sorted(self._keyed(chunks), key=lambda own: getattr(own[1], self._order))
+        outputs = []
+        for key, event in events:
+            held = holding.pop(key, None)
+            if held and held.deadline is not None and held.deadline < event.clock:
+                outputs += self._logic.expire(held.state)
+                held = None
+            held, news = self._logic.update(held, event)
+            outputs += news
+            if held is not None:
+                holding[key] = held
+
+        # A state whose timer these very events would make fire is not stored first.
+        watermark = max(slot.getCurrentWatermarkMs(), _tick_ms(events[-1][1].clock) - 1 if events else 0)
+        timers = {key: _tick_ms(held.deadline) for key, held in holding.items() if held.deadline is not None}
+        for key in [key for key, timer in timers.items() if timer < watermark]:
+            outputs += self._logic.expire(holding.pop(key).state)
+            del timers[key]
+        if holding:
+            slot.update((list(holding), [_plain((*held.state, held.deadline)) for held in holding.values()]))
+            if timers:
+                slot.setTimeoutTimestamp(min(timers.values()))
         else:
-            rows = (row for chunk in chunks for row in zip(*(chunk[name].tolist() for name in self._event._fields)))
-            for event in sorted(map(self._event._make, rows), key=attrgetter(self._order)):
-                if held and held.deadline is not None and held.deadline < event.clock:
-                    outputs += self._logic.expire(held.state)
-                    held = None
-                held, news = self._logic.update(held, event)
-                outputs += news
-        if held is None:
             slot.remove()
-        else:
-            slot.update((*held.state, held.deadline))
-            if held.deadline is not None:
-                tick = min(max(held.deadline, _FIRST_TICK), _LAST_TICK)
-                slot.setTimeoutTimestamp(max(tick // 1000, slot.getCurrentWatermarkMs()))
         if outputs:
             yield pd.DataFrame(outputs, columns=self._output_columns, dtype=object)
+
+    def _keyed(self, chunks: Iterable[pd.DataFrame]) -> Iterator[tuple[str, Any]]:
+        for chunk in chunks:
+            columns = {name: chunk[name].tolist() for name in self._event._fields}
+            for name in self._spelled:
+                columns[name] = [int(text) if isinstance(text, str) else None for text in columns[name]]
+            yield from zip(chunk[_KEY_TEXT].tolist(), map(self._event, *columns.values()))
+
+
+def _tick_ms(time: int) -> int:
+    return int(min(max(time, _FIRST_TICK), _LAST_TICK)) // 1000
+
+
+def _plain(values: tuple) -> tuple:
+    """Spark stores no NumPy scalars inside an array."""
+    return tuple(value.item() if isinstance(value, np.generic) else value for value in values)

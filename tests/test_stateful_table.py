@@ -12,6 +12,7 @@ from logloom.plans.audits import order_lifecycle_stream
 from logloom.sources.stored import StoredTable
 from logloom.sources.tables import Tables
 from logloom.streaming.lifecycle import SHOP_ORDERS, Lifecycle, OrderTracker
+from logloom.streaming.state import ManagedState
 from logloom.streaming.stateful_table import Held, StatefulTable
 from tests.support import at, tuples
 
@@ -103,6 +104,30 @@ def test_a_hot_order_is_split_or_else_applied_in_bounded_rounds(spark, job, arri
     assert largest <= 1_200 and writes in rounds
 
 
+def test_many_orders_go_to_python_in_a_bounded_number_of_groups(spark, job, arrive):
+    updates = [update(number, f"o{number}", "placed", number * 10) for number in range(12_000)]
+    tracker = OrderTracker(spark, job)
+    tracker.run(arrive(updates, table="order_updates"))
+    outcomes = [(number, "open" if (11_999 - number) * 10 <= DAY else "timed out") for number in range(12_000)]
+    assert tuples(tracker.read(), "update_id", "outcome") == outcomes
+    assert tracker.orders.read().count() == DAY // 10 + 1
+    assert ManagedState(spark, f"{job}/state").read().count() <= 4_096
+
+
+def test_orders_that_share_a_bucket_time_out_apart_and_keep_it_after_a_restart(spark, job, arrive):
+    updates = random_updates(600, STATUSES)
+    OrderTracker(spark, job, buckets=2).run(arrive(updates[:300], table="order_updates"))
+    tracker = OrderTracker(spark, job)
+    tracker.run(arrive(updates[300:], table="order_updates"))
+    assert tuples(tracker.read()) == plain_outcomes(updates)
+
+    updates.append(update(600, "last", "placed", 600 * 1_500 + DAY // 2))
+    tracker.run(arrive(updates[-1:], table="order_updates"))
+    expected = plain_outcomes(updates)
+    assert tuples(tracker.outcomes.read()) == [row for row in expected if row[-1] != "open"]
+    assert tuples(tracker.orders.read(), "update_id") == [row[:1] for row in expected if row[-1] == "open"]
+
+
 def test_other_transitions_and_times_far_from_ours(spark, job, arrive):
     lifecycle = Lifecycle({None: {"ask", "void"}, "ask": {"reply"}, "reply": {"ask", "close"}}, timeout_s=10)
     assert tuples(spark.sql("SELECT 'close' AS status").select(lifecycle.resets())) == [(False,)]
@@ -141,3 +166,20 @@ def test_a_table_with_logic_of_its_own_and_no_deadlines(spark, job, arrive):
     table.run(arrive(rows[3::-1], rows[4:], table="order_updates"))
     assert tuples(table.read()) == [("a", 6.0, None, False), ("b", 2.0, None, False)]
     assert tuples(table.outputs.read()) == [(2**53 + 2,), (2**53 + 4,)]
+
+
+class LastSerial(SmoothedAmounts):
+    """The latest serial number of each customer."""
+
+    state_schema = "customer_id string, serial bigint"
+
+    def update(self, held, event):
+        return Held((event.customer_id, event.serial)), []
+
+
+def test_a_null_changes_nothing_for_the_other_keys_of_its_bucket(spark, job, arrive):
+    rows = [(n, None, customer, None, None, at(n)) for n, customer in enumerate(["a", "", None])]
+    events = arrive(rows, table="order_updates").withColumn("serial", F.nullif("update_id", F.lit(0)) + 2**60)
+    table = StatefulTable(spark, job, LastSerial(), "customer_id", "update_id", "occurred_at", buckets=1)
+    table.run(events)
+    assert dict(table.read().select("customer_id", "serial").collect()) == {"a": None, "": 2**60 + 1, None: 2**60 + 2}
