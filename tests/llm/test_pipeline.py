@@ -2,12 +2,15 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from logloom.llm import near_duplicates, neighbourhoods
 from logloom.llm.bpe import decode_tokens
 from logloom.llm.queries import SCHEMAS, load_tokenizer, read_table
 from tests.llm.corpora import BENCHMARK_ITEM, ODD_DOCUMENTS, by_id, documents, prose, sentence, write_corpus
+from tests.llm.test_near_duplicates import edited_family, exact_classes
 from tests.support import frame, tuples
 
 # For each stage, the ids of the rows that it takes out of the odd documents.
@@ -49,6 +52,14 @@ def test_exact_and_near_copies_on_many_sources_leave_one_whole_document(spark):
     assert dict(tuples(kept, "doc_id", "text")) == {0: article, **dict(enumerate(unrelated, 25))}
 
 
+def test_no_near_copy_stays_when_the_texts_fill_many_neighbourhoods(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda own, *_: np.zeros((len(own.bounds) - 1, 1), np.int64))
+    monkeypatch.setattr(neighbourhoods, "NEIGHBOURHOOD_BYTES", 1 << 13)
+    texts = [text for seed in range(0, 80, 2) for text in edited_family(seed, 8)]
+    kept = corpus_pipeline.keep_one_of_each_class(spark, documents(spark, texts), "")
+    assert tuples(kept, "doc_id", "text") == [(first, texts[first]) for first in sorted(set(exact_classes(texts)))]
+
+
 def test_unrelated_short_texts_under_one_long_menu_all_survive(spark):
     menu, own = "\n".join(sentence(100 + number, 12) for number in range(40)), [*map(sentence, range(20))]
     stripped = corpus_pipeline.strip_boilerplate(spark, documents(spark, [f"{menu}\n{text}" for text in own]), "")
